@@ -1,0 +1,49 @@
+"""Parquet state that is updated a few shards at a time and stays readable throughout."""
+
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.files import literal, matches
+from forecourt.sinks.folders import no_rows
+from forecourt.sinks.journal import Journal
+
+
+class ShardedTable:
+    """Rows with an integer ``shard`` column, and a journal that names the current folder of each shard.
+
+    An update writes the shards that changed into a new folder and then commits one journal entry. Until that entry
+    exists readers see the earlier state, and a stopped update leaves only a folder that nobody reads. Superseded
+    folders are left to the storage's retention rules; :meth:`current_folders` tells which ones must stay.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = f"{schema}, shard int"
+        self._journal = Journal(spark, f"{folder}/journal")
+
+    def current_folders(self) -> dict[int, str]:
+        """Where each shard's rows are now."""
+        return {int(shard): f"{self._folder}/{place}" for shard, place in self._places().items()}
+
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The committed rows of the given shards, or of all."""
+        paths = [path for shard, path in self.current_folders().items() if shards is None or shard in shards]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the shards that occur in them, and leave the others as they are."""
+        version = f"versions/{uuid.uuid4().hex}"
+        by_shard = rows.selectExpr("*", "shard AS part").hint("rebalance", "part")
+        by_shard.write.partitionBy("part").parquet(f"{self._folder}/{version}")
+        parts = matches(self._spark, f"{literal(self._folder)}/{version}/part=*")
+        written = {part.removeprefix("part="): f"{version}/{part}" for part in parts}
+        self._journal.append(shards=self._places() | written)
+
+    def _places(self) -> dict[str, str]:
+        entry = self._journal.last()
+        return entry["shards"] if entry else {}
