@@ -20,8 +20,8 @@ from forecourt.rules import Rules
 from forecourt.session import build_session
 from forecourt.sinks.compaction import TARGET_FILE_BYTES, compact_year_folders
 from forecourt.sinks.warehouse import WarehouseTable
-from forecourt.sources.csv_folder import folder_lines
-from forecourt.sources.feeds import read_records, upload_lines
+from forecourt.sources.csv_folder import folder_feed
+from forecourt.sources.feeds import Feed, read_records, upload_feed
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import dashboards, ingest, live, price_cuts, sale_matches
 
@@ -32,7 +32,7 @@ Options = argparse.Namespace
 
 def validate(spark: SparkSession, options: Options) -> None:
     """Put the files through the raw gates, and fail on the first that is rejected."""
-    enforce_file_gates(_lines(spark, options), _rules(options))
+    enforce_file_gates(_feed(spark, options).lines(), _rules(options))
 
 
 def load(spark: SparkSession, options: Options) -> None:
@@ -53,13 +53,13 @@ def stress(spark: SparkSession, options: Options) -> None:
 
 def daily(spark: SparkSession, options: Options) -> None:
     """Validate the files, load those that pass, then deliver their statistics."""
-    log.info("%s", run_daily(_lines(spark, options), options.output, _table(options), _rules(options), options.watermark))
+    log.info("%s", run_daily(_feed(spark, options), options.output, _table(options), _rules(options), options.watermark))
 
 
 def backlog(spark: SparkSession, options: Options) -> None:
     """Gate and load each file that the ledger does not list yet."""
-    lines = _lines(spark, options)
-    Backlog(spark, options.output, _rules(options), id_type=dict(lines.dtypes)["file_id"]).run(lines)
+    feed = _feed(spark, options)
+    Backlog(spark, options.output, _rules(options), id_type=dict(feed.files.dtypes)["file_id"]).run(feed)
 
 
 def quarantine(spark: SparkSession, options: Options) -> None:
@@ -193,15 +193,15 @@ def _table(options: Options) -> WarehouseTable:
     return WarehouseTable(options.table, options.table_location, options.table_format)
 
 
-def _lines(spark: SparkSession, options: Options) -> DataFrame:
+def _feed(spark: SparkSession, options: Options) -> Feed:
     if options.source == "csv":
-        return folder_lines(spark, options.input)
-    return upload_lines(read_table(spark, options.input, "feed_files"))
+        return folder_feed(spark, options.input)
+    return upload_feed(read_table(spark, options.input, "feed_files"))
 
 
 def _records(spark: SparkSession, options: Options) -> DataFrame:
     landed = options.source == "raw_listings"
-    records = read_table(spark, options.input, "raw_listings") if landed else read_records(_lines(spark, options))
+    records = read_table(spark, options.input, "raw_listings") if landed else read_records(_feed(spark, options).lines())
     return records.select(*RAW_COLUMNS)
 
 

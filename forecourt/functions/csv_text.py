@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName, as_column
 
-# Every repetition is possessive, so matching takes linear time and constant stack on texts of any length.
-_LINE = r"[^\r\n]++"
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"?+)?+[^,]*+'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+# Repeated groups are possessive, so matching takes linear time and constant stack on texts of any length.
+_LINE = r"[^\r\n]+"
+_INSIDE_QUOTES = '(?:[^"]+|"")*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"?)?[^,]*'
+_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
 def first_line(text: ColumnOrName) -> Column:
@@ -31,7 +31,7 @@ def split_lines(text: ColumnOrName) -> Column:
 
 def split_blocks(text: ColumnOrName, lines_per_block: int) -> Column:
     """The text cut into pieces of exactly so many non-empty lines; the last piece may have fewer."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:{_LINE}[\r\n]*+){{1,{lines_per_block}}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_LINE}[\r\n]*){{1,{lines_per_block}}}+"), 0)
 
 
 def split_fields(line: ColumnOrName) -> Column:

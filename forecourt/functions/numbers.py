@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName
-
-_DECIMAL = r"\A(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
+from forecourt.functions.text import empty_to_null
 
 
 def parse_year(text: ColumnOrName) -> Column:
@@ -16,11 +15,10 @@ def parse_year(text: ColumnOrName) -> Column:
 def parse_amount(text: ColumnOrName) -> Column:
     """A price or distance as a 32-bit float, from the text's digits and dots alone.
 
-    Signs and units are ignored: ``$12,345`` gives 12345, ``-500`` gives 500 and ``12k`` gives 12. The syntax is
-    checked before the cast because a failing ``try_cast`` costs a Java exception per row.
+    Signs and units are ignored: ``$12,345`` gives 12345, ``-500`` gives 500 and ``12k`` gives 12.
     """
-    digits = F.regexp_replace(text, "[^0-9.]+", "")
-    amount = F.regexp_substr(digits, F.lit(_DECIMAL)).cast("float")
+    # A failing cast costs a Java exception, so the many texts without any digit are made null first.
+    amount = empty_to_null(F.regexp_replace(text, "[^0-9.]+", "")).try_cast("float")
     return F.nullif(amount, F.expr("float('Infinity')"))
 
 

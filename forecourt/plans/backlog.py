@@ -8,7 +8,7 @@ from forecourt.operators.feed_gates import judge_files
 from forecourt.rules import Rules
 from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
 from forecourt.sinks.journal import Journal
-from forecourt.sources.feeds import read_records
+from forecourt.sources.feeds import Feed, read_records
 
 
 class FeedIntake:
@@ -23,14 +23,14 @@ class FeedIntake:
         self._rules = rules
         self._id_type = id_type
 
-    def judge(self, lines: DataFrame, batch: int) -> int:
+    def judge(self, feed: Feed, batch: int) -> int:
         """Store the verdicts on these files as the given batch, and return their number."""
-        return add_batch(judge_files(lines, self._rules), f"{self._folder}/verdicts", batch)
+        return add_batch(judge_files(feed.lines(), self._rules), f"{self._folder}/verdicts", batch)
 
-    def load(self, lines: DataFrame, batch: int) -> int:
+    def load(self, feed: Feed, batch: int) -> int:
         """Store the curated records of the batch's accepted files, replacing any earlier attempt at it."""
         accepted = self.verdicts().where(f"batch = {batch} AND rejected_as IS NULL")
-        records = read_records(lines.join(accepted, "file_id", "semi"))
+        records = read_records(feed.only(accepted).lines())
         return add_batch_by_year(curate_cleaned(clean(records), self._rules), f"{self._folder}/listings", batch)
 
     def verdicts(self) -> DataFrame:
@@ -52,23 +52,23 @@ class Backlog(FeedIntake):
     enters them in the ledger. A claimed batch that was never finished is redone first, in the same place.
     """
 
-    def run(self, lines: DataFrame) -> None:
+    def run(self, feed: Feed) -> None:
         """Load the files that are not in the ledger. After a stop, pass at least the files of the stopped run."""
         progress = self._progress()
         if not progress["finished"]:
-            self._resume(lines, progress["batch"])
-        batch = self.claim(lines)
+            self._resume(feed, progress["batch"])
+        batch = self.claim(feed)
         if batch is not None:
-            self.load(lines, batch)
+            self.load(feed, batch)
             self.finish(batch)
 
-    def claim(self, lines: DataFrame) -> int | None:
+    def claim(self, feed: Feed) -> int | None:
         """Judge the files that are not in the ledger as a new batch and return its number; None if there are none."""
         progress = self._progress()
         if not progress["finished"]:
             raise RuntimeError(f"Batch {progress['batch']} must be finished first")
         batch = progress["batch"] + 1
-        if not self.judge(lines.join(self.ledger(), "file_id", "anti"), batch):
+        if not self.judge(feed.without(self.ledger()), batch):
             return None
         self._journal().append(batch=batch, finished=False)
         return batch
@@ -88,12 +88,12 @@ class Backlog(FeedIntake):
         entries = self._read("ledger", "outcome string, rows_read bigint, rows_loaded bigint")
         return entries.where(f"batch {'<=' if progress['finished'] else '<'} {progress['batch']}").drop("batch")
 
-    def _resume(self, lines: DataFrame, batch: int) -> None:
+    def _resume(self, feed: Feed, batch: int) -> None:
         accepted = self.verdicts().where(f"batch = {batch} AND rejected_as IS NULL")
-        lost = accepted.join(lines.where("record_no = 0"), "file_id", "anti").first()
+        lost = accepted.join(feed.files, "file_id", "anti").first()
         if lost:
             raise FileNotFoundError(f"File {lost.file_id} of the unfinished batch {batch} is not in the input")
-        self.load(lines, batch)
+        self.load(feed, batch)
         self.finish(batch)
 
     def _journal(self) -> Journal:

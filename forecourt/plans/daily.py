@@ -3,8 +3,6 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from forecourt.columns import RAW_COLUMNS
 from forecourt.operators.cleaning import clean, parse_watermark
 from forecourt.operators.feed_gates import validate_files
@@ -15,7 +13,7 @@ from forecourt.rules import Rules
 from forecourt.scratch import cached
 from forecourt.sinks.folders import overwrite_folder, read_folder
 from forecourt.sinks.warehouse import WarehouseTable
-from forecourt.sources.feeds import read_records
+from forecourt.sources.feeds import Feed, read_records
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +28,17 @@ class DailyReport:
     makes: int
 
 
-def run_daily(
-    lines: DataFrame, output: str, table: WarehouseTable, rules: Rules, watermark: str | None = None
-) -> DailyReport:
-    """Run all stages over the feed lines, writing ``verdicts``, ``listings`` and ``make_stats`` under ``output``.
+def run_daily(feed: Feed, output: str, table: WarehouseTable, rules: Rules, watermark: str | None = None) -> DailyReport:
+    """Run all stages over the feed, writing ``verdicts``, ``listings`` and ``make_stats`` under ``output``.
 
     A stage that fails raises, so later ones do not run. Every stage overwrites its output, so after a stop the run
     is simply started again.
     """
     parse_watermark(watermark)
-    verdicts = validate_files(lines, rules)
+    verdicts = validate_files(feed.lines(), rules)
     if not overwrite_folder(verdicts, f"{output}/verdicts"):
         raise GateError("No input has landed")
-    verdicts = read_folder(lines.sparkSession, f"{output}/verdicts", verdicts.schema)
+    verdicts = read_folder(verdicts.sparkSession, f"{output}/verdicts", verdicts.schema)
 
     rejected = dict(verdicts.groupBy("failed_check").count().collect())
     accepted = rejected.pop(None, 0)
@@ -51,7 +47,7 @@ def run_daily(
     if not accepted:
         raise GateError(f"No file passed the raw gates; files by failed check: {rejected}")
 
-    records = read_records(lines.join(verdicts.where("passed"), "file_id", "semi"))
+    records = read_records(feed.only(verdicts.where("passed")).lines())
     with cached(clean(records.selectExpr(*RAW_COLUMNS))) as cleaned:
         loaded = load_cleaned(cleaned, f"{output}/listings", table, rules, watermark)
         makes = run_make_stats(cleaned, f"{output}/make_stats")

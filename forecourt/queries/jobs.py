@@ -35,7 +35,7 @@ from forecourt.rules import RUN_HOUR, Rules
 from forecourt.scratch import scratch_folder
 from forecourt.sinks.folders import no_rows, overwrite_year_folders, read_folder
 from forecourt.sinks.warehouse import WarehouseTable
-from forecourt.sources.feeds import read_records, upload_lines
+from forecourt.sources.feeds import read_records, upload_feed
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "daily")
     table = _table_in(folder)
     try:
-        run_daily(feed_lines(spark, data_dir), folder, table, RULES, WATERMARK)
+        run_daily(upload_feed(read_table(spark, data_dir, "feed_files")), folder, table, RULES, WATERMARK)
         listings = table.read(spark)
     except GateError as failure:
         log.error("Nothing was loaded. %s", failure)
@@ -119,13 +119,13 @@ def stress_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_backlog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a backlog that stopped after writing October's rows, before noting them, and was restarted."""
     uploads, folder = read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "backlog")
-    stopped, october = Backlog(spark, folder, RULES), upload_lines(landed_between(uploads, None, NOVEMBER))
+    stopped, october = Backlog(spark, folder, RULES), upload_feed(landed_between(uploads, None, NOVEMBER))
     batch = stopped.claim(october)
     if batch is not None:
         stopped.load(october, batch)
 
     restarted = Backlog(spark, folder, RULES)
-    restarted.run(upload_lines(uploads))
+    restarted.run(upload_feed(uploads))
     return restarted.ledger()
 
 

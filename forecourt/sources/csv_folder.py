@@ -1,4 +1,6 @@
-"""A CSV file, or a folder of them, as feed lines. Large files are read in parallel, split by split."""
+"""A CSV file, or a folder of them, as a feed. Large files are read in parallel, split by split."""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +8,26 @@ from pyspark.sql import functions as F
 from forecourt.files import last_match
 from forecourt.functions.csv_text import split_lines
 from forecourt.functions.expressions import named
-from forecourt.sources.feeds import HEADER_COLUMNS, describe_header
+from forecourt.sources.feeds import HEADER_COLUMNS, Feed, describe_header
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def folder_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The feed lines of all UTF-8 files at a path or glob pattern. A file's ``file_id`` is its URI."""
+def folder_feed(spark: SparkSession, location: str) -> Feed:
+    """All UTF-8 files at a path or glob pattern, in any subfolder. A file's ``file_id`` is its URI."""
     if last_match(spark, location) is None:
         raise FileNotFoundError(f"No input has landed at {location}")
     text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    # The reader passes over files of no bytes, so they are known from the listing alone.
+    uris = [(uri,) for uri in text.inputFiles()]
+    if not uris:
+        raise FileNotFoundError(f"No input has landed at {location}")
+    files = spark.createDataFrame(uris, "uri string").select(_plain_uri("uri").alias("file_id"))
+    return Feed(files, partial(_lines, text))
+
+
+def _lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines are numbered inside their split, and splits inside their file, so no task ever holds a whole large file."""
     pieces = text.select(
         *named(
             file_id=_plain_uri("_metadata.file_path"),
@@ -29,17 +41,15 @@ def folder_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = pieces.selectExpr("file_id", "split_start", "piece_no", "posexplode(lines) AS (line_no, line_text)")
     in_split = "row_number() OVER (PARTITION BY file_id, split_start ORDER BY piece_no, line_no)"
     return (
-        _splits(pieces, text.inputFiles())
+        _splits(pieces, files)
         .join(lines, ["file_id", "split_start"], "left")
         .selectExpr("file_id", f"lines_before + {in_split} - 1 AS record_no", "line_text", *HEADER_COLUMNS)
     )
 
 
-def _splits(pieces: DataFrame, uris: list[str]) -> DataFrame:
+def _splits(pieces: DataFrame, files: DataFrame) -> DataFrame:
     """Each split that has lines, with its file's header and the lines before it; and one row per file without any."""
-    # The reader passes over files of no bytes, so they are known from the listing alone.
-    listed = pieces.sparkSession.createDataFrame([(uri,) for uri in uris], "uri string")
-    starts = listed.select(*named(file_id=_plain_uri("uri"), split_start="0L"))
+    starts = files.selectExpr("file_id", "0L AS split_start")
     splits = (
         pieces.unionByName(starts, allowMissingColumns=True)
         .groupBy("file_id", "split_start")
@@ -56,7 +66,7 @@ def _splits(pieces: DataFrame, uris: list[str]) -> DataFrame:
     whole_file = "OVER (PARTITION BY file_id)"
     # The reader swallows a byte-order mark. It shows as three bytes unread, or two if the last line has no end.
     mark = f"if(file_size - sum(size_read) {whole_file} IN (2, 3), '{BYTE_ORDER_MARK}', '')"
-    placed = splits.selectExpr(
+    placed = splits.join(files, "file_id").selectExpr(
         "file_id",
         "split_start",
         f"sum(line_count) {so_far} - line_count AS lines_before",

@@ -1,7 +1,7 @@
 """Sellers' CSV files as lines and records, each file read under its own header.
 
 Files come as a table of uploads (``file_id``, ``csv_text``) or as a folder (:mod:`forecourt.sources.csv_folder`).
-Both turn into the same *feed lines*, which is what every feed job takes: one row per non-empty line, with
+Either is a :class:`Feed`, which turns into *feed lines*: one row per non-empty line, with
 
 * ``file_id``, ``line_text`` and ``record_no``, which is 0 for the header and counts the records from 1;
 * the columns of :func:`describe_header`, the same throughout a file.
@@ -9,6 +9,8 @@ Both turn into the same *feed lines*, which is what every feed job takes: one ro
 A file without any line keeps one row, with ``record_no`` 0 and no text, so that the gates can reject it.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,34 @@ EXPECTED_NAMES = sql_array(map(sql_text, HEADERS))
 HEADER_COLUMNS = ("header_line", "header", "positions", "absent_names", "repeated_names")
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A set of CSV files: one row per ``file_id``, and the way to read such rows as lines.
+
+    Files are picked before they are split, so that leaving one out spares its parsing and never shuffles its lines.
+    """
+
+    files: DataFrame
+    reader: Callable[[DataFrame], DataFrame]
+
+    def lines(self) -> DataFrame:
+        """The feed lines of the files."""
+        return self.reader(self.files)
+
+    def only(self, listed: DataFrame) -> "Feed":
+        """The files whose ``file_id`` is listed."""
+        return replace(self, files=self.files.join(listed, "file_id", "semi"))
+
+    def without(self, listed: DataFrame) -> "Feed":
+        """The files whose ``file_id`` is not listed."""
+        return replace(self, files=self.files.join(listed, "file_id", "anti"))
+
+
+def upload_feed(uploads: DataFrame) -> Feed:
+    """The files in a table of uploads."""
+    return Feed(uploads, upload_lines)
+
+
 def describe_header(files: DataFrame) -> DataFrame:
     """Add what follows from ``header_line``.
 
@@ -75,7 +105,7 @@ def bind_columns(lines: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame) -> DataFrame:
     """The all-text records of the files whose header has every expected name and no name twice."""
     readable = lines.where("record_no > 0 AND absent_names = 0 AND repeated_names = 0")
-    return bind_columns(readable).selectExpr("file_id", "record_no", *RAW_COLUMNS)
+    return evaluate_once(bind_columns(readable).selectExpr("file_id", "record_no", *RAW_COLUMNS), *RAW_COLUMNS)
 
 
 @cache

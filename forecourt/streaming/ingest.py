@@ -13,7 +13,7 @@ from forecourt.plans.etl import rejected_rows
 from forecourt.rules import Rules
 from forecourt.scratch import cached
 from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
-from forecourt.sources.feeds import upload_lines
+from forecourt.sources.feeds import upload_feed
 from forecourt.sources.tables import RAW_TEXT_SCHEMA
 from forecourt.streaming.runner import start_stream
 
@@ -33,9 +33,9 @@ def start_feed_ingest(uploads: DataFrame, folder: str, rules: Rules, every: str
     """Gate each upload and append the curated records of the accepted ones. :class:`FeedIntake` reads the folder."""
 
     def write(batch: DataFrame, number: int) -> None:
-        intake, lines = FeedIntake(batch.sparkSession, folder, rules), upload_lines(batch)
-        intake.judge(lines, number)
-        intake.load(lines, number)
+        intake, feed = FeedIntake(batch.sparkSession, folder, rules), upload_feed(batch)
+        intake.judge(feed, number)
+        intake.load(feed, number)
 
     return start_stream(uploads.select("file_id", "csv_text"), folder, write, every=every)
 
