@@ -39,6 +39,10 @@ CLEAN_COLUMNS = tuple(field.clean for field in FIELDS)
 CRITICAL_COLUMNS = tuple(field.clean for field in CRITICAL_FIELDS)
 CURATED_COLUMNS = (*CLEAN_COLUMNS, "total_miles_per_year", "audit_timestamp", "listing_date")
 
+# Cars that agree in these are of one kind.
+KIND_COLUMNS = ("car_make", "model_name", "year")
+
+RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 CURATED_SCHEMA = (
     "car_make string, model_name string, year int, price_usd float, mileage_km float, color string, "
     "fuel_type string, num_owners int, total_miles_per_year double, audit_timestamp timestamp, listing_date date"

@@ -16,7 +16,8 @@ from forecourt.functions.expressions import ColumnOrName, as_column
 _LINE = r"[^\r\n]+"
 _INSIDE_QUOTES = '(?:[^"]+|"")*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"?)?[^,]*'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+# One stretch of a quoted field: plain text, and then a doubled quote, the closing quote with all after it, or the end.
+_QUOTED_STRETCH = r'(?s)\G(?:\A")?+([^"]*+)(?:"(")|"(.*)|\z)'
 
 
 def first_line(text: ColumnOrName) -> Column:
@@ -26,7 +27,7 @@ def first_line(text: ColumnOrName) -> Column:
 
 def split_lines(text: ColumnOrName) -> Column:
     """The non-empty lines, without their line ends."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 0)
+    return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
 
 
 def split_blocks(text: ColumnOrName, lines_per_block: int) -> Column:
@@ -43,8 +44,7 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field from :func:`split_fields`."""
-    inside = F.regexp_replace(F.regexp_extract(field, _QUOTED_FIELD, 1), '""', '"')
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2$3")).otherwise(field)
 
 
 def is_unclosed(field: Column) -> Column:

@@ -1,6 +1,8 @@
-"""Helpers for writing expressions."""
+"""Ways to combine column expressions."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,37 +15,56 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def named(**expressions: Column | str) -> list[Column]:
-    """Columns or SQL expressions under the names of their keywords, for ``select`` and ``agg``."""
-    return [
-        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
-        for name, expression in expressions.items()
-    ]
+def as_double(column: ColumnOrName) -> Column:
+    """The number in double precision. Prices and mileages are 32-bit floats, too coarse to calculate in."""
+    return as_column(column).cast("double")
 
 
-def sql_text(text: str) -> str:
-    """A SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The number, or the nearer bound if it lies outside them."""
+    return F.greatest(F.least(number, F.lit(high)), F.lit(low))
 
 
-def sql_array(items: Iterable[str]) -> str:
-    """A SQL array of the given SQL expressions."""
-    return f"array({', '.join(items)})"
+def add_up(numbers: Iterable[Column]) -> Column:
+    """The sum of several columns, null if any of them is."""
+    return reduce(operator.add, numbers)
 
 
-def sql_struct(columns: Iterable[str]) -> str:
-    """A SQL struct of the given columns. Structs compare field by field, with nulls first and equal."""
-    return f"struct({', '.join(columns)})"
+def sum_if(condition: Column, number: ColumnOrName) -> Column:
+    """An aggregate that sums a number over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(number)).otherwise(0))
 
 
-def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
+def is_true(condition: ColumnOrName) -> Column:
+    """The condition, with null taken as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def first_match(cases: Mapping[object, Column]) -> Column:
+    """The key of the first condition that holds, or null."""
+    (key, condition), *others = cases.items()
+    chain = F.when(condition, key)
+    for key, condition in others:
+        chain = chain.when(condition, key)
+    return chain
+
+
+def all_matches(cases: Mapping[str, Column]) -> Column:
+    """The keys of all conditions that hold, joined by commas; the empty text if none does."""
+    return F.concat_ws(",", *(F.when(condition, key) for key, condition in cases.items()))
+
+
+def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named columns computed once however often later filters mention them.
 
     Spark pushes a filter below a projection by pasting in the column's expression at every mention, which
     repeats each regular expression several times per row. A filter cannot pass the generator that produces its
     columns, so a one-row generator holds it back. Filters on other columns still reach the scan.
     """
-    quoted = {name: f"`{name.replace('`', '``')}`" for name in rows.columns}
-    others = [text for name, text in quoted.items() if name not in columns]
-    return rows.selectExpr(*others, f"inline(array({sql_struct(columns)}))").selectExpr(*quoted.values())
+    generated = rows.withColumn("_once", F.explode(F.array(F.struct(*names))))
+    return generated.withColumns({name: F.col(f"_once.{name}") for name in names}).drop("_once")

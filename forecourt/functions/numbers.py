@@ -1,5 +1,7 @@
 """Numbers out of messy text. No input raises an error: what is no number, or too large, becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def parse_amount(text: ColumnOrName) -> Column:
     """
     # A failing cast costs a Java exception, so the many texts without any digit are made null first.
     amount = empty_to_null(F.regexp_replace(text, "[^0-9.]+", "")).try_cast("float")
-    return F.nullif(amount, F.expr("float('Infinity')"))
+    return F.nullif(amount, F.lit(math.inf))
 
 
 def parse_count(text: ColumnOrName) -> Column:

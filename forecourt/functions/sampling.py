@@ -1,15 +1,23 @@
 """Random draws that Spark has no function for."""
 
+import json
 import math
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import sql_array
+from forecourt.functions.expressions import ColumnOrName
 
+_DRAW_STEPS = 1 << 53
 
-def binomial_quantile(uniform: str, trials: int, chance: float) -> Column:
+
+def keyed_uniform(seed: int, *keys: ColumnOrName) -> Column:
+    """A draw from [0, 1) that depends on the keys and the seed alone, unlike ``rand``, which depends on the splits."""
+    return F.pmod(F.xxhash64(F.lit(seed), *keys), _DRAW_STEPS) / _DRAW_STEPS
+
+
+def binomial_quantile(uniform: Column, trials: int, chance: float) -> Column:
     """Successes in so many independent trials, given a column drawn uniformly from [0, 1).
 
     This is a binary search in the cumulative distribution, so it costs log(trials) steps instead of one per trial.
@@ -24,7 +32,12 @@ def binomial_quantile(uniform: str, trials: int, chance: float) -> Column:
         ways = math.lgamma(trials + 1) - math.lgamma(successes + 1) - math.lgamma(failures + 1)
         return math.exp(ways + successes * math.log(chance) + failures * math.log1p(-chance))
 
-    cumulative = f"from_json('{list(accumulate(map(probability, range(trials))))}', 'array<double>')"
-    strides = sql_array(str(1 << bit) for bit in reversed(range(trials.bit_length())))
-    advance = f"if(try_element_at({cumulative}, found + stride) <= {uniform}, found + stride, found)"
-    return F.expr(f"aggregate({strides}, 0, (found, stride) -> {advance})")
+    # As one JSON text the table is a single literal, not thousands.
+    cumulative = F.from_json(F.lit(json.dumps(list(accumulate(map(probability, range(trials)))))), "array<double>")
+
+    def advance(found: Column, stride: Column) -> Column:
+        further = found + stride
+        return F.when(F.try_element_at(cumulative, further) <= uniform, further).otherwise(found)
+
+    strides = [1 << bit for bit in reversed(range(trials.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

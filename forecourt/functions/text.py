@@ -28,7 +28,7 @@ def strip_lower(text: ColumnOrName) -> Column:
 def is_missing(text: ColumnOrName, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Whether the text is null or, case and padding aside, a placeholder such as ``N/A``. Never null itself."""
     choices = "|".join(re.escape(token) for token in tokens)
-    return F.coalesce(as_column(text).rlike(rf"(?iu)\A{_SPACE}*+(?:{choices}){_SPACE}*+\z"), F.lit(True))
+    return F.coalesce(F.rlike(text, F.lit(rf"(?iu)\A{_SPACE}*+(?:{choices}){_SPACE}*+\z")), F.lit(True))
 
 
 def missing_to_null(text: ColumnOrName) -> Column:

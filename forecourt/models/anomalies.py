@@ -1,23 +1,25 @@
 """Adverts that deserve a second look, by a histogram-based outlier score.
 
-Each aspect of an advert is put into a class: its price, mileage and owner count among cars of like age, and the format
-of each numeric text. The aspect's surprise is the log of how many times commoner its commonest class is. Counting is
-all the training there is, and every score can be traced to its causes.
+Each aspect of an advert is put into a class: its price among like cars, its mileage and owner count among cars of
+like age, and the format of each numeric text. The aspect's surprise is the log of how many times commoner the
+commonest class among its peers is. Counting is all the training there is, and every score can be traced to its causes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import NUMERIC_FIELDS
-from forecourt.functions.expressions import named, sql_array, sql_struct
-from forecourt.functions.text import shape, strip_lower
+from forecourt.functions.expressions import add_up
+from forecourt.functions.hashing import key_hash
+from forecourt.functions.text import fold, shape, strip_lower
 from forecourt.models.kinds import kind_of, with_kind_figures
-from forecourt.operators.cleaning import keep_usable, with_cleaned
+from forecourt.operators.cleaning import age, keep_usable, with_cleaned
 from forecourt.operators.versions import latest
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
 
 _FORMAT_CLASSES = 1 << 16
+_MOST_OWNERS = 12
 _NUMBERS = tuple(field.clean for field in NUMERIC_FIELDS)
 
 
@@ -26,36 +28,45 @@ def suspicion_scores(raw: DataFrame, rules: Rules, flagged_share: float = 0.01)
 
     ``flagged`` marks about the given share of adverts with the highest scores, as the queue for manual checks.
     """
-    formats = {
-        f"{field.label}_format": F.pmod(F.hash(shape(strip_lower(field.raw))), _FORMAT_CLASSES)
-        for field in NUMERIC_FIELDS
-    }
-    texts = [field.raw for field in NUMERIC_FIELDS]
-    newest = latest(keep_usable(with_cleaned(raw), rules), [*_NUMBERS, *texts])
-    adverts = materialize(newest.withColumns(formats).drop(*texts))
-
-    # Each aspect as (peer group, class). Both have a bounded number of values, and so has the table of counts.
-    age_group = f"floor(2 * sqrt({rules.current_year} - year))"
-    aspects = {
-        "price_for_age": (age_group, "floor(2 * ln(price_usd))"),
-        "mileage_for_age": (age_group, "floor(2 * log1p(mileage_km))"),
-        "owners_for_age": (age_group, "if(num_owners > 12, 13, num_owners)"),
-        **{f"rare_{name}": ("0", name) for name in formats},
-    }
-    classes = sql_array(
-        sql_struct([f"{kind_of(name, columns[:1])} AS peers", f"{kind_of(name, columns)} AS kind"])
-        for name, columns in aspects.items()
+    adverts, aspects = materialize(_described_adverts(raw, rules)), _aspects(rules)
+    classes = (
+        F.struct(kind_of(name, [peers]).alias("peers"), kind_of(name, [peers, own_class]).alias("kind"))
+        for name, (peers, own_class) in aspects.items()
     )
-    counts = adverts.selectExpr(f"inline({classes})").groupBy("peers", "kind").count()
-    surprise = "ln((max(count) OVER (PARTITION BY peers) + 1) / (count + 1)) AS surprise"
-    surprises = materialize(counts.selectExpr("kind", surprise))
-
-    causes = ", ".join(f"struct({name}.surprise, '{name}' AS aspect)" for name in aspects)
-    scored = with_kind_figures(adverts, aspects, surprises).selectExpr(
-        "listing_id",
-        *_NUMBERS,
-        f"{' + '.join(f'{name}.surprise' for name in aspects)} AS score",
-        f"if(score > 0, greatest({causes}).aspect, NULL) AS main_reason",
+    # An aspect has a bounded number of classes, and so has each partition of this window.
+    counts = adverts.select(F.inline(F.array(*classes))).groupBy("peers", "kind").count()
+    surprise = F.ln((F.max("count").over(Window.partitionBy("peers")) + 1) / (F.col("count") + 1))
+    surprises = materialize(counts.select("kind", surprise.alias("surprise")))
+
+    score = add_up(F.col(name).surprise for name in aspects)
+    greatest = F.greatest(*(F.struct(f"{name}.surprise", F.lit(name).alias("aspect")) for name in aspects))
+    scored = with_kind_figures(adverts, aspects, surprises).select(
+        "listing_id", *_NUMBERS, score.alias("score"), F.when(score > 0, greatest.aspect).alias("main_reason")
     )
-    bar = scored.agg(*named(bar=f"percentile_approx(score, {1 - flagged_share}D)")).scalar()
+    bar = scored.agg(F.percentile_approx("score", 1 - flagged_share)).scalar()
     return scored.withColumn("flagged", F.col("score") > bar)
+
+
+def _described_adverts(raw: DataFrame, rules: Rules) -> DataFrame:
+    """The newest versions, with their texts reduced to numbers for the model and for each format."""
+    texts = ("car_make", "model_name", *(field.raw for field in NUMERIC_FIELDS))
+    formats = (
+        F.pmod(F.hash(shape(strip_lower(field.raw))), _FORMAT_CLASSES).alias(f"{field.label}_format")
+        for field in NUMERIC_FIELDS
+    )
+    model = key_hash(fold("car_make"), fold("model_name")).alias("model")
+    newest = latest(keep_usable(with_cleaned(raw), rules), [*_NUMBERS, *texts])
+    return newest.select("listing_id", *_NUMBERS, model, *formats)
+
+
+def _aspects(rules: Rules) -> dict[str, tuple[Column, Column]]:
+    """Each aspect as the advert's group of peers, and its class among them."""
+    age_group, price_class = F.floor(2 * F.sqrt(age(rules))), F.floor(2 * F.ln("price_usd"))
+    owners = F.col("num_owners")
+    return {
+        "price_for_model": (F.struct("model", age_group), price_class),
+        "price_for_age": (age_group, price_class),
+        "mileage_for_age": (age_group, F.floor(2 * F.log1p("mileage_km"))),
+        "owners_for_age": (age_group, F.when(owners > _MOST_OWNERS, _MOST_OWNERS + 1).otherwise(owners)),
+        **{f"rare_{field.label}_format": (F.lit(0), F.col(f"{field.label}_format")) for field in NUMERIC_FIELDS},
+    }

@@ -7,12 +7,16 @@ is that fuel's share of the kind, discounted where the kind has few adverts.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
-from forecourt.models.kinds import CAR_LEVELS, by_kind, with_kind_figures, with_name_keys
+from forecourt.models.kinds import CAR_LEVELS, by_kind, with_kind_figures
+from forecourt.operators.names import with_name_keys
 from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 
-_LEVELS = {"of_all": ("true",), "of_year": ("year",), **CAR_LEVELS}
+_LEVELS = {"of_all": [], "of_year": ["year"], **CAR_LEVELS}
+
+# Every kind counts as having this many more adverts, of some other fuel.
+_DOUBT = 0.5
 
 
 @dataclass(frozen=True)
@@ -26,27 +30,30 @@ class FuelModel:
         """Fit the model to the adverts that have a ``known_fuel`` and save it in ``folder``."""
         labelled = with_name_keys(adverts.where("known_fuel IS NOT NULL"))
         counts = by_kind(labelled, _LEVELS, "known_fuel").groupBy("kind", "known_fuel").count()
-        vote = named(confidence="max(count) / (sum(count) + 0.5D)", fuel="min(struct(-count, known_fuel)).known_fuel")
-        publish_snapshot(counts.groupBy("kind").agg(*vote), folder)
+        votes = counts.groupBy("kind").agg(
+            (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
+            F.min(F.struct(-F.col("count"), "known_fuel")).known_fuel.alias("fuel"),
+        )
+        publish_snapshot(votes, folder)
         return cls.load(adverts.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FuelModel":
         """The model that was saved last in ``folder``."""
-        return cls(read_snapshot(spark, folder)[0])
+        return cls(read_snapshot(spark, folder).rows)
 
     def score(self, adverts: DataFrame) -> DataFrame:
         """Add ``predicted_fuel``, which is null only if the model was trained on nothing."""
         voted = with_kind_figures(with_name_keys(adverts), _LEVELS, self.votes)
-        return voted.selectExpr(*adverts.columns, f"greatest({', '.join(_LEVELS)}).fuel AS predicted_fuel")
+        return voted.select(*adverts.columns, F.greatest(*_LEVELS).fuel.alias("predicted_fuel"))
 
 
 def held_out_accuracy(scored: DataFrame) -> Row:
     """The accuracy on ``held_out`` rows of known fuel: the model's, and that of the commonest training fuel."""
-    commonest = scored.where("NOT held_out").agg(*named(fuel="mode(known_fuel, true)")).scalar()
-    accuracies = named(
-        held_out_rows="count(*)",
-        model_accuracy="avg(int(predicted_fuel = known_fuel))",
-        baseline_accuracy="avg(int(commonest = known_fuel))",
-    )
-    return scored.where("held_out AND known_fuel IS NOT NULL").withColumn("commonest", commonest).agg(*accuracies).first()
+    commonest = scored.where("NOT held_out").agg(F.mode("known_fuel", deterministic=True)).scalar()
+    tested = scored.where("held_out AND known_fuel IS NOT NULL").withColumn("commonest", commonest)
+    return tested.selectExpr(
+        "count(*) AS held_out_rows",
+        "avg(int(predicted_fuel = known_fuel)) AS model_accuracy",
+        "avg(int(commonest = known_fuel)) AS baseline_accuracy",
+    ).first()

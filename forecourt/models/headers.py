@@ -5,30 +5,36 @@ format with words masked too (``9 a``), so a column of unknown words can still b
 into a fixed number of buckets, which bounds the size of the model.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import HEADERS
 from forecourt.functions.csv_text import unquote
-from forecourt.functions.expressions import named, sql_array, sql_text
+from forecourt.functions.expressions import sum_if
 from forecourt.functions.text import missing_to_null, strip_lower
 from forecourt.scratch import materialize
-from forecourt.sources.feeds import EXPECTED_NAMES, with_fields
+from forecourt.sources.feeds import with_fields
 
 BUCKETS = 1 << 16
+
+_COLUMN = ["file_id", "pos"]
 _SMOOTHING = 1e-6
-_NAMES = range(len(HEADERS))
 
 
 def column_clues(lines: DataFrame) -> DataFrame:
     """Per ``file_id``, ``pos`` and wording: its ``clues`` (null for a missing value) and the ``count`` of records."""
-    cells = with_fields(lines.where("record_no > 0")).selectExpr("*", "explode(sequence(1, size(header))) AS pos")
-    masked = F.expr("translate(get(fields, pos - 1), '012345678', '999999999') AS masked")
-    wordings = cells.groupBy("file_id", "pos", masked).count()
-    worded = wordings.withColumn("wording", strip_lower(missing_to_null(unquote(F.col("masked")))))
-    hashes = ("hash(1, wording)", r"hash(2, regexp_replace(wording, r'\p{L}+', 'a'))")
-    clues = f"if(wording IS NULL, NULL, {sql_array(f'pmod({value}, {BUCKETS})' for value in hashes)}) AS clues"
-    return worded.selectExpr("file_id", "pos", clues, "count")
+    wording = F.col("wording")
+    hashes = (F.hash(F.lit("wording"), wording), F.hash(F.lit("format"), F.regexp_replace(wording, r"\p{L}+", "a")))
+    clues = F.when(wording.isNotNull(), F.array(*(F.pmod(value, BUCKETS) for value in hashes)))
+    masked = lines.where("record_no > 0").withColumn("line_text", F.regexp_replace("line_text", "[0-8]", "9"))
+    return (
+        with_fields(masked)
+        .withColumn("pos", F.explode(F.sequence(F.lit(1), F.size("header"))))
+        .groupBy(*_COLUMN, F.try_element_at("fields", "pos").alias("field"))
+        .count()
+        .withColumn("wording", strip_lower(missing_to_null(unquote(F.col("field")))))
+        .select(*_COLUMN, clues.alias("clues"), "count")
+    )
 
 
 def train(clues: DataFrame, labels: DataFrame) -> DataFrame:
@@ -37,20 +43,32 @@ def train(clues: DataFrame, labels: DataFrame) -> DataFrame:
     The result has at most :data:`BUCKETS` rows. Its ``weights`` are whole numbers, so that equal columns get equal
     scores in whatever order they are summed.
     """
-    labelled = clues.join(labels, ["file_id", "pos"]).selectExpr("header_name", "count", "explode(clues) AS clue")
-    seen = {f"seen_{i}": f"sum(if(header_name = {sql_text(HEADERS[i])}, count, 0))" for i in _NAMES}
-    # A name without training values gets a likelihood below that of any unseen clue.
-    likelihoods = (f"coalesce(try_divide(seen_{i}, sum(seen_{i}) OVER ()) + {_SMOOTHING}, {_SMOOTHING / 2})" for i in _NAMES)
-    weights = sql_array(f"bigint(1000 * ln({likelihood}))" for likelihood in likelihoods)
-    return labelled.groupBy("clue").agg(*named(**seen)).selectExpr("clue", f"{weights} AS weights")
+
+    def weight(seen: Column) -> Column:
+        share = F.try_divide(seen, F.sum(seen).over(Window.partitionBy()))
+        # A name without training values gets a likelihood below that of any unseen clue.
+        return F.floor(1000 * F.ln(F.coalesce(share + _SMOOTHING, F.lit(_SMOOTHING / 2))))
+
+    return (
+        clues.join(labels, _COLUMN)
+        .withColumn("clue", F.explode("clues"))
+        .groupBy("clue")
+        .agg(F.array(*(sum_if(F.col("header_name") == name, "count") for name in HEADERS)).alias("seen"))
+        .select("clue", F.array(*map(weight, _per_name("seen"))).alias("weights"))
+    )
 
 
 def predict(clues: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted_name`` of each column that shows at least one clue known to the model."""
-    weighed = clues.selectExpr("*", "explode(clues) AS clue").join(F.broadcast(model), "clue")
-    scores = weighed.groupBy("file_id", "pos").agg(*named(scores=sql_array(f"sum(count * weights[{i}])" for i in _NAMES)))
-    best = f"element_at({EXPECTED_NAMES}, int(array_position(scores, array_max(scores))))"
-    return scores.selectExpr("file_id", "pos", f"{best} AS predicted_name")
+    scores = F.array(*(F.sum(F.col("count") * weight) for weight in _per_name("weights")))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        clues.withColumn("clue", F.explode("clues"))
+        .join(F.broadcast(model), "clue")
+        .groupBy(*_COLUMN)
+        .agg(scores.alias("scores"))
+        .select(*_COLUMN, F.element_at(F.lit(list(HEADERS)), best).alias("predicted_name"))
+    )
 
 
 def infer_mappings(columns: DataFrame, lines: DataFrame, min_records: int) -> DataFrame:
@@ -59,9 +77,14 @@ def infer_mappings(columns: DataFrame, lines: DataFrame, min_records: int) -> Da
     Columns of fewer than ``min_records`` values are left out. One without any known clue gets the commonest name.
     """
     clues = materialize(column_clues(lines))
-    sizes = clues.groupBy("file_id", "pos").agg(*named(records="sum(count)")).where(f"records >= {min_records}")
-    columns = materialize(columns.join(sizes, ["file_id", "pos"], "semi"))
-    labels = columns.where("NOT held_out").select("file_id", "pos", "header_name")
-    commonest = labels.agg(*named(name="mode(header_name, true)")).scalar()
-    predicted = columns.join(predict(clues, train(clues, labels)), ["file_id", "pos"], "left")
+    sizes = clues.groupBy(*_COLUMN).agg(F.sum("count").alias("records"))
+    columns = materialize(columns.join(sizes.where(F.col("records") >= min_records), _COLUMN, "semi"))
+    labels = columns.where("NOT held_out").select(*_COLUMN, "header_name")
+    commonest = labels.agg(F.mode("header_name", deterministic=True)).scalar()
+    predicted = columns.join(predict(clues, train(clues, labels)), _COLUMN, "left")
     return predicted.withColumn("predicted_name", F.coalesce("predicted_name", commonest))
+
+
+def _per_name(array: str) -> list[Column]:
+    """The elements of an array that has one for each expected name."""
+    return [F.get(array, index) for index in range(len(HEADERS))]

@@ -1,37 +1,35 @@
 """Figures learnt per kind of car, at several levels of detail, so that a rare spelling can borrow from a wider kind."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import sql_array, sql_struct
-from forecourt.functions.text import fold
+from forecourt.functions.expressions import ColumnOrName
+from forecourt.functions.hashing import key_hash
+from forecourt.operators.names import NAME_KEYS
 
-Levels = Mapping[str, tuple[str, ...]]
+# Each level's name, with the values that make a kind at that level.
+Levels = Mapping[str, Sequence[ColumnOrName]]
 
-# From the widest kind to the narrowest, over the columns of :func:`with_name_keys`.
-CAR_LEVELS: Levels = {"of_make": ("make_key",), "of_model": ("model_key",), "of_both": ("make_key", "model_key")}
+# From the widest kind to the narrowest.
+CAR_LEVELS: Levels = {"of_make": ["make_key"], "of_model": ["model_key"], "of_both": NAME_KEYS}
 
 
-def with_name_keys(adverts: DataFrame) -> DataFrame:
-    """Add ``make_key`` and ``model_key``, which ignore case, padding and punctuation."""
-    return adverts.withColumns({"make_key": fold("car_make"), "model_key": fold("model_name")})
+def kind_of(level: str, values: Sequence[ColumnOrName]) -> Column:
+    """A 64-bit number that stands for the values at a level, however long their texts are."""
+    return key_hash(F.lit(level), *values)
 
 
 def by_kind(rows: DataFrame, levels: Levels, *values: str) -> DataFrame:
     """Each row's ``values`` once per level, beside the number of its ``kind`` at that level."""
-    return rows.selectExpr(*values, f"explode({sql_array(kind_of(*level) for level in levels.items())}) AS kind")
+    return rows.select(*values, F.explode(F.array(*(kind_of(*level) for level in levels.items()))).alias("kind"))
 
 
 def with_kind_figures(rows: DataFrame, levels: Levels, figures: DataFrame) -> DataFrame:
     """Add a struct per level with the row of the stored table ``figures`` for that ``kind``; null if it is unseen."""
-    values = sql_struct(name for name in figures.columns if name != "kind")
-    for level, columns in levels.items():
-        keyed = rows.selectExpr("*", f"{kind_of(level, columns)} AS kind")
-        rows = keyed.join(figures.selectExpr("kind", f"{values} AS {level}"), "kind", "left").drop("kind")
+    packed = F.struct(*(name for name in figures.columns if name != "kind"))
+    for level, values in levels.items():
+        keyed = rows.withColumn("kind", kind_of(level, values))
+        rows = keyed.join(figures.select("kind", packed.alias(level)), "kind", "left").drop("kind")
     return rows
-
-
-def kind_of(level: str, columns: tuple[str, ...]) -> str:
-    """SQL for a 64-bit number that stands for the columns' values, however long their texts are."""
-    return f"xxhash64('{level}', {', '.join(f'{name}, {name} IS NULL' for name in columns)})"

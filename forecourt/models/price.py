@@ -8,15 +8,19 @@ Training takes two aggregations, whatever the size of the data.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named, sql_array
-from forecourt.models.kinds import CAR_LEVELS, by_kind, with_kind_figures, with_name_keys
+from forecourt.functions.expressions import add_up, clamp
+from forecourt.models.kinds import CAR_LEVELS, by_kind, with_kind_figures
+from forecourt.operators.names import with_name_keys
 from forecourt.rules import Rules
 from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 
 # How many adverts' worth of weight the wider kind has in a premium.
-PRIOR_WEIGHT = 0.5
+_PRIOR_WEIGHT = 0.5
+# Within these bounds the trend's exponential is a finite, positive price.
+_TREND_RANGE = (0, 25)
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,11 @@ class PriceModel:
     @classmethod
     def train(cls, adverts: DataFrame, folder: str, rules: Rules) -> "PriceModel":
         """Fit the model to curated rows and save it in ``folder``."""
-        terms = _terms(rules.current_year)
-        weights = _least_squares(adverts, terms, "ln(price_usd)")
-        residual = f"ln(price_usd) - {_trend(terms, weights)} AS residual"
-        residuals = by_kind(with_name_keys(adverts).selectExpr("*", residual), CAR_LEVELS, "residual")
-        premiums = residuals.groupBy("kind").agg(*named(adverts="count(*)", total="sum(residual)"))
+        terms, log_price = _terms(rules.current_year), F.ln("price_usd")
+        weights = _least_squares(adverts, terms, log_price)
+        residuals = with_name_keys(adverts).withColumn("residual", log_price - _trend(terms, weights))
+        kinds = by_kind(residuals, CAR_LEVELS, "residual").groupBy("kind")
+        premiums = kinds.agg(F.count("*").alias("adverts"), F.sum("residual").alias("total"))
         publish_snapshot(premiums, folder, weights=weights, current_year=rules.current_year)
         return cls.load(adverts.sparkSession, folder)
 
@@ -46,44 +50,44 @@ class PriceModel:
 
     def score(self, adverts: DataFrame) -> DataFrame:
         """Add ``predicted_price``. An advert's own price plays no part in it."""
-        premium = "0"
+        premium = F.lit(0.0)
         for level in CAR_LEVELS:
-            total, count = f"coalesce({level}.total, 0)", f"coalesce({level}.adverts, 0)"
-            premium = f"({total} + {PRIOR_WEIGHT}D * {premium}) / ({count} + {PRIOR_WEIGHT}D)"
-        price = f"exp({_trend(_terms(self.current_year), self.weights)} + {premium}) AS predicted_price"
-        return with_kind_figures(with_name_keys(adverts), CAR_LEVELS, self.premiums).selectExpr(*adverts.columns, price)
+            total, count = F.zeroifnull(f"{level}.total"), F.zeroifnull(f"{level}.adverts")
+            premium = (total + _PRIOR_WEIGHT * premium) / (count + _PRIOR_WEIGHT)
+        price = F.exp(_trend(_terms(self.current_year), self.weights) + premium)
+        known = with_kind_figures(with_name_keys(adverts), CAR_LEVELS, self.premiums)
+        return known.select(*adverts.columns, price.alias("predicted_price"))
 
 
 def held_out_error(scored: DataFrame) -> Row:
     """The median relative error on the ``held_out`` rows: the model's, and that of the median training price."""
-    flat_price = scored.where("NOT held_out").agg(*named(price="percentile_approx(price_usd, 0.5)")).scalar()
-    errors = named(
-        held_out_rows="count(*)",
-        model_error="percentile_approx(abs(predicted_price - price_usd) / price_usd, 0.5)",
-        baseline_error="percentile_approx(abs(flat_price - price_usd) / price_usd, 0.5)",
-    )
-    return scored.where("held_out").withColumn("flat_price", flat_price).agg(*errors).first()
+    flat_price = scored.where("NOT held_out").agg(F.percentile_approx("price_usd", 0.5)).scalar()
+    tested = scored.where("held_out").withColumn("flat_price", flat_price)
+    return tested.selectExpr(
+        "count(*) AS held_out_rows",
+        "percentile_approx(abs(predicted_price - price_usd) / price_usd, 0.5) AS model_error",
+        "percentile_approx(abs(flat_price - price_usd) / price_usd, 0.5) AS baseline_error",
+    ).first()
 
 
-def _terms(current_year: int) -> list[str]:
+def _terms(current_year: int) -> list[Column]:
     """The trend's inputs, scaled to about 1. Absurd mileages and owner counts are clipped so they cannot tilt it."""
-    decades = f"(({current_year} - year) / 10)"
-    return ["1D", decades, f"pow({decades}, 2)", "least(mileage_km, 1e6) / 1e5", "least(coalesce(num_owners, 2), 10) / 5"]
+    decades = (current_year - F.col("year")) / 10
+    mileage = F.least("mileage_km", F.lit(1e6)) / 1e5
+    owners = F.least(F.coalesce("num_owners", F.lit(2)), F.lit(10)) / 5
+    return [F.lit(1.0), decades, decades * decades, mileage, owners]
 
 
-def _trend(terms: list[str], weights: list[float] | None) -> str:
-    """The trend as SQL, held to a range in which its exponential stays a finite, positive price."""
+def _trend(terms: list[Column], weights: list[float] | None) -> Column:
     if weights is None:
-        return "double(NULL)"
-    line = " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms, strict=True))
-    return f"greatest(least({line}, 25), 0)"
+        return F.lit(None).cast("double")
+    return clamp(add_up(term * weight for term, weight in zip(terms, weights, strict=True)), *_TREND_RANGE)
 
 
-def _least_squares(rows: DataFrame, terms: list[str], target: str) -> list[float] | None:
+def _least_squares(rows: DataFrame, terms: list[Column], target: Column) -> list[float] | None:
     """Sum the normal equations over the rows, and solve that small system."""
-    sums = sql_array(sql_array(f"sum({a} * ({b}))" for b in [*terms, target]) for a in terms)
-    equations = rows.agg(*named(sums=sums)).first().sums
-    if equations[0][0] is None:
+    sums = rows.agg(*(F.sum(term * other) for term in terms for other in [*terms, target])).first()
+    if sums[0] is None:
         return None
-    matrix = np.array(equations)
-    return np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-10)[0].tolist()
+    equations = np.reshape(sums, (len(terms), -1))
+    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()

@@ -4,9 +4,11 @@ import json
 import math
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import as_double
 from forecourt.scratch import materialize
+from forecourt.sources.literals import local_rows
 
 # A 32-bit float of 256 or more is a whole number of these ticks. Sums of ticks are exact, so whether a price on the
 # very edge of the range stays does not depend on the order in which tasks finish.
@@ -23,43 +25,44 @@ def clipped_price_bounds(adverts: DataFrame, deviations: int = 3) -> DataFrame:
     The adverts are read once, into a count of each year's prices. What remains of a year is always an interval, so
     each step is one aggregation over those counts, which returns one row for each year that is still shrinking.
     """
-    ticks = f"bigint(rint(double(price_usd) * {_TICKS_PER_DOLLAR})) AS ticks"
-    prices = materialize(adverts.groupBy("year", "price_usd").count().selectExpr("*", ticks))
+    ticks = F.rint(as_double("price_usd") * _TICKS_PER_DOLLAR).cast("bigint")
+    prices = materialize(adverts.groupBy("year", ticks.alias("ticks")).count())
 
     whole = _summarize(prices)
     kept, steps, shrinking = dict(whole), dict.fromkeys(whole, 0), whole
-    while shrinking:
-        ranges = {year: _next_range(summary, deviations) for year, summary in shrinking.items()}
-        allowed = f"from_json('{json.dumps(ranges)}', 'map<string, array<bigint>>')[string(year)]"
-        remaining = _summarize(prices.where(f"ticks BETWEEN {allowed}[0] AND {allowed}[1]"))
-        shrinking = {year: summary for year, summary in remaining.items() if summary.size < kept[year].size}
+    while ranges := _narrower_ranges(shrinking, deviations):
+        allowed = F.from_json(F.lit(json.dumps(ranges)), "map<string, array<bigint>>")[F.col("year").cast("string")]
+        shrinking = _summarize(prices.where(F.col("ticks").between(allowed[0], allowed[1])))
         kept |= shrinking
         steps |= {year: steps[year] + 1 for year in shrinking}
 
-    rows = [
-        (year, whole[year].size, left.size, steps[year], left.low, left.high, int(left.total) / left.size / _TICKS_PER_DOLLAR)
-        for year, left in kept.items()
-    ]
-    return adverts.sparkSession.createDataFrame(rows, _SCHEMA)
+    def result(year: int, left: Row) -> tuple:
+        figures = (left.low, left.high, int(left.total) / left.size)
+        return year, whole[year].size, left.size, steps[year], *(figure / _TICKS_PER_DOLLAR for figure in figures)
+
+    return local_rows(adverts.sparkSession, (result(*entry) for entry in kept.items()), _SCHEMA)
 
 
 def _summarize(prices: DataFrame) -> dict[int, Row]:
-    exact = "CAST(ticks AS decimal(19, 0))"
+    amount = F.col("ticks").cast("decimal(19, 0)") * F.col("count")
     summaries = prices.groupBy("year").agg(
-        *named(
-            size="sum(count)",
-            total=f"sum({exact} * count)",
-            squares=f"sum({exact} * ticks * count)",
-            low="min(price_usd)",
-            high="max(price_usd)",
-        )
+        F.sum("count").alias("size"),
+        F.sum(amount).alias("total"),
+        F.sum(amount * F.col("ticks")).alias("squares"),
+        F.min("ticks").alias("low"),
+        F.max("ticks").alias("high"),
     )
     return {summary.year: summary for summary in summaries.collect()}
 
 
-def _next_range(summary: Row, deviations: int) -> tuple[int, int]:
-    """The lowest and highest ticks that survive the next step, in whole-number arithmetic."""
-    size, total, squares = summary.size, int(summary.total), int(summary.squares)
-    reach = math.isqrt(deviations**2 * size * (size * squares - total**2) // max(size - 1, 1))
-    low, high = -((reach - total) // size), (total + reach) // size
-    return max(low, round(summary.low * _TICKS_PER_DOLLAR)), min(high, round(summary.high * _TICKS_PER_DOLLAR))
+def _narrower_ranges(summaries: dict[int, Row], deviations: int) -> dict[int, tuple[int, int]]:
+    """For the years that lose a price in the next step, the lowest and highest ticks that survive it."""
+    ranges = {}
+    for year, summary in summaries.items():
+        size, total, squares = summary.size, int(summary.total), int(summary.squares)
+        # The allowed distance from the mean, times the size, so that all of this is whole-number arithmetic.
+        reach = math.isqrt(deviations**2 * size * (size * squares - total**2) // max(size - 1, 1))
+        low, high = -((reach - total) // size), (total + reach) // size
+        if low > summary.low or high < summary.high:
+            ranges[year] = max(low, summary.low), min(high, summary.high)
+    return ranges

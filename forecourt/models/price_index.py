@@ -6,11 +6,13 @@ effects can be eliminated exactly: that leaves one equation per week, to which e
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.columns import KIND_COLUMNS
 from forecourt.functions.dates import week_start
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import sum_if
+from forecourt.sources.literals import local_rows
 
-_KIND = ("car_make", "model_name", "year")
 _SCHEMA = "week_start date, listings bigint, price_index double"
 
 
@@ -27,11 +29,11 @@ def weekly_price_index(adverts: DataFrame) -> DataFrame:
             overlap[place, places[week]] = shared
 
     effects = _solve(overlap, np.array([equation.excess for equation in equations])) if equations else {}
-    rows = [
-        (equation.week_start, equation.listings, float(100 * np.exp(effects[place])) if place in effects else None)
+    rows = (
+        (equation.week_start, equation.listings, 100 * np.exp(effects[place]) if place in effects else None)
         for place, equation in enumerate(equations)
-    ]
-    return adverts.sparkSession.createDataFrame(rows, _SCHEMA)
+    )
+    return local_rows(adverts.sparkSession, rows, _SCHEMA)
 
 
 def _equations(adverts: DataFrame) -> DataFrame:
@@ -39,20 +41,33 @@ def _equations(adverts: DataFrame) -> DataFrame:
 
     Adverts are first reduced to one cell per kind and week, so every list here has at most one entry per week.
     """
-    timed = adverts.where("posted_at IS NOT NULL").withColumn("week_start", week_start("posted_at"))
-    cells = timed.groupBy(*_KIND, "week_start").agg(*named(rows="count(*)", logs="sum(ln(price_usd))"))
-    kinds = cells.groupBy(*_KIND).agg(
-        *named(size="sum(rows)", mean="sum(logs) / sum(rows)", weeks="collect_list(struct(week_start, rows, logs))")
+    kinds = (
+        adverts.where("posted_at IS NOT NULL")
+        .groupBy(*KIND_COLUMNS, week_start("posted_at").alias("week_start"))
+        .agg(F.count("*").alias("rows"), F.sum(F.ln("price_usd")).alias("logs"))
+        .groupBy(*KIND_COLUMNS)
+        .agg(
+            F.sum("rows").alias("kind_rows"),
+            (F.sum("logs") / F.sum("rows")).alias("kind_mean"),
+            F.collect_list(F.struct("week_start", "rows", "logs")).alias("cells"),
+        )
     )
-    own = "FILTER (WHERE week_start = other.week_start)"
+    rows, other = F.col("rows"), F.col("other")
+    is_own_cell = F.col("week_start") == other.week_start
     terms = (
-        kinds.selectExpr("size", "mean", "weeks", "inline(weeks)")
-        .selectExpr("*", "explode(weeks) AS other")
-        .groupBy("week_start", *named(other_week="other.week_start"))
-        .agg(*named(shared="sum(rows / size * other.rows)", own=f"sum(rows) {own}", excess=f"sum(logs - rows * mean) {own}"))
+        kinds.select("*", F.inline("cells"))
+        .withColumn("other", F.explode("cells"))
+        .groupBy("week_start", other.week_start.alias("other_week"))
+        .agg(
+            F.sum(rows / F.col("kind_rows") * other.rows).alias("shared"),
+            sum_if(is_own_cell, rows).alias("listings"),
+            sum_if(is_own_cell, F.col("logs") - rows * F.col("kind_mean")).alias("excess"),
+        )
     )
     return terms.groupBy("week_start").agg(
-        *named(listings="sum(own)", excess="sum(excess)", overlaps="collect_list(struct(other_week, shared))")
+        F.sum("listings").alias("listings"),
+        F.sum("excess").alias("excess"),
+        F.collect_list(F.struct("other_week", "shared")).alias("overlaps"),
     )
 
 

@@ -7,13 +7,15 @@ whose size is fixed by its grid, after which two or three passes over all the ad
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named, sql_array
+from forecourt.functions.expressions import add_up, any_of, as_double, clamp
 from forecourt.sinks.journal import Journal
 
-_FEATURES = ("double(year)", "ln(price_usd)", "double(mileage_km)")
-_AXES = tuple(f"axis_{index}" for index in range(len(_FEATURES)))
+Centres = list[list[float]]
+
+_AXES = ("year_axis", "price_axis", "mileage_axis")
 
 # The grid has three cells per deviation out to six deviations, so at most 37 ** 3 cells.
 _CELLS_PER_DEVIATION = 3
@@ -26,7 +28,7 @@ class Segments:
 
     means: list[float]
     factors: list[float]
-    centres: list[list[float]]
+    centres: Centres
 
     @classmethod
     def fit(cls, adverts: DataFrame, count: int = 8, seed: int = 42, tolerance: float = 0.01) -> "Segments":
@@ -34,9 +36,9 @@ class Segments:
 
         All ``count`` segments are used if there are as many different points.
         """
-        means = sql_array(f"coalesce(avg({x}), 0)" for x in _FEATURES)
-        factors = sql_array(f"if(min({x}) < max({x}), 1 / stddev_pop({x}), 0)" for x in _FEATURES)
-        scaling = cls(*adverts.agg(*named(means=means, factors=factors)).first(), centres=[[0.0] * len(_AXES)])
+        means = F.array(*(F.zeroifnull(F.avg(x)) for x in _features()))
+        factors = F.array(*(F.when(F.min(x) < F.max(x), 1 / F.stddev_pop(x)).otherwise(0.0) for x in _features()))
+        scaling = cls(*adverts.agg(means, factors).first(), centres=[[0.0] * len(_AXES)])
         points = scaling._with_point(adverts)
         histogram = _histogram(points)
         if not len(histogram):
@@ -58,38 +60,38 @@ class Segments:
 
     def assign(self, adverts: DataFrame) -> DataFrame:
         """Add ``segment``."""
-        return self._with_point(adverts).selectExpr(*adverts.columns, f"{_nearest(self.centres)} AS segment")
+        measured = self._with_point(adverts).withColumn("distances", _distances(self.centres))
+        return measured.select(*adverts.columns, _nearest("distances").alias("segment"))
 
     def _with_point(self, adverts: DataFrame) -> DataFrame:
-        scaled = zip(_FEATURES, self.means, self.factors, _AXES, strict=True)
-        return adverts.selectExpr("*", *(f"({x} - {mean}D) * {factor}D AS {axis}" for x, mean, factor, axis in scaled))
+        scaled = zip(_AXES, _features(), self.means, self.factors, strict=True)
+        return adverts.withColumns({axis: (x - mean) * factor for axis, x, mean, factor in scaled})
 
 
-def _distances(centres: list[list[float]]) -> str:
-    return sql_array(
-        " + ".join(f"({axis} - {at}D) * ({axis} - {at}D)" for axis, at in zip(_AXES, centre, strict=True))
-        for centre in centres
-    )
+def _features() -> tuple[Column, ...]:
+    return as_double("year"), F.ln("price_usd"), as_double("mileage_km")
+
 
+def _distances(centres: Centres) -> Column:
+    """A point's squared distance from each centre."""
+    axes = [F.col(axis) for axis in _AXES]
+    return F.array(*(add_up((axis - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in centres))
 
-def _nearest(centres: list[list[float]]) -> str:
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)}))) - 1"
+
+def _nearest(distances: str) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def _histogram(points: DataFrame) -> np.ndarray:
     """One row per occupied grid cell: the mean of its points, then their number."""
-    cells = {
-        f"cell_{axis}": f"greatest(least(rint({axis} * {_CELLS_PER_DEVIATION}), {_OUTERMOST_CELL}), -{_OUTERMOST_CELL})"
-        for axis in _AXES
-    }
-    summary = sql_array([*(f"avg({axis})" for axis in _AXES), "double(count(*))"])
-    grid = points.groupBy(*named(**cells)).agg(*named(summary=summary))
-    return np.array([cell.summary for cell in sorted(grid.collect())])
+    cell = (clamp(F.rint(F.col(axis) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in _AXES)
+    grid = points.groupBy(*cell).agg(*map(F.avg, _AXES), F.count("*"))
+    return np.array([row[len(_AXES) :] for row in sorted(grid.collect())])
 
 
 def _weighted_k_means(
     cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator, tries: int = 4, steps: int = 30
-) -> list[list[float]]:
+) -> Centres:
     """The best of a few runs of k-means++ on the histogram."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
@@ -110,29 +112,29 @@ def _weighted_k_means(
     return min(attempts, key=lambda centres: weights @ squared_distances(centres).min(axis=1)).tolist()
 
 
-def _settle(points: DataFrame, centres: list[list[float]], count: int, tolerance: float) -> list[list[float]]:
-    """Lloyd's passes over all points. While segments are lacking, the farthest point of a mixed one starts another."""
-    point, mixed = sql_array(_AXES), " OR ".join(f"min({axis}) < max({axis})" for axis in _AXES)
-    candidate = None
+def _settle(points: DataFrame, centres: Centres, count: int, tolerance: float) -> Centres:
+    """Lloyd's passes over all points. While segments are lacking, the farthest point of a mixed one starts another.
+
+    Each pass places the points by the means of the pass before, and so tells how many of them that pass misplaced.
+    """
+    figures = (
+        F.count("*").alias("size"),
+        F.count_if(F.col("segment") != _nearest("former_distances")).alias("moved"),
+        F.array(*map(F.avg, _AXES)).alias("mean"),
+        any_of(F.min(axis) < F.max(axis) for axis in _AXES).alias("mixed"),
+        F.max(F.array_min("distances")).alias("reach"),
+        F.array(*(F.max_by(axis, F.array_min("distances")) for axis in _AXES)).alias("farthest"),
+    )
+    candidate, former_distances = None, F.array(F.lit(0.0))
     while True:
-        placed = points.selectExpr(
-            *_AXES,
-            f"{_nearest(centres)} AS segment",
-            f"array_min({_distances(centres)}) AS distance",
-            f"{_nearest(candidate or centres)} AS former",
-        )
-        figures = named(
-            size="count(*)",
-            moved="count_if(segment <> former)",
-            mean=sql_array(f"avg({axis})" for axis in _AXES),
-            mixed=mixed,
-            reach="max(distance)",
-            farthest=f"max_by({point}, distance)",
-        )
+        distances = _distances(centres)
+        measured = points.withColumns({"distances": distances, "former_distances": former_distances})
+        placed = measured.withColumn("segment", _nearest("distances"))
         segments = sorted(placed.groupBy("segment").agg(*figures).collect())
         if candidate and sum(row.moved for row in segments) <= tolerance * sum(row.size for row in segments):
             return candidate
         widest = sorted((row for row in segments if row.mixed), key=lambda row: -row.reach)
         newcomers = [row.farthest for row in widest[: count - len(segments)]]
-        candidate = None if newcomers else [centres[row.segment] for row in segments]
+        is_complete = not newcomers and len(segments) == len(centres)
+        candidate, former_distances = centres if is_complete else None, distances
         centres = [row.mean for row in segments] + newcomers

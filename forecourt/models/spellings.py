@@ -8,17 +8,23 @@ commoner by far; and a changed digit never counts as a slip.
 Names meet through hash keys, each of which keeps only its commonest name, so no two names are ever compared.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
-from forecourt.functions.text import fold, is_missing
+from forecourt.functions.expressions import evaluate_once
+from forecourt.functions.text import fold, missing_to_null
 from forecourt.operators.graph import resolve_roots
 from forecourt.operators.joins import lookup
 from forecourt.scratch import materialize
 
 # Whatever follows a comma, semicolon, quote, bracket or free-standing dash.
 _EXTRAS = r'(?s)(?<=[\p{L}\p{Nd}.])\s*+(?:[,;"(]|(?<=\s)-\s).*'
+_WORD = r"[\p{L}\p{Nd}]+"
+_LETTER = r"\p{L}"
+# Stands for all makes together. No fold of a real make looks like this.
+_ANY_MAKE = "*"
 
 # Longer names are descriptions: they can be variants of their leading words, but have no variants of their own.
 _LONGEST_MODEL_NAME = 40
@@ -27,71 +33,90 @@ _SHORTEST_MISSPELT = 4
 _FEWEST_LETTERS_REPLACED = 6
 
 
-def cluster_model_spellings(raw: DataFrame, within_make: float = 4, across_makes: float = 200) -> DataFrame:
+def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_makes: float = 200.0) -> DataFrame:
     """One row per ``model_raw`` text, with its ``row_count`` and the cluster that it belongs to.
 
     ``standard_model`` is the cluster's commonest plain spelling, the candidate for the alias list; ``cluster_key``
     is its name and ``cluster_rows`` the cluster's size. The two arguments tell how many times commoner a name must
     be to take in a variant.
     """
-    counts = raw.groupBy("make_raw", "model_raw").count().where(~is_missing("model_raw"))
-    keys = {"make": F.coalesce(fold("make_raw"), F.lit("")), "name": fold(F.regexp_replace("model_raw", _EXTRAS, ""))}
-    texts = materialize(counts.withColumns(keys).drop("make_raw")).where("name IS NOT NULL")
-
-    roots = resolve_roots(materialize(_variant_links(texts, within_make, across_makes)))
-    spellings = texts.groupBy("model_raw", F.col("name").alias("node")).agg(*named(row_count="sum(count)"))
-    placed = lookup(spellings, roots, ["node"]).selectExpr("*", "coalesce(root, node) AS cluster_key")
+    counts = raw.groupBy("make_raw", "model_raw").count()
+    make = F.coalesce(fold("make_raw"), F.lit(""))
+    name = fold(F.regexp_replace(missing_to_null("model_raw"), _EXTRAS, ""))
+    named = counts.select("model_raw", "count", make.alias("make"), name.alias("name"))
+    texts = materialize(evaluate_once(named, "name").where("name IS NOT NULL"))
+
+    roots = resolve_roots(materialize(_variant_links(texts, float(within_make), float(across_makes))))
+    spellings = texts.groupBy("model_raw", F.col("name").alias("node")).agg(F.sum("count").alias("row_count"))
+    placed = lookup(spellings, roots, ["node"]).withColumn("cluster_key", F.coalesce("root", "node"))
+    plainest = F.expr("min(struct(node <> cluster_key, -row_count, length(model_raw), model_raw))")
     clusters = placed.groupBy("cluster_key").agg(
-        *named(
-            standard_model="min(struct(node <> cluster_key, -row_count, length(model_raw), model_raw)).model_raw",
-            cluster_rows="sum(row_count)",
-        )
+        plainest.model_raw.alias("standard_model"), F.sum("row_count").alias("cluster_rows")
     )
     described = lookup(placed, clusters, ["cluster_key"])
-    return described.selectExpr("model_raw", "row_count", "cluster_key", "standard_model", "cluster_rows")
+    return described.select("model_raw", "row_count", "cluster_key", "standard_model", "cluster_rows")
 
 
 def _variant_links(texts: DataFrame, within_make: float, across_makes: float) -> DataFrame:
     """Each variant (``node``) with the commonest name that it may stand for (``parent``)."""
-    per_make = texts.groupBy("name", "make").agg(*named(rows="sum(count)"))
-    names = per_make.groupBy("name").agg(*named(total="sum(rows)", make="max(struct(rows, make)).make"))
-
-    known = per_make.unionByName(names.selectExpr("name", "'*' AS make", "total AS rows"))
+    per_make = texts.groupBy("name", "make").agg(F.sum("count").alias("rows"))
+    names = per_make.groupBy("name").agg(
+        F.sum("rows").alias("total"), F.max(F.struct("rows", "make")).make.alias("main_make")
+    )
+    overall = names.select("name", F.lit(_ANY_MAKE).alias("make"), F.col("total").alias("rows"))
     index = (
-        known.where(f"rows >= {min(within_make, across_makes)} AND length(name) <= {_LONGEST_MODEL_NAME}")
-        .selectExpr("*", f"explode({_keys_of_model()}) AS key")
+        per_make.unionByName(overall)
+        .where((F.col("rows") >= min(within_make, across_makes)) & (F.length("name") <= _LONGEST_MODEL_NAME))
+        .withColumn("key", F.explode(_keys_of_model()))
         .groupBy("make", "key")
-        .agg(*named(best="max(struct(rows, name))"))
+        .agg(F.max(F.struct("rows", "name")).alias("best"))
     )
 
-    words = F.regexp_extract_all(F.lower("model_raw"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    openings = f"transform(slice(words, 1, {_LONGEST_MODEL_NAME}), (word, i) -> array_join(slice(words, 1, i), ''))"
-    by_words = texts.select("name", words.alias("words")).selectExpr("name", f"explode({openings}) AS key").distinct()
-    by_slips = names.where(f"length(name) BETWEEN {_SHORTEST_MISSPELT} AND {_LONGEST_MODEL_NAME + 1}").selectExpr(
-        "name", f"explode({_keys_of_misspelling()}) AS key"
+    by_words = texts.withColumn("words", F.regexp_extract_all(F.lower("model_raw"), F.lit(_WORD), 0))
+    by_slips = names.where(F.length("name").between(_SHORTEST_MISSPELT, _LONGEST_MODEL_NAME + 1))
+    keys = (
+        by_words.select("name", F.explode(_leading_words(F.col("words"))).alias("key"))
+        .distinct()
+        .union(by_slips.select("name", F.explode(_keys_of_misspelling())))
     )
-    scopes = f"stack(2, make, {within_make}D, '*', {across_makes}D) AS (make, ratio)"
-    probes = lookup(by_words.unionByName(by_slips), names, ["name"]).selectExpr("name", "key", "total", scopes)
+    scopes = F.stack(F.lit(2), "main_make", F.lit(within_make), F.lit(_ANY_MAKE), F.lit(across_makes))
+    probes = lookup(keys, names, ["name"]).select("name", "key", "total", scopes.alias("make", "ratio"))
     found = lookup(probes, index, ["make", "key"], "inner").where("best.rows >= ratio * total AND best.rows > total")
-    return found.groupBy(F.col("name").alias("node")).agg(*named(parent="max(best).name"))
+    return found.groupBy(F.col("name").alias("node")).agg(F.max("best")["name"].alias("parent"))
+
 
+def _leading_words(words: Column) -> Column:
+    """The first word, the first two joined, and so on, for as long as they could make a model's name."""
+    counts = F.sequence(F.lit(0), F.least(F.size(words) - 1, F.lit(_LONGEST_MODEL_NAME)))
+    return F.transform(counts, lambda count: F.array_join(F.slice(words, 1, count), ""))
 
-def _keys_of_model() -> str:
+
+def _keys_of_model() -> Column:
     """A name is filed under itself, under what is left if a character is lost, and with a letter blanked."""
-    return f"concat(array(name), {_at_each_place(_LOST)}, {_BLANKED})"
+    return F.concat(F.array("name"), F.transform(_deletions(), _marked_as_short), _blanks())
 
 
-def _keys_of_misspelling() -> str:
+def _keys_of_misspelling() -> Column:
     """A name is looked up as having lost a character, gained one, swapped two, or replaced a letter."""
-    return f"concat(array('-' || name), {_at_each_place(_WITHOUT)}, {_at_each_place(_SWAPPED)}, {_BLANKED})"
+    return F.concat(F.array(_marked_as_short(F.col("name"))), _deletions(), _edits(2, F.reverse), _blanks())
+
+
+def _marked_as_short(text: Column) -> Column:
+    """Keeps two names from meeting through what is left when each loses a different character."""
+    return F.concat(F.lit("-"), text)
+
+
+def _deletions() -> Column:
+    return _edits(1, lambda _: F.lit(""))
 
 
-def _at_each_place(edit: str) -> str:
-    return f"transform(sequence(1, length(name)), i -> {edit})"
+def _blanks() -> Column:
+    blanked = _edits(1, lambda character: F.regexp_replace(character, _LETTER, "?"))
+    return F.when(F.regexp_count("name", F.lit(_LETTER)) >= _FEWEST_LETTERS_REPLACED, blanked).otherwise(F.array())
 
 
-_WITHOUT = "left(name, i - 1) || substr(name, i + 1)"
-_LOST = f"'-' || {_WITHOUT}"
-_SWAPPED = "left(name, i - 1) || reverse(substr(name, i, 2)) || substr(name, i + 2)"
-_BLANK = r"left(name, i - 1) || regexp_replace(substr(name, i, 1), r'\p{L}', '?') || substr(name, i + 1)"
-_BLANKED = rf"if(regexp_count(name, r'\p{{L}}') >= {_FEWEST_LETTERS_REPLACED}, {_at_each_place(_BLANK)}, array())"
+def _edits(width: int, change: Callable[[Column], Column]) -> Column:
+    """The name once for each of its places, with the ``width`` characters from there changed."""
+    name = F.col("name")
+    places = F.sequence(F.lit(1), F.length(name))
+    return F.transform(places, lambda place: F.overlay(name, change(F.substring(name, place, width)), place, width))

@@ -5,7 +5,6 @@ does not know about are passed through.
 """
 
 import re
-from collections.abc import Mapping
 from datetime import UTC, date, datetime, time
 from functools import cache
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import CRITICAL_FIELDS, FIELDS, MILEAGE, OWNERS, PRICE, RAW_COLUMNS, YEAR, Field
-from forecourt.functions.expressions import ColumnOrName, evaluate_once
+from forecourt.functions.expressions import ColumnOrName, all_matches, any_of, as_double, evaluate_once
 from forecourt.functions.numbers import parse_amount, parse_count, parse_year
 from forecourt.functions.text import empty_to_null
 from forecourt.rules import Rules
@@ -22,11 +21,6 @@ _PARSERS = {YEAR: parse_year, PRICE: parse_amount, MILEAGE: parse_amount, OWNERS
 _FILTERED_NUMBERS = ("year", "price_usd", "mileage_km")
 
 
-def rename_headers(rows: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """Give columns that still bear the sellers' headers their raw names. Case is ignored, absent ones are skipped."""
-    return rows.withColumnsRenamed(dict(names or {field.header: field.raw for field in FIELDS}))
-
-
 def cleaned_value(field: Field, text: ColumnOrName) -> Column:
     """What cleaning makes of a text in the given field. Names stay as written, case and padding included."""
     return _PARSERS.get(field, empty_to_null)(text)
@@ -42,23 +36,33 @@ def clean(raw: DataFrame) -> DataFrame:
     return with_cleaned(raw).drop(*RAW_COLUMNS)
 
 
-def drop_reasons(rules: Rules) -> dict[str, str]:
-    """Why a cleaned row is not curated, as SQL conditions in the order in which they are applied."""
+def age(rules: Rules) -> Column:
+    """A car's age in years at the run time; 0 for this year's model."""
+    return rules.current_year - F.col("year")
+
+
+def has_unrealistic_year(rules: Rules) -> Column:
+    """Whether the year lies outside the rules' range. Null without a year."""
+    return ~F.col("year").between(rules.min_year, rules.current_year)
+
+
+def drop_reasons(rules: Rules) -> dict[str, Column]:
+    """Why a cleaned row is not curated, in the order in which the filters apply."""
     return {
-        **{f"null_{field.label}": f"{field.clean} IS NULL" for field in CRITICAL_FIELDS},
-        "year_range": f"year NOT BETWEEN {rules.min_year} AND {rules.current_year}",
-        "price_range": f"price_usd NOT BETWEEN {rules.min_price} AND {rules.max_price}",
+        **{f"null_{field.label}": F.isnull(field.clean) for field in CRITICAL_FIELDS},
+        "year_range": has_unrealistic_year(rules),
+        "price_range": ~F.col("price_usd").between(rules.min_price, rules.max_price),
     }
 
 
-def usable_condition(rules: Rules, excused: str | None = None) -> str:
-    """The SQL condition that no drop reason applies, except perhaps the ``excused`` one."""
-    return " AND ".join(f"NOT ({fails})" for reason, fails in drop_reasons(rules).items() if reason != excused)
+def is_usable(rules: Rules, excused: str | None = None) -> Column:
+    """Whether no drop reason applies to a cleaned row, except perhaps the ``excused`` one."""
+    return ~any_of(applies for reason, applies in drop_reasons(rules).items() if reason != excused)
 
 
 def keep_usable(cleaned: DataFrame, rules: Rules, excused: str | None = None) -> DataFrame:
     """Drop rows that lack a critical field or have an unrealistic year or price."""
-    return evaluate_once(cleaned, *_FILTERED_NUMBERS).where(usable_condition(rules, excused))
+    return evaluate_once(cleaned, *_FILTERED_NUMBERS).where(is_usable(rules, excused))
 
 
 def with_warehouse_columns(usable: DataFrame, rules: Rules) -> DataFrame:
@@ -69,9 +73,9 @@ def with_warehouse_columns(usable: DataFrame, rules: Rules) -> DataFrame:
     return usable.withColumns(
         {
             "color": F.lower("color"),
-            "total_miles_per_year": F.expr(f"try_divide(double(mileage_km), {rules.current_year} - year)"),
+            "total_miles_per_year": F.try_divide(as_double("mileage_km"), age(rules)),
             "audit_timestamp": F.lit(rules.run_time),
-            "listing_date": F.expr("make_date(year, 1, 1)"),
+            "listing_date": F.make_date("year", F.lit(1), F.lit(1)),
         }
     )
 
@@ -82,20 +86,21 @@ def curate_cleaned(cleaned: DataFrame, rules: Rules) -> DataFrame:
 
 
 def curate(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Warehouse rows from raw rows. Those with an empty critical text are dropped at the scan, before any parsing."""
-    filled = " AND ".join(f"{field.raw} <> ''" for field in CRITICAL_FIELDS)
-    return curate_cleaned(clean(raw.where(filled)), rules)
+    """Warehouse rows from raw rows. Those without a critical text are dropped at the scan, before any parsing."""
+    lacks_text = any_of(F.isnull(field.raw) for field in CRITICAL_FIELDS)
+    return curate_cleaned(clean(raw.where(~lacks_text)), rules)
 
 
-def with_reasons(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Add the cleaned columns and ``reasons``: all drop reasons that apply, comma-separated, empty for a good row."""
-    listed = ", ".join(f"if({fails}, '{reason}', NULL)" for reason, fails in drop_reasons(rules).items())
-    return evaluate_once(with_cleaned(raw), *_FILTERED_NUMBERS).selectExpr("*", f"concat_ws(',', {listed}) AS reasons")
+def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
+    """The raw rows that :func:`curate` drops, unchanged, with all their ``reasons`` joined by commas."""
+    cleaned = evaluate_once(with_cleaned(raw), *_FILTERED_NUMBERS)
+    explained = cleaned.where(~is_usable(rules)).withColumn("reasons", all_matches(drop_reasons(rules)))
+    return explained.drop(*_cleaned_columns())
 
 
 def out_of_range(cleaned: DataFrame, rules: Rules) -> DataFrame:
     """The rows that count against the range gates: an unrealistic year or a negative price."""
-    return evaluate_once(cleaned, "year", "price_usd").where(f"{drop_reasons(rules)['year_range']} OR price_usd < 0")
+    return evaluate_once(cleaned, "year", "price_usd").where(has_unrealistic_year(rules) | (F.col("price_usd") < 0))
 
 
 def parse_watermark(watermark: date | str | None) -> date | None:

@@ -1,11 +1,12 @@
 """Cheap approximate answers, from sketches of fixed size or from a random sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from forecourt.columns import CRITICAL_FIELDS
+from forecourt.columns import CRITICAL_FIELDS, KIND_COLUMNS
 from forecourt.functions.dates import utc_date
-from forecourt.functions.expressions import evaluate_once, named, sql_array, sql_struct
-from forecourt.operators import gates
+from forecourt.functions.hashing import key_hash
+from forecourt.operators.gates import Gates, verdicts
 from forecourt.rules import Rules
 
 # Sketches are merged in this many lanes before the lanes are merged, so that no task takes in every task's sketch.
@@ -17,29 +18,32 @@ def approx_duplicate_count(cleaned: DataFrame, precision_bits: int = 14) -> Data
 
     Each day is reduced to one HyperLogLog sketch, and a window over these rows merges them day by day.
     """
-    # A hash passes over nulls, so their places go into it separately.
-    key = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in gates.DUPLICATE_KEY)})"
-    hashed = cleaned.select(*named(landed_date=utc_date("landed_at"), key=key))
-    days = hashed.groupBy("landed_date").agg(*named(row_count="count(*)", keys=f"hll_sketch_agg(key, {precision_bits})"))
-    so_far = "OVER (ORDER BY landed_date)"
-    running = days.selectExpr("*", f"sum(row_count) {so_far} AS rows_so_far", f"hll_union_agg(keys) {so_far} AS all_keys")
-    estimates = running.selectExpr(
+    hashed = cleaned.select(utc_date("landed_at").alias("landed_date"), key_hash(*KIND_COLUMNS).alias("key"))
+    days = hashed.groupBy("landed_date").agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("key", precision_bits).alias("keys")
+    )
+    so_far = Window.orderBy("landed_date")
+    running = days.withColumns(
+        {"rows_so_far": F.sum("row_count").over(so_far), "keys_so_far": F.hll_union_agg("keys").over(so_far)}
+    )
+    estimates = running.select(
         "landed_date",
         "row_count",
         "rows_so_far",
-        "least(hll_sketch_estimate(keys), row_count) AS distinct_keys",
-        "least(hll_sketch_estimate(all_keys), rows_so_far) AS distinct_so_far",
+        F.least(F.hll_sketch_estimate("keys"), "row_count").alias("distinct_keys"),
+        F.least(F.hll_sketch_estimate("keys_so_far"), "rows_so_far").alias("distinct_so_far"),
     )
-    return estimates.selectExpr("*", "row_count - distinct_keys AS duplicate_rows")
+    return estimates.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_keys"))
 
 
 def approx_price_quantiles(cleaned: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Low, middle and high prices per make, each off by at most ``1 / accuracy`` of the make's prices in rank."""
-    priced = evaluate_once(cleaned.select("car_make", "price_usd"), "price_usd").where("price_usd IS NOT NULL")
-    sketched = priced.groupBy("car_make").agg(
-        *named(priced_rows="count(*)", prices=f"percentile_approx(price_usd, array(0.05D, 0.5D, 0.95D), {accuracy})")
+    sketched = cleaned.groupBy("car_make").agg(
+        F.count("price_usd").alias("priced_rows"),
+        F.percentile_approx("price_usd", [0.05, 0.5, 0.95], accuracy).alias("prices"),
     )
-    return sketched.selectExpr("car_make", "priced_rows", "prices[0] AS p05", "prices[1] AS p50", "prices[2] AS p95")
+    quantiles = ("prices[0] AS p05", "prices[1] AS p50", "prices[2] AS p95")
+    return sketched.where("priced_rows > 0").selectExpr("car_make", "priced_rows", *quantiles)
 
 
 def approx_hot_models(cleaned: DataFrame, share: float = 0.005) -> DataFrame:
@@ -48,21 +52,29 @@ def approx_hot_models(cleaned: DataFrame, share: float = 0.005) -> DataFrame:
     The sketch is sized to miss a count by at most a quarter of that share, and pairs are reported from three
     quarters of it. So none above the share is left out, and none below half of it gets in.
     """
-    tracked = int(16 / share)
-    pairs = cleaned.where("car_make IS NOT NULL AND model_name IS NOT NULL").selectExpr(
-        f"spark_partition_id() % {_MERGE_LANES} AS lane", "concat(length(car_make), ':', car_make, model_name) AS pair"
+    tracked = F.lit(int(16 / share))
+    # The sketch takes one text per row. Either name may hold any character, so the make's length goes in front.
+    pairs = cleaned.where("car_make IS NOT NULL AND model_name IS NOT NULL").select(
+        (F.spark_partition_id() % _MERGE_LANES).alias("lane"),
+        F.concat(F.length("car_make"), F.lit(":"), "car_make", "model_name").alias("pair"),
     )
-    lanes = pairs.groupBy("lane").agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(pair, {tracked})"))
-    merged = lanes.agg(*named(total_rows="sum(rows)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
-    top = merged.where("total_rows > 0").selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {tracked}))")
-    heavy = top.where(f"count >= {0.75 * share}D * total_rows").selectExpr(
-        "*", "int(substring_index(item, ':', 1)) AS make_length", "substr(item, instr(item, ':') + 1) AS names"
+    lanes = pairs.groupBy("lane").agg(
+        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "pair", tracked).alias("sketch")
     )
-    return heavy.selectExpr(
-        "left(names, make_length) AS car_make",
-        "substr(names, make_length + 1) AS model_name",
-        "count AS estimated_rows",
-        "total_rows",
+    merged = lanes.agg(
+        F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    )
+    return (
+        merged.where("total_rows > 0")
+        .select("total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)))
+        .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
+        .withColumn("parts", F.split("item", ":", 2))
+        .selectExpr(
+            "left(parts[1], int(parts[0])) AS car_make",
+            "substr(parts[1], int(parts[0]) + 1) AS model_name",
+            "count AS estimated_rows",
+            "total_rows",
+        )
     )
 
 
@@ -71,20 +83,16 @@ def sampled_gate_estimate(raw: DataFrame, rules: Rules, fraction: float = 0.1, s
 
     The ``margin`` is at least six standard errors. A reading that close to its threshold is ``unsure``.
     """
-    measures = raw.sample(fraction=fraction, seed=seed).agg(*named(row_count="count(*)"), *gates.raw_measures())
-    metrics = [*(field.raw for field in CRITICAL_FIELDS), "year_valid"]
-    readings = (
-        sql_struct([f"'{metric}'", check.value, f"{check.threshold}D", check.passed])
-        for metric, check in zip(metrics, gates.raw_value_checks(rules), strict=True)
-    )
-    return measures.selectExpr(
-        f"inline({sql_array(readings)}) AS (metric, estimate, threshold, passed)",
-        "row_count AS sample_rows",
-        "try_divide(3, sqrt(row_count)) AS margin",
-    ).selectExpr(
-        "metric",
+    gates = Gates(rules)
+    sample = raw.sample(fraction=fraction, seed=seed)
+    measured = sample.agg(gates.row_count.alias("sample_rows"), verdicts(gates.on_raw_values()).alias("verdicts"))
+    metrics = F.lit([*(field.raw for field in CRITICAL_FIELDS), "year_valid"])
+    margin = F.try_divide(F.lit(3), F.sqrt("sample_rows"))
+    is_clear = F.abs(F.col("value") - F.col("threshold")) > margin
+    return measured.select("sample_rows", F.inline_outer("verdicts")).select(
+        F.element_at(metrics, F.col("check_no")).alias("metric"),
         "sample_rows",
-        "estimate",
-        "margin",
-        "if(abs(estimate - threshold) > margin, if(passed, 'pass', 'fail'), 'unsure') AS verdict",
+        F.col("value").alias("estimate"),
+        margin.alias("margin"),
+        F.when(is_clear & F.col("passed"), "pass").when(is_clear, "fail").otherwise("unsure").alias("verdict"),
     )

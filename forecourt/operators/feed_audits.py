@@ -1,37 +1,40 @@
 """What to tell the senders of CSV files: faulty headers and lines, changed layouts, resends and silence."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.columns import CRITICAL_FIELDS
+from forecourt.columns import CRITICAL_FIELDS, HEADERS
 from forecourt.functions.csv_text import is_unclosed
 from forecourt.functions.dates import run_date, seconds_between
-from forecourt.functions.expressions import evaluate_once, named, sql_text
+from forecourt.functions.expressions import all_matches, evaluate_once, first_match, is_true
+from forecourt.functions.hashing import digest
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import SlicedOrder, minute_slice
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
-from forecourt.sources.feeds import EXPECTED_NAMES, with_fields
+from forecourt.sources.feeds import with_fields
 
 
 def header_names(headers: DataFrame, *kept: str) -> DataFrame:
     """Each file's header names exactly as written, with their position from 1 and any ``kept`` columns of the file."""
-    names = headers.selectExpr("file_id", *kept, "posexplode(header) AS (place, header_name)")
-    return names.selectExpr("file_id", "place + 1 AS pos", "header_name", *kept)
+    names = headers.select("file_id", F.posexplode("header").alias("pos", "header_name"), *kept)
+    return names.withColumn("pos", F.col("pos") + 1)
 
 
 def header_faults(headers: DataFrame) -> DataFrame:
     """Names that are ``absent`` from, ``repeated`` in or ``extra`` to each header. Only extra names are harmless."""
-    names = headers.selectExpr("file_id", "header", f"explode(array_union(header, {EXPECTED_NAMES})) AS header_name")
-    counted = names.selectExpr(
-        "file_id", "header_name", "size(header) - size(array_remove(header, header_name)) AS occurrences"
+    expected, name, occurrences = F.lit(list(HEADERS)), F.col("header_name"), F.col("occurrences")
+    faults = F.array(
+        F.when(occurrences == 0, "absent"),
+        F.when(occurrences > 1, "repeated"),
+        F.when(~F.array_contains(expected, name), "extra"),
+    )
+    return (
+        headers.withColumn("header_name", F.explode(F.array_union("header", expected)))
+        .withColumn("occurrences", F.size("header") - F.size(F.array_remove("header", name)))
+        .select("file_id", name, F.explode(F.array_compact(faults)).alias("fault"), occurrences)
+        .withColumn("blocking", F.col("fault") != "extra")
     )
-    faults = f"""explode(array(
-        if(occurrences = 0, 'absent', NULL),
-        if(occurrences > 1, 'repeated', NULL),
-        if(array_contains({EXPECTED_NAMES}, header_name), NULL, 'extra'))) AS fault"""
-    found = counted.selectExpr("file_id", "header_name", faults, "occurrences").where("fault IS NOT NULL")
-    return found.selectExpr("*", "fault <> 'extra' AS blocking")
 
 
 def renamed_columns_gate(headers: DataFrame) -> DataFrame:
@@ -39,37 +42,37 @@ def renamed_columns_gate(headers: DataFrame) -> DataFrame:
 
     This is looser than the raw header gate: a header in another case, or already in clean names, passes.
     """
-    absent = ", ".join(
-        f"if(array_contains(header, '{field.clean}') OR array_contains(lowered, {sql_text(field.header.lower())}), "
-        f"NULL, '{field.clean}')"
+    absent = {
+        field.clean: ~(F.array_contains("header", field.clean) | F.array_contains("lowered", field.header.lower()))
         for field in CRITICAL_FIELDS
+    }
+    return (
+        headers.withColumn("lowered", F.transform("header", F.lower))
+        .select("file_id", all_matches(absent).alias("absent_columns"))
+        .withColumn("passed", F.col("absent_columns") == "")
     )
-    lowered = headers.selectExpr("file_id", "header", "transform(header, name -> lower(name)) AS lowered")
-    listed = lowered.selectExpr("file_id", f"concat_ws(',', {absent}) AS absent_columns")
-    return listed.selectExpr("*", "absent_columns = '' AS passed")
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Lines that a tolerant read would silently pad, cut or take for data, each with its first ``fault``."""
-    shapes = with_fields(lines.where("record_no > 0")).withColumns(
-        {"field_count": F.array_size("fields"), "unclosed": is_unclosed(F.element_at("fields", -1))}
+    field_count, name_count = F.size("fields"), F.size("header")
+    faults = {
+        "unclosed_quote": is_unclosed(F.element_at("fields", -1)),
+        "repeated_header": F.col("line_text") == F.col("header_line"),
+        "short": field_count < name_count,
+        "long": field_count > name_count,
+    }
+    judged = with_fields(lines.where("record_no > 0")).select(
+        "file_id", "record_no", first_match(faults).alias("fault"), field_count.alias("field_count"), "line_text"
     )
-    fault = """CASE
-        WHEN unclosed THEN 'unclosed_quote'
-        WHEN line_text = header_line THEN 'repeated_header'
-        WHEN field_count < size(header) THEN 'short'
-        WHEN field_count > size(header) THEN 'long' END AS fault"""
-    judged = evaluate_once(shapes, "field_count", "unclosed")
-    return judged.selectExpr("file_id", "record_no", fault, "field_count", "line_text").where("fault IS NOT NULL")
+    return evaluate_once(judged, "fault").where("fault IS NOT NULL")
 
 
 def schema_drift(headers: DataFrame) -> DataFrame:
     """Files whose header differs from that of the seller's file before: in its ``names``, or only in ``layout``."""
-    sent = headers.where("seller_id IS NOT NULL AND header_line IS NOT NULL")
+    sent = headers.where("seller_id IS NOT NULL AND size(header) > 0")
     by_seller = SlicedOrder(["seller_id"], ["landed_at", "file_id"], minute_slice("landed_at"))
-    paired = by_seller.with_previous(
-        sent.select("file_id", "seller_id", "landed_at", "header"), "struct(file_id, header)", "previous"
-    )
+    paired = by_seller.with_previous(sent, F.struct("file_id", "header"), "previous")
     changes = paired.where("header <> previous.header").selectExpr(
         "file_id",
         "seller_id",
@@ -81,18 +84,16 @@ def schema_drift(headers: DataFrame) -> DataFrame:
 
 
 def resent_files(uploads: DataFrame) -> DataFrame:
-    """Uploads whose whole text repeats an earlier one. Texts are read once; only their SHA-256 digests move on."""
-    digest = "unhex(sha2(csv_text, 256)) AS digest"
-    files = materialize(uploads.where("csv_text <> ''").selectExpr("file_id", "seller_id", "landed_at", digest))
-    originals = files.groupBy("digest").agg(*named(first="min(struct(landed_at, file_id, seller_id))", sent="count(*)"))
-    repeats = lookup(files, originals.where("sent > 1"), ["digest"], "inner").where("file_id <> first.file_id")
+    """Uploads whose whole text repeats an earlier one. Texts are read once; only their digests move on."""
+    upload = ("landed_at", "file_id", "seller_id")
+    files = materialize(uploads.where("csv_text <> ''").select(*upload, digest("csv_text").alias("digest")))
+    texts = files.groupBy("digest").agg(F.min(F.struct(*upload)).alias("first"), F.count("*").alias("times_sent"))
+    repeats = lookup(files, texts.where("times_sent > 1"), ["digest"], "inner").where("file_id <> first.file_id")
     return repeats.select(
         "file_id",
-        *named(
-            first_file_id="first.file_id",
-            seconds_later=seconds_between("first.landed_at", "landed_at"),
-            same_seller="coalesce(seller_id = first.seller_id, false)",
-        ),
+        F.col("first.file_id").alias("first_file_id"),
+        seconds_between("first.landed_at", "landed_at").alias("seconds_later"),
+        is_true(F.col("seller_id") == F.col("first.seller_id")).alias("same_seller"),
     )
 
 
@@ -101,11 +102,11 @@ def missed_days(uploads: DataFrame, rules: Rules) -> DataFrame:
 
     A seller is reduced to one row per date before the window, however many files it sends.
     """
-    today = f"DATE '{rules.run_time.date()}'"
     days = uploads.where("seller_id IS NOT NULL").select("seller_id", run_date("landed_at").alias("day")).distinct()
-    gaps = days.selectExpr(
+    next_day = F.lead("day").over(Window.partitionBy("seller_id").orderBy("day"))
+    gaps = days.select(
         "seller_id",
-        "day + 1 AS first_missed",
-        f"least(lead(day) OVER (PARTITION BY seller_id ORDER BY day) - 1, {today}) AS last_missed",
+        F.date_add("day", 1).alias("first_missed"),
+        F.least(F.date_sub(next_day, 1), F.lit(rules.run_time.date())).alias("last_missed"),
     )
-    return gaps.selectExpr("*", "datediff(last_missed, first_missed) + 1 AS missed_days").where("missed_days > 0")
+    return gaps.withColumn("missed_days", F.datediff("last_missed", "first_missed") + 1).where("missed_days > 0")

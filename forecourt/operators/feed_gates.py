@@ -1,31 +1,19 @@
 """The quality gates for each CSV file on its own. All functions take feed lines and read them once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
-from forecourt.operators import gates
 from forecourt.operators.cleaning import with_cleaned
-from forecourt.operators.gates import Check, GateError
+from forecourt.operators.gates import Check, GateError, Gates, describe_failure, first_failure, report
 from forecourt.rules import Rules
 from forecourt.sources.feeds import bind_columns
 
-_IS_RECORD = "record_no > 0"
-
-
-def file_checks(rules: Rules) -> list[Check]:
-    """The gates that a file must pass before any processing, in their order."""
-    return [
-        gates.min_rows_check(rules),
-        Check("expected_columns", "absent_names", 0),
-        Check("duplicate_headers", "repeated_names", 0),
-        *gates.raw_value_checks(rules),
-    ]
-
 
 def validate_files(lines: DataFrame, rules: Rules) -> DataFrame:
     """Accept or reject each file, naming the first check that it fails and, for a null rate, the column."""
-    judged = _measure(bind_columns(lines)).selectExpr("*", f"{gates.first_failure(file_checks(rules))} AS failure")
-    return judged.selectExpr(
+    gates = _record_gates(rules)
+    files = bind_columns(lines).groupBy("file_id")
+    return files.agg(gates.row_count.alias("row_count"), first_failure(_raw_checks(gates)).alias("failure")).selectExpr(
         "file_id",
         "row_count",
         "failure IS NULL AS passed",
@@ -36,14 +24,14 @@ def validate_files(lines: DataFrame, rules: Rules) -> DataFrame:
 
 def file_gate_report(lines: DataFrame, rules: Rules) -> DataFrame:
     """Every check's value and verdict for every file, without stopping at a failure."""
-    return gates.report(_measure(bind_columns(lines)), file_checks(rules), ["file_id"])
+    return report(bind_columns(lines), _raw_checks(_record_gates(rules)), ["file_id"])
 
 
 def enforce_file_gates(lines: DataFrame, rules: Rules) -> DataFrame:
     """Raise :class:`GateError` for the first failed check of the first failed file, else return the lines."""
     failure = file_gate_report(lines, rules).where("NOT passed").orderBy("file_id", "check_no").first()
     if failure:
-        raise GateError(f"File {failure.file_id} failed {gates.describe_failure(failure)}")
+        raise GateError(f"File {failure.file_id} failed {describe_failure(failure)}")
     return lines
 
 
@@ -52,12 +40,12 @@ def judge_files(lines: DataFrame, rules: Rules) -> DataFrame:
 
     ``rejected_as`` is ``raw`` or ``clean`` and ``failed_check`` names the gate. Both are null for an accepted file.
     """
-    measures = _measure(with_cleaned(bind_columns(lines)), **gates.clean_measures(rules, _IS_RECORD))
-    judged = measures.selectExpr(
-        "file_id",
-        "row_count",
-        f"{gates.first_failure(file_checks(rules))}.check_name AS raw",
-        f"{gates.first_failure(gates.clean_value_checks(rules))}.check_name AS clean",
+    gates = _record_gates(rules)
+    files = with_cleaned(bind_columns(lines)).groupBy("file_id")
+    judged = files.agg(
+        gates.row_count.alias("row_count"),
+        first_failure(_raw_checks(gates)).check_name.alias("raw"),
+        first_failure(gates.on_cleaned_values()).check_name.alias("clean"),
     )
     return judged.selectExpr(
         "file_id",
@@ -67,11 +55,16 @@ def judge_files(lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _measure(bound_lines: DataFrame, **more: str) -> DataFrame:
-    counts = named(
-        row_count=f"count_if({_IS_RECORD})",
-        absent_names="max(absent_names)",
-        repeated_names="max(repeated_names)",
-        **more,
-    )
-    return bound_lines.groupBy("file_id").agg(*counts, *gates.raw_measures(_IS_RECORD))
+def _record_gates(rules: Rules) -> Gates:
+    """The header's row keeps a file without records in the result, but is not a record itself."""
+    return Gates(rules, counted=F.col("record_no") > 0)
+
+
+def _raw_checks(gates: Gates) -> list[Check]:
+    """What a file must pass before any processing, in order."""
+    return [
+        gates.min_rows(),
+        Check("expected_columns", F.max("absent_names"), 0),
+        Check("duplicate_headers", F.max("repeated_names"), 0),
+        *gates.on_raw_values(),
+    ]

@@ -1,27 +1,28 @@
 """Quality gates: measures of a batch, compared with thresholds.
 
-All of a suite's measures come from one aggregation. The same :class:`Check` objects then give a full report, the
-name of the first failure, or an exception, for a whole input or per file, day or window.
+A check's value is an aggregate, so a whole suite takes one pass, for a whole input or per file, day or window. The
+same checks give a full report, the first failure, or an exception.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.columns import CRITICAL_COLUMNS, CRITICAL_FIELDS
-from forecourt.functions.expressions import named, sql_array, sql_struct, sql_text
+from forecourt.columns import CRITICAL_COLUMNS, CRITICAL_FIELDS, KIND_COLUMNS
+from forecourt.functions.expressions import is_true
 from forecourt.functions.text import has_four_digits, is_missing
-from forecourt.operators.cleaning import drop_reasons
+from forecourt.operators.cleaning import has_unrealistic_year
 from forecourt.rules import Rules
 
 log = logging.getLogger(__name__)
 
-# Rows that agree in these columns count as duplicates.
-DUPLICATE_KEY = ("car_make", "model_name", "year")
+_VERDICTS_TYPE = (
+    "array<struct<check_no int, check_name string, column_name string, value double, threshold double, level string, "
+    "passed boolean>>"
+)
 
 
 class GateError(ValueError):
@@ -30,148 +31,129 @@ class GateError(ValueError):
 
 @dataclass(frozen=True)
 class Check:
-    """One gate. ``value`` is SQL over the batch's measures; it passes at the threshold and fails if null."""
+    """One gate. The aggregate ``value`` passes at the threshold itself, and fails if it is null."""
 
     name: str
-    value: str
+    value: Column
     threshold: float
     at_least: bool = False
     column: str = ""
     level: str = "error"
 
     @property
-    def passed(self) -> str:
-        """The verdict as a SQL condition."""
-        return f"coalesce({self.value} {'>=' if self.at_least else '<='} {self.threshold}D, false)"
+    def passed(self) -> Column:
+        """The verdict."""
+        return is_true(self.value >= self.threshold if self.at_least else self.value <= self.threshold)
 
 
-def share(count: str) -> str:
-    """A measure as a share of the batch's rows, null for an empty batch."""
-    return f"try_divide({count}, row_count)"
+class Gates:
+    """The checks under some rules. Rows for which ``counted`` is false play no part in them."""
 
+    def __init__(self, rules: Rules, counted: Column | None = None) -> None:
+        self._rules = rules
+        self._counted = counted
+        self.row_count = F.count("*") if counted is None else F.count_if(counted)
 
-def worst(checks: Sequence[Check]) -> str:
-    """The highest value among several checks."""
-    return f"greatest({', '.join(check.value for check in checks)})"
+    def min_rows(self) -> Check:
+        """Too few rows point to an empty or cut-off delivery."""
+        return Check("min_rows", self.row_count, self._rules.min_rows, at_least=True)
 
+    def missing_rates(self, name: str = "null_rate") -> list[Check]:
+        """A critical raw field that is mostly placeholders points to a broken export."""
+        limit = self._rules.max_null_rate
+        return [Check(name, self._share(is_missing(raw)), limit, column=header) for header, raw, _ in CRITICAL_FIELDS]
 
-@cache
-def raw_measures(where: str = "true") -> tuple[Column, ...]:
-    """Aggregates over raw rows for :func:`missing_rate_checks` and :func:`year_valid_check`."""
-    tests = {f"missing_{field.label}": is_missing(field.raw) for field in CRITICAL_FIELDS}
-    tests["valid_years"] = has_four_digits("year_raw")
-    return tuple(F.count_if(F.expr(where) & test).alias(name) for name, test in tests.items())
+    def year_valid(self) -> Check:
+        """Years that rarely have four digits point to a file from the wrong source."""
+        return Check("year_valid", self._share(has_four_digits("year_raw")), self._rules.min_year_valid, at_least=True)
 
+    def null_rates(self, name: str = "null_rate") -> list[Check]:
+        """A critical field that is mostly null once cleaned points to a format that cleaning cannot read."""
+        limit = self._rules.max_null_rate
+        return [Check(name, self._share(F.isnull(column)), limit, column=column) for column in CRITICAL_COLUMNS]
 
-def clean_measures(rules: Rules, where: str = "true") -> dict[str, str]:
-    """SQL aggregates over cleaned rows for :func:`clean_value_checks`."""
-    tests = drop_reasons(rules) | {"negative_prices": "price_usd < 0"}
-    return {name: f"count_if({where} AND {test})" for name, test in tests.items()}
+    def year_range(self) -> Check:
+        """Many unrealistic years point to shifted columns."""
+        return Check("year_range", self._share(has_unrealistic_year(self._rules)), self._rules.max_bad_year_share)
 
+    def negative_price(self) -> Check:
+        """Cleaning drops minus signs, so only rows that came already typed can fail this."""
+        return Check("negative_price", self._count(F.col("price_usd") < 0), 0)
 
-def min_rows_check(rules: Rules) -> Check:
-    """Too few rows point to an empty or cut-off delivery."""
-    return Check("min_rows", "row_count", rules.min_rows, at_least=True)
+    def on_raw_values(self) -> list[Check]:
+        """The checks of raw values, in their order."""
+        return [*self.missing_rates(), self.year_valid()]
 
+    def on_cleaned_values(self) -> list[Check]:
+        """The checks of cleaned values, in their order."""
+        return [*self.null_rates(), self.year_range(), self.negative_price()]
 
-def missing_rate_checks(rules: Rules, name: str = "null_rate") -> list[Check]:
-    """A critical raw field that is mostly placeholders points to a broken export."""
-    return [
-        Check(name, share(f"missing_{field.label}"), rules.max_null_rate, column=field.header)
-        for field in CRITICAL_FIELDS
-    ]
-
-
-def year_valid_check(rules: Rules) -> Check:
-    """Years that rarely have four digits point to a file from the wrong source."""
-    return Check("year_valid", share("valid_years"), rules.min_year_valid, at_least=True)
+    def _count(self, condition: Column) -> Column:
+        return F.count_if(condition if self._counted is None else self._counted & condition)
 
-
-def null_rate_checks(rules: Rules, name: str = "null_rate") -> list[Check]:
-    """A critical field that is mostly null once cleaned points to a format that cleaning cannot read."""
-    return [
-        Check(name, share(f"null_{field.label}"), rules.max_null_rate, column=field.clean) for field in CRITICAL_FIELDS
-    ]
+    def _share(self, condition: Column) -> Column:
+        return F.try_divide(self._count(condition), self.row_count)
 
 
-def year_range_check(rules: Rules) -> Check:
-    """Many unrealistic years point to shifted columns."""
-    return Check("year_range", share("year_range"), rules.max_bad_year_share)
+def verdicts(checks: Sequence[Check]) -> Column:
+    """An aggregate that lists each check with its measured value and whether it passed."""
 
+    def verdict(number: int, check: Check) -> Column:
+        figures = (number, check.name, check.column, check.value, check.threshold, check.level, check.passed)
+        return F.struct(*map(F.lit, figures))
 
-def raw_value_checks(rules: Rules) -> list[Check]:
-    """The gates on raw values, in their order."""
-    return [*missing_rate_checks(rules), year_valid_check(rules)]
+    return F.array(*(verdict(number, check) for number, check in enumerate(checks, 1))).cast(_VERDICTS_TYPE)
 
 
-def clean_value_checks(rules: Rules) -> list[Check]:
-    """The gates on cleaned values, in their order."""
-    return [*null_rate_checks(rules), year_range_check(rules), Check("negative_price", "negative_prices", 0)]
+def first_failure(checks: Sequence[Check]) -> Column:
+    """An aggregate that gives the first of the :func:`verdicts` that failed, or null."""
+    return F.get(F.filter(verdicts(checks), lambda verdict: ~verdict.passed), 0)
 
 
-def first_failure(checks: Sequence[Check]) -> str:
-    """SQL for a struct of the first failed check's ``check_name`` and ``column_name``; null if all pass."""
-    cases = (
-        f"WHEN NOT {check.passed} THEN struct('{check.name}' AS check_name, {sql_text(check.column)} AS column_name)"
-        for check in checks
-    )
-    return f"(CASE {' '.join(cases)} END)"
+def worst(checks: Sequence[Check]) -> Column:
+    """An aggregate that gives the highest value among several checks."""
+    return F.greatest(*(check.value for check in checks))
 
 
-def report(measures: DataFrame, checks: Sequence[Check], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per row of ``measures`` and check, with the measured value and the verdict."""
-    rows = (
-        sql_struct(
-            [
-                f"{number} AS check_no",
-                f"'{check.name}' AS check_name",
-                f"{sql_text(check.column)} AS column_name",
-                f"double({check.value}) AS value",
-                f"{check.threshold}D AS threshold",
-                f"'{check.level}' AS level",
-                f"{check.passed} AS passed",
-            ]
-        )
-        for number, check in enumerate(checks, 1)
-    )
-    return measures.selectExpr(*keys, f"inline({sql_array(rows)})")
+def report(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per check, for the whole input or for each group of ``keys``."""
+    return rows.groupBy(*keys).agg(verdicts(checks).alias("verdicts")).select(*keys, F.inline_outer("verdicts"))
 
 
-def describe_failure(row: Row) -> str:
+def describe_failure(verdict: Row) -> str:
     """A failed row of a :func:`report` in words."""
-    subject = f"{row.check_name} of {row.column_name!r}" if row.column_name else row.check_name
-    measured = "nothing" if row.value is None else f"{row.value:.12g}"
-    return f"{subject}: measured {measured} against a threshold of {row.threshold:.12g}"
+    subject = f"{verdict.check_name} of {verdict.column_name!r}" if verdict.column_name else verdict.check_name
+    measured = "nothing" if verdict.value is None else f"{verdict.value:.12g}"
+    return f"{subject}: measured {measured} against a threshold of {verdict.threshold:.12g}"
 
 
 def raw_gate_report(raw: DataFrame, rules: Rules) -> DataFrame:
     """The raw gates over a table of raw rows, which has no header to check."""
-    measures = raw.agg(*named(row_count="count(*)"), *raw_measures())
-    return report(measures, [min_rows_check(rules), *raw_value_checks(rules)])
+    gates = Gates(rules)
+    return report(raw, [gates.min_rows(), *gates.on_raw_values()])
 
 
 def clean_gate_report(cleaned: DataFrame, rules: Rules) -> DataFrame:
     """The gates over typed rows, in one scan. An absent critical column fails its own gate and counts as all null."""
-    present = cleaned.columns
-    absent = {name: F.lit(None) for name in CRITICAL_COLUMNS if name not in present}
-    counts = {"row_count": "count(*)", **clean_measures(rules)}
-    per_key = cleaned.withColumns(absent).groupBy(*DUPLICATE_KEY).agg(*named(**counts))
-    measures = per_key.agg(*named(distinct_keys="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in counts}))
+    gates = Gates(rules)
+    absent = {name: F.lit(None) for name in CRITICAL_COLUMNS if name not in cleaned.columns}
+    # Counted as a struct, since a distinct count of several columns skips the rows that have a null.
+    kinds = F.count_distinct(F.struct(*KIND_COLUMNS))
     checks = [
-        min_rows_check(rules),
-        Check("expected_columns", str(len(absent)), 0),
-        *clean_value_checks(rules),
-        Check("duplicates", "row_count - distinct_keys", 0, level="warn"),
+        gates.min_rows(),
+        Check("expected_columns", F.lit(len(absent)), 0),
+        *gates.on_cleaned_values(),
+        Check("duplicates", gates.row_count - kinds, 0, level="warn"),
     ]
-    return report(measures, checks)
+    return report(cleaned.withColumns(absent), checks)
 
 
 def enforce_clean_gates(cleaned: DataFrame, rules: Rules) -> DataFrame:
     """Raise :class:`GateError` at the first failed gate, else return the rows unchanged. Duplicates only warn."""
-    for row in clean_gate_report(cleaned, rules).collect():
-        if row.passed:
+    for verdict in clean_gate_report(cleaned, rules).collect():
+        if verdict.passed:
             continue
-        if row.level == "error":
-            raise GateError(f"Cleaned rows failed {describe_failure(row)}")
-        log.warning("%d rows repeat the %s of another row", row.value, ", ".join(DUPLICATE_KEY))
+        if verdict.level == "error":
+            raise GateError(f"Cleaned rows failed {describe_failure(verdict)}")
+        log.warning("%d rows repeat the %s of another row", verdict.value, ", ".join(KIND_COLUMNS))
     return cleaned

@@ -5,10 +5,10 @@ those tables directly, which lets adaptive execution split a node that a large p
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
-from forecourt.scratch import materialize_and_measure
-from forecourt.sinks.folders import no_rows
+from forecourt.scratch import materialize_and_count
+from forecourt.sources.literals import no_rows
 
 JUMPS_PER_PASS = 3
 
@@ -20,22 +20,13 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     that ancestor's own pointer. Every path that ends has nodes at all distances from its end, so once a pass brings
     no further node to a root, the remaining ones can only lead into loops.
     """
-    pointers, unresolved = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted"), None
+    pointers = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted")
+    unresolved_before = None
     while True:
-        ahead = pointers.selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS next")
-        moving = pointers.where("NOT rooted")
-        for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(ahead, "ancestor", "left").selectExpr(
-                "node",
-                "coalesce(next.ancestor, ancestor) AS ancestor",
-                "depth + coalesce(next.depth, 0) AS depth",
-                "coalesce(next.rooted, true) AS rooted",
-            )
-        jumped = moving.unionByName(pointers.where("rooted"))
-        pointers, measured = materialize_and_measure(jumped, unresolved="count_if(NOT rooted)")
-        if measured["unresolved"] in (0, unresolved):
+        pointers, unresolved = materialize_and_count(_jump(pointers), ~F.col("rooted"))
+        if unresolved in (0, unresolved_before):
             return pointers.selectExpr("node", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth")
-        unresolved = measured["unresolved"]
+        unresolved_before = unresolved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,16 +38,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = no_rows(links.sparkSession, "node bigint, root bigint")
     while True:
         ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, measured = materialize_and_measure(ordered, links="count(*)")
-        if not measured["links"]:
+        links, remaining = materialize_and_count(ordered)
+        if not remaining:
             return labels
-        hooks = links.groupBy("b").agg(*named(parent="min(a)")).withColumnRenamed("b", "node")
+        hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = resolve_roots(hooks).drop("depth")
         links = _move_to_roots(_move_to_roots(links, "a", roots), "b", roots)
         labels = _move_to_roots(labels, "root", roots).unionByName(roots)
 
 
+def _jump(pointers: DataFrame) -> DataFrame:
+    ahead = pointers.selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS next")
+    moving = pointers.where("NOT rooted")
+    for _ in range(JUMPS_PER_PASS):
+        moving = moving.join(ahead, "ancestor", "left").selectExpr(
+            "node",
+            "coalesce(next.ancestor, ancestor) AS ancestor",
+            "depth + coalesce(next.depth, 0) AS depth",
+            "coalesce(next.rooted, true) AS rooted",
+        )
+    return moving.unionByName(pointers.where("rooted"))
+
+
 def _move_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    moves = roots.selectExpr(f"node AS {column}", "root AS moved")
-    columns = [f"coalesce(moved, {name}) AS {name}" if name == column else name for name in rows.columns]
-    return rows.join(moves, column, "left").selectExpr(*columns)
+    moves = roots.select(F.col("node").alias(column), F.col("root").alias("moved"))
+    return rows.join(moves, column, "left").withColumn(column, F.coalesce("moved", column)).drop("moved")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named, sql_struct
+from forecourt.functions.expressions import as_double
 from forecourt.scratch import materialize
 
 ROWS_PER_TILE = 2000
@@ -18,22 +18,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys. Adaptive execution only splits a join whose sides both come straight from a shuffle, which a table just
     grouped by the same keys does not; joining on the keys packed into a struct gives it that shuffle.
     """
-    packed = sql_struct(keys)
-    values = [f"`{name}`" for name in table.columns if name not in keys]
-    keyed = table.selectExpr(f"{packed} AS lookup_key", *values)
-    return rows.join(keyed, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key")
+    packed = F.struct(*keys)
+    keyed = table.withColumn("_lookup_key", packed).drop(*keys)
+    return rows.join(keyed, packed == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def self_join_size(rows: DataFrame, key: str, weight: str = "1") -> DataFrame:
+def self_join_size(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The exact size of the inner self-join on ``key``, and each key's part in it, without running the join.
 
-    ``weight`` is the number of rows that each input row stands for. Counts are decimals, as they outgrow 64 bits.
+    ``weight`` names the number of rows that each input row stands for. Counts are decimals, as they outgrow 64 bits.
     """
-    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(row_count=f"sum({weight})"))
-    pairs = counts.selectExpr("*", "CAST(CAST(row_count AS decimal(19, 0)) * row_count AS decimal(38, 0)) AS pair_count")
-    total = pairs.agg(F.sum("pair_count")).scalar()
-    with_total = pairs.withColumn("total_pairs", total)
-    return with_total.selectExpr("*", "double(pair_count) / double(total_pairs) AS pair_share")
+    row_count = F.sum(weight) if weight else F.count("*")
+    pair_count = (row_count.cast("decimal(19, 0)") * row_count).cast("decimal(38, 0)")
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).agg(row_count.alias("row_count"), pair_count.alias("pair_count"))
+    with_total = sizes.withColumn("total_pairs", sizes.agg(F.sum("pair_count")).scalar())
+    return with_total.withColumn("pair_share", as_double("pair_count") / as_double("total_pairs"))
 
 
 def band_self_join(
@@ -43,19 +42,32 @@ def band_self_join(
 
     The rows of a pair come as the structs ``a`` and ``b``, without the keys. Each key is salted on both sides by as
     much as its size calls for, so a crowded key is joined in tiles of about ``rows_per_tile`` rows a side, while
-    small keys are not copied at all. ``row_id`` must be unique.
+    small keys are not salted at all. ``row_id`` must be unique.
     """
-    sizes = rows.groupBy(*keys).count().where("count > 1").selectExpr(*keys, f"ceil(count / {rows_per_tile}) AS tiles")
-    row = sql_struct(name for name in rows.columns if name not in keys)
+    sizes = rows.groupBy(*keys).count().where("count > 1")
+    tiles = F.ceil(F.col("count") / rows_per_tile)
     members = materialize(
-        lookup(rows, sizes, keys, "inner").selectExpr(
-            *keys, f"{row} AS row", f"{band} AS band", "tiles", f"pmod(xxhash64({row_id}), tiles) AS tile"
+        lookup(rows, sizes, keys, "inner").select(
+            *keys,
+            F.struct(*(name for name in rows.columns if name not in keys)).alias("row"),
+            tiles.alias("tiles"),
+            F.pmod(F.xxhash64(row_id), tiles).alias("tile"),
         )
     )
-    every_tile = "explode(sequence(0, tiles - 1))"
-    lower = members.selectExpr("*", "explode(array(0, 1)) AS step").selectExpr(
-        *keys, "row AS a", "step", "band + step AS band", "tile AS tile_a", f"{every_tile} AS tile_b"
+    row, own_tile = F.col("row"), F.col("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+
+    # Side a visits its own band (step 0) and the one above (step 1).
+    side_a = members.withColumn("step", F.explode(F.lit([0, 1]))).select(
+        *keys,
+        "step",
+        row.alias("a"),
+        (row[band] + F.col("step")).alias("band"),
+        own_tile.alias("tile_a"),
+        every_tile.alias("tile_b"),
+    )
+    side_b = members.select(
+        *keys, row.alias("b"), row[band].alias("band"), every_tile.alias("tile_a"), own_tile.alias("tile_b")
     )
-    upper = members.selectExpr(*keys, "row AS b", "band", f"{every_tile} AS tile_a", "tile AS tile_b")
-    pairs = lower.join(upper, [*keys, "band", "tile_a", "tile_b"])
-    return pairs.where(f"step = 1 OR a.{row_id} < b.{row_id}").select("a", "b")
+    pairs = side_a.join(side_b, [*keys, "band", "tile_a", "tile_b"])
+    return pairs.where((F.col("step") == 1) | (F.col("a")[row_id] < F.col("b")[row_id])).select("a", "b")

@@ -3,38 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import sql_text
-from forecourt.functions.sampling import binomial_quantile
+from forecourt.functions.expressions import as_double
+from forecourt.functions.sampling import binomial_quantile, keyed_uniform
+
+# The standard load test: so many copies of each row, this share of which moves to one make.
+STRESS_FACTOR = 2000
+HOT_SHARE = 0.8
+SEED = 42
 
 
 def replicate(rows: DataFrame, factor: int) -> DataFrame:
-    """Every row ``factor`` times. The copies arise where the row is read, with no join and no shuffle."""
+    """Every row ``factor`` times, with a ``copy_no`` from 0. Copies arise where the row is read, without a join."""
     _require_positive(factor)
-    return rows.selectExpr("*", f"explode(sequence(1, {factor})) AS copy_no").drop("copy_no")
+    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(factor - 1))))
+
 
+def force_skew(copies: DataFrame, hot_make: str, share: float = HOT_SHARE, seed: int = SEED) -> DataFrame:
+    """Give each copy from :func:`replicate` the make ``hot_make`` with probability ``share``.
 
-def force_skew(rows: DataFrame, hot_make: str, share: float, seed: int) -> DataFrame:
-    """Give each row the make ``hot_make`` with probability ``share``. Repeatable for the same input splits."""
-    return rows.withColumn("car_make", F.expr(f"if(rand({seed}) < {share}D, {sql_text(hot_make)}, car_make)"))
+    The draw follows from ``record_id`` and ``copy_no``, so it is the same however the input is split or retried.
+    """
+    moves = keyed_uniform(seed, "record_id", "copy_no") < share
+    return copies.withColumn("car_make", F.when(moves, hot_make).otherwise(F.col("car_make")))
 
 
-def skewed_copies(rows: DataFrame, factor: int, hot_make: str, share: float, seed: int) -> DataFrame:
-    """:func:`replicate` followed by :func:`force_skew`, with equal copies kept as one row and a count, ``copies``.
+def skewed_copy_counts(
+    rows: DataFrame, hot_make: str, factor: int = STRESS_FACTOR, share: float = HOT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Like :func:`replicate` and :func:`force_skew`, but with equal copies kept as one row and a count, ``copies``.
 
     How many of a row's copies move to the hot make is binomially distributed, so one draw per row stands in for one
-    per copy. The outcome has exactly the same distribution, and its cost does not grow with the factor.
+    per copy. The outcome has exactly the same distribution, and its cost does not grow with the factor. Rows need
+    no id; the draws repeat for the same input files and splits.
     """
     _require_positive(factor)
-    drawn = rows.selectExpr("*", f"rand({seed}) AS draw").withColumn("moved", binomial_quantile("draw", factor, share))
-    fates = drawn.withColumnRenamed("car_make", "own_make").selectExpr(
-        "*", f"stack(2, own_make, {factor} - moved, {sql_text(hot_make)}, moved) AS (car_make, copies)"
-    )
-    return fates.where("copies > 0").drop("own_make", "draw", "moved")
+    drawn = rows.withColumn("_draw", F.rand(seed))
+    moved = drawn.withColumn("_moved", binomial_quantile(F.col("_draw"), factor, share))
+    fates = F.stack(F.lit(2), "_own_make", factor - F.col("_moved"), F.lit(hot_make), "_moved")
+    split = moved.withColumnRenamed("car_make", "_own_make").select("*", fates.alias("car_make", "copies"))
+    return split.where("copies > 0").drop("_own_make", "_draw", "_moved")
 
 
 def with_price_scores(cleaned: DataFrame, count: int = 5) -> DataFrame:
     """Add ``derived_0``, ``derived_1`` and so on: the mileage plus that multiple of the price, in double precision."""
-    return cleaned.selectExpr("*", *(f"double(price_usd) * {i} + mileage_km AS derived_{i}" for i in range(count)))
+    price, mileage = as_double("price_usd"), as_double("mileage_km")
+    return cleaned.withColumns({f"derived_{weight}": price * weight + mileage for weight in range(count)})
 
 
 def _require_positive(factor: int) -> None:

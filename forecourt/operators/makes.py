@@ -1,9 +1,9 @@
 """Figures per make, the most skewed key of the data. Makes compare exactly as written, and null is a group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import ColumnOrName, as_double
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice, with_count_ranks
 
@@ -22,32 +22,29 @@ PARTIAL_SCHEMA = (
 def make_stats(cleaned: DataFrame) -> DataFrame:
     """Count, price and mileage figures per make. All of them combine inside each task, so a hot make needs no salt."""
     return cleaned.groupBy("car_make").agg(
-        *named(
-            total_listings="count(*)",
-            avg_price="avg(price_usd)",
-            total_mileage="sum(mileage_km)",
-            price_stddev="stddev_samp(price_usd)",
-            max_mileage="max(mileage_km)",
-            min_price="min(price_usd)",
-        )
+        F.count("*").alias("total_listings"),
+        F.avg("price_usd").alias("avg_price"),
+        F.sum("mileage_km").alias("total_mileage"),
+        F.stddev_samp("price_usd").alias("price_stddev"),
+        F.max("mileage_km").alias("max_mileage"),
+        F.min("price_usd").alias("min_price"),
     )
 
 
-def partial_make_stats(cleaned: DataFrame, *parts: str, weight: str = "1") -> DataFrame:
+def partial_make_stats(cleaned: DataFrame, *parts: ColumnOrName, weight: Column | int = 1) -> DataFrame:
     """Summaries per make and ``parts`` that :func:`combine_make_stats` turns into :func:`make_stats`.
 
     Each row counts ``weight`` times, which must be a constant or one of the parts.
     """
+    priced = F.count("price_usd") * weight
     return cleaned.groupBy("car_make", *parts).agg(
-        *named(
-            listings=f"count(*) * {weight}",
-            priced=f"count(price_usd) * {weight}",
-            price_mean="avg(price_usd)",
-            price_squares=f"var_pop(price_usd) * count(price_usd) * {weight}",
-            total_mileage=f"sum(mileage_km) * {weight}",
-            max_mileage="max(mileage_km)",
-            min_price="min(price_usd)",
-        )
+        (F.count("*") * weight).alias("listings"),
+        priced.alias("priced"),
+        F.avg("price_usd").alias("price_mean"),
+        (F.var_pop("price_usd") * priced).alias("price_squares"),
+        (F.sum("mileage_km") * weight).alias("total_mileage"),
+        F.max("mileage_km").alias("max_mileage"),
+        F.min("price_usd").alias("min_price"),
     )
 
 
@@ -57,39 +54,38 @@ def combine_make_stats(partials: DataFrame) -> DataFrame:
     The spread is that within the parts plus that between their means, which unlike a raw sum of squares loses no
     precision when prices are large and alike.
     """
-    of_make = "OVER (PARTITION BY car_make)"
-    centred = partials.selectExpr("*", f"try_divide(sum(price_mean * priced) {of_make}, sum(priced) {of_make}) AS mean")
-    squares = "sum(price_squares + priced * pow(price_mean - mean, 2))"
-    return centred.groupBy("car_make").agg(
-        *named(
-            total_listings="sum(listings)",
-            avg_price="max(mean)",
-            total_mileage="sum(total_mileage)",
-            price_stddev=f"sqrt(try_divide({squares}, sum(priced) - 1))",
-            max_mileage="max(max_mileage)",
-            min_price="min(min_price)",
-        )
+    of_make, priced, part_mean = Window.partitionBy("car_make"), F.col("priced"), F.col("price_mean")
+    make_mean = F.try_divide(F.sum(part_mean * priced).over(of_make), F.sum(priced).over(of_make))
+    squares = F.sum(F.col("price_squares") + priced * (part_mean - F.col("make_mean")) ** 2)
+    makes = partials.withColumn("make_mean", make_mean).groupBy("car_make")
+    return makes.agg(
+        F.sum("listings").alias("total_listings"),
+        F.max("make_mean").alias("avg_price"),
+        F.sum("total_mileage").alias("total_mileage"),
+        F.sqrt(F.try_divide(squares, F.sum(priced) - 1)).alias("price_stddev"),
+        F.max("max_mileage").alias("max_mileage"),
+        F.min("min_price").alias("min_price"),
     )
 
 
 def make_year_counts(cleaned: DataFrame) -> DataFrame:
     """Adverts and their mean price per make and year, ranked and sorted with the largest groups first."""
-    groups = cleaned.groupBy("car_make", "year").agg(*named(cnt="count(*)", avg_price="avg(price_usd)"))
-    ranked = with_count_ranks(groups, "cnt").selectExpr("car_make", "year", "cnt", "avg_price", "count_rank AS cnt_rank")
+    groups = cleaned.groupBy("car_make", "year").agg(F.count("*").alias("cnt"), F.avg("price_usd").alias("avg_price"))
+    ranked = with_count_ranks(groups, "cnt").select(*groups.columns, F.col("count_rank").alias("cnt_rank"))
     return ranked.orderBy(F.desc("cnt"))
 
 
 def key_skew(rows: DataFrame, key: str) -> DataFrame:
     """How unevenly rows spread over a key, largest first, to spot hot keys before a join or a partitioned write."""
-    ranked = with_count_ranks(rows.groupBy(key).agg(*named(row_count="count(*)")), "row_count")
-    shares = ranked.selectExpr(
+    row_count, all_rows = F.col("row_count"), F.col("all_rows")
+    shares = with_count_ranks(rows.groupBy(key).agg(F.count("*").alias("row_count")), "row_count").select(
         key,
-        "row_count",
-        "row_count / all_rows AS row_share",
-        "row_count / (all_rows / all_groups) AS times_mean",
-        "rows_at_or_above / all_rows AS cumulative_share",
+        row_count,
+        (row_count / all_rows).alias("row_share"),
+        (row_count / (all_rows / F.col("all_groups"))).alias("times_mean"),
+        (F.col("rows_at_or_above") / all_rows).alias("cumulative_share"),
     )
-    return shares.orderBy(F.desc("row_count"))
+    return shares.orderBy(row_count.desc())
 
 
 def compare_within_make(cleaned: DataFrame) -> DataFrame:
@@ -99,18 +95,17 @@ def compare_within_make(cleaned: DataFrame) -> DataFrame:
     three follow from running sums over the make's different prices, so the work is linear instead of quadratic.
     """
     rows = cleaned.where("car_make IS NOT NULL")
-    keys = ["car_make", "price_usd"]
-    running = SlicedOrder(["car_make"], ["price_usd"], magnitude_slice("price_usd")).with_running(
+    keys, count = ["car_make", "price_usd"], F.col("count")
+    running = SlicedOrder(["car_make"], ["price_usd"], magnitude_slice("price_usd")).with_running_sums(
         rows.groupBy(*keys).count(),
-        "sum",
-        partners="count",
-        priced="if(price_usd IS NULL, 0, count)",
-        amount="double(price_usd) * count",
+        partners=count,
+        priced=F.when(F.isnotnull("price_usd"), count),
+        amount=as_double("price_usd") * count,
     )
-    standings = running.selectExpr(
+    standings = running.select(
         *keys,
-        "partners_overall AS pair_count",
-        "try_divide(amount_overall, priced_overall) AS avg_price_r",
-        "coalesce(priced_before, 0) AS cheaper_count",
+        F.col("partners_overall").alias("pair_count"),
+        F.try_divide("amount_overall", "priced_overall").alias("avg_price_r"),
+        F.zeroifnull("priced_before").alias("cheaper_count"),
     )
     return lookup(rows, standings, keys)

@@ -2,111 +2,111 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import FUEL
 from forecourt.functions.dates import DAY_MICROS, run_date
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import first_match
+from forecourt.operators.cleaning import age
 from forecourt.operators.joins import lookup
 from forecourt.operators.names import standardize, standardize_make_and_model
 from forecourt.operators.quantiles import exact_quantiles
-from forecourt.operators.versions import VERSION_ORDER, sales
+from forecourt.operators.versions import of_newest, sales
 from forecourt.rules import Rules
 
 
 def annual_distance_by_model(curated: DataFrame, rules: Rules) -> DataFrame:
     """Distance per year for each make and model: as the mean over cars, and pooled over all their years."""
-    age = f"{rules.current_year} - year"
+    years = age(rules)
     return curated.groupBy("car_make", "model_name").agg(
-        *named(
-            row_count="count(*)",
-            rated_rows="count(total_miles_per_year)",
-            avg_miles_per_year="avg(total_miles_per_year)",
-            pooled_miles_per_year=f"try_divide(sum(mileage_km) FILTER (WHERE {age} > 0), sum({age}))",
-        )
+        F.count("*").alias("row_count"),
+        F.count("total_miles_per_year").alias("rated_rows"),
+        F.avg("total_miles_per_year").alias("avg_miles_per_year"),
+        F.try_divide(F.sum(F.when(years > 0, F.col("mileage_km"))), F.sum(years)).alias("pooled_miles_per_year"),
     )
 
 
 def price_rollup(adverts: DataFrame) -> DataFrame:
     """Count, mean and exact median price by make, fuel and year (``level`` 3), with subtotals down to the whole (0)."""
     dimensions = ["car_make", "fuel_type", "year"]
-    levels = adverts.selectExpr("*", f"explode(sequence(0, {len(dimensions)})) AS level").selectExpr(
-        "level", *(f"if(level > {depth}, {name}, NULL) AS {name}" for depth, name in enumerate(dimensions)), "price_usd"
-    )
+    rolled_up = {name: F.when(F.col("level") > depth, F.col(name)) for depth, name in enumerate(dimensions)}
+    levels = adverts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(dimensions))))).withColumns(rolled_up)
     summary = exact_quantiles(levels, ["level", *dimensions], "price_usd", median_price=0.5)
-    return summary.selectExpr("level", *dimensions, "value_count AS listings", "value_mean AS avg_price", "median_price")
+    return summary.withColumnsRenamed({"value_count": "listings", "value_mean": "avg_price"})
 
 
 def price_outliers(adverts: DataFrame, min_group: int = 5, fence: float = 1.5) -> DataFrame:
     """Adverts priced more than ``fence`` interquartile ranges outside the quartiles of their make and year."""
     keys = ["car_make", "year"]
-    quartiles = exact_quantiles(adverts, keys, "price_usd", q1=0.25, q3=0.75).where(f"value_count >= {min_group}")
-    reach = f"{fence}D * (q3 - q1)"
-    side = f"CASE WHEN price_usd < q1 - {reach} THEN 'low' WHEN price_usd > q3 + {reach} THEN 'high' END AS side"
-    judged = lookup(adverts, quartiles, keys, "inner").selectExpr("listing_id", *keys, "price_usd", "q1", "q3", side)
+    quartiles = exact_quantiles(adverts, keys, "price_usd", q1=0.25, q3=0.75).where(F.col("value_count") >= min_group)
+    price, q1, q3 = F.col("price_usd"), F.col("q1"), F.col("q3")
+    reach = fence * (q3 - q1)
+    side = first_match({"low": price < q1 - reach, "high": price > q3 + reach})
+    judged = lookup(adverts, quartiles, keys, "inner").select("listing_id", *keys, price, q1, q3, side.alias("side"))
     return judged.where("side IS NOT NULL")
 
 
 def fuel_mix_by_year(adverts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each standard fuel's adverts, share and mean price per model year. Unrecognised fuels form a null group."""
-    mix = standardize(adverts, aliases, FUEL).groupBy("year", "fuel_type")
-    return mix.agg(*named(listings="count(*)", avg_price="avg(price_usd)")).selectExpr(
-        "year", "fuel_type", "listings", "listings / sum(listings) OVER (PARTITION BY year) AS year_share", "avg_price"
-    )
+    fuels = standardize(adverts, aliases, FUEL).groupBy("year", "fuel_type")
+    mix = fuels.agg(F.count("*").alias("listings"), F.avg("price_usd").alias("avg_price"))
+    year_share = F.col("listings") / F.sum("listings").over(Window.partitionBy("year"))
+    return mix.select("year", "fuel_type", "listings", year_share.alias("year_share"), "avg_price")
 
 
 def top_models_per_make(adverts: DataFrame, aliases: DataFrame, catalog: DataFrame, count: int = 3) -> DataFrame:
     """Each make's most advertised catalog models, with their share of the make and their number of sellers."""
-    known = standardize_make_and_model(adverts, aliases, catalog).where("model_name IS NOT NULL")
-    models = known.groupBy("car_make", "model_name").agg(
-        *named(listings="count(*)", seller_count="count(DISTINCT seller_id)")
+    models = (
+        standardize_make_and_model(adverts, aliases, catalog)
+        .where("model_name IS NOT NULL")
+        .groupBy("car_make", "model_name")
+        .agg(F.count("*").alias("listings"), F.count_distinct("seller_id").alias("seller_count"))
     )
-    ranked = models.selectExpr(
+    of_make = Window.partitionBy("car_make")
+    ranked = models.select(
         "car_make",
-        "row_number() OVER (PARTITION BY car_make ORDER BY listings DESC, model_name) AS model_rank",
+        F.row_number().over(of_make.orderBy(F.desc("listings"), "model_name")).alias("model_rank"),
         "model_name",
         "listings",
-        "listings / sum(listings) OVER (PARTITION BY car_make) AS make_share",
+        (F.col("listings") / F.sum("listings").over(of_make)).alias("make_share"),
         "seller_count",
     )
-    return ranked.where(f"model_rank <= {count}")
+    return ranked.where(F.col("model_rank") <= count)
 
 
 def depreciation(adverts: DataFrame, rules: Rules, min_adverts: int = 30) -> DataFrame:
     """Per make, the least-squares line of log price against age: the price when new and the share kept each year."""
-    fit = f"ln(price_usd), {rules.current_year} - year"
-    lines = adverts.groupBy("car_make").agg(
-        *named(
-            listings="count(*)",
-            new_price=f"exp(regr_intercept({fit}))",
-            yearly_retention=f"exp(regr_slope({fit}))",
-            years_differ="min(year) < max(year)",
-        )
+    line = (F.ln("price_usd"), age(rules))
+    fits = adverts.groupBy("car_make").agg(
+        F.count("*").alias("listings"),
+        F.exp(F.regr_intercept(*line)).alias("new_price"),
+        F.exp(F.regr_slope(*line)).alias("yearly_retention"),
+        (F.min("year") < F.max("year")).alias("years_differ"),
     )
-    return lines.where(f"listings >= {min_adverts} AND years_differ").drop("years_differ")
+    return fits.where((F.col("listings") >= min_adverts) & F.col("years_differ")).drop("years_differ")
 
 
 def days_on_market(curated: DataFrame, removals: DataFrame) -> DataFrame:
     """Per make, how many adverts sell, and the mean and exact median days from first posting to the first sale."""
     adverts = (
         curated.groupBy("listing_id")
-        .agg(*named(started_at="min(posted_at)", car_make=f"max_by(car_make, {VERSION_ORDER})"))
+        .agg(F.min("posted_at").alias("started_at"), of_newest("car_make").alias("car_make"))
         .where("started_at IS NOT NULL")
     )
-    notices = lookup(sales(removals).select("listing_id", "removed_at"), adverts, ["listing_id"], "inner")
     waits = (
-        notices.where("removed_at >= started_at")
+        lookup(sales(removals).select("listing_id", "removed_at"), adverts, ["listing_id"], "inner")
+        .where("removed_at >= started_at")
         .groupBy("listing_id", "car_make")
-        .agg(*named(wait="min(unix_micros(removed_at) - unix_micros(started_at))"))
+        .agg(F.min(F.unix_micros("removed_at") - F.unix_micros("started_at")).alias("wait"))
     )
     sold = exact_quantiles(waits, ["car_make"], "wait", median=0.5)
-    return lookup(adverts.groupBy("car_make").count(), sold, ["car_make"]).selectExpr(
+    return lookup(adverts.groupBy("car_make").agg(F.count("*").alias("listings")), sold, ["car_make"]).select(
         "car_make",
-        "count AS listings",
-        "coalesce(value_count, 0) AS sold_listings",
-        f"value_mean / {DAY_MICROS} AS avg_days",
-        f"median / {DAY_MICROS} AS median_days",
+        "listings",
+        F.zeroifnull("value_count").alias("sold_listings"),
+        (F.col("value_mean") / DAY_MICROS).alias("avg_days"),
+        (F.col("median") / DAY_MICROS).alias("median_days"),
     )
 
 
@@ -123,17 +123,20 @@ def daily_stock(
         "listing_id", "posted_at AS moment", "false AS removed", "record_id", "seller_id", "price_usd"
     )
     notices = removals.selectExpr("listing_id", "removed_at AS moment", "true AS removed")
-    events = versions.unionByName(notices, allowMissingColumns=True).where(run_date("moment") <= F.lit(last_day))
-    closing = events.groupBy("listing_id", F.greatest(run_date("moment"), F.lit(first_day)).alias("day")).agg(
-        *named(event="max_by(struct(removed, seller_id, price_usd), struct(moment, removed, record_id))")
+    next_day = F.lead("day").over(Window.partitionBy("listing_id").orderBy("day"))
+    spans = (
+        versions.unionByName(notices, allowMissingColumns=True)
+        .where(run_date("moment") <= F.lit(last_day))
+        .groupBy("listing_id", F.greatest(run_date("moment"), F.lit(first_day)).alias("day"))
+        .agg(F.max(F.struct("moment", "removed", "record_id", "seller_id", "price_usd")).alias("last_event"))
+        .select("last_event.*", "day", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)).alias("until"))
+        .where("NOT removed")
     )
-    until = f"coalesce(lead(day) OVER (PARTITION BY listing_id ORDER BY day) - 1, DATE '{last_day}') AS until"
-    spans = closing.selectExpr("event.*", "day", until).where("NOT removed")
-
-    by_area = (
-        lookup(spans, sellers.select("seller_id", "market_area"), ["seller_id"])
+    return (
+        spans.join(sellers, "seller_id", "left")
         .groupBy("market_area", "day", "until")
-        .agg(*named(adverts="count(*)", amount="sum(price_usd)"))
+        .agg(F.count("*").alias("adverts"), F.sum("price_usd").alias("amount"))
+        .withColumn("stock_date", F.explode(F.sequence("day", "until")))
+        .groupBy("stock_date", "market_area")
+        .agg(F.sum("adverts").alias("live_listings"), F.sum("amount").alias("stock_value"))
     )
-    days = by_area.selectExpr("*", "explode(sequence(day, until)) AS stock_date")
-    return days.groupBy("stock_date", "market_area").agg(*named(live_listings="sum(adverts)", stock_value="sum(amount)"))

@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import evaluate_once, named
+from forecourt.columns import KIND_COLUMNS
+from forecourt.functions.expressions import as_double, evaluate_once
 from forecourt.functions.text import fold
 from forecourt.operators.cleaning import curate
 from forecourt.operators.graph import connected_components, resolve_roots
@@ -16,7 +17,7 @@ from forecourt.rules import Rules
 from forecourt.scratch import materialize
 
 # Two adverts may offer the same car if they agree in these, and their prices differ by at most a twentieth.
-_SAME_CAR = ["year", "mileage_km", "car_make", "model_name", "color"]
+_SAME_CAR = ("year", "mileage_km", "car_make", "model_name", "color")
 _PRICE_PARTS = 20
 _LOG_PRICE_TOLERANCE = -math.log1p(-1 / _PRICE_PARTS)
 
@@ -26,8 +27,8 @@ def duplicate_pairs(adverts: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> D
 
     Prices fall into bands a little wider than the tolerance, so only equal and adjacent bands need comparing.
     """
-    cars = _folded(adverts.select("listing_id", "seller_id", "price_usd", *_SAME_CAR))
-    pairs = band_self_join(cars, _SAME_CAR, _price_band(1.001), "listing_id", rows_per_tile)
+    cars = _banded_cars(adverts.select("listing_id", "seller_id", "price_usd", *_SAME_CAR), width=1.001)
+    pairs = band_self_join(cars, _SAME_CAR, "band", "listing_id", rows_per_tile)
     return pairs.where(_prices_match("a.price_usd", "b.price_usd")).selectExpr(
         "least(a.listing_id, b.listing_id) AS listing_a",
         "greatest(a.listing_id, b.listing_id) AS listing_b",
@@ -43,19 +44,22 @@ def duplicate_links(adverts: DataFrame) -> DataFrame:
     their facing prices do. Each advert is linked to the lowest id in its run of connected bands. The windows see one
     row per band, about 120 over the whole range of prices.
     """
-    cars = _folded(adverts.select("listing_id", "price_usd", *_SAME_CAR)).selectExpr("*", f"{_price_band(0.999)} AS band")
-    car = ", ".join(_SAME_CAR)
-    upwards = f"OVER (PARTITION BY {car} ORDER BY band)"
-    of_run = f"OVER (PARTITION BY {car}, run)"
+    cars = _banded_cars(adverts.select("listing_id", "price_usd", *_SAME_CAR), width=0.999)
+    keys = [*_SAME_CAR, "band"]
+    bands = cars.groupBy(*keys).agg(
+        F.min("price_usd").alias("low"),
+        F.max("price_usd").alias("high"),
+        F.min("listing_id").alias("first_id"),
+        F.count("*").alias("adverts"),
+    )
+    upwards, of_run = Window.partitionBy(*_SAME_CAR).orderBy("band"), Window.partitionBy(*_SAME_CAR, "run")
     hubs = (
-        cars.groupBy(*_SAME_CAR, "band")
-        .agg(*named(low="min(price_usd)", high="max(price_usd)", first_id="min(listing_id)", adverts="count(*)"))
-        .selectExpr("*", f"lag(high) {upwards} AS below")
-        .selectExpr("*", f"count_if(NOT ({_prices_match('low', 'below')})) {upwards} AS run")
-        .selectExpr(*_SAME_CAR, "band", f"min(first_id) {of_run} AS hub", f"sum(adverts) {of_run} AS run_adverts")
+        bands.withColumn("below", F.lag("high").over(upwards))
+        .withColumn("run", F.count_if(~_prices_match("low", "below")).over(upwards))
+        .select(*keys, F.min("first_id").over(of_run).alias("hub"), F.sum("adverts").over(of_run).alias("run_adverts"))
         .where("run_adverts > 1")
     )
-    return lookup(cars, hubs, [*_SAME_CAR, "band"], "inner").selectExpr("listing_id AS a", "hub AS b").where("a <> b")
+    return lookup(cars, hubs, keys, "inner").selectExpr("listing_id AS a", "hub AS b").where("a <> b")
 
 
 def nearest_comparables(adverts: DataFrame, count: int = 3) -> DataFrame:
@@ -64,22 +68,24 @@ def nearest_comparables(adverts: DataFrame, count: int = 3) -> DataFrame:
     Ties go to the lower id, so at any one mileage only the ``count + 1`` lowest ids can ever be chosen, and only
     from the ``count`` next mileages on either side. Each advert picks from that short list instead of its whole kind.
     """
-    kind = ["car_make", "model_name", "year"]
-    point = [*kind, "mileage_km"]
-    place = f"row_number() OVER (PARTITION BY {', '.join(point)} ORDER BY listing_id) AS place"
+    point = [*KIND_COLUMNS, "mileage_km"]
+    # Spark applies a limit on row_number inside each task too, so a crowded mileage is cut before the shuffle.
     points = (
-        adverts.selectExpr("*", place)
-        .where(f"place <= {count + 1}")
+        adverts.withColumn("place", F.row_number().over(Window.partitionBy(*point).orderBy("listing_id")))
+        .where(F.col("place") <= count + 1)
         .groupBy(*point)
-        .agg(*named(offers="collect_list(struct(mileage_km, listing_id, price_usd))"))
-    )
-    by_mileage = SlicedOrder(kind, ["mileage_km"], magnitude_slice("mileage_km"))
-    scored = "struct(abs(double(o.mileage_km) - mileage_km) AS gap, o.listing_id AS id, o.price_usd AS price)"
-    shortlists = by_mileage.with_nearby(points, "offers", count, "nearby").selectExpr(
-        *point, f"slice(sort_array(transform(flatten(nearby), o -> {scored})), 1, {count + 1}) AS shortlist"
+        .agg(F.collect_list(F.struct("mileage_km", "listing_id", "price_usd")).alias("offers"))
     )
-    others = f"slice(filter(shortlist, o -> o.id <> listing_id), 1, {count})"
-    chosen = lookup(adverts, shortlists, point).selectExpr("listing_id", f"posexplode({others}) AS (place, other)")
+
+    def compared(offer: Column) -> Column:
+        gap = F.abs(as_double(offer.mileage_km) - F.col("mileage_km"))
+        return F.struct(gap.alias("gap"), offer.listing_id.alias("id"), offer.price_usd.alias("price"))
+
+    by_mileage = SlicedOrder(KIND_COLUMNS, ["mileage_km"], magnitude_slice("mileage_km"))
+    closest = F.slice(F.sort_array(F.transform(F.flatten("nearby"), compared)), 1, count + 1)
+    shortlists = by_mileage.with_nearby(points, "offers", count, "nearby").select(*point, closest.alias("shortlist"))
+    others = F.slice(F.filter("shortlist", lambda offer: offer.id != F.col("listing_id")), 1, count)
+    chosen = lookup(adverts, shortlists, point).select("listing_id", F.posexplode(others).alias("place", "other"))
     return chosen.selectExpr(
         "listing_id",
         "place + 1 AS match_rank",
@@ -95,10 +101,10 @@ def relist_chains(raw: DataFrame) -> DataFrame:
     An advert's parent is the one that it named last, if that is another known advert. A path that runs in a circle
     is ``looped`` and has no root.
     """
-    last_named = "max_by(relist_of, record_id) FILTER (WHERE relist_of IS NOT NULL)"
-    adverts = materialize(raw.groupBy(F.col("listing_id").alias("node")).agg(*named(parent=last_named)))
+    last_named = F.expr("max_by(relist_of, record_id) FILTER (WHERE relist_of IS NOT NULL)")
+    adverts = materialize(raw.groupBy(F.col("listing_id").alias("node")).agg(last_named.alias("parent")))
     parents = adverts.where("parent <> node").join(adverts.selectExpr("node AS parent"), "parent", "semi")
-    traced = resolve_roots(materialize(parents)).selectExpr("*", "true AS relisted")
+    traced = resolve_roots(materialize(parents)).withColumn("relisted", F.lit(True))
     return adverts.join(traced, "node", "left").selectExpr(
         "node AS listing_id",
         "if(relisted, root, node) AS root_id",
@@ -115,21 +121,22 @@ def vehicle_clusters(raw: DataFrame, rules: Rules) -> DataFrame:
     cross_posts = duplicate_links(latest(curate(raw, rules), ["price_usd", *_SAME_CAR]))
     members = materialize(connected_components(relists.unionByName(cross_posts)))
 
-    sizes = members.groupBy(F.col("root").alias("vehicle_id")).agg(*named(members="count(*)"))
-    placed = adverts.join(members, "node", "left").selectExpr("node AS listing_id", "coalesce(root, node) AS vehicle_id")
-    counted = lookup(placed, sizes, ["vehicle_id"])
-    return counted.selectExpr("listing_id", "vehicle_id", "coalesce(members, 0) + 1 AS advert_count")
-
+    sizes = members.groupBy(F.col("root").alias("vehicle_id")).agg(F.count("*").alias("other_adverts"))
+    placed = adverts.join(members, "node", "left").withColumn("vehicle_id", F.coalesce("root", "node"))
+    return lookup(placed, sizes, ["vehicle_id"]).selectExpr(
+        "node AS listing_id", "vehicle_id", "coalesce(other_adverts, 0) + 1 AS advert_count"
+    )
 
-def _folded(adverts: DataFrame) -> DataFrame:
-    names = ("car_make", "model_name", "color")
-    return evaluate_once(adverts.withColumns({name: fold(name) for name in names}), *names).dropna(subset=names)
 
+def _banded_cars(adverts: DataFrame, width: float) -> DataFrame:
+    """Fold the names, and add a price ``band`` that is ``width`` times the tolerance wide.
 
-def _price_band(width: float) -> str:
-    """Bands of ``width`` times the tolerance. A width a little off 1 keeps rounding from deciding anything."""
-    return f"floor(ln(price_usd) / {width * _LOG_PRICE_TOLERANCE}D)"
+    A width a little off 1 keeps rounding from deciding anything.
+    """
+    names = ("car_make", "model_name", "color")
+    folded = evaluate_once(adverts.withColumns({name: fold(name) for name in names}), *names).dropna(subset=names)
+    return folded.withColumn("band", F.floor(F.ln("price_usd") / (width * _LOG_PRICE_TOLERANCE)))
 
 
-def _prices_match(first: str, second: str) -> str:
-    return f"{_PRICE_PARTS} * abs(double({first}) - {second}) <= greatest({first}, {second})"
+def _prices_match(first: str, second: str) -> Column:
+    return _PRICE_PARTS * F.abs(as_double(first) - as_double(second)) <= F.greatest(first, second)

@@ -2,35 +2,46 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import run_date, seconds_between, utc_date, week_start
-from forecourt.functions.expressions import named
-from forecourt.operators import gates
+from forecourt.functions.dates import DAY_SECONDS, run_date, seconds_between, utc_date, week_start
+from forecourt.functions.expressions import sum_if
 from forecourt.operators.cleaning import with_cleaned
+from forecourt.operators.gates import Gates, first_failure, worst
 from forecourt.operators.ordered import SlicedOrder, minute_slice
-from forecourt.operators.quantiles import covering_values
-from forecourt.rules import Rules, as_utc
+from forecourt.operators.quantiles import covering_value, ranked_values
+from forecourt.operators.versions import is_before
+from forecourt.rules import Rules
 
 
 def daily_gate_history(raw: DataFrame, rules: Rules) -> DataFrame:
     """The raw and clean gates replayed for every daily batch, to see which runs would have stopped and why."""
-    missing_rates = gates.missing_rate_checks(rules, "raw_null_rate")
-    null_rates = gates.null_rate_checks(rules, "clean_null_rate")
-    year_valid, year_range = gates.year_valid_check(rules), gates.year_range_check(rules)
-    checks = [gates.min_rows_check(rules), *missing_rates, year_valid, *null_rates, year_range]
-
+    gates = Gates(rules)
+    missing_rates, null_rates = gates.missing_rates("raw_null_rate"), gates.null_rates("clean_null_rate")
+    year_valid, year_range = gates.year_valid(), gates.year_range()
+    failure = first_failure([gates.min_rows(), *missing_rates, year_valid, *null_rates, year_range])
     batches = with_cleaned(raw).groupBy(run_date("landed_at").alias("run_date"))
-    measures = batches.agg(*named(row_count="count(*)", **gates.clean_measures(rules)), *gates.raw_measures())
-    return measures.selectExpr(
-        "run_date",
-        "row_count",
-        f"{gates.worst(missing_rates)} AS worst_missing_rate",
-        f"{year_valid.value} AS year_valid_ratio",
-        f"{gates.worst(null_rates)} AS worst_null_rate",
-        f"{year_range.value} AS bad_year_share",
-        f"{gates.first_failure(checks)}.check_name AS failed_check",
+    return batches.agg(
+        gates.row_count.alias("row_count"),
+        worst(missing_rates).alias("worst_missing_rate"),
+        year_valid.value.alias("year_valid_ratio"),
+        worst(null_rates).alias("worst_null_rate"),
+        year_range.value.alias("bad_year_share"),
+        failure.check_name.alias("failed_check"),
+    )
+
+
+def gate_windows(cleaned: DataFrame, rules: Rules, length: str = "24 hours", step: str = "6 hours") -> DataFrame:
+    """The clean gates over a sliding window of posting time. Takes a batch or a stream."""
+    gates = Gates(rules)
+    null_rates, year_range = gates.null_rates(), gates.year_range()
+    windows = cleaned.groupBy(F.window("posted_at", length, step).start.alias("window_start"))
+    return windows.agg(
+        gates.row_count.alias("row_count"),
+        worst(null_rates).alias("worst_null_rate"),
+        year_range.value.alias("bad_year_share"),
+        first_failure([gates.min_rows(), *null_rates, year_range]).check_name.alias("failed_check"),
     )
 
 
@@ -39,51 +50,55 @@ def price_drift(
 ) -> DataFrame:
     """Each landing week's population stability index against the prices that landed before ``baseline_end``.
 
-    Every band gets one extra row, so that an empty band does not make the index infinite. The baseline is summed by
-    a window over one row per week.
+    Every band gets one extra row, so that an empty band does not make the index infinite. The windows see one row
+    per week and band.
     """
-    banded = curated.select(
-        *named(
-            week_start=week_start("landed_at"),
-            band=f"least(floor(price_usd / {band_width}D), {bands - 1})",
-            in_baseline=F.col("landed_at") < F.lit(as_utc(baseline_end)),
-        )
+    band = F.least(F.floor(F.col("price_usd") / float(band_width)), F.lit(bands - 1))
+    counts = F.struct(F.count("*").alias("week"), F.count_if(is_before("landed_at", baseline_end)).alias("baseline"))
+    grid = (
+        curated.groupBy(week_start("landed_at").alias("week_start"), band.alias("band"))
+        .agg(counts.alias("counts"))
+        .groupBy("week_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", "counts"))).alias("counts"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumn("counts", F.try_element_at("counts", F.col("band").cast("bigint")))
+    )
+    in_week, in_baseline = F.zeroifnull("counts.week"), F.zeroifnull("counts.baseline")
+    week_share = (in_week + 1) / (F.sum(in_week).over(Window.partitionBy("week_start")) + bands)
+    baseline_rows = F.sum(in_baseline).over(Window.partitionBy())
+    baseline_share = (F.sum(in_baseline).over(Window.partitionBy("band")) + 1) / (baseline_rows + bands)
+    return (
+        grid.withColumn("shift", (week_share - baseline_share) * F.ln(week_share / baseline_share))
+        .groupBy("week_start")
+        .agg(F.sum(in_week).alias("row_count"), F.sum("shift").alias("stability_index"))
+        .withColumn("drifted", F.col("stability_index") > threshold)
     )
-    counts, shares, terms = {"row_count": "count(*)", "baseline_count": "count_if(in_baseline)"}, [], []
-    for band in range(bands):
-        counts[f"week_{band}"] = f"count_if(band = {band})"
-        counts[f"baseline_{band}"] = f"count_if(band = {band} AND in_baseline)"
-        shares.append(f"(week_{band} + 1) / (row_count + {bands}) AS p_{band}")
-        shares.append(f"(sum(baseline_{band}) OVER () + 1) / (sum(baseline_count) OVER () + {bands}) AS q_{band}")
-        terms.append(f"(p_{band} - q_{band}) * ln(p_{band} / q_{band})")
-    weeks = banded.groupBy("week_start").agg(*named(**counts)).selectExpr("week_start", "row_count", *shares)
-    indexed = weeks.selectExpr("week_start", "row_count", f"{' + '.join(terms)} AS stability_index")
-    return indexed.selectExpr("*", f"stability_index > {threshold}D AS drifted")
 
 
-def late_arrivals(raw: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+def late_arrivals(raw: DataFrame, late_after_seconds: int = DAY_SECONDS) -> DataFrame:
     """Per landing day, how late and how far out of order adverts arrive, to choose a safe watermark.
 
     A row is out of order if a later version of its advert had already landed. Rows that land together are sorted by
     their own time, so none of them counts as overtaken by another.
     """
-    timed = raw.select(*named(landed_date=utc_date("landed_at"), delay=seconds_between("posted_at", "landed_at")))
-    counts = timed.groupBy("landed_date").agg(
-        *named(
-            row_count="count(*)",
-            untimed_rows="count_if(delay IS NULL)",
-            early_rows="count_if(delay < 0)",
-            late_rows=f"count_if(delay > {late_after_seconds})",
-        )
+    landed_date, delay = utc_date("landed_at").alias("landed_date"), F.col("delay")
+    timed = raw.select(landed_date, seconds_between("posted_at", "landed_at").alias("delay"))
+    days = ranked_values(timed, ["landed_date"], "delay").groupBy("landed_date")
+    delays = days.agg(
+        F.sum("count").alias("row_count"),
+        sum_if(delay.isNull(), "count").alias("untimed_rows"),
+        sum_if(delay < 0, "count").alias("early_rows"),
+        sum_if(delay > late_after_seconds, "count").alias("late_rows"),
+        covering_value("delay", 95).alias("p95_delay"),
     )
 
     deliveries = raw.groupBy("listing_id", "landed_at", "posted_at").count()
     by_landing = SlicedOrder(["listing_id"], ["landed_at", "posted_at"], minute_slice("landed_at"))
     overtaken = (
-        by_landing.with_running(deliveries, "max", newest="posted_at")
-        .groupBy(utc_date("landed_at").alias("landed_date"))
-        .agg(*named(out_of_order_rows="sum(if(newest_before > posted_at, count, 0))"))
+        by_landing.with_running_maxima(deliveries, newest="posted_at")
+        .groupBy(landed_date)
+        .agg(sum_if(F.col("newest_before") > F.col("posted_at"), "count").alias("out_of_order_rows"))
+    )
+    return delays.join(overtaken, "landed_date").select(
+        "landed_date", "row_count", "untimed_rows", "early_rows", "late_rows", "out_of_order_rows", "p95_delay"
     )
-
-    tails = covering_values(timed, ["landed_date"], "delay", p95_delay=0.95)
-    return counts.join(overtaken, "landed_date").join(tails, "landed_date", "left")

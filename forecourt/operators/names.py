@@ -8,30 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import COLOR, FUEL, MAKE, Field
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import evaluate_once, first_match
 from forecourt.functions.text import fold, missing_to_null
 from forecourt.operators.joins import lookup
 
+NAME_KEYS = ("make_key", "model_key")
+
+
+def with_name_keys(rows: DataFrame, make: str = "car_make", model: str = "model_name") -> DataFrame:
+    """Add ``make_key`` and ``model_key``, which ignore case, padding and punctuation."""
+    return rows.withColumns({"make_key": fold(make), "model_key": fold(model)})
+
+
+def keyed_catalog(catalog: DataFrame) -> DataFrame:
+    """The catalog's editions that can be matched, with their name keys."""
+    return with_name_keys(catalog, make="make_name").dropna(subset=NAME_KEYS)
+
 
 def alias_table(aliases: DataFrame, field: Field) -> DataFrame:
     """The ``standard`` name of each known ``spelling`` of a field. A later alias overrules an earlier one."""
-    spellings = aliases.where(f"field_name = '{field.label}'").withColumn("spelling", fold("alias_text"))
-    return spellings.where("spelling IS NOT NULL").groupBy("spelling").agg(*named(standard="max_by(standard_text, alias_id)"))
+    return (
+        aliases.where(F.col("field_name") == field.label)
+        .groupBy(fold("alias_text").alias("spelling"))
+        .agg(F.max_by("standard_text", "alias_id").alias("standard"))
+        .where("spelling IS NOT NULL")
+    )
 
 
 def standardize(cleaned: DataFrame, aliases: DataFrame, field: Field) -> DataFrame:
     """Replace the make, colour or fuel with its standard name, or with null if the alias list has none."""
-    matched = lookup(cleaned.withColumn("spelling", fold(field.clean)), alias_table(aliases, field), ["spelling"])
-    return matched.withColumn(field.clean, F.col("standard")).drop("spelling", "standard")
+    return _respell(cleaned, field.clean, alias_table(aliases, field))
 
 
 def standardize_make_and_model(cleaned: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace the make with its standard name, and the model with the catalog's name for it under that make."""
-    editions = catalog.select("*", *named(car_make="make_name", spelling=fold("model_name"))).where("spelling IS NOT NULL")
-    models = editions.groupBy("car_make", "spelling").agg(*named(standard="min_by(model_name, model_id)"))
-    spelt = standardize(cleaned, aliases, MAKE).withColumn("spelling", fold("model_name"))
-    matched = lookup(spelt, models, ["car_make", "spelling"])
-    return matched.withColumn("model_name", F.col("standard")).drop("spelling", "standard")
+    models = (
+        catalog.groupBy(F.col("make_name").alias("car_make"), fold("model_name").alias("spelling"))
+        .agg(F.min_by("model_name", "model_id").alias("standard"))
+        .where("spelling IS NOT NULL")
+    )
+    return _respell(standardize(cleaned, aliases, MAKE), "model_name", models, "car_make")
 
 
 def standardize_all(cleaned: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -47,16 +63,27 @@ def suggest_make_aliases(
 
     Each different spelling is compared once, and only with makes whose length is close enough to be in reach.
     """
-    texts = raw.groupBy("make_raw").count()
-    spellings = texts.groupBy(fold(missing_to_null("make_raw")).alias("spelling")).agg(*named(row_count="sum(count)"))
-    unknown = spellings.where(f"length(spelling) >= {min_length}").join(alias_table(aliases, MAKE), "spelling", "anti")
-
-    makes = catalog.select("make_name", fold("make_name").alias("target")).distinct()
-    reach = f"explode(sequence(length(target) - {max_distance}, length(target) + {max_distance})) AS length_in_reach"
-    compared = unknown.join(makes.selectExpr("*", reach), F.expr("length(spelling) = length_in_reach"))
-    scored = compared.selectExpr("*", "levenshtein(spelling, target) AS distance").where(f"distance <= {max_distance}")
-    nearest = scored.groupBy("spelling", "row_count").agg(*named(best="min(struct(distance, make_name))"))
-    return nearest.selectExpr("spelling", "best.make_name AS suggested_make", "best.distance", "row_count")
+    texts = raw.groupBy("make_raw").count().withColumn("spelling", fold(missing_to_null("make_raw")))
+    unknown = (
+        evaluate_once(texts, "spelling")
+        .where(F.length("spelling") >= min_length)
+        .groupBy("spelling")
+        .agg(F.sum("count").alias("row_count"))
+        .join(alias_table(aliases, MAKE), "spelling", "anti")
+    )
+    lengths_in_reach = F.sequence(F.length("make_key") - max_distance, F.length("make_key") + max_distance)
+    makes = (
+        catalog.select("make_name", fold("make_name").alias("make_key"))
+        .distinct()
+        .withColumn("length", F.explode(lengths_in_reach))
+    )
+    return (
+        unknown.join(makes, F.length("spelling") == F.col("length"))
+        .groupBy("spelling", "row_count")
+        .agg(F.min(F.struct(F.levenshtein("spelling", "make_key").alias("distance"), "make_name")).alias("nearest"))
+        .selectExpr("spelling", "nearest.make_name AS suggested_make", "nearest.distance", "row_count")
+        .where(F.col("distance") <= max_distance)
+    )
 
 
 def match_editions(adverts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -65,22 +92,26 @@ def match_editions(adverts: DataFrame, catalog: DataFrame) -> DataFrame:
     ``status`` is ``matched``, ``year_outside`` (a known model, not built that year) or ``unknown_model``. Of
     overlapping editions the newest wins. A model's few editions travel as one array, so adverts are joined once.
     """
-    keys = ["make_key", "model_key"]
-    edition = "struct(-bigint(first_year) AS oldness, model_id, first_year, last_year, body_style, list_price_usd)"
-    keyed = catalog.withColumns({"make_key": fold("make_name"), "model_key": fold("model_name")}).dropna(subset=keys)
-    models = keyed.groupBy(*keys).agg(*named(editions=f"sort_array(collect_list({edition}))"))
+    oldness = (-F.col("first_year").cast("bigint")).alias("oldness")
+    details = F.struct(oldness, "model_id", "first_year", "last_year", "body_style", "list_price_usd")
+    models = keyed_catalog(catalog).groupBy(*NAME_KEYS).agg(F.sort_array(F.collect_list(details)).alias("editions"))
 
-    cars = adverts.withColumns({"make_key": fold("car_make"), "model_key": fold("model_name")})
-    fitting = "filter(editions, e -> year >= e.first_year AND year <= coalesce(e.last_year, year))"
+    year, edition = F.col("year"), F.col("edition")
+    fitting = F.filter("editions", lambda built: year.between(built.first_year, F.coalesce(built.last_year, year)))
+    status = first_match({"matched": edition.isNotNull(), "year_outside": F.isnotnull("editions")})
     return (
-        lookup(cars, models, keys)
-        .selectExpr("*", f"get({fitting}, 0) AS edition")
-        .selectExpr(
+        lookup(with_name_keys(adverts), models, NAME_KEYS)
+        .withColumn("edition", F.get(fitting, 0))
+        .select(
             "listing_id",
-            """CASE WHEN edition IS NOT NULL THEN 'matched'
-                    WHEN editions IS NOT NULL THEN 'year_outside' ELSE 'unknown_model' END AS status""",
+            status.otherwise("unknown_model").alias("status"),
             "edition.model_id",
             "edition.body_style",
-            "if(edition.list_price_usd > 0, price_usd / edition.list_price_usd, NULL) AS retained_value",
+            F.when(edition.list_price_usd > 0, F.col("price_usd") / edition.list_price_usd).alias("retained_value"),
         )
     )
+
+
+def _respell(rows: DataFrame, column: str, spellings: DataFrame, *scope: str) -> DataFrame:
+    matched = lookup(rows.withColumn("spelling", fold(column)), spellings, [*scope, "spelling"])
+    return matched.withColumn(column, F.col("standard")).drop("spelling", "standard")

@@ -6,113 +6,138 @@ travels through a second window that sees only the rows at the slices' edges. No
 or a few rows per slice, and the results equal those of the plain window.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import ColumnOrName, as_double
 from forecourt.scratch import materialize
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+_SLICE_OF_NULLS = -(1 << 62)
 
-def minute_slice(moment: str) -> str:
+
+def minute_slice(moment: str) -> Column:
     """Slices for an order by time."""
-    return f"unix_seconds({moment}) DIV 60"
+    return F.floor(F.unix_seconds(moment) / 60)
 
 
-def magnitude_slice(number: str) -> str:
+def magnitude_slice(number: str) -> Column:
     """Slices for an order by a number of any scale.
 
     A slice spans 3% of its values' size, which for amounts above 1 is about half a million different 32-bit floats
     at most, and the whole range of floats makes fewer than 6,000 slices.
     """
-    return f"floor(signum({number}) * log1p(abs(double({number}))) * 32)"
+    return F.floor(F.signum(number) * F.log1p(F.abs(as_double(number))) * 32)
 
 
-@dataclass(frozen=True)
 class SlicedOrder:
-    """Rows grouped by ``keys`` and sorted by ``order``. ``slice`` is SQL that never decreases along that order."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: str
+    """Rows grouped by ``keys`` and sorted by ``order``, which must leave no ties.
 
-    def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add ``lag(value)`` as the column ``name``."""
-        return self._with_adjacent(rows, "lag", value, name)
+    ``slice_no`` is an integer that never decreases along the order.
+    """
 
-    def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add ``lead(value)`` as the column ``name``."""
-        return self._with_adjacent(rows, "lead", value, name)
+    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_no: Column) -> None:
+        self._order = order
+        self._slice_no = F.coalesce(slice_no, F.lit(_SLICE_OF_NULLS))
+        self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        # A group's edge rows meet under a null in `_inner`; all other rows stay with their slice.
+        self._across = Window.partitionBy(*keys, "_inner").orderBy(*order)
+
+    def with_previous(self, rows: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
+        """Add ``lag(value)`` as the column ``name``. The value must not be null."""
+        inside = self._sliced(rows).withColumns(
+            {"_previous": F.lag(value).over(self._in_slice), "_next": F.lead("_slice").over(self._in_slice)}
+        )
+        edged = _mark_edges(inside, F.isnull("_previous") | F.isnull("_next"))
+        joined = edged.withColumn(name, F.coalesce("_previous", F.lag(value).over(self._across)))
+        return joined.drop("_slice", "_inner", "_previous", "_next")
+
+    def runs(self, rows: DataFrame, value: str, previous: str, end: str) -> DataFrame:
+        """Keep the first row of each run of equal values, in an order by one column. Neither may be null.
+
+        The column ``previous`` gets the value of the run before, and ``end`` the start of the run after.
+        """
+        (start,) = self._order
+        opens_run = ~F.equal_null(value, previous)
+        inside = (
+            self._sliced(rows)
+            .withColumn(previous, F.lag(value).over(self._in_slice))
+            .where(opens_run)
+            .withColumns({end: F.lead(start).over(self._in_slice), "_place": F.row_number().over(self._in_slice)})
+        )
+        # A slice's first row may turn out to continue an earlier run, which then ends at the slice's second row.
+        return (
+            _mark_edges(inside, (F.col("_place") <= 2) | F.isnull(end))
+            .withColumn(previous, F.coalesce(previous, F.lag(value).over(self._across)))
+            .where(opens_run)
+            .withColumn(end, F.coalesce(end, F.lead(start).over(self._across)))
+            .drop("_slice", "_inner", "_place")
+        )
 
     def with_nearby(self, rows: DataFrame, value: str, reach: int, name: str) -> DataFrame:
         """Add an array of the non-null ``value`` of the row itself and of up to ``reach`` rows on each side."""
-        behind = f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"
-        ahead = f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
-        inside = self._sliced(rows).selectExpr(
-            "*",
-            f"collect_list({value}) {self._over('_slice', behind)} AS _behind",
-            f"collect_list({value}) {self._over('_slice', ahead)} AS _ahead",
+        sides = {"_behind": (-reach, -1), "_ahead": (1, reach)}
+        cut_short = {side: F.size(side) < reach for side in sides}
+
+        def neighbours(window: WindowSpec, side: str) -> Column:
+            return F.collect_list(value).over(window.rowsBetween(*sides[side]))
+
+        inside = self._sliced(rows).withColumns({side: neighbours(self._in_slice, side) for side in sides})
+        behind, ahead = (
+            F.when(cut_short[side], neighbours(self._across, side)).otherwise(F.col(side)) for side in sides
+        )
+        edged = _mark_edges(inside, cut_short["_behind"] | cut_short["_ahead"])
+        return edged.withColumn(name, F.concat(behind, F.array(value), ahead)).drop("_slice", "_inner", *sides)
+
+    def with_running_sums(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
+        """For each value add ``<name>_before``, its sum over the earlier rows, and ``<name>_overall``, over all.
+
+        As with any sum, both are null where there is nothing to add up.
+        """
+        return self._with_running(rows, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+    def with_running_maxima(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
+        """Like :meth:`with_running_sums`, for the highest value."""
+        return self._with_running(rows, values, F.max, F.greatest)
+
+    def _with_running(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, ColumnOrName],
+        aggregate: Callable[[ColumnOrName], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """A slice's first row takes the slice's totals to the other first rows, and brings back what precedes it."""
+
+        def each(inputs: Mapping[str, ColumnOrName], window: WindowSpec) -> Column:
+            return F.struct(*(aggregate(value).over(window).alias(name) for name, value in inputs.items()))
+
+        is_first = F.row_number().over(self._in_slice) == 1
+        inside = self._sliced(rows).withColumns(
+            {
+                "_local": each(values, self._in_slice.rowsBetween(*_EARLIER_ROWS)),
+                "_total": F.when(is_first, each(values, self._in_slice.rowsBetween(*_ALL_ROWS))),
+            }
         )
-        edged = self._with_edges(inside, f"size(_behind) < {reach} OR size(_ahead) < {reach}")
-        before = f"if(size(_behind) < {reach}, collect_list({value}) {self._over('_inner', behind)}, _behind)"
-        after = f"if(size(_ahead) < {reach}, collect_list({value}) {self._over('_inner', ahead)}, _ahead)"
-        nearby = edged.selectExpr("*", f"concat({before}, array({value}), {after}) AS {name}")
-        return nearby.drop("_slice", "_inner", "_behind", "_ahead")
-
-    def with_running(self, rows: DataFrame, function: str, **values: str) -> DataFrame:
-        """For each value add ``<name>_before``, its ``sum``, ``min`` or ``max`` over the group's earlier rows (null if
-        there are none), and ``<name>_overall``, the same over the whole group."""
-        combine = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}[function]
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        so_far = "ROWS UNBOUNDED PRECEDING"
-
-        inside, across, back, helpers = [], [], [], ["_slice", "_inner", "_first"]
-        for name, value in values.items():
-            local, total, carried, overall = (f"_{name}_{part}" for part in ("local", "total", "carried", "overall"))
-            helpers += [local, total, carried, overall]
-            inside += [
-                f"{function}({value}) {self._over('_slice', earlier)} AS {local}",
-                f"{function}({value}) {self._over('_slice', whole)} AS {total}",
-            ]
-            across += [
-                f"{function}({total}) {self._over('_inner', earlier)} AS {carried}",
-                f"{function}({total}) {self._over('_inner', whole)} AS {overall}",
-            ]
-            back += [
-                combine.format(local, f"first({carried}) {self._over('_slice', so_far)}") + f" AS {name}_before",
-                f"first({overall}) {self._over('_slice', so_far)} AS {name}_overall",
-            ]
-
-        # A slice's first row takes the slice's total to the other first rows, and brings back what precedes it.
-        totalled = self._sliced(rows).selectExpr("*", *inside, f"row_number() {self._over('_slice')} = 1 AS _first")
-        only_first = {f"_{name}_total": F.expr(f"if(_first, _{name}_total, NULL)") for name in values}
-        edged = self._with_edges(totalled.withColumns(only_first), "_first")
-        return edged.selectExpr("*", *across).selectExpr("*", *back).drop(*helpers)
-
-    def _with_adjacent(self, rows: DataFrame, function: str, value: str, name: str) -> DataFrame:
-        inside = self._sliced(rows).selectExpr(
-            "*",
-            f"{function}({value}) {self._over('_slice')} AS _local",
-            f"lag(false, 1, true) {self._over('_slice')} AS _no_lag",
-            f"lead(false, 1, true) {self._over('_slice')} AS _no_lead",
+        totals = {name: f"_total.{name}" for name in values}
+        carried = _mark_edges(inside, F.isnotnull("_total")).withColumns(
+            {
+                "_carried": each(totals, self._across.rowsBetween(*_EARLIER_ROWS)),
+                "_overall": each(totals, self._across.rowsBetween(*_ALL_ROWS)),
+            }
         )
-        adjacent = f"if(_no_{function}, {function}({value}) {self._over('_inner')}, _local) AS {name}"
-        edged = self._with_edges(inside, "_no_lag OR _no_lead")
-        return edged.selectExpr("*", adjacent).drop("_slice", "_inner", "_local", "_no_lag", "_no_lead")
+        results = {}
+        for name in values:
+            earlier_slices = F.first(f"_carried.{name}").over(self._in_slice)
+            results[f"{name}_before"] = combine(F.col(f"_local.{name}"), earlier_slices)
+            results[f"{name}_overall"] = F.first(f"_overall.{name}").over(self._in_slice)
+        return carried.withColumns(results).drop("_slice", "_inner", "_local", "_total", "_carried", "_overall")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"coalesce(bigint({self.slice}), {-(1 << 63)}L) AS _slice")
-
-    @staticmethod
-    def _with_edges(rows: DataFrame, is_edge: str) -> DataFrame:
-        """``_inner`` brings a group's edge rows together under null, and leaves all others with their slice."""
-        return rows.selectExpr("*", f"if({is_edge}, NULL, _slice) AS _inner")
-
-    def _over(self, part: str, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join([*self.keys, part])} ORDER BY {', '.join(self.order)} {frame})"
+        return rows.withColumn("_slice", self._slice_no)
 
 
 def with_count_ranks(groups: DataFrame, count: str) -> DataFrame:
@@ -123,28 +148,34 @@ def with_count_ranks(groups: DataFrame, count: str) -> DataFrame:
     different counts, which is under 1.5 million for a trillion rows.
     """
     groups = materialize(groups)
-    tiers = groups.groupBy(count).agg(*named(tier_groups="count(*)", tier_rows=f"sum({count})"))
-    so_far = f"OVER (ORDER BY {count} DESC)"
-    ranked = tiers.selectExpr(
+    tiers = groups.groupBy(count).agg(F.count("*").alias("tier_groups"), F.sum(count).alias("tier_rows"))
+    so_far = Window.orderBy(F.desc(count))
+    whole = so_far.rowsBetween(*_ALL_ROWS)
+    ranked = tiers.select(
         count,
-        f"sum(tier_groups) {so_far} - tier_groups + 1 AS count_rank",
-        f"sum(tier_rows) {so_far} AS rows_at_or_above",
-        "sum(tier_rows) OVER () AS all_rows",
-        "sum(tier_groups) OVER () AS all_groups",
+        (F.sum("tier_groups").over(so_far) - F.col("tier_groups") + 1).alias("count_rank"),
+        F.sum("tier_rows").over(so_far).alias("rows_at_or_above"),
+        F.sum("tier_rows").over(whole).alias("all_rows"),
+        F.sum("tier_groups").over(whole).alias("all_groups"),
     )
     return groups.join(ranked, count)
 
 
-def first_rows(rows: DataFrame, order: str, limit: int, narrow_above: int = 10_000_000) -> DataFrame:
-    """The ``limit`` rows with the lowest values in the numeric, non-null column ``order``.
+def first_rows(rows: DataFrame, order: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest values in the integer, non-null column ``order``.
 
-    A plain top-k sends ``limit`` rows from every input partition to one task. On a large input, a quantile sketch
-    of that column alone first finds a value that is sure to lie beyond the limit, and a filter skips the rest.
+    A plain top-k sends ``limit`` rows from every input partition to one task. So a range is first widened from the
+    lowest value until it holds enough rows. Those counts read one column, and skip files by their statistics.
     """
-    accuracy = 100_000
-    total = rows.count()
-    if total > max(limit, narrow_above):
-        share = min(1.0, (limit + 1) / total + 2 / accuracy)
-        cutoff = rows.agg(F.percentile_approx(order, share, accuracy)).first()[0]
-        rows = rows.where(F.col(order) <= cutoff)
+    lowest, highest = rows.agg(F.min(order), F.max(order)).first()
+    width = max(limit, 1)
+    while lowest is not None and lowest + width < highest:
+        narrowed = rows.where(F.col(order) <= lowest + width)
+        if narrowed.count() >= limit:
+            return narrowed.orderBy(order).limit(limit)
+        width *= 8
     return rows.orderBy(order).limit(limit)
+
+
+def _mark_edges(sliced: DataFrame, is_edge: Column) -> DataFrame:
+    return sliced.withColumn("_inner", F.when(~is_edge, F.col("_slice")))

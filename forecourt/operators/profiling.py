@@ -6,32 +6,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.columns import CRITICAL_FIELDS, FIELDS, NUMERIC_FIELDS, RAW_COLUMNS, Field
-from forecourt.functions.expressions import named, sql_array, sql_struct, sql_text
+from forecourt.columns import CRITICAL_FIELDS, FIELDS, KIND_COLUMNS, NUMERIC_FIELDS, RAW_COLUMNS, Field
+from forecourt.functions.expressions import add_up, first_match, sum_if
 from forecourt.functions.text import is_missing, is_padded, shape
-from forecourt.operators.cleaning import cleaned_value, drop_reasons, parse_watermark, usable_condition, with_cleaned
-from forecourt.operators.gates import DUPLICATE_KEY, raw_measures
+from forecourt.operators.cleaning import cleaned_value, drop_reasons, is_usable, parse_watermark, with_cleaned
 from forecourt.operators.ordered import with_count_ranks
 from forecourt.rules import Rules
+from forecourt.sources.literals import local_rows
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: true nulls, placeholders, texts that cleaning cannot read, padding, variety and length."""
-    names = sql_array(map(sql_text, RAW_COLUMNS))
     # One weightless row per column keeps all eight in the profile of an empty table.
-    blanks = raw.sparkSession.sql(f"SELECT explode({names}) AS column_name, 0L AS count")
+    blanks = local_rows(raw.sparkSession, [(name, 0) for name in RAW_COLUMNS], "column_name string, count bigint")
     texts = _distinct_texts(raw, FIELDS).unionByName(blanks, allowMissingColumns=True)
-    judged = texts.withColumns({"missing": is_missing("text"), "padded": is_padded("text")})
-    return judged.groupBy("column_name").agg(
-        *named(
-            row_count="sum(count)",
-            null_count="sum(if(text IS NULL, count, 0))",
-            missing_count="sum(if(missing, count, 0))",
-            unparsed_count="sum(if(missing OR parsed, 0, count))",
-            padded_count="sum(if(padded, count, 0))",
-            distinct_count="count(text)",
-            max_length="max(length(text))",
-        )
+    missing = F.col("missing")
+    columns = texts.withColumn("missing", is_missing("text")).groupBy("column_name")
+    return columns.agg(
+        F.sum("count").alias("row_count"),
+        sum_if(F.isnull("text"), "count").alias("null_count"),
+        sum_if(missing, "count").alias("missing_count"),
+        sum_if(~missing & ~F.col("parsed"), "count").alias("unparsed_count"),
+        sum_if(is_padded("text"), "count").alias("padded_count"),
+        F.count("text").alias("distinct_count"),
+        F.max(F.length("text")).alias("max_length"),
     )
 
 
@@ -39,52 +37,53 @@ def value_shapes(raw: DataFrame) -> DataFrame:
     """The text formats of the numeric fields, how often each occurs, and how often cleaning can read it."""
     texts = _distinct_texts(raw, NUMERIC_FIELDS).where("text IS NOT NULL")
     return texts.groupBy("column_name", shape("text").alias("shape")).agg(
-        *named(row_count="sum(count)", parsed_count="sum(if(parsed, count, 0))", example="min(text)")
+        F.sum("count").alias("row_count"),
+        sum_if(F.col("parsed"), "count").alias("parsed_count"),
+        F.min("text").alias("example"),
     )
 
 
 def duplicate_keys(cleaned: DataFrame) -> DataFrame:
     """The combinations behind the duplicate warning, with the rows that each has beyond its first."""
-    counts = named(row_count="count(*)", surplus_rows="count(*) - 1", listing_count="count(DISTINCT listing_id)")
-    return cleaned.groupBy(*DUPLICATE_KEY).agg(*counts)
+    return cleaned.groupBy(*KIND_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - 1).alias("surplus_rows"),
+        F.count_distinct("listing_id").alias("listing_count"),
+    )
 
 
 def seller_scorecard(raw: DataFrame, sellers: DataFrame, rules: Rules) -> DataFrame:
     """Sellers ranked by the rows that they lose to the filters, to know whom to contact first."""
-    counts = named(row_count="count(*)", lost_rows=f"count_if(NOT ({usable_condition(rules)}))")
-    losses = with_cleaned(raw).groupBy("seller_id").agg(*counts, *raw_measures()).drop("valid_years")
-    missing_cells = " + ".join(f"missing_{field.label}" for field in CRITICAL_FIELDS)
-    return (
-        with_count_ranks(losses, "lost_rows")
-        .join(sellers, "seller_id", "left")
-        .selectExpr(
-            "seller_id",
-            "seller_name",
-            "row_count",
-            "lost_rows",
-            "(row_count - lost_rows) / row_count AS kept_share",
-            f"({missing_cells}) / ({len(CRITICAL_FIELDS)} * row_count) AS missing_share",
-            "count_rank AS loss_rank",
-        )
+    rows, kept = F.count("*"), F.count_if(is_usable(rules))
+    missing_cells = add_up(F.count_if(is_missing(field.raw)) for field in CRITICAL_FIELDS)
+    senders = with_cleaned(raw).groupBy("seller_id")
+    losses = senders.agg(
+        rows.alias("row_count"),
+        (rows - kept).alias("lost_rows"),
+        (kept / rows).alias("kept_share"),
+        (missing_cells / (rows * len(CRITICAL_FIELDS))).alias("missing_share"),
+    )
+    ranked = with_count_ranks(losses, "lost_rows").withColumnRenamed("count_rank", "loss_rank")
+    return ranked.join(sellers, "seller_id", "left").select(
+        "seller_id", "seller_name", "row_count", "lost_rows", "kept_share", "missing_share", "loss_rank"
     )
 
 
 def row_loss_funnel(cleaned: DataFrame, rules: Rules, watermark: str | None = None) -> DataFrame:
     """How many rows each filter removes in turn, ending with the watermark on the listing date. Takes one scan."""
-    day = parse_watermark(watermark)
-    stages = {reason.removeprefix("null_"): fails for reason, fails in drop_reasons(rules).items()}
-    stages["watermark"] = f"make_date(year, 1, 1) < DATE '{day}'" if day else "false"
-    numbered = list(enumerate(stages, 1))
-
-    cases = " ".join(f"WHEN {stages[stage]} THEN {number}" for number, stage in numbered)
-    exits = cleaned.selectExpr(f"CASE {cases} ELSE {len(stages) + 1} END AS exit_no")
-    survivors = exits.agg(*named(**{f"after_{n}": f"count_if(exit_no > {n})" for n in range(len(stages) + 1)}))
-    rows = (
-        sql_struct([f"{n} AS stage_no", f"'{stage}' AS stage", f"after_{n - 1} AS rows_in", f"after_{n} AS rows_out"])
-        for n, stage in numbered
+    stages = {reason.removeprefix("null_"): applies for reason, applies in drop_reasons(rules).items()}
+    stages["watermark"] = F.make_date("year", F.lit(1), F.lit(1)) < F.lit(parse_watermark(watermark))
+    exit_no = first_match(dict(enumerate(stages.values(), 1))).otherwise(len(stages) + 1)
+
+    survivors = F.array(*(F.count_if(F.col("exit_no") > passed) for passed in range(len(stages) + 1)))
+    totals = cleaned.select(exit_no.alias("exit_no")).agg(survivors.alias("survivors"))
+    return totals.select("survivors", F.posexplode(F.lit(list(stages))).alias("place", "stage")).selectExpr(
+        "place + 1 AS stage_no",
+        "stage",
+        "survivors[place] AS rows_in",
+        "survivors[place] - survivors[place + 1] AS rows_dropped",
+        "survivors[place + 1] AS rows_out",
     )
-    funnel = survivors.selectExpr(f"inline({sql_array(rows)})")
-    return funnel.selectExpr("stage_no", "stage", "rows_in", "rows_in - rows_out AS rows_dropped", "rows_out")
 
 
 def dangling_ids(sources: Mapping[str, DataFrame], known: DataFrame) -> DataFrame:
@@ -93,22 +92,22 @@ def dangling_ids(sources: Mapping[str, DataFrame], known: DataFrame) -> DataFram
     ``sources`` maps names of the form ``table.column`` to the table that holds the column.
     """
     mentions = (
-        table.selectExpr(f"'{name}' AS source_column", f"{name.rpartition('.')[2]} AS unknown_id", "landed_at")
+        table.select(F.lit(name), name.rpartition(".")[2], "landed_at").toDF("source_column", "unknown_id", "landed_at")
         for name, table in sources.items()
     )
     counted = (
         reduce(DataFrame.union, mentions)
         .where("unknown_id IS NOT NULL")
         .groupBy("source_column", "unknown_id")
-        .agg(*named(row_count="count(*)", first_landed_at="min(landed_at)"))
+        .agg(F.count("*").alias("row_count"), F.min("landed_at").alias("first_landed_at"))
     )
     # An anti join would be pushed below the count, and so meet a hot id once per row instead of once.
-    matched = counted.join(known.toDF("known_id").distinct(), F.expr("unknown_id = known_id"), "left")
+    matched = counted.join(known.toDF("known_id").distinct(), F.col("unknown_id") == F.col("known_id"), "left")
     return matched.where("known_id IS NULL").drop("known_id")
 
 
 def _distinct_texts(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each different ``text`` of the fields with its ``count``, so that it is examined only once."""
     cells = raw.unpivot([], [field.raw for field in fields], "column_name", "text")
-    parsed = [F.when(F.expr(f"column_name = '{field.raw}'"), cleaned_value(field, "text").isNotNull()) for field in fields]
+    parsed = (F.when(F.col("column_name") == field.raw, cleaned_value(field, "text").isNotNull()) for field in fields)
     return cells.groupBy("column_name", "text").count().withColumn("parsed", F.coalesce(*parsed))

@@ -6,36 +6,49 @@ count each value first and then find its rank with a sliced running sum.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
+from forecourt.functions.expressions import as_double
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice
 
 
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each different value of a group with its ``count``, its ``first_rank`` from 0 and the group's ``rank_count``.
+
+    Null is counted too, but takes up no ranks.
+    """
+    counts = rows.groupBy(*keys, value).count()
+    ranks = F.when(F.isnotnull(value), F.col("count"))
+    running = SlicedOrder(keys, [value], magnitude_slice(value)).with_running_sums(counts, ranks=ranks)
+    ranked = running.withColumns({"first_rank": F.zeroifnull("ranks_before"), "rank_count": F.col("ranks_overall")})
+    return ranked.drop("ranks_before", "ranks_overall")
+
+
+def quantile(value: str, share: float) -> Column:
+    """An aggregate over :func:`ranked_values`: the quantile, interpolated linearly between the two nearest ranks."""
+    position = (F.col("rank_count") - 1) * share
+    low, high = (as_double(_at_rank(value, rank)) for rank in (F.floor(position), F.ceil(position)))
+    return low + (high - low) * (F.max(position) % 1)
+
+
+def covering_value(value: str, percent: int) -> Column:
+    """An aggregate over :func:`ranked_values`: the smallest value that so many percent of them do not exceed."""
+    return F.max(F.when(F.col("first_rank") * 100 < F.col("rank_count") * percent, F.col(value)))
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
-    """One row per group with the named quantiles, interpolated linearly, of its non-null values.
+    """One row per group with the named quantiles of its non-null values.
 
     ``value_count`` and ``value_mean`` come along at no extra cost. Groups without values give no row.
     """
-    picks, interpolated = {}, []
-    for name, share in shares.items():
-        position = f"{share}D * (ranks_overall - 1)"
-        picks[f"{name}_low"] = f"double(max({value}) FILTER (WHERE first_rank <= floor({position})))"
-        picks[f"{name}_high"] = f"double(max({value}) FILTER (WHERE first_rank <= ceil({position})))"
-        interpolated.append(f"{name}_low + ({name}_high - {name}_low) * ({share}D * (value_count - 1) % 1) AS {name}")
-    summary = named(value_count="sum(count)", value_mean=f"sum(double({value}) * count) / sum(count)", **picks)
-    picked = _ranked_values(rows, keys, value).groupBy(*keys).agg(*summary)
-    return picked.selectExpr(*keys, "value_count", "value_mean", *interpolated)
-
-
-def covering_values(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
-    """One row per group with, for each named share, the smallest value that this share of its values do not exceed."""
-    picks = {name: f"max({value}) FILTER (WHERE first_rank < {share}BD * ranks_overall)" for name, share in shares.items()}
-    return _ranked_values(rows, keys, value).groupBy(*keys).agg(*named(**picks))
-
-
-def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each different value of a group, with its ``count``, its ``first_rank`` from 0 and the group's size."""
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
-    running = SlicedOrder(keys, [value], magnitude_slice(value)).with_running(counts, "sum", ranks="count")
-    return running.selectExpr("*", "coalesce(ranks_before, 0) AS first_rank")
+    groups = ranked_values(rows.where(F.isnotnull(value)), keys, value).groupBy(*keys)
+    return groups.agg(
+        F.sum("count").alias("value_count"),
+        (F.sum(as_double(value) * F.col("count")) / F.sum("count")).alias("value_mean"),
+        *(quantile(value, share).alias(name) for name, share in shares.items()),
+    )
+
+
+def _at_rank(value: str, rank: Column) -> Column:
+    return F.max(F.when(F.col("first_rank") <= rank, F.col(value)))

@@ -1,12 +1,14 @@
 """Optional repairs for what plain cleaning keeps as noise, loses or misreads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.columns import NUMERIC_FIELDS, RAW_COLUMNS
-from forecourt.functions.expressions import sql_array, sql_struct, sql_text
-from forecourt.functions.text import fold, missing_to_null, strip_lower
+from forecourt.columns import KIND_COLUMNS, NUMERIC_FIELDS, RAW_COLUMNS
+from forecourt.functions.expressions import add_up, any_of, as_double, is_true
+from forecourt.functions.text import missing_to_null, strip_lower
 from forecourt.operators.cleaning import clean, keep_usable, with_cleaned
 from forecourt.operators.joins import lookup
+from forecourt.operators.names import NAME_KEYS, keyed_catalog, with_name_keys
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
@@ -17,9 +19,8 @@ NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight",
 
 def null_missing_tokens(raw: DataFrame) -> DataFrame:
     """Turn placeholders such as ``N/A`` into nulls in all raw columns, and count each row's in ``missing_count``."""
-    count = " + ".join(f"int({name} IS NULL)" for name in RAW_COLUMNS)
     nulled = raw.withColumns({name: missing_to_null(name) for name in RAW_COLUMNS})
-    return nulled.drop("missing_count").selectExpr("*", f"{count} AS missing_count")
+    return nulled.withColumn("missing_count", add_up(F.isnull(name).cast("int") for name in RAW_COLUMNS))
 
 
 def repair_numbers(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -28,28 +29,16 @@ def repair_numbers(raw: DataFrame, rules: Rules) -> DataFrame:
     Negative amounts, and prices in the mileage field, become null instead of plausible numbers. Amounts come back as
     doubles. ``changed`` tells whether any number differs from what plain cleaning gives.
     """
-    cleaned = with_cleaned(raw)
-    texts = {f"{field.label}_text": strip_lower(field.raw) for field in NUMERIC_FIELDS}
-
-    century = rules.current_year // 100 * 100
-    two_digits = "int(right(year_text, 2))"
-    short_year = f"{two_digits} + if({two_digits} <= {rules.current_year % 100}, {century}, {century - 100})"
-    is_short_year = "year_text RLIKE " + sql_text(r"\A'?[0-9]{2}\z")
-    word_value = f"nullif(int(array_position({sql_array(map(sql_text, NUMBER_WORDS))}, owners_text)), 0)"
+    cleaned = with_cleaned(raw).withColumns({field.raw: strip_lower(field.raw) for field in NUMERIC_FIELDS})
+    owner_word = F.array_position(F.lit(list(NUMBER_WORDS)), F.col("owners_raw"))
     repaired = {
-        "year": f"if({is_short_year}, {short_year}, year)",
-        "price_usd": """double(price_usd) * CASE
-            WHEN price_text LIKE '-%' THEN NULL WHEN price_text LIKE '%k' THEN 1000 ELSE 1 END""",
-        "mileage_km": f"""double(mileage_km) * CASE
-            WHEN mileage_text LIKE '-%' OR mileage_text LIKE '%$%' THEN NULL
-            WHEN mileage_text LIKE '%k' THEN 1000 WHEN mileage_text LIKE '%miles' THEN {KM_PER_MILE}D ELSE 1 END""",
-        "num_owners": f"coalesce({word_value}, num_owners)",
+        "year": F.coalesce("year", _two_digit_year(F.col("year_raw"), rules)),
+        "price_usd": as_double("price_usd") * _amount_factor(F.col("price_raw")),
+        "mileage_km": as_double("mileage_km") * _amount_factor(F.col("mileage_raw")) * _km_factor(F.col("mileage_raw")),
+        "num_owners": F.coalesce("num_owners", F.nullifzero(owner_word).cast("int")),
     }
-    fixed = sql_struct(f"{value} AS {name}" for name, value in repaired.items())
-    kept = [f"fixed.{name}" if name in repaired else f"`{name}`" for name in cleaned.columns if name not in RAW_COLUMNS]
-    unchanged = " AND ".join(f"fixed.{name} <=> {name}" for name in repaired)
-    both = cleaned.withColumns(texts).selectExpr("*", f"{fixed} AS fixed")
-    return both.selectExpr(*kept, f"NOT ({unchanged}) AS changed")
+    changed = any_of(~number.eqNullSafe(F.col(name)) for name, number in repaired.items())
+    return cleaned.withColumns({**repaired, "changed": changed}).drop(*RAW_COLUMNS)
 
 
 def mend_misplaced(raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -57,22 +46,20 @@ def mend_misplaced(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A row is ``swapped`` only if the catalog knows its make and model the wrong way round and not the right way.
     """
-    known = catalog.select(fold("make_name").alias("make_key"), fold("model_name").alias("model_key")).dropna().distinct()
-    right_way = known.selectExpr("*", "true AS right_way")
-    wrong_way = known.selectExpr("model_key AS make_key", "make_key AS model_key", "true AS wrong_way")
-    keys = ["make_key", "model_key"]
-    keyed = raw.withColumns({"make_key": fold("make_raw"), "model_key": fold("model_raw")})
-    flagged = lookup(lookup(keyed, right_way, keys), wrong_way, keys).selectExpr(
-        "*",
-        "wrong_way IS NOT NULL AND right_way IS NULL AS swapped",
-        "coalesce(mileage_raw LIKE '%$%', false) AS price_in_mileage",
+    right_way = keyed_catalog(catalog).select(*NAME_KEYS)
+    wrong_way = right_way.select(*reversed(NAME_KEYS)).toDF(*NAME_KEYS).subtract(right_way)
+    keyed = with_name_keys(raw, "make_raw", "model_raw")
+    found = lookup(keyed, wrong_way.withColumn("swapped", F.lit(True)), NAME_KEYS)
+    swapped, price_in_mileage = is_true("swapped"), is_true(F.col("mileage_raw").contains("$"))
+    return found.drop(*NAME_KEYS).withColumns(
+        {
+            "make_raw": F.when(swapped, F.col("model_raw")).otherwise(F.col("make_raw")),
+            "model_raw": F.when(swapped, F.col("make_raw")).otherwise(F.col("model_raw")),
+            "mileage_raw": F.when(~price_in_mileage, F.col("mileage_raw")),
+            "swapped": swapped,
+            "price_in_mileage": price_in_mileage,
+        }
     )
-    mended = {
-        "make_raw": "if(swapped, model_raw, make_raw) AS make_raw",
-        "model_raw": "if(swapped, make_raw, model_raw) AS model_raw",
-        "mileage_raw": "if(price_in_mileage, NULL, mileage_raw) AS mileage_raw",
-    }
-    return flagged.selectExpr(*(mended.get(name, f"`{name}`") for name in raw.columns), "swapped", "price_in_mileage")
 
 
 def fill_missing_mileage(raw: DataFrame, rules: Rules, min_donors: int = 5) -> DataFrame:
@@ -81,19 +68,31 @@ def fill_missing_mileage(raw: DataFrame, rules: Rules, min_donors: int = 5) -> D
     ``basis`` tells who donated: the same model and year if there are ``min_donors`` of them, else the same year.
     """
     usable = keep_usable(clean(raw), rules, excused="null_mileage")
-    cars = materialize(usable.select("record_id", "car_make", "model_name", "year", "mileage_km"))
-
-    def donors(keys: list[str], name: str, at_least: int) -> DataFrame:
-        medians = exact_quantiles(cars, keys, "mileage_km", median=0.5).where(f"value_count >= {at_least}")
-        return medians.selectExpr(*keys, f"struct(median, '{name}' AS basis, value_count) AS by_{name}")
-
-    kind = ["car_make", "model_name", "year"]
-    needy = lookup(cars.where("mileage_km IS NULL"), donors(kind, "model_year", min_donors), kind)
-    filled = lookup(needy, donors(["year"], "year", 1), ["year"]).selectExpr("*", "coalesce(by_model_year, by_year) AS fill")
-    return filled.selectExpr(
+    cars = materialize(usable.select("record_id", *KIND_COLUMNS, "mileage_km"))
+
+    needy = cars.where("mileage_km IS NULL")
+    for basis, keys, at_least in (("model_year", KIND_COLUMNS, min_donors), ("year", ["year"], 1)):
+        medians = exact_quantiles(cars, keys, "mileage_km", median=0.5).where(F.col("value_count") >= at_least)
+        offer = F.struct("median", "value_count", F.lit(basis).alias("basis"))
+        needy = lookup(needy, medians.select(*keys, offer.alias(f"by_{basis}")), keys)
+    return needy.withColumn("fill", F.coalesce("by_model_year", "by_year")).selectExpr(
         "record_id",
-        *kind,
+        *KIND_COLUMNS,
         "fill.median AS mileage_km",
         "coalesce(fill.basis, 'none') AS basis",
         "coalesce(fill.value_count, 0) AS donor_count",
     )
+
+
+def _two_digit_year(text: Column, rules: Rules) -> Column:
+    """The last year, up to the current one, that ends in the two digits of ``14`` or ``'14``."""
+    digits = F.when(text.rlike(r"\A'?[0-9]{2}\z"), F.right(text, F.lit(2)).cast("int"))
+    return rules.current_year - F.pmod(rules.current_year - digits, 100)
+
+
+def _amount_factor(text: Column) -> Column:
+    return F.when(text.startswith("-"), None).when(text.endswith("k"), 1000).otherwise(1)
+
+
+def _km_factor(text: Column) -> Column:
+    return F.when(text.contains("$"), None).when(text.endswith("miles"), KM_PER_MILE).otherwise(1)

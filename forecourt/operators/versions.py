@@ -7,16 +7,15 @@ window, so each task reduces an advert to one row before anything is shuffled.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import CLEAN_COLUMNS, CRITICAL_COLUMNS
-from forecourt.functions.expressions import named, sql_struct
-from forecourt.functions.text import strip_lower
+from forecourt.functions.expressions import ColumnOrName, all_matches
+from forecourt.functions.text import empty_to_null, strip_lower
 from forecourt.operators.ordered import SlicedOrder, minute_slice
 from forecourt.rules import as_utc
 
-VERSION_ORDER = "struct(posted_at, record_id)"
 VERSION_COLUMNS = ("record_id", "seller_id", "posted_at", *CLEAN_COLUMNS)
 LIVE_COLUMNS = ("record_id", "seller_id", "posted_at", *CRITICAL_COLUMNS)
 
@@ -27,24 +26,34 @@ STATE_SCHEMA = (
 )
 
 
+def is_before(moment: str, cut: datetime) -> Column:
+    """Whether a timestamp column lies strictly before ``cut``."""
+    return F.col(moment) < F.lit(as_utc(cut))
+
+
 def landed_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The rows that landed at or after ``start`` and before ``end``. None leaves that side open."""
     if start:
-        rows = rows.where(F.col("landed_at") >= F.lit(as_utc(start)))
+        rows = rows.where(~is_before("landed_at", start))
     if end:
-        rows = rows.where(F.col("landed_at") < F.lit(as_utc(end)))
+        rows = rows.where(is_before("landed_at", end))
     return rows
 
 
+def of_newest(value: ColumnOrName) -> Column:
+    """An aggregate that gives the value in the newest version."""
+    return F.max_by(value, F.struct("posted_at", "record_id"))
+
+
 def latest(curated: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
     """``listing_id`` and the given columns of each advert's newest version."""
-    newest = curated.groupBy("listing_id").agg(*named(newest=f"max_by({sql_struct(columns)}, {VERSION_ORDER})"))
-    return newest.selectExpr("listing_id", "newest.*")
+    newest = curated.groupBy("listing_id").agg(of_newest(F.struct(*columns)).alias("newest"))
+    return newest.select("listing_id", "newest.*")
 
 
 def sales(removals: DataFrame) -> DataFrame:
     """The removals that report a sale and say when it happened."""
-    return removals.where("removed_at IS NOT NULL").where(strip_lower("reason") == "sold")
+    return removals.where(F.isnotnull("removed_at") & (strip_lower("reason") == "sold"))
 
 
 def advert_events(curated: DataFrame, removals: DataFrame | None = None) -> DataFrame:
@@ -52,7 +61,7 @@ def advert_events(curated: DataFrame, removals: DataFrame | None = None) -> Data
     versions = curated.selectExpr("listing_id", *LIVE_COLUMNS, "timestamp(NULL) AS removed_at", "landed_at")
     if removals is None:
         return versions
-    notices = removals.where("removed_at IS NOT NULL").selectExpr("listing_id", "removed_at", "landed_at")
+    notices = removals.where("removed_at IS NOT NULL").select("listing_id", "removed_at", "landed_at")
     return versions.unionByName(notices, allowMissingColumns=True)
 
 
@@ -62,13 +71,15 @@ def advert_states(events: DataFrame) -> DataFrame:
     Both parts of a state are maxima. So the order of events, their grouping into batches and their repetition make
     no difference, which is what lets batches be merged late or twice.
     """
-    states = events.groupBy("listing_id").agg(*named(state=_state("true")))
-    return states.selectExpr("listing_id", "state.version.*", "state.removed_at")
+    states = events.groupBy("listing_id").agg(
+        of_newest(F.struct(*LIVE_COLUMNS)).alias("version"), F.max("removed_at").alias("removed_at")
+    )
+    return states.select("listing_id", "version.*", "removed_at")
 
 
 def live_adverts(states: DataFrame) -> DataFrame:
     """The newest version of each advert that has not been removed since that version was posted."""
-    return states.where(_is_live("record_id", "posted_at", "removed_at")).selectExpr("listing_id", *LIVE_COLUMNS)
+    return states.where(_is_live(F.struct(*LIVE_COLUMNS), F.col("removed_at"))).select("listing_id", *LIVE_COLUMNS)
 
 
 def snapshot_diff(events: DataFrame, cut: datetime) -> DataFrame:
@@ -76,23 +87,23 @@ def snapshot_diff(events: DataFrame, cut: datetime) -> DataFrame:
 
     Both snapshots come out of one aggregation, so they need not be joined.
     """
-    marked = events.withColumn("is_old", F.col("landed_at") < F.lit(as_utc(cut)))
-    states = marked.groupBy("listing_id").agg(*named(old=_state("is_old"), new=_state("true")))
-    sides = (
-        f"if({_is_live(f'{side}.version.record_id', f'{side}.version.posted_at', f'{side}.removed_at')}, "
-        f"{sql_struct(f'{side}.version.{name}' for name in CRITICAL_COLUMNS)}, NULL) AS {side}"
-        for side in ("old", "new")
-    )
-    differing = ", ".join(f"if(old.{name} <> new.{name}, '{name}', NULL)" for name in CRITICAL_COLUMNS)
+
+    def snapshot(known: Column) -> Column:
+        # Structs compare field by field, so the greatest is the newest version.
+        version = F.max(F.when(known, F.struct("posted_at", "record_id", F.struct(*CRITICAL_COLUMNS).alias("car"))))
+        return F.when(_is_live(version, F.max(F.when(known, F.col("removed_at")))), version.car)
+
+    old, new = F.col("old"), F.col("new")
     return (
-        states.selectExpr("listing_id", *sides)
-        .where("NOT (old <=> new)")
-        .selectExpr(
+        events.groupBy("listing_id")
+        .agg(snapshot(is_before("landed_at", cut)).alias("old"), snapshot(F.lit(True)).alias("new"))
+        .where(~old.eqNullSafe(new))
+        .select(
             "listing_id",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
-            f"nullif(concat_ws(',', {differing}), '') AS changed_columns",
-            "old.price_usd AS old_price",
-            "new.price_usd AS new_price",
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
+            empty_to_null(all_matches({c: old[c] != new[c] for c in CRITICAL_COLUMNS})).alias("changed_columns"),
+            old.price_usd.alias("old_price"),
+            new.price_usd.alias("new_price"),
         )
     )
 
@@ -100,17 +111,11 @@ def snapshot_diff(events: DataFrame, cut: datetime) -> DataFrame:
 def price_history(curated: DataFrame) -> DataFrame:
     """Each advert's asking prices as periods from ``valid_from`` to ``valid_to``, which is null for the current one."""
     timed = curated.where("posted_at IS NOT NULL").withColumnRenamed("posted_at", "valid_from")
-    prices = timed.groupBy("listing_id", "valid_from").agg(*named(price_usd="max_by(price_usd, record_id)"))
+    prices = timed.groupBy("listing_id", "valid_from").agg(F.max_by("price_usd", "record_id").alias("price_usd"))
     by_time = SlicedOrder(["listing_id"], ["valid_from"], minute_slice("valid_from"))
-    changes = by_time.with_previous(prices, "price_usd", "previous_price").where("NOT (price_usd <=> previous_price)")
-    periods = by_time.with_next(changes, "valid_from", "valid_to")
-    return periods.selectExpr("listing_id", "valid_from", "valid_to", "price_usd", "previous_price")
-
-
-def _state(where: str) -> str:
-    version = f"max_by({sql_struct(LIVE_COLUMNS)}, {VERSION_ORDER}) FILTER (WHERE {where})"
-    return f"struct({version} AS version, max(removed_at) FILTER (WHERE {where}) AS removed_at)"
+    periods = by_time.runs(prices, "price_usd", previous="previous_price", end="valid_to")
+    return periods.select("listing_id", "valid_from", "valid_to", "price_usd", "previous_price")
 
 
-def _is_live(record_id: str, posted_at: str, removed_at: str) -> str:
-    return f"{record_id} IS NOT NULL AND ({removed_at} IS NULL OR {posted_at} > {removed_at})"
+def _is_live(version: Column, removed_at: Column) -> Column:
+    return version.record_id.isNotNull() & (removed_at.isNull() | (version.posted_at > removed_at))

@@ -1,15 +1,19 @@
 """Loading files that are each gated on their own, with a ledger from which a stopped run resumes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.columns import CURATED_SCHEMA
-from forecourt.operators.cleaning import clean, curate_cleaned
+from forecourt.operators.cleaning import curate
 from forecourt.operators.feed_gates import judge_files
 from forecourt.rules import Rules
 from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
 from forecourt.sinks.journal import Journal
 from forecourt.sources.feeds import Feed, read_records
 
+_VERDICT_SCHEMA = "row_count bigint, rejected_as string, failed_check string"
+_LEDGER_SCHEMA = "outcome string, rows_read bigint, rows_loaded bigint, batch bigint"
+
 
 class FeedIntake:
     """The ``verdicts`` on files and the ``listings`` of the accepted ones, stored in numbered batches.
@@ -29,20 +33,22 @@ class FeedIntake:
 
     def load(self, feed: Feed, batch: int) -> int:
         """Store the curated records of the batch's accepted files, replacing any earlier attempt at it."""
-        accepted = self.verdicts().where(f"batch = {batch} AND rejected_as IS NULL")
-        records = read_records(feed.only(accepted).lines())
-        return add_batch_by_year(curate_cleaned(clean(records), self._rules), f"{self._folder}/listings", batch)
+        records = read_records(feed.only(self._accepted(batch)).lines())
+        return add_batch_by_year(curate(records, self._rules), f"{self._folder}/listings", batch)
+
+    def verdicts(self, batch: int | None = None) -> DataFrame:
+        """The judged files of one batch or of all, each with the check that it failed if it was rejected."""
+        return self._read("verdicts", _VERDICT_SCHEMA, batch)
 
-    def verdicts(self) -> DataFrame:
-        """Every judged file, with the check that it failed if it was rejected."""
-        return self._read("verdicts", "row_count bigint, rejected_as string, failed_check string")
+    def listings(self, batch: int | None = None) -> DataFrame:
+        """The loaded rows of one batch or of all, with the file and record that each came from."""
+        return self._read("listings", f"record_no bigint, {CURATED_SCHEMA}", batch)
 
-    def listings(self) -> DataFrame:
-        """The loaded rows, with the file and record that each came from."""
-        return self._read("listings", f"record_no bigint, {CURATED_SCHEMA}")
+    def _accepted(self, batch: int) -> DataFrame:
+        return self.verdicts(batch).where("rejected_as IS NULL")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_folder(self._spark, f"{self._folder}/{name}", f"file_id {self._id_type}, {schema}, batch bigint")
+    def _read(self, name: str, schema: str, batch: int | None = None) -> DataFrame:
+        return read_folder(self._spark, f"{self._folder}/{name}", f"file_id {self._id_type}, {schema}", batch)
 
 
 class Backlog(FeedIntake):
@@ -54,9 +60,9 @@ class Backlog(FeedIntake):
 
     def run(self, feed: Feed) -> None:
         """Load the files that are not in the ledger. After a stop, pass at least the files of the stopped run."""
-        progress = self._progress()
-        if not progress["finished"]:
-            self._resume(feed, progress["batch"])
+        claimed, finished = self._progress()
+        if claimed > finished:
+            self._resume(feed, claimed)
         batch = self.claim(feed)
         if batch is not None:
             self.load(feed, batch)
@@ -64,33 +70,34 @@ class Backlog(FeedIntake):
 
     def claim(self, feed: Feed) -> int | None:
         """Judge the files that are not in the ledger as a new batch and return its number; None if there are none."""
-        progress = self._progress()
-        if not progress["finished"]:
-            raise RuntimeError(f"Batch {progress['batch']} must be finished first")
-        batch = progress["batch"] + 1
+        claimed, finished = self._progress()
+        if claimed > finished:
+            raise RuntimeError(f"Batch {claimed} must be finished first")
+        batch = finished + 1
         if not self.judge(feed.without(self.ledger()), batch):
             return None
-        self._journal().append(batch=batch, finished=False)
+        self._journal().append(claimed=batch, finished=finished)
         return batch
 
     def finish(self, batch: int) -> None:
         """Enter the batch's files in the ledger, with the rows that the table really holds for each."""
-        loaded = self.listings().where(f"batch = {batch}").groupBy("file_id").count()
-        entries = self.verdicts().where(f"batch = {batch}").join(loaded, "file_id", "left")
-        outcome = "coalesce(rejected_as || '_rejected', 'loaded') AS outcome"
-        columns = ("file_id", outcome, "row_count AS rows_read", "coalesce(count, 0) AS rows_loaded")
-        add_batch(entries.selectExpr(*columns), f"{self._folder}/ledger", batch)
-        self._journal().append(batch=batch, finished=True)
+        files = self.verdicts(batch).join(self.listings(batch).groupBy("file_id").count(), "file_id", "left")
+        entries = files.selectExpr(
+            "file_id",
+            "coalesce(rejected_as || '_rejected', 'loaded') AS outcome",
+            "row_count AS rows_read",
+            "coalesce(count, 0) AS rows_loaded",
+        )
+        add_batch(entries, f"{self._folder}/ledger", batch)
+        self._journal().append(claimed=batch, finished=batch)
 
     def ledger(self) -> DataFrame:
         """The finished files: ``loaded``, ``raw_rejected`` or ``clean_rejected``."""
-        progress = self._progress()
-        entries = self._read("ledger", "outcome string, rows_read bigint, rows_loaded bigint")
-        return entries.where(f"batch {'<=' if progress['finished'] else '<'} {progress['batch']}").drop("batch")
+        _, finished = self._progress()
+        return self._read("ledger", _LEDGER_SCHEMA).where(F.col("batch") <= finished).drop("batch")
 
     def _resume(self, feed: Feed, batch: int) -> None:
-        accepted = self.verdicts().where(f"batch = {batch} AND rejected_as IS NULL")
-        lost = accepted.join(feed.files, "file_id", "anti").first()
+        lost = self._accepted(batch).join(feed.file_ids(), "file_id", "anti").first()
         if lost:
             raise FileNotFoundError(f"File {lost.file_id} of the unfinished batch {batch} is not in the input")
         self.load(feed, batch)
@@ -99,5 +106,7 @@ class Backlog(FeedIntake):
     def _journal(self) -> Journal:
         return Journal(self._spark, f"{self._folder}/journal")
 
-    def _progress(self) -> dict:
-        return self._journal().last() or {"batch": 0, "finished": True}
+    def _progress(self) -> tuple[int, int]:
+        """The numbers of the last claimed and the last finished batch."""
+        entry = self._journal().last()
+        return (entry["claimed"], entry["finished"]) if entry else (0, 0)

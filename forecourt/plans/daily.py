@@ -28,7 +28,9 @@ class DailyReport:
     makes: int
 
 
-def run_daily(feed: Feed, output: str, table: WarehouseTable, rules: Rules, watermark: str | None = None) -> DailyReport:
+def run_daily(
+    feed: Feed, output: str, table: WarehouseTable, rules: Rules, watermark: str | None = None
+) -> DailyReport:
     """Run all stages over the feed, writing ``verdicts``, ``listings`` and ``make_stats`` under ``output``.
 
     A stage that fails raises, so later ones do not run. Every stage overwrites its output, so after a stop the run
@@ -48,7 +50,7 @@ def run_daily(feed: Feed, output: str, table: WarehouseTable, rules: Rules, wate
         raise GateError(f"No file passed the raw gates; files by failed check: {rejected}")
 
     records = read_records(feed.only(verdicts.where("passed")).lines())
-    with cached(clean(records.selectExpr(*RAW_COLUMNS))) as cleaned:
+    with cached(clean(records.select(*RAW_COLUMNS))) as cleaned:
         loaded = load_cleaned(cleaned, f"{output}/listings", table, rules, watermark)
         makes = run_make_stats(cleaned, f"{output}/make_stats")
     return DailyReport(accepted, rejected, loaded, makes)

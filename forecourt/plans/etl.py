@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from forecourt.columns import CLEAN_COLUMNS, RAW_COLUMNS
-from forecourt.operators.cleaning import apply_watermark, clean, curate, curate_cleaned, parse_watermark, with_reasons
+from forecourt.columns import RAW_COLUMNS
+from forecourt.operators.cleaning import apply_watermark, clean, curate, curate_cleaned, parse_watermark, rejected_rows
 from forecourt.operators.gates import enforce_clean_gates
 from forecourt.rules import Rules
 from forecourt.scratch import cached
@@ -27,7 +27,7 @@ def run_etl(records: DataFrame, output: str, table: WarehouseTable, rules: Rules
     Nothing is written if a gate fails. The records are parsed once, for both the gates and the write.
     """
     parse_watermark(watermark)
-    with cached(clean(records.selectExpr(*RAW_COLUMNS))) as cleaned:
+    with cached(clean(records.select(*RAW_COLUMNS))) as cleaned:
         return load_cleaned(cleaned, output, table, rules, watermark)
 
 
@@ -49,14 +49,12 @@ def refresh_recent_years(raw: DataFrame, output: str, rules: Rules, watermark: s
     return replace_years(apply_watermark(curate(raw, rules), watermark, on="listing_date"), output)
 
 
-def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
-    """The raw rows that curating drops, unchanged, with their ``reasons``."""
-    return with_reasons(raw, rules).where("reasons <> ''").drop(*CLEAN_COLUMNS)
-
-
 def split_off_rejects(raw: DataFrame, accepted: str, quarantine: str, rules: Rules) -> Split:
     """Write curated rows to one folder and rejected rows to another, and make sure that none went astray."""
-    split = Split(overwrite_folder(curate(raw, rules), accepted), overwrite_folder(rejected_rows(raw, rules), quarantine))
+    split = Split(
+        accepted=overwrite_folder(curate(raw, rules), accepted),
+        rejected=overwrite_folder(rejected_rows(raw, rules), quarantine),
+    )
     total = raw.count()
     if split.accepted + split.rejected != total:
         raise RuntimeError(f"{split.accepted} accepted and {split.rejected} rejected rows do not add up to {total}")

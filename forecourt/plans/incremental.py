@@ -47,7 +47,7 @@ class IncrementalLoad:
     def _load(self, raw: DataFrame, rules: Rules, stretch: dict) -> int:
         start, end = _parse(stretch["start"]), _parse(stretch["end"])
         curated = curate(landed_between(raw, start, end), replace(rules, run_time=end))
-        written = add_batch_by_year(curated.selectExpr("record_id", *CURATED_COLUMNS), self._listings, stretch["batch"])
+        written = add_batch_by_year(curated.select("record_id", *CURATED_COLUMNS), self._listings, stretch["batch"])
         self._journal.append(**stretch | {"finished": True})
         return written
 

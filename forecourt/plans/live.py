@@ -1,6 +1,6 @@
 """Tables that are kept current by merging each new batch into stored state, never by rereading earlier input."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,45 +8,30 @@ from forecourt.operators.cleaning import curate
 from forecourt.operators.makes import PARTIAL_SCHEMA, combine_make_stats, partial_make_stats
 from forecourt.operators.versions import STATE_SCHEMA, advert_events, advert_states, live_adverts
 from forecourt.rules import Rules
-from forecourt.sinks.journal import Journal
-from forecourt.sinks.sharded import ShardedTable
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """Runs of consecutive ids share a shard, so a batch of recent adverts rewrites few of the ``shards``."""
-
-    shards: int = 1024
-    ids_per_run: int = 1 << 24
-
-    def of(self, column: str) -> str:
-        """SQL for the shard of an id."""
-        return f"int(pmod({column} DIV {self.ids_per_run}, {self.shards}))"
+from forecourt.sinks.sharded import ShardedTable, Sharding
 
 
 class LiveAdverts:
     """Each advert's newest version and last removal.
 
     Removed adverts stay in the state, so that an older version that lands late cannot revive them. Batches may come
-    in any order or twice, and a stopped merge leaves the earlier state in force. The sharding is fixed when the
-    folder is first used.
+    in any order or twice, and a stopped merge leaves the earlier state in force.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sharding: Sharding | None = None) -> None:
-        layout = Journal(spark, f"{folder}/layout")
-        if layout.last() is None:
-            layout.append(**asdict(sharding or Sharding()))
-        self._shard = f"{Sharding(**layout.last()).of('listing_id')} AS shard"
-        self.states = ShardedTable(spark, folder, STATE_SCHEMA)
+        self.states = ShardedTable(spark, folder, STATE_SCHEMA, sharding)
 
     def merge(self, raw: DataFrame, removals: DataFrame | None, rules: Rules) -> set[int]:
         """Apply a batch's inserts, updates and deletes, and return the shards that it touched."""
-        ids = raw.select("listing_id") if removals is None else raw.select("listing_id").union(removals.select("listing_id"))
-        shards = {row.shard for row in ids.selectExpr(self._shard).distinct().collect()}
-        events = advert_events(curate(raw, rules), removals).unionByName(self.states.read(shards), allowMissingColumns=True)
-        self.states.replace(advert_states(events).selectExpr("*", self._shard))
+        ids = raw.select("listing_id")
+        shards = self.states.shards_of(ids if removals is None else ids.union(removals.select("listing_id")))
+        self.merge_events(advert_events(curate(raw, rules), removals), shards)
         return shards
 
+    def merge_events(self, events: DataFrame, shards: Collection[int]) -> None:
+        """Apply events that all fall into the given shards."""
+        self.states.replace(advert_states(events.unionByName(self.states.read(shards), allowMissingColumns=True)))
+
     def read(self) -> DataFrame:
         """The adverts that are live now."""
         return live_adverts(self.states.read())
@@ -61,12 +46,14 @@ class RunningMakeStats:
 
     def __init__(self, spark: SparkSession, folder: str, sharding: Sharding | None = None) -> None:
         self._adverts = LiveAdverts(spark, f"{folder}/adverts", sharding)
-        self._summaries = ShardedTable(spark, f"{folder}/summaries", PARTIAL_SCHEMA)
+        alongside = Sharding("shard", self._adverts.states.sharding.shards, run_bits=0)
+        self._summaries = ShardedTable(spark, f"{folder}/summaries", f"{PARTIAL_SCHEMA}, shard int", alongside)
 
     def update(self, raw: DataFrame, rules: Rules) -> None:
         """Take in a batch of raw rows and store the new summary."""
-        shards = self._adverts.merge(raw, None, rules)
-        self._summaries.replace(partial_make_stats(self._adverts.states.read(shards), "shard"))
+        states = self._adverts.states
+        renewed = states.read(self._adverts.merge(raw, None, rules))
+        self._summaries.replace(partial_make_stats(renewed, states.sharding.shard().alias("shard")))
 
     def read(self) -> DataFrame:
         """The current statistics."""

@@ -4,10 +4,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import named
 from forecourt.operators.joins import self_join_size
-from forecourt.operators.load_testing import skewed_copies
+from forecourt.operators.load_testing import HOT_SHARE, SEED, STRESS_FACTOR, skewed_copy_counts
 from forecourt.operators.makes import STATS_SCHEMA, combine_make_stats, make_stats, partial_make_stats
 from forecourt.scratch import materialize
 from forecourt.sinks.folders import overwrite_single_file, read_folder
@@ -32,15 +32,21 @@ def run_make_stats(cleaned: DataFrame, output: str) -> int:
 
 
 def run_stress_test(
-    cleaned: DataFrame, output: str, hot_make: str, factor: int = 2000, share: float = 0.8, seed: int = 42
+    cleaned: DataFrame,
+    output: str,
+    hot_make: str,
+    factor: int = STRESS_FACTOR,
+    share: float = HOT_SHARE,
+    seed: int = SEED,
 ) -> StressReport:
     """Deliver the statistics of ``factor`` copies of every row, of which ``share`` are moved to one make."""
-    copies = skewed_copies(cleaned.select("car_make", "year", "price_usd", "mileage_km"), factor, hot_make, share, seed)
-    partials = materialize(partial_make_stats(copies, "year", "copies", weight="copies"))
+    cars = cleaned.select("car_make", "year", "price_usd", "mileage_km")
+    copies = skewed_copy_counts(cars, hot_make, factor, share, seed)
+    partials = materialize(partial_make_stats(copies, "year", "copies", weight=F.col("copies")))
     makes = overwrite_single_file(combine_make_stats(partials), output)
 
     stats = read_folder(cleaned.sparkSession, output, STATS_SCHEMA)
-    pairs = self_join_size(stats, "car_make", weight="total_listings").agg(*named(rows="sum(pair_count)")).first().rows
+    (pairs,) = self_join_size(stats, "car_make", weight="total_listings").agg(F.sum("pair_count")).first()
     report = StressReport(makes, int(pairs or 0), partials.select("car_make", "year").distinct().count())
     log.info("Stress test: %s", report)
     return report

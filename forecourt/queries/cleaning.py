@@ -17,7 +17,7 @@ from forecourt.sources.tables import SCHEMAS, read_table
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its fields renamed and its numbers parsed."""
-    return cleaned_rows(spark, data_dir).selectExpr("record_id", *CLEAN_COLUMNS)
+    return cleaned_rows(spark, data_dir).select("record_id", *CLEAN_COLUMNS)
 
 
 CLEAN_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT record_id, {sql.CLEANED} FROM cleaned"
@@ -25,7 +25,7 @@ CLEAN_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT record_id, {sql.CLEANED} FROM
 
 def curate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete and realistic rows, as the warehouse holds them."""
-    return curated_rows(spark, data_dir).selectExpr("record_id", *CURATED_COLUMNS)
+    return curated_rows(spark, data_dir).select("record_id", *CURATED_COLUMNS)
 
 
 CURATE_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT record_id, {sql.CURATED} FROM curated"
@@ -51,7 +51,7 @@ WATERMARK_LISTING_DATE_SQL = f"{CURATE_LISTINGS_SQL} WHERE listing_date >= DATE
 
 def out_of_range_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that count against the year and price gates, with their senders."""
-    return out_of_range(cleaned_rows(spark, data_dir), RULES).selectExpr("record_id", "seller_id", *CLEAN_COLUMNS)
+    return out_of_range(cleaned_rows(spark, data_dir), RULES).select("record_id", "seller_id", *CLEAN_COLUMNS)
 
 
 OUT_OF_RANGE_LISTINGS_SQL = f"""
@@ -62,7 +62,7 @@ SELECT record_id, seller_id, {sql.CLEANED} FROM cleaned WHERE year < 1990 OR yea
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable extract: the 50,000 cleaned rows with the lowest record numbers."""
-    return clean(first_rows(raw_rows(spark, data_dir).selectExpr("record_id", *RAW_COLUMNS), "record_id", 50_000))
+    return clean(first_rows(raw_rows(spark, data_dir).select("record_id", *RAW_COLUMNS), "record_id", 50_000))
 
 
 PREVIEW_ROWS_SQL = f"{CLEAN_LISTINGS_SQL} ORDER BY record_id LIMIT 50000"
@@ -73,7 +73,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "quarantine")
     split_off_rejects(raw_rows(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected", RULES)
     rejected = read_folder(spark, f"{folder}/rejected", f"{SCHEMAS['raw_listings']}, reasons string")
-    return rejected.selectExpr("record_id", "seller_id", *(field.raw for field in CRITICAL_FIELDS), "reasons")
+    return rejected.select("record_id", "seller_id", *(field.raw for field in CRITICAL_FIELDS), "reasons")
 
 
 QUARANTINE_REJECTS_SQL = f"""
@@ -89,7 +89,7 @@ FROM cleaned WHERE NOT {sql.IS_CURATED}
 
 def missing_tokens_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw texts with placeholders such as N/A made null."""
-    return repairs.null_missing_tokens(raw_rows(spark, data_dir).selectExpr("record_id", *RAW_COLUMNS))
+    return repairs.null_missing_tokens(raw_rows(spark, data_dir).select("record_id", *RAW_COLUMNS))
 
 
 MISSING_TOKENS_TO_NULL_SQL = f"""

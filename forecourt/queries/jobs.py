@@ -7,9 +7,9 @@ from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
-from forecourt.functions.expressions import named
 from forecourt.operators.cleaning import curate
 from forecourt.operators.gates import GateError
 from forecourt.operators.makes import STATS_SCHEMA
@@ -33,9 +33,10 @@ from forecourt.queries.period import (
 )
 from forecourt.rules import RUN_HOUR, Rules
 from forecourt.scratch import scratch_folder
-from forecourt.sinks.folders import no_rows, overwrite_year_folders, read_folder
+from forecourt.sinks.folders import overwrite_year_folders, read_folder
 from forecourt.sinks.warehouse import WarehouseTable
 from forecourt.sources.feeds import read_records, upload_feed
+from forecourt.sources.literals import no_rows
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def listings_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     except GateError as failure:
         log.error("Nothing was loaded. %s", failure)
         return no_rows(spark, CURATED_SCHEMA)
-    return table.read(spark).selectExpr(*CURATED_COLUMNS)
+    return table.read(spark).select(*CURATED_COLUMNS)
 
 
 LISTINGS_ETL_SQL = f"""
@@ -87,9 +88,9 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the warehouse table after the landed adverts have been published through year folders."""
     folder = scratch_folder(spark, "warehouse")
     table = _table_in(folder)
-    etl.publish(curated_rows(spark, data_dir).selectExpr("record_id", *CURATED_COLUMNS), f"{folder}/listings", table)
+    etl.publish(curated_rows(spark, data_dir).select("record_id", *CURATED_COLUMNS), f"{folder}/listings", table)
     groups = table.read(spark).groupBy("listing_year", "car_make", "fuel_type")
-    return groups.agg(*named(row_count="count(*)", price_total="sum(price_usd)"))
+    return groups.agg(F.count("*").alias("row_count"), F.sum("price_usd").alias("price_total"))
 
 
 WAREHOUSE_LOAD_SQL = f"""
@@ -182,12 +183,13 @@ INCREMENTAL_MAKE_STATS_SQL = f"WITH {sql.LISTINGS} SELECT {sql.MAKE_FIGURES} FRO
 
 def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the year folders of 1 November after their recent years have been refreshed a month later."""
-    raw = raw_rows(spark, data_dir).selectExpr("record_id", "landed_at", *RAW_COLUMNS)
+    raw = raw_rows(spark, data_dir).select("record_id", "landed_at", *RAW_COLUMNS)
     folders, first_run = f"{scratch_folder(spark, 'refresh')}/listings", _run_on(NOVEMBER)
     overwrite_year_folders(curate(landed_between(raw, None, first_run.run_time), first_run), folders)
     etl.refresh_recent_years(raw, folders, RULES, WATERMARK)
-    totals = named(row_count="count(*)", price_total="sum(price_usd)", audit_timestamp="max(audit_timestamp)")
-    return read_folder(spark, folders, CURATED_SCHEMA).groupBy("year").agg(*totals)
+    years = read_folder(spark, folders, CURATED_SCHEMA).groupBy("year", "audit_timestamp")
+    totals = years.agg(F.count("*").alias("row_count"), F.sum("price_usd").alias("price_total"))
+    return totals.select("year", "row_count", "price_total", "audit_timestamp")
 
 
 YEAR_PARTITION_REFRESH_SQL = f"""

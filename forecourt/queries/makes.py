@@ -65,7 +65,8 @@ GROUP BY own.row_no, own.record_id, car_make, own.price_usd, own.mileage_km, own
 
 def replicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows a hundred times over, to load-test whatever reads them."""
-    return load_testing.replicate(curated_rows(spark, data_dir).select("record_id", "car_make", "year", "price_usd"), 100)
+    copies = load_testing.replicate(curated_rows(spark, data_dir), factor=100)
+    return copies.select("record_id", "car_make", "year", "price_usd")
 
 
 REPLICATE_LISTINGS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.cleaning import clean, curate
 from forecourt.operators.versions import latest
 from forecourt.rules import RUN_HOUR, Rules
-from forecourt.sources.feeds import upload_headers, upload_lines
+from forecourt.sources.feeds import upload_feed, upload_headers
 from forecourt.sources.tables import read_table
 
 RULES = Rules(run_time=datetime(2024, 12, 1, RUN_HOUR, tzinfo=UTC))
@@ -45,7 +45,7 @@ def latest_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploaded files."""
-    return upload_lines(read_table(spark, data_dir, "feed_files"))
+    return upload_feed(read_table(spark, data_dir, "feed_files")).lines()
 
 
 def feed_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated records of the files that pass their gates as they land."""
     folder = scratch_folder(spark, "feed-ingest")
     ingest.start_feed_ingest(stream_table(spark, data_dir, "feed_files"), folder, RULES).awaitTermination()
-    return FeedIntake(spark, folder, RULES).listings().drop("batch")
+    return FeedIntake(spark, folder, RULES).listings()
 
 
 STREAM_FEED_INGEST_SQL = f"""
@@ -34,19 +34,12 @@ STREAM_CURATE_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT DISTINCT record_id, {s
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advert version once, whatever record numbers it was sent under."""
+    """Each advert version once, under any one of the record numbers that it was sent with."""
     folder = scratch_folder(spark, "resends")
     ingest.start_dropping_resends(stream_table(spark, data_dir, "raw_listings"), folder).awaitTermination()
     return ingest.read_versions(spark, folder)
 
 
-# A version keeps the lowest record number of the first micro-batch that holds it; this is for a single batch.
-STREAM_DROP_RESENDS_SQL = f"""
-SELECT listing_id, {sql.utc("posted_at")} AS posted_at, {sql.RAW}, min(record_id) AS record_id
-FROM raw_listings GROUP BY ALL
-"""
-
-
 def stream_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-make statistics as published after the last micro-batch."""
     folder = scratch_folder(spark, "stream-stats")

@@ -3,12 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.files import new_temporary_folder
-from forecourt.functions.expressions import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning SQL aggregates taken during the write at no extra pass."""
+def materialize_and_count(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also counting the rows that meet a condition. The count needs no pass of its own."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**measures)))
-    return stored, observation.get
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(counted)).alias("rows")))
+    return stored, observation.get["rows"]
 
 
 @contextmanager

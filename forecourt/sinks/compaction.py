@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.files import overlap
-from forecourt.functions.expressions import named
+from forecourt.functions.hashing import place_in_file
+from forecourt.sources.literals import local_rows
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -29,26 +30,26 @@ def compact_year_folders(
     """
     if overlap(spark, source, target):
         raise ValueError("The target of a compaction must lie apart from its source")
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
-    before = _sizes(spark, source)
 
-    cases, file_count = [], 0
-    for year, size in before.dropna().select("year", "bytes").collect():
+    # One entry per year folder, so the plan is always small enough to broadcast.
+    entries, file_count = [], 0
+    for year, files_before, size in _sizes(spark, source).collect():
         files = math.ceil(size / file_bytes)
-        cases.append(f"WHEN {year} THEN {file_count} + pmod(place, {files})")
+        entries.append((year, files_before, file_count, files))
         file_count += files
-    file_no = F.expr(f"CASE year {' '.join(cases)} ELSE 0 END" if cases else "0")
+    plan = local_rows(spark, entries, "year int, files_before bigint, _first_file int, _files int")
 
-    placed = rows.selectExpr("*", "hash(_metadata.file_path, _metadata.row_index) AS place")
-    dealt = placed.repartitionById(max(file_count, 1), file_no).drop("place")
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
+    planned = rows.withColumn("_place", place_in_file()).join(F.broadcast(plan.drop("files_before")), "year", "left")
+    file_no = (F.col("_first_file") + F.pmod("_place", "_files")).cast("int")
+    dealt = planned.repartitionById(max(file_count, 1), file_no).drop("_place", "_first_file", "_files")
     dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(target)
 
-    after = _sizes(spark, target).selectExpr("year", "files AS files_after")
-    return before.selectExpr("year", "files AS files_before").join(after, "year")
+    return plan.join(_sizes(spark, target), "year").selectExpr("year", "files_before", "files AS files_after")
 
 
 def _sizes(spark: SparkSession, path: str) -> DataFrame:
-    """``files`` and ``bytes`` per ``year``, from the listing alone."""
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(path)
+    """``year``, ``files`` and ``bytes``, from the listing alone."""
+    listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
     year = F.regexp_extract("path", r".*/year=([^/]+)/", 1).try_cast("int")
-    return listing.groupBy(year.alias("year")).agg(*named(files="count(*)", bytes="sum(length)"))
+    return listing.groupBy(year.alias("year")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.files import exists
-from forecourt.functions.expressions import named
+from forecourt.files import exists, literal, matches
+from forecourt.sources.literals import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -45,18 +45,21 @@ def add_batch(rows: DataFrame, path: str, batch: int) -> int:
     return overwrite_folder(rows, f"{path}/batch={batch}")
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """What the writers above left in a folder, in the schema's column order. No rows if nothing was written yet."""
+def read_folder(spark: SparkSession, path: str, schema: StructType | str, batch: int | None = None) -> DataFrame:
+    """What the writers above left in a folder, in the schema's column order. No rows if nothing was written yet.
+
+    With a ``batch``, only that batch's files are listed and read, however many others the folder holds.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    if not exists(spark, path):
+    if batch is None:
+        places = [literal(path)] if exists(spark, path) else []
+    else:
+        layouts = (f"{literal(path)}/batch={batch}", f"{literal(path)}/year=*/batch={batch}")
+        places = [pattern for pattern in layouts if matches(spark, pattern)]
+    if not places:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", path).parquet(*places).select(*schema.names)
 
 
 def _by_year(rows: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def _by_year(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, path: str, partitions: tuple[str, ...], scope: str) -> int:
     written = Observation()
-    writer = rows.observe(written, *named(rows="count(*)")).write.mode("overwrite")
+    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
     writer.option("partitionOverwriteMode", scope).partitionBy(*partitions).parquet(path)
     count = written.get["rows"]
     log.info("Wrote %d rows to %s", count, path)

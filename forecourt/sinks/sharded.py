@@ -2,27 +2,50 @@
 
 import uuid
 from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.files import literal, matches
-from forecourt.sinks.folders import no_rows
 from forecourt.sinks.journal import Journal
+from forecourt.sources.literals import no_rows
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Runs of ``2 ** run_bits`` consecutive ids share a shard, so a batch of recent ids touches few of the shards."""
+
+    key: str = "listing_id"
+    shards: int = 4096
+    run_bits: int = 24
+
+    def shard(self) -> Column:
+        """The number of a row's shard."""
+        return F.pmod(F.shiftright(self.key, self.run_bits), self.shards).cast("int")
 
 
 class ShardedTable:
-    """Rows with an integer ``shard`` column, and a journal that names the current folder of each shard.
+    """Rows in one folder per shard, and a journal that names the current folder of each.
 
     An update writes the shards that changed into a new folder and then commits one journal entry. Until that entry
     exists readers see the earlier state, and a stopped update leaves only a folder that nobody reads. Superseded
     folders are left to the storage's retention rules; :meth:`current_folders` tells which ones must stay.
+
+    The ``sharding`` of the first update holds for good.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, sharding: Sharding | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = f"{schema}, shard int"
+        self._schema = schema
         self._journal = Journal(spark, f"{folder}/journal")
+        entry = self._journal.last()
+        self.sharding = Sharding(**entry["sharding"]) if entry else sharding or Sharding()
+
+    def shards_of(self, rows: DataFrame) -> set[int]:
+        """The shards that the rows' keys fall into."""
+        return {shard for (shard,) in rows.select(self.sharding.shard()).distinct().collect()}
 
     def current_folders(self) -> dict[int, str]:
         """Where each shard's rows are now."""
@@ -38,12 +61,12 @@ class ShardedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the shards that occur in them, and leave the others as they are."""
         version = f"versions/{uuid.uuid4().hex}"
-        by_shard = rows.selectExpr("*", "shard AS part").hint("rebalance", "part")
+        by_shard = rows.withColumn("part", self.sharding.shard()).hint("rebalance", "part")
         by_shard.write.partitionBy("part").parquet(f"{self._folder}/{version}")
         parts = matches(self._spark, f"{literal(self._folder)}/{version}/part=*")
         written = {part.removeprefix("part="): f"{version}/{part}" for part in parts}
-        self._journal.append(shards=self._places() | written)
+        self._journal.append(sharding=asdict(self.sharding), places=self._places() | written)
 
     def _places(self) -> dict[str, str]:
         entry = self._journal.last()
-        return entry["shards"] if entry else {}
+        return entry["places"] if entry else {}

@@ -1,7 +1,7 @@
-"""A small result that is published again and again while others read it."""
+"""A result that is published again and again while others read it."""
 
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,17 +9,24 @@ from pyspark.sql.types import StructType
 from forecourt.sinks.journal import Journal
 
 
+class Snapshot(NamedTuple):
+    """Published rows, and the notes that were kept with them."""
+
+    rows: DataFrame
+    notes: dict[str, Any]
+
+
 def publish_snapshot(rows: DataFrame, folder: str, **notes: Any) -> None:
-    """Write ``rows`` beside the earlier snapshots, then point readers to them. ``notes`` are kept with them."""
+    """Write ``rows`` beside the earlier snapshots, then point readers to them."""
     version = f"versions/{uuid.uuid4().hex}"
     rows.write.parquet(f"{folder}/{version}")
     Journal(rows.sparkSession, f"{folder}/journal").append(version=version, schema=rows.schema.jsonValue(), notes=notes)
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Any]]:
-    """The rows and notes that were published last."""
+def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """The snapshot that was published last."""
     entry = Journal(spark, f"{folder}/journal").last()
     if entry is None:
         raise FileNotFoundError(f"Nothing has been published at {folder}")
     rows = spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{folder}/{entry['version']}")
-    return rows, entry["notes"]
+    return Snapshot(rows, entry["notes"])

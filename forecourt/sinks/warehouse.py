@@ -4,8 +4,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.hashing import place_in_file
+
 log = logging.getLogger(__name__)
 
 
@@ -29,9 +32,7 @@ class WarehouseTable:
         """
         order = ("listing_year", *self.clustered_by)
         rows = spark.read.schema(schema).parquet(year_folders)
-        placed = rows.selectExpr(
-            "*", "year(listing_date) AS listing_year", "xxhash64(_metadata.file_path, _metadata.row_index) AS place"
-        )
+        placed = rows.withColumns({"listing_year": F.year("listing_date"), "place": place_in_file()})
         clustered = placed.repartitionByRange(*order, "place").drop("place").sortWithinPartitions(*order)
         writer = clustered.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
         if self.location:

@@ -1,79 +1,100 @@
-"""A CSV file, or a folder of them, as a feed. Large files are read in parallel, split by split."""
+"""CSV files in a folder: as a feed of files that each have a header of their own, or as one uniform export."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.columns import CRITICAL_FIELDS, FIELDS, RAW_COLUMNS
 from forecourt.files import last_match
-from forecourt.functions.csv_text import split_lines
-from forecourt.functions.expressions import named
-from forecourt.sources.feeds import HEADER_COLUMNS, Feed, describe_header
+from forecourt.functions.csv_text import first_line, split_lines
+from forecourt.sources.feeds import HEADER_COLUMNS, SMALL_FILE_BYTES, Feed, describe_header
+from forecourt.sources.literals import local_rows
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+_SPLIT = ("file_id", "file_size", "split_start")
 
-def folder_feed(spark: SparkSession, location: str) -> Feed:
-    """All UTF-8 files at a path or glob pattern, in any subfolder. A file's ``file_id`` is its URI."""
-    if last_match(spark, location) is None:
-        raise FileNotFoundError(f"No input has landed at {location}")
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    # The reader passes over files of no bytes, so they are known from the listing alone.
-    uris = [(uri,) for uri in text.inputFiles()]
+
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """The raw records of CSV files that all have the same header, through Spark's own reader.
+
+    This takes one scan and no shuffle however large the files are, but cannot gate them one by one: a file with
+    another header fails the job. Headers may be the sellers' names, in any case, or the cleaned names. Only the
+    critical ones must be there.
+    """
+    _require_input(spark, location)
+    rows = spark.read.csv(location, header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
+    rows = rows.withColumnsRenamed({name: field.raw for field in FIELDS for name in (field.header, field.clean)})
+    absent = [field for field in FIELDS if field.raw not in rows.columns]
+    if critical := [field.header for field in absent if field in CRITICAL_FIELDS]:
+        raise ValueError(f"The files at {location} lack the columns {critical}")
+    return rows.withColumns({field.raw: F.lit(None).cast("string") for field in absent}).select(*RAW_COLUMNS)
+
+
+def folder_feed(spark: SparkSession, location: str, small_bytes: int = SMALL_FILE_BYTES) -> Feed:
+    """All UTF-8 files at a path or glob pattern, in any subfolder. A file's ``file_id`` is its URI.
+
+    The listing decides which files are read whole and which split by split, so none is read both ways.
+    """
+    _require_input(spark, location)
+    stored = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    uris = stored.inputFiles()
     if not uris:
         raise FileNotFoundError(f"No input has landed at {location}")
-    files = spark.createDataFrame(uris, "uri string").select(_plain_uri("uri").alias("file_id"))
-    return Feed(files, partial(_lines, text))
+    file_id, file_size = _plain_uri("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
+    is_large = (file_size > small_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
 
+    # The readers pass over files of no bytes, so those are known from the listing alone.
+    listed = local_rows(spark, zip(uris), "uri string").select(_plain_uri("uri").alias("file_id"))
+    blank = listed.join(stored.select(file_id), "file_id", "anti").withColumn("csv_text", F.lit(""))
+    small = stored.where(~is_large).select(file_id, F.col("content").cast("string").alias("csv_text"))
 
-def _lines(text: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines are numbered inside their split, and splits inside their file, so no task ever holds a whole large file."""
+    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(is_large)
     pieces = text.select(
-        *named(
-            file_id=_plain_uri("_metadata.file_path"),
-            file_size="_metadata.file_size",
-            split_start="_metadata.file_block_start",
-            piece_no="monotonically_increasing_id()",
-            piece_size="octet_length(value) + 1",
-            lines=split_lines("value"),
-        )
-    )
-    lines = pieces.selectExpr("file_id", "split_start", "piece_no", "posexplode(lines) AS (line_no, line_text)")
-    in_split = "row_number() OVER (PARTITION BY file_id, split_start ORDER BY piece_no, line_no)"
-    return (
-        _splits(pieces, files)
-        .join(lines, ["file_id", "split_start"], "left")
-        .selectExpr("file_id", f"lines_before + {in_split} - 1 AS record_no", "line_text", *HEADER_COLUMNS)
+        file_id,
+        file_size,
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("piece_no"),
+        F.col("value").alias("csv_text"),
     )
+    # A piece without text opens each large file, so that even an empty archive gets its row.
+    openings = stored.where(is_large).select(file_id, file_size, F.lit(0), F.lit(-1), F.lit(None))
+    return Feed(small.union(blank), pieces.union(openings), _place_pieces)
+
 
+def _place_pieces(pieces: DataFrame) -> DataFrame:
+    """Lines are numbered inside their split, and splits inside their file, so no task holds a whole large file."""
+    pieces = pieces.repartition(*_SPLIT).withColumn("lines", F.zeroifnull(F.array_size(split_lines("csv_text"))))
+    in_split = Window.partitionBy(*_SPLIT).orderBy("piece_no")
+    placed = pieces.join(_place_splits(pieces), list(_SPLIT)).where("lines > 0 OR (piece_no < 0 AND file_lines = 0)")
+    lines_before = F.col("lines_before_split") + F.sum("lines").over(in_split) - F.col("lines")
+    return placed.select("file_id", "csv_text", lines_before.alias("lines_before"), *HEADER_COLUMNS)
 
-def _splits(pieces: DataFrame, files: DataFrame) -> DataFrame:
-    """Each split that has lines, with its file's header and the lines before it; and one row per file without any."""
-    starts = files.selectExpr("file_id", "0L AS split_start")
-    splits = (
-        pieces.unionByName(starts, allowMissingColumns=True)
-        .groupBy("file_id", "split_start")
-        .agg(
-            *named(
-                file_size="max(file_size)",
-                size_read="sum(piece_size)",
-                line_count="coalesce(sum(array_size(lines)), 0)",
-                first_line="min_by(get(lines, 0), piece_no) FILTER (WHERE array_size(lines) > 0)",
-            )
-        )
+
+def _place_splits(pieces: DataFrame) -> DataFrame:
+    """One row per split, with its file's header, the lines before it and the lines of the whole file."""
+    splits = pieces.groupBy(*_SPLIT).agg(
+        F.sum(F.octet_length("csv_text") + 1).alias("bytes_read"),
+        F.sum("lines").alias("lines"),
+        first_line(F.min_by("csv_text", F.when(F.col("lines") > 0, F.col("piece_no")))).alias("first_line"),
     )
-    so_far = "OVER (PARTITION BY file_id ORDER BY split_start)"
-    whole_file = "OVER (PARTITION BY file_id)"
+    whole_file = Window.partitionBy("file_id")
+    so_far = whole_file.orderBy("split_start")
     # The reader swallows a byte-order mark. It shows as three bytes unread, or two if the last line has no end.
-    mark = f"if(file_size - sum(size_read) {whole_file} IN (2, 3), '{BYTE_ORDER_MARK}', '')"
-    placed = splits.join(files, "file_id").selectExpr(
-        "file_id",
-        "split_start",
-        f"sum(line_count) {so_far} - line_count AS lines_before",
-        f"concat({mark}, first(first_line, true) {so_far}) AS header_line",
-        f"line_count > 0 OR (split_start = 0 AND sum(line_count) {whole_file} = 0) AS needed",
+    unread = F.col("file_size") - F.sum("bytes_read").over(whole_file)
+    mark = F.when(unread.isin(2, 3) & ~F.col("file_id").rlike(_COMPRESSED_NAME), BYTE_ORDER_MARK).otherwise("")
+    placed = splits.select(
+        *_SPLIT,
+        (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before_split"),
+        F.sum("lines").over(whole_file).alias("file_lines"),
+        F.concat(mark, F.first("first_line", ignorenulls=True).over(so_far)).alias("header_line"),
     )
-    return describe_header(placed.where("needed").drop("needed"))
+    return describe_header(placed)
+
+
+def _require_input(spark: SparkSession, location: str) -> None:
+    if last_match(spark, location) is None:
+        raise FileNotFoundError(f"No input has landed at {location}")
 
 
 def _plain_uri(uri: str) -> Column:

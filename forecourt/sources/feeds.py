@@ -11,85 +11,86 @@ A file without any line keeps one row, with ``record_no`` 0 and no text, so that
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import HEADERS, RAW_COLUMNS
 from forecourt.functions.csv_text import first_line, split_blocks, split_fields, split_lines, unquote
-from forecourt.functions.expressions import evaluate_once, sql_array, sql_text
+from forecourt.functions.expressions import evaluate_once, is_true
 from forecourt.functions.text import empty_to_null
 
+# A file up to this size is parsed by the task that reads it. A larger one is spread over many tasks.
+SMALL_FILE_BYTES = 8 << 20
 LINES_PER_BLOCK = 2000
-EXPECTED_NAMES = sql_array(map(sql_text, HEADERS))
+
 HEADER_COLUMNS = ("header_line", "header", "positions", "absent_names", "repeated_names")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A set of CSV files: one row per ``file_id``, and the way to read such rows as lines.
+    """A set of CSV files.
+
+    ``small`` holds the files that are parsed whole and without any shuffle, as ``file_id`` and ``csv_text``.
+    ``large`` holds the others, and ``spread`` deals them over the cluster as *blocks*: rows of ``file_id``, a
+    stretch of ``csv_text``, the number of ``lines_before`` it and the columns of :func:`describe_header`.
 
-    Files are picked before they are split, so that leaving one out spares its parsing and never shuffles its lines.
+    Files are picked before they are split, so that leaving one out spares its parsing.
     """
 
-    files: DataFrame
-    reader: Callable[[DataFrame], DataFrame]
+    small: DataFrame
+    large: DataFrame
+    spread: Callable[[DataFrame], DataFrame]
 
     def lines(self) -> DataFrame:
         """The feed lines of the files."""
-        return self.reader(self.files)
+        whole = describe_header(_with_header_line(self.small)).withColumn("lines_before", F.lit(0))
+        blocks = whole.unionByName(self.spread(self.large))
+        lines = blocks.select("*", F.posexplode_outer(split_lines("csv_text")).alias("line_no", "line_text"))
+        record_no = "lines_before + coalesce(line_no, 0) AS record_no"
+        return lines.selectExpr("file_id", record_no, "line_text", *HEADER_COLUMNS)
+
+    def file_ids(self) -> DataFrame:
+        """The ``file_id`` of each file."""
+        return self.small.select("file_id").union(self.large.select("file_id").distinct())
 
     def only(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is listed."""
-        return replace(self, files=self.files.join(listed, "file_id", "semi"))
+        return self._joined(listed, "semi")
 
     def without(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is not listed."""
-        return replace(self, files=self.files.join(listed, "file_id", "anti"))
+        return self._joined(listed, "anti")
 
+    def _joined(self, listed: DataFrame, how: str) -> "Feed":
+        small, large = (files.join(listed, "file_id", how) for files in (self.small, self.large))
+        return replace(self, small=small, large=large)
 
-def upload_feed(uploads: DataFrame) -> Feed:
-    """The files in a table of uploads."""
-    return Feed(uploads, upload_lines)
 
-
-def describe_header(files: DataFrame) -> DataFrame:
-    """Add what follows from ``header_line``.
-
-    ``header`` lists the names as written. ``positions`` tells where each expected name stands, from 0: its last
-    place if it is repeated, -1 if it is absent. ``absent_names`` counts the expected names that are not there,
-    ``repeated_names`` the names that stand more than once.
-    """
-    named = evaluate_once(files, "header_line").withColumn("header", _header_names())
-    from_end = "nullif(array_position(reverse(header), name), 0)"
-    repeats = "filter(header, (name, place) -> array_position(header, name) <= place)"
-    return evaluate_once(named, "header").selectExpr(
-        "*",
-        f"transform({EXPECTED_NAMES}, name -> int(coalesce(size(header) - {from_end}, -1))) AS positions",
-        f"size(array_except({EXPECTED_NAMES}, header)) AS absent_names",
-        f"size(array_distinct({repeats})) AS repeated_names",
-    )
+def upload_feed(
+    uploads: DataFrame, small_bytes: int = SMALL_FILE_BYTES, lines_per_block: int = LINES_PER_BLOCK
+) -> Feed:
+    """The files in a table of uploads. Finding the large ones takes a scan of its own, which beats shuffling all."""
+    texts = uploads.select("file_id", "csv_text")
+    is_large = is_true(F.octet_length("csv_text") > small_bytes)
+    return Feed(texts.where(~is_large), texts.where(is_large), partial(_spread_uploads, lines_per_block))
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
     """One row per upload, with the columns of :func:`describe_header` in place of its text."""
-    return describe_header(uploads.withColumn("header_line", first_line("csv_text")).drop("csv_text"))
+    return describe_header(_with_header_line(uploads).drop("csv_text"))
 
 
-def upload_lines(uploads: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """The feed lines of a table of uploads.
+def describe_header(files: DataFrame) -> DataFrame:
+    """Add what follows from ``header_line``.
 
-    One file may hold a large part of all records, so texts are cut into blocks that are dealt over the cluster
-    before they are parsed. Blocks are of a fixed number of lines, which numbers the records without any sort.
+    ``header`` lists the names as written. ``positions`` tells where each expected name stands, from 0: its last
+    place if it is repeated, null if it is absent. ``absent_names`` counts the expected names that are not there,
+    ``repeated_names`` the names that stand more than once.
     """
-    block = F.posexplode_outer(split_blocks("csv_text", lines_per_block)).alias("block_no", "block")
-    blocks = uploads.withColumn("header_line", first_line("csv_text")).select("file_id", "header_line", block)
-    lines = describe_header(blocks.repartition("file_id", "block_no")).select(
-        "*", F.posexplode_outer(split_lines("block")).alias("line_no", "line_text")
-    )
-    record_no = f"coalesce(block_no * {lines_per_block}L + line_no, 0) AS record_no"
-    return lines.selectExpr("file_id", record_no, "line_text", *HEADER_COLUMNS)
+    named = files.withColumn("header", _header_names())
+    return evaluate_once(named, "header").withColumns(_header_facts())
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -105,7 +106,19 @@ def bind_columns(lines: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame) -> DataFrame:
     """The all-text records of the files whose header has every expected name and no name twice."""
     readable = lines.where("record_no > 0 AND absent_names = 0 AND repeated_names = 0")
-    return evaluate_once(bind_columns(readable).selectExpr("file_id", "record_no", *RAW_COLUMNS), *RAW_COLUMNS)
+    return evaluate_once(bind_columns(readable).select("file_id", "record_no", *RAW_COLUMNS), *RAW_COLUMNS)
+
+
+def _with_header_line(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("header_line", first_line("csv_text"))
+
+
+def _spread_uploads(lines_per_block: int, texts: DataFrame) -> DataFrame:
+    """Blocks are of a fixed number of lines, which numbers the records without any sort."""
+    block = F.posexplode_outer(split_blocks("csv_text", lines_per_block)).alias("block_no", "csv_text")
+    blocks = _with_header_line(texts).select("file_id", "header_line", block).repartition("file_id", "block_no")
+    lines_before = F.coalesce("block_no", F.lit(0)).cast("bigint") * lines_per_block
+    return describe_header(blocks.withColumn("lines_before", lines_before).drop("block_no"))
 
 
 @cache
@@ -114,8 +127,22 @@ def _header_names() -> Column:
 
 
 @cache
-def _bound_columns() -> dict[str, Column]:
+def _header_facts() -> dict[str, Column]:
+    header, expected = F.col("header"), F.lit(list(HEADERS))
+
+    def last_place(name: Column) -> Column:
+        from_end = F.nullifzero(F.array_position(F.reverse(header), name))
+        return F.size(header) - from_end.cast("int")
+
+    repeats = F.filter(header, lambda name, place: F.array_position(header, name) <= place)
     return {
-        name: empty_to_null(unquote(F.expr(f"get(fields, positions[{index}])")))
-        for index, name in enumerate(RAW_COLUMNS)
+        "positions": F.transform(expected, last_place),
+        "absent_names": F.size(F.array_except(expected, header)),
+        "repeated_names": F.size(F.array_distinct(repeats)),
     }
+
+
+@cache
+def _bound_columns() -> dict[str, Column]:
+    fields = (F.get("fields", F.get("positions", index)) for index in range(len(RAW_COLUMNS)))
+    return {name: empty_to_null(unquote(field)) for name, field in zip(RAW_COLUMNS, fields, strict=True)}

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.columns import RAW_COLUMNS
+from forecourt.columns import RAW_SCHEMA
 from forecourt.files import literal
 
-RAW_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-
 SCHEMAS = {
     "raw_listings": (
         "record_id bigint, listing_id bigint, seller_id bigint, relist_of bigint, posted_at timestamp, "
-        f"landed_at timestamp, {RAW_TEXT_SCHEMA}"
+        f"landed_at timestamp, {RAW_SCHEMA}"
     ),
     "feed_files": "file_id bigint, seller_id bigint, file_path string, landed_at timestamp, csv_text string",
     "listing_removals": (

@@ -1,14 +1,14 @@
-"""Streams that keep a small report current, and publish it whole after every micro-batch."""
+"""Streams that keep a small report current, and publish it whole after every micro-batch.
+
+Their state is one row per make or window. That is small enough to need no watermark, so no row is ever too late.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.dates import HOUR_MICROS
-from forecourt.functions.expressions import named
-from forecourt.operators import gates
 from forecourt.operators.cleaning import clean
 from forecourt.operators.makes import make_stats
+from forecourt.operators.monitoring import gate_windows
 from forecourt.rules import Rules
 from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 from forecourt.streaming.runner import start_stream
@@ -16,40 +16,18 @@ from forecourt.streaming.runner import start_stream
 
 def start_make_stats(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the per-make price and mileage statistics current."""
-    stats = make_stats(clean(raw))
-    return start_stream(stats, folder, lambda batch, _: publish_snapshot(batch, f"{folder}/report"), "complete", every)
-
-
-def start_gate_windows(
-    raw: DataFrame, folder: str, rules: Rules, every: str | None = None, hours: int = 24, step_hours: int = 6
-) -> StreamingQuery:
-    """Watch the clean gates over a sliding window of posting time. A late row corrects its windows' verdicts.
-
-    The state holds one row of counts per step. A row is thus counted once, not once per window, and the state stays
-    small enough to need no watermark.
-    """
-    if hours % step_hours:
-        raise ValueError("A window must last a whole number of steps")
-    counts = {"row_count": "count(*)", **gates.clean_measures(rules)}
-    null_rates, year_range = gates.null_rate_checks(rules), gates.year_range_check(rules)
-    failure = gates.first_failure([gates.min_rows_check(rules), *null_rates, year_range])
-
-    def publish(steps: DataFrame, _: int) -> None:
-        windows = steps.groupBy(F.window("step", f"{hours} hours", f"{step_hours} hours"))
-        verdicts = windows.agg(*named(**{name: f"sum({name})" for name in counts})).selectExpr(
-            "window.start AS window_start",
-            "row_count",
-            f"{gates.worst(null_rates)} AS worst_null_rate",
-            f"{year_range.value} AS bad_year_share",
-            f"{failure}.check_name AS failed_check",
-        )
-        publish_snapshot(verdicts, f"{folder}/report")
-
-    step = f"timestamp_micros(unix_micros(posted_at) - pmod(unix_micros(posted_at), {step_hours * HOUR_MICROS}))"
-    steps = clean(raw.where("posted_at IS NOT NULL")).groupBy(*named(step=step)).agg(*named(**counts))
-    return start_stream(steps, folder, publish, "complete", every)
+    return _start_report(make_stats(clean(raw)), folder, every)
+
+
+def start_gate_windows(raw: DataFrame, folder: str, rules: Rules, every: str | None = None) -> StreamingQuery:
+    """Watch the clean gates over a sliding day of posting time. A late row corrects its windows' verdicts."""
+    return _start_report(gate_windows(clean(raw), rules), folder, every)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report that one of these streams published last."""
-    return read_snapshot(spark, f"{folder}/report")[0]
+    return read_snapshot(spark, f"{folder}/report").rows
+
+
+def _start_report(report: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+    return start_stream(report, folder, lambda rows, _: publish_snapshot(rows, f"{folder}/report"), "complete", every)

@@ -1,32 +1,37 @@
 """Streams that append: files as they land, curated adverts, and advert versions without their resends."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
-from forecourt.functions.expressions import named
-from forecourt.operators.cleaning import curate
+from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from forecourt.functions.hashing import digest
+from forecourt.operators.cleaning import curate, rejected_rows
 from forecourt.plans.backlog import FeedIntake
-from forecourt.plans.etl import rejected_rows
 from forecourt.rules import Rules
 from forecourt.scratch import cached
 from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
 from forecourt.sources.feeds import upload_feed
-from forecourt.sources.tables import RAW_TEXT_SCHEMA
 from forecourt.streaming.runner import start_stream
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Each key in the first micro-batch that holds it, and never again. Needs the ``update`` output mode.
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of the non-null column ``key``, however far apart its repeats come.
 
-    A streaming ``dropDuplicates`` sends every copy of a key to one task. An aggregate merges the copies inside each
-    task first. It keeps the times of the first and the last batch with the key, which are equal only that once.
+    Only the keys are kept as state. On a stream, ``dropDuplicates`` shuffles every repeat to its key's one task, so
+    each input task first drops the repeats within its own Arrow batches.
     """
-    seen = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*keys)
-    merged = seen.agg(*named(**aggregates, is_new="min(batch_time) = max(batch_time)"))
-    return merged.where("is_new").drop("is_new")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[key].dictionary_encode().indices, return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def start_feed_ingest(uploads: DataFrame, folder: str, rules: Rules, every: str | None = None) -> StreamingQuery:
@@ -45,12 +50,11 @@ def start_curating(raw: DataFrame, folder: str, rules: Rules, every: str | None
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            curated = curate(batch, rules).selectExpr("record_id", *CURATED_COLUMNS)
-            add_batch_by_year(curated, f"{folder}/listings", number)
+            add_batch_by_year(curate(batch, rules).select("record_id", *CURATED_COLUMNS), f"{folder}/listings", number)
             add_batch(rejected_rows(batch, rules), f"{folder}/quarantine", number)
 
-    # A retried delivery repeats the whole row, so these columns make the same key as record_id alone.
-    return start_stream(first_sightings(raw, ["record_id", "seller_id", *RAW_COLUMNS]), folder, write, "update", every)
+    deliveries = drop_repeats(raw.select("record_id", "seller_id", *RAW_COLUMNS), "record_id")
+    return start_stream(deliveries, folder, write, every=every)
 
 
 def read_curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +64,25 @@ def read_curated(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`start_curating` has diverted."""
-    schema = f"record_id bigint, seller_id bigint, {RAW_TEXT_SCHEMA}, reasons string"
+    schema = f"record_id bigint, seller_id bigint, {RAW_SCHEMA}, reasons string"
     return read_folder(spark, f"{folder}/quarantine", schema)
 
 
 def start_dropping_resends(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each advert version once, even if it is sent again under a new ``record_id``."""
-    versions = first_sightings(raw, ["listing_id", "posted_at", *RAW_COLUMNS], record_id="min(record_id)")
-    return start_stream(versions, folder, lambda batch, number: add_batch(batch, f"{folder}/versions", number), "update", every)
+    """Append each advert version once, even if it is sent again under a new ``record_id``.
+
+    A version is remembered by its digest, so the state takes 32 bytes for it however long its texts are.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        add_batch(batch.drop("version"), f"{folder}/versions", number)
+
+    content = F.to_json(F.struct("listing_id", F.unix_micros("posted_at"), F.array(*RAW_COLUMNS)))
+    sent = raw.select("listing_id", "posted_at", *RAW_COLUMNS, "record_id", digest(content).alias("version"))
+    return start_stream(drop_repeats(sent, "version"), folder, write, every=every)
 
 
 def read_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The versions that :func:`start_dropping_resends` has passed on."""
-    schema = f"listing_id bigint, posted_at timestamp, {RAW_TEXT_SCHEMA}, record_id bigint"
+    schema = f"listing_id bigint, posted_at timestamp, {RAW_SCHEMA}, record_id bigint"
     return read_folder(spark, f"{folder}/versions", schema)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.operators.cleaning import curate
+from forecourt.operators.versions import advert_events
 from forecourt.plans.live import LiveAdverts
 from forecourt.rules import Rules
+from forecourt.scratch import cached
 from forecourt.streaming.runner import start_stream
 
 
@@ -13,8 +16,9 @@ def start_upserting(
 ) -> StreamingQuery:
     """Merge each micro-batch into the :class:`LiveAdverts` at ``folder``. A replayed batch changes nothing."""
 
-    def merge(batch: DataFrame, _: int) -> None:
-        versions, notices = batch.where("record_id IS NOT NULL"), batch.where("removal_id IS NOT NULL")
-        LiveAdverts(batch.sparkSession, folder).merge(versions, notices, rules)
+    def merge(events: DataFrame, _: int) -> None:
+        adverts = LiveAdverts(events.sparkSession, folder)
+        with cached(events):
+            adverts.merge_events(events, adverts.states.shards_of(events))
 
-    return start_stream(raw.unionByName(removals, allowMissingColumns=True), folder, merge, every=every)
+    return start_stream(advert_events(curate(raw, rules), removals).drop("landed_at"), folder, merge, every=every)

@@ -1,12 +1,15 @@
 """A live list of the adverts whose asking price has fallen since they were first posted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.expressions import named, sql_struct
+from forecourt.functions.expressions import as_double, first_match, is_true
 from forecourt.operators.cleaning import curate
 from forecourt.rules import Rules
+from forecourt.scratch import cached
 from forecourt.sinks.folders import add_batch, read_folder
+from forecourt.sinks.sharded import ShardedTable
 from forecourt.streaming.runner import start_stream
 
 _FIGURES = ("first_price", "last_price", "last_posted_at")
@@ -23,24 +26,30 @@ def start_price_cuts(
     The state is each advert's first and last version, so a late row can still become either.
     """
 
+    def is_cut(before: str, after: str) -> Column:
+        return 100 * as_double(after) <= (100 - min_cut_percent) * as_double(before)
+
     def publish(touched: DataFrame, number: int) -> None:
-        earlier = _current(read_changes(touched.sparkSession, folder).where(f"batch < {number}"))
-        is_cut = f"100 * double(last_price) <= {100 - min_cut_percent} * double(first_price)"
-        change = f"""CASE
-            WHEN listed IS NULL THEN if({is_cut}, 'added', NULL)
-            WHEN NOT ({is_cut}) THEN 'withdrawn'
-            WHEN listed <> {sql_struct(_FIGURES)} THEN 'updated' END AS change"""
-        changes = touched.join(earlier, "listing_id", "left").selectExpr("listing_id", *_FIGURES, change)
-        add_batch(changes.where("change IS NOT NULL"), f"{folder}/changes", number)
-
-    version = "struct(posted_at, record_id, price_usd)"
-    ends = named(
-        first_price=f"min({version}).price_usd",
-        last_price=f"max({version}).price_usd",
-        last_posted_at=f"max({version}).posted_at",
+        entries = _entries(touched.sparkSession, folder)
+        with cached(touched):
+            shards = entries.shards_of(touched)
+            entries.replace(_apply(entries.read(shards), touched, number))
+        # Read back from the list, so that a replayed batch publishes the same changes although it makes none.
+        add_batch(entries.read(shards).where(F.col("batch") == number).drop("batch"), f"{folder}/changes", number)
+
+    version = F.struct("posted_at", "record_id", "price_usd")
+    adverts = curate(raw.where("posted_at IS NOT NULL"), rules).groupBy("listing_id")
+    prices = adverts.agg(
+        F.min(version).price_usd.alias("first_price"),
+        F.max(version).price_usd.alias("last_price"),
+        F.max(version).posted_at.alias("last_posted_at"),
+        F.max("price_usd").alias("highest_price"),
+        F.min("price_usd").alias("lowest_price"),
     )
-    adverts = curate(raw.where("posted_at IS NOT NULL"), rules).groupBy("listing_id").agg(*ends)
-    return start_stream(adverts, folder, publish, "update", every)
+    # Most adverts have prices so close together that they cannot be on the list, nor ever have been.
+    candidates = prices.where(is_cut("highest_price", "lowest_price"))
+    judged = candidates.select("listing_id", *_FIGURES, is_cut("first_price", "last_price").alias("is_cut"))
+    return start_stream(judged, folder, publish, "update", every)
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +59,31 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """The list as it stands."""
-    listed = _current(read_changes(spark, folder)).selectExpr("listing_id", "listed.*")
-    return listed.selectExpr("*", "1 - double(last_price) / first_price AS cut_share")
+    listed = _entries(spark, folder).read().where("change <> 'withdrawn'").select("listing_id", *_FIGURES)
+    return listed.withColumn("cut_share", 1 - as_double("last_price") / as_double("first_price"))
+
 
+def _entries(spark: SparkSession, folder: str) -> ShardedTable:
+    """The last change of every advert that is, or once was, on the list."""
+    return ShardedTable(spark, f"{folder}/list", _CHANGE_SCHEMA)
 
-def _current(changes: DataFrame) -> DataFrame:
-    listed = f"max_by(if(change = 'withdrawn', NULL, {sql_struct(_FIGURES)}), batch)"
-    return changes.groupBy("listing_id").agg(*named(listed=listed)).where("listed IS NOT NULL")
+
+def _apply(entries: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
+    """The entries after a batch. One that the batch does not change stays as it is."""
+    stored = entries.select("listing_id", F.struct(*_FIGURES).alias("stored"), "change", "batch")
+    figures, is_cut, was_listed = F.struct(*_FIGURES), F.col("is_cut"), is_true(F.col("change") != "withdrawn")
+    change = first_match(
+        {
+            "added": is_cut & ~was_listed,
+            "withdrawn": ~is_cut & was_listed,
+            "updated": is_cut & (figures != F.col("stored")),
+        }
+    )
+    changed = change.isNotNull()
+    merged = touched.join(stored, "listing_id", "full").select(
+        "listing_id",
+        F.when(changed, figures).otherwise(F.col("stored")).alias("figures"),
+        F.coalesce(change, "change").alias("change"),
+        F.when(changed, batch).otherwise(F.col("batch")).alias("batch"),
+    )
+    return merged.where("change IS NOT NULL").select("listing_id", "figures.*", "change", "batch")

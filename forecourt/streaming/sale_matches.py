@@ -6,10 +6,10 @@ rows within reach of its times, as a batch join that skips files by their statis
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import DAY_MICROS, SECOND_MICROS
-from forecourt.functions.expressions import named
 from forecourt.operators.cleaning import curate
 from forecourt.operators.versions import sales
 from forecourt.rules import Rules
@@ -25,19 +25,18 @@ def start_sale_matches(
     raw: DataFrame, removals: DataFrame, folder: str, rules: Rules, every: str | None = None, days: int = 30
 ) -> StreamingQuery:
     """Append each match once, in the batch that brings the later of its two sides."""
-    reach = days * DAY_MICROS
+    reach, events = days * DAY_MICROS, f"{folder}/events"
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as arrived:
-            first, last = arrived.agg(*named(first="min(micros)", last="max(micros)")).first()
+            first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
             if first is None:
                 return
-            nearby = f"micros BETWEEN {first - reach} AND {last + reach}"
-            old = _events(batch.sparkSession, folder).where(f"batch < {number} AND {nearby}")
-            add_batch(arrived.join(old, ["is_sale", "event_id"], "anti"), f"{folder}/events", number)
-        new = _events(batch.sparkSession, folder).where(f"batch = {number}")
-        matches = _match(new, old.union(new), reach).union(_match(old, new, reach))
-        add_batch(matches, f"{folder}/matches", number)
+            stored = read_folder(batch.sparkSession, events, _EVENT_SCHEMA)
+            old = stored.where((F.col("batch") < number) & F.col("micros").between(first - reach, last + reach))
+            add_batch(arrived.join(old, ["is_sale", "event_id"], "anti"), events, number)
+        new = read_folder(batch.sparkSession, events, _EVENT_SCHEMA, number)
+        add_batch(_match(new, old.union(new), reach).union(_match(old, new, reach)), f"{folder}/matches", number)
 
     versions = curate(raw.where("posted_at IS NOT NULL"), rules).selectExpr(
         "false AS is_sale", "record_id AS event_id", "listing_id", "unix_micros(posted_at) AS micros", "price_usd"
@@ -51,12 +50,11 @@ def read_sale_matches(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_folder(spark, f"{folder}/events", _EVENT_SCHEMA)
-
-
 def _match(with_sales: DataFrame, with_versions: DataFrame, reach: int) -> DataFrame:
+    """The matches of the sales among the first events with the versions among the second."""
     sold = with_sales.where("is_sale").selectExpr("listing_id", "event_id AS removal_id", "micros AS sold_micros")
-    pairs = with_versions.where("NOT is_sale").join(sold, "listing_id").where(f"sold_micros - micros BETWEEN 0 AND {reach}")
-    seconds = f"(sold_micros - micros) DIV {SECOND_MICROS} AS seconds_to_sale"
-    return pairs.selectExpr("removal_id", "event_id AS record_id", "listing_id", "price_usd", seconds)
+    versions = with_versions.where("NOT is_sale").withColumnRenamed("event_id", "record_id")
+    wait = F.col("sold_micros") - F.col("micros")
+    seconds = F.floor(wait / SECOND_MICROS).alias("seconds_to_sale")
+    pairs = versions.join(sold, "listing_id").where(wait.between(0, reach))
+    return pairs.select("removal_id", "record_id", "listing_id", "price_usd", seconds)
