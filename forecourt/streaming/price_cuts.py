@@ -29,9 +29,9 @@ def start_price_cuts(
     def is_cut(before: str, after: str) -> Column:
         return 100 * as_double(after) <= (100 - min_cut_percent) * as_double(before)
 
-    def publish(touched: DataFrame, number: int) -> None:
-        entries = _entries(touched.sparkSession, folder)
-        with cached(touched):
+    def publish(batch: DataFrame, number: int) -> None:
+        entries = _entries(batch.sparkSession, folder)
+        with cached(batch.hint("rebalance")) as touched:
             shards = entries.shards_of(touched)
             entries.replace(_apply(entries.read(shards), touched, number))
         # Read back from the list, so that a replayed batch publishes the same changes although it makes none.
