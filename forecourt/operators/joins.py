@@ -35,6 +35,11 @@ def self_join_size(rows: DataFrame, key: str, weight: str | None = None) -> Data
     return with_total.withColumn("pair_share", as_double("pair_count") / as_double("total_pairs"))
 
 
+def rows_with_partners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur more than once, with that ``count``, as a stored table for what is to pair them."""
+    return materialize(lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "inner"))
+
+
 def band_self_join(
     rows: DataFrame, keys: Sequence[str], band: str, row_id: str, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
@@ -44,15 +49,12 @@ def band_self_join(
     much as its size calls for, so a crowded key is joined in tiles of about ``rows_per_tile`` rows a side, while
     small keys are not salted at all. ``row_id`` must be unique.
     """
-    sizes = rows.groupBy(*keys).count().where("count > 1")
     tiles = F.ceil(F.col("count") / rows_per_tile)
-    members = materialize(
-        lookup(rows, sizes, keys, "inner").select(
-            *keys,
-            F.struct(*(name for name in rows.columns if name not in keys)).alias("row"),
-            tiles.alias("tiles"),
-            F.pmod(F.xxhash64(row_id), tiles).alias("tile"),
-        )
+    members = rows_with_partners(rows, keys).select(
+        *keys,
+        F.struct(*(name for name in rows.columns if name not in keys)).alias("row"),
+        tiles.alias("tiles"),
+        F.pmod(F.xxhash64(row_id), tiles).alias("tile"),
     )
     row, own_tile = F.col("row"), F.col("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -69,5 +71,6 @@ def band_self_join(
     side_b = members.select(
         *keys, row.alias("b"), row[band].alias("band"), every_tile.alias("tile_a"), own_tile.alias("tile_b")
     )
-    pairs = side_a.join(side_b, [*keys, "band", "tile_a", "tile_b"])
+    # The planner does not see that the tiles multiply a side, so it must not broadcast one by its stored size.
+    pairs = side_a.join(side_b.hint("merge"), [*keys, "band", "tile_a", "tile_b"])
     return pairs.where((F.col("step") == 1) | (F.col("a")[row_id] < F.col("b")[row_id])).select("a", "b")

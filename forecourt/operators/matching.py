@@ -10,7 +10,7 @@ from forecourt.functions.expressions import as_double, evaluate_once
 from forecourt.functions.text import fold
 from forecourt.operators.cleaning import curate
 from forecourt.operators.graph import connected_components, resolve_roots
-from forecourt.operators.joins import ROWS_PER_TILE, band_self_join, lookup
+from forecourt.operators.joins import ROWS_PER_TILE, band_self_join, lookup, rows_with_partners
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice
 from forecourt.operators.versions import latest
 from forecourt.rules import Rules
@@ -44,8 +44,8 @@ def duplicate_links(adverts: DataFrame) -> DataFrame:
     their facing prices do. Each advert is linked to the lowest id in its run of connected bands. The windows see one
     row per band, about 120 over the whole range of prices.
     """
-    cars = _banded_cars(adverts.select("listing_id", "price_usd", *_SAME_CAR), width=0.999)
-    keys = [*_SAME_CAR, "band"]
+    banded = _banded_cars(adverts.select("listing_id", "price_usd", *_SAME_CAR), width=0.999)
+    cars, keys = rows_with_partners(banded, _SAME_CAR), [*_SAME_CAR, "band"]
     bands = cars.groupBy(*keys).agg(
         F.min("price_usd").alias("low"),
         F.max("price_usd").alias("high"),

@@ -1,7 +1,5 @@
 """Tables that are kept current by merging each new batch into stored state, never by rereading earlier input."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import curate
@@ -24,13 +22,14 @@ class LiveAdverts:
     def merge(self, raw: DataFrame, removals: DataFrame | None, rules: Rules) -> set[int]:
         """Apply a batch's inserts, updates and deletes, and return the shards that it touched."""
         ids = raw.select("listing_id")
-        shards = self.states.shards_of(ids if removals is None else ids.union(removals.select("listing_id")))
-        self.merge_events(advert_events(curate(raw, rules), removals), shards)
-        return shards
-
-    def merge_events(self, events: DataFrame, shards: Collection[int]) -> None:
-        """Apply events that all fall into the given shards."""
-        self.states.replace(advert_states(events.unionByName(self.states.read(shards), allowMissingColumns=True)))
+        if removals is not None:
+            ids = ids.union(removals.select("listing_id"))
+        return self.merge_events(advert_events(curate(raw, rules), removals), ids)
+
+    def merge_events(self, events: DataFrame, ids: DataFrame) -> set[int]:
+        """Like :meth:`merge`, for ready events. ``ids`` covers their adverts, and may be cheaper to scan."""
+        stored = self.states.read_touched(ids)
+        return self.states.replace(advert_states(events.unionByName(stored, allowMissingColumns=True)))
 
     def read(self) -> DataFrame:
         """The adverts that are live now."""

@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Noting each expression's line of Python costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Caches and streams run in cloned sessions. With one class loader for all, their code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where the deployment has not chosen a value of its own.

@@ -43,10 +43,6 @@ class ShardedTable:
         entry = self._journal.last()
         self.sharding = Sharding(**entry["sharding"]) if entry else sharding or Sharding()
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that the rows' keys fall into."""
-        return {shard for (shard,) in rows.select(self.sharding.shard()).distinct().collect()}
-
     def current_folders(self) -> dict[int, str]:
         """Where each shard's rows are now."""
         return {int(shard): f"{self._folder}/{place}" for shard, place in self._places().items()}
@@ -58,14 +54,21 @@ class ShardedTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the shards that occur in them, and leave the others as they are."""
+    def read_touched(self, batch: DataFrame) -> DataFrame:
+        """The committed rows of the shards that the batch's keys fall into. An empty table need not scan the batch."""
+        if not self._places():
+            return self.read()
+        return self.read({shard for (shard,) in batch.select(self.sharding.shard()).distinct().collect()})
+
+    def replace(self, rows: DataFrame) -> set[int]:
+        """Make ``rows`` the whole content of the shards that occur in them, and return their numbers."""
         version = f"versions/{uuid.uuid4().hex}"
         by_shard = rows.withColumn("part", self.sharding.shard()).hint("rebalance", "part")
         by_shard.write.partitionBy("part").parquet(f"{self._folder}/{version}")
         parts = matches(self._spark, f"{literal(self._folder)}/{version}/part=*")
         written = {part.removeprefix("part="): f"{version}/{part}" for part in parts}
         self._journal.append(sharding=asdict(self.sharding), places=self._places() | written)
+        return set(map(int, written))
 
     def _places(self) -> dict[str, str]:
         entry = self._journal.last()

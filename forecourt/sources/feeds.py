@@ -43,6 +43,11 @@ class Feed:
     large: DataFrame
     spread: Callable[[DataFrame], DataFrame]
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of ``file_id``."""
+        return dict(self.small.dtypes)["file_id"]
+
     def lines(self) -> DataFrame:
         """The feed lines of the files."""
         whole = describe_header(_with_header_line(self.small)).withColumn("lines_before", F.lit(0))
@@ -71,10 +76,15 @@ class Feed:
 def upload_feed(
     uploads: DataFrame, small_bytes: int = SMALL_FILE_BYTES, lines_per_block: int = LINES_PER_BLOCK
 ) -> Feed:
-    """The files in a table of uploads. Finding the large ones takes a scan of its own, which beats shuffling all."""
+    """The files in a table of uploads.
+
+    Finding the large ones takes a scan of its own, which beats shuffling a big table. A table that is stored in
+    fewer parts than the cluster has cores is spread as a whole, since its scan would leave cores idle.
+    """
     texts = uploads.select("file_id", "csv_text")
-    is_large = is_true(F.octet_length("csv_text") > small_bytes)
-    return Feed(texts.where(~is_large), texts.where(is_large), partial(_spread_uploads, lines_per_block))
+    has_few_parts = len(texts.inputFiles()) < texts.sparkSession.sparkContext.defaultParallelism
+    is_spread = F.lit(has_few_parts) | is_true(F.octet_length("csv_text") > small_bytes)
+    return Feed(texts.where(~is_spread), texts.where(is_spread), partial(_spread_uploads, lines_per_block))
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from forecourt.operators.cleaning import curate
 from forecourt.operators.versions import advert_events
 from forecourt.plans.live import LiveAdverts
 from forecourt.rules import Rules
-from forecourt.scratch import cached
 from forecourt.streaming.runner import start_stream
 
 
@@ -17,8 +16,6 @@ def start_upserting(
     """Merge each micro-batch into the :class:`LiveAdverts` at ``folder``. A replayed batch changes nothing."""
 
     def merge(events: DataFrame, _: int) -> None:
-        adverts = LiveAdverts(events.sparkSession, folder)
-        with cached(events):
-            adverts.merge_events(events, adverts.states.shards_of(events))
+        LiveAdverts(events.sparkSession, folder).merge_events(events, events.select("listing_id"))
 
     return start_stream(advert_events(curate(raw, rules), removals).drop("landed_at"), folder, merge, every=every)

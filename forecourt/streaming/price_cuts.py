@@ -31,9 +31,9 @@ def start_price_cuts(
 
     def publish(batch: DataFrame, number: int) -> None:
         entries = _entries(batch.sparkSession, folder)
+        # Spark 4.1 fails to cache a micro-batch that still carries the sort order of its aggregation.
         with cached(batch.hint("rebalance")) as touched:
-            shards = entries.shards_of(touched)
-            entries.replace(_apply(entries.read(shards), touched, number))
+            shards = entries.replace(_apply(entries.read_touched(touched), touched, number))
         # Read back from the list, so that a replayed batch publishes the same changes although it makes none.
         add_batch(entries.read(shards).where(F.col("batch") == number).drop("batch"), f"{folder}/changes", number)
 
