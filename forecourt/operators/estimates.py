@@ -61,12 +61,12 @@ def approx_hot_models(cleaned: DataFrame, share: float = 0.005) -> DataFrame:
     lanes = pairs.groupBy("lane").agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "pair", tracked).alias("sketch")
     )
-    merged = lanes.agg(
+    # Grouped, so that no input gives no row: the sketch cannot be read if nothing was merged into it.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     return (
-        merged.where("total_rows > 0")
-        .select("total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)))
+        merged.select("total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)))
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .withColumn("parts", F.split("item", ":", 2))
         .selectExpr(

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links, remaining = materialize_and_count(ordered)
         if not remaining:
-            return labels
+            return labels.select("node", "root")
         hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = resolve_roots(hooks).drop("depth")
         links = _move_to_roots(_move_to_roots(links, "a", roots), "b", roots)

@@ -44,7 +44,7 @@ def repair_numbers(raw: DataFrame, rules: Rules) -> DataFrame:
 def mend_misplaced(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Put swapped makes and models right and blank prices in the mileage field, flagging both.
 
-    A row is ``swapped`` only if the catalog knows its make and model the wrong way round and not the right way.
+    A row is ``swapped`` only if the catalog knows its make and model when they are exchanged, and not as they stand.
     """
     right_way = keyed_catalog(catalog).select(*NAME_KEYS)
     wrong_way = right_way.select(*reversed(NAME_KEYS)).toDF(*NAME_KEYS).subtract(right_way)

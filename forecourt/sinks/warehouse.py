@@ -35,11 +35,17 @@ class WarehouseTable:
         placed = rows.withColumns({"listing_year": F.year("listing_date"), "place": place_in_file()})
         clustered = placed.repartitionByRange(*order, "place").drop("place").sortWithinPartitions(*order)
         writer = clustered.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.location:
-            writer = writer.option("path", self.location)
+        if location := self.location or self._fallback_location(spark):
+            writer = writer.option("path", location)
         writer.partitionBy("listing_year").saveAsTable(self.name)
         log.info("Loaded table %s from %s", self.name, year_folders)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         return spark.table(self.name)
+
+    def _fallback_location(self, spark: SparkSession) -> str | None:
+        """A catalog in memory forgets the table, and would not let the next run overwrite its files unless named."""
+        if "." in self.name or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            return None
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"

@@ -22,7 +22,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     another header fails the job. Headers may be the sellers' names, in any case, or the cleaned names. Only the
     critical ones must be there.
     """
-    _require_input(spark, location)
+    _landed_files(spark, location)
     rows = spark.read.csv(location, header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
     rows = rows.withColumnsRenamed({name: field.raw for field in FIELDS for name in (field.header, field.clean)})
     absent = [field for field in FIELDS if field.raw not in rows.columns]
@@ -36,11 +36,7 @@ def folder_feed(spark: SparkSession, location: str, small_bytes: int = SMALL_FIL
 
     The listing decides which files are read whole and which split by split, so none is read both ways.
     """
-    _require_input(spark, location)
-    stored = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-    uris = stored.inputFiles()
-    if not uris:
-        raise FileNotFoundError(f"No input has landed at {location}")
+    stored, uris = _landed_files(spark, location)
     file_id, file_size = _plain_uri("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
     is_large = (file_size > small_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
 
@@ -68,7 +64,9 @@ def _place_pieces(pieces: DataFrame) -> DataFrame:
     in_split = Window.partitionBy(*_SPLIT).orderBy("piece_no")
     placed = pieces.join(_place_splits(pieces), list(_SPLIT)).where("lines > 0 OR (piece_no < 0 AND file_lines = 0)")
     lines_before = F.col("lines_before_split") + F.sum("lines").over(in_split) - F.col("lines")
-    return placed.select("file_id", "csv_text", lines_before.alias("lines_before"), *HEADER_COLUMNS)
+    lost_mark = (F.col("lines_before") == 0) & F.col("header_line").startswith(BYTE_ORDER_MARK)
+    text = F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), "csv_text").alias("csv_text")
+    return placed.withColumn("lines_before", lines_before).select("file_id", text, "lines_before", *HEADER_COLUMNS)
 
 
 def _place_splits(pieces: DataFrame) -> DataFrame:
@@ -92,9 +90,13 @@ def _place_splits(pieces: DataFrame) -> DataFrame:
     return describe_header(placed)
 
 
-def _require_input(spark: SparkSession, location: str) -> None:
-    if last_match(spark, location) is None:
-        raise FileNotFoundError(f"No input has landed at {location}")
+def _landed_files(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
+    """The files as a frame, and their URIs. It is an error if there are none."""
+    if last_match(spark, location) is not None:
+        stored = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+        if uris := stored.inputFiles():
+            return stored, uris
+    raise FileNotFoundError(f"No input has landed at {location}")
 
 
 def _plain_uri(uri: str) -> Column:
