@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import evaluate_once
+from forecourt.functions.expressions import evaluate_once, is_true
 from forecourt.functions.text import fold, missing_to_null
 from forecourt.operators.graph import resolve_roots
 from forecourt.operators.joins import lookup
@@ -37,8 +37,9 @@ def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_mak
     """One row per ``model_raw`` text, with its ``row_count`` and the cluster that it belongs to.
 
     ``standard_model`` is the cluster's commonest plain spelling, the candidate for the alias list; ``cluster_key``
-    is its name and ``cluster_rows`` the cluster's size. The two arguments tell how many times commoner a name must
-    be to take in a variant.
+    is its name and ``cluster_rows`` the cluster's size. ``is_make`` marks a cluster whose name is commoner as a make,
+    so that it comes from swapped fields and is no model at all. The two arguments tell how many times commoner a
+    name must be to take in a variant.
     """
     counts = raw.groupBy("make_raw", "model_raw").count()
     make = F.coalesce(fold("make_raw"), F.lit(""))
@@ -53,8 +54,10 @@ def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_mak
     clusters = placed.groupBy("cluster_key").agg(
         plainest.model_raw.alias("standard_model"), F.sum("row_count").alias("cluster_rows")
     )
-    described = lookup(placed, clusters, ["cluster_key"])
-    return described.select("model_raw", "row_count", "cluster_key", "standard_model", "cluster_rows")
+    makes = texts.groupBy(F.col("make").alias("cluster_key")).agg(F.sum("count").alias("rows_as_make"))
+    described = lookup(placed, clusters.join(makes, "cluster_key", "left"), ["cluster_key"])
+    is_make = is_true(F.col("rows_as_make") > F.col("cluster_rows")).alias("is_make")
+    return described.select("model_raw", "row_count", "cluster_key", "standard_model", "cluster_rows", is_make)
 
 
 def _variant_links(texts: DataFrame, within_make: float, across_makes: float) -> DataFrame:
