@@ -1,209 +1,146 @@
 """Run a job from the command line. The exit status is 0 only if the job succeeded."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from forecourt.columns import RAW_COLUMNS
-from forecourt.operators.cleaning import clean, parse_watermark
-from forecourt.operators.feed_gates import enforce_file_gates
-from forecourt.operators.versions import landed_between
-from forecourt.plans import etl, statistics
-from forecourt.plans.backlog import Backlog
-from forecourt.plans.daily import run_daily
-from forecourt.plans.incremental import IncrementalLoad
-from forecourt.plans.live import LiveAdverts, RunningMakeStats
+from pyspark.sql import SparkSession
+
+from forecourt import commands
+from forecourt.operators.cleaning import parse_watermark
+from forecourt.operators.load_testing import HOT_SHARE, SEED, STRESS_FACTOR
+from forecourt.queries.index import QUERIES
 from forecourt.rules import Rules
 from forecourt.session import build_session
-from forecourt.sinks.compaction import TARGET_FILE_BYTES, compact_year_folders
+from forecourt.sinks.compaction import TARGET_FILE_BYTES
 from forecourt.sinks.warehouse import WarehouseTable
-from forecourt.sources.csv_folder import folder_feed
-from forecourt.sources.feeds import Feed, read_records, upload_feed
-from forecourt.sources.tables import read_table, stream_table
-from forecourt.streaming import dashboards, ingest, live, price_cuts, sale_matches
 
 log = logging.getLogger(__name__)
 
-Options = argparse.Namespace
-
-
-def validate(spark: SparkSession, options: Options) -> None:
-    """Put the files through the raw gates, and fail on the first that is rejected."""
-    enforce_file_gates(_feed(spark, options).lines(), _rules(options))
-
-
-def load(spark: SparkSession, options: Options) -> None:
-    """Clean, gate and curate the records, overwrite the year folders and reload the warehouse table."""
-    etl.run_etl(_records(spark, options), options.output, _table(options), _rules(options), options.watermark)
-
-
-def stats(spark: SparkSession, options: Options) -> None:
-    """Deliver price and mileage statistics per make as one file."""
-    statistics.run_make_stats(clean(_records(spark, options)), options.output)
-
-
-def stress(spark: SparkSession, options: Options) -> None:
-    """Deliver the same statistics for inflated data that is skewed towards one make."""
-    cleaned = clean(_records(spark, options))
-    statistics.run_stress_test(cleaned, options.output, options.hot_make, options.factor, options.share, options.seed)
+Command = Callable[[SparkSession, Namespace], None]
+OptionGroup = Callable[[ArgumentParser], None]
 
+_DEFAULT = "default: %(default)s"
 
-def daily(spark: SparkSession, options: Options) -> None:
-    """Validate the files, load those that pass, then deliver their statistics."""
-    log.info("%s", run_daily(_feed(spark, options), options.output, _table(options), _rules(options), options.watermark))
-
-
-def backlog(spark: SparkSession, options: Options) -> None:
-    """Gate and load each file that the ledger does not list yet."""
-    feed = _feed(spark, options)
-    Backlog(spark, options.output, _rules(options), id_type=dict(feed.files.dtypes)["file_id"]).run(feed)
-
-
-def quarantine(spark: SparkSession, options: Options) -> None:
-    """Write usable rows to OUTPUT/accepted, and the others with their reasons to OUTPUT/rejected."""
-    records = _records(spark, options)
-    etl.split_off_rejects(records, f"{options.output}/accepted", f"{options.output}/rejected", _rules(options))
+# What INPUT can be. Only files that each bring their own header can go through the raw gates.
+_FILE_SOURCES = {
+    "csv": "CSV files, each under its own header",
+    "feed_files": "the folder that holds the table of uploads",
+}
+_RECORD_SOURCES = {
+    **_FILE_SOURCES,
+    "export": "CSV files that all have the same header",
+    "raw_listings": "the folder that holds the table of landed adverts",
+}
 
 
-def refresh(spark: SparkSession, options: Options) -> None:
-    """Replace only the year folders from the watermark on."""
-    etl.refresh_recent_years(_records(spark, options), options.output, _rules(options), options.watermark)
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status. Faulty ones fail before Spark starts."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
+    try:
+        options.run(build_session(f"forecourt {options.job}"), options)
+    except Exception:
+        log.exception("The job %s failed", options.job)
+        return 1
+    log.info("The job %s is complete", options.job)
+    return 0
 
 
-def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the year folders at INPUT into OUTPUT, in fewer and larger files."""
-    compact_year_folders(spark, options.input, options.output, options.file_bytes)
+def build_parser() -> ArgumentParser:
+    """The jobs and their options."""
+    parser = ArgumentParser(prog="forecourt", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
+    def add(run: Command, *groups: OptionGroup) -> ArgumentParser:
+        job = jobs.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        job.set_defaults(run=run)
+        job.add_argument("--input", required=True, help="the files, or the folder that holds the tables")
+        for add_options in groups:
+            add_options(job)
+        return job
 
-def incremental(spark: SparkSession, options: Options) -> None:
-    """Append the adverts that have landed since the last run."""
-    IncrementalLoad(spark, options.output).run(read_table(spark, options.input, "raw_listings"), _rules(options))
+    add(commands.validate, _files, _rules)
+    add(commands.load, _records, _output, _watermark, _warehouse, _rules)
+    add(commands.stats, _records, _output)
+    add(commands.stress, _records, _output, _inflation)
+    add(commands.daily, _files, _output, _watermark, _warehouse, _rules)
+    add(commands.backlog, _files, _output, _rules)
+    add(commands.quarantine, _records, _output, _rules)
+    add(commands.refresh, _records, _output, _watermark, _rules)
+    add(commands.incremental, _output, _rules)
+    add(commands.upsert, _output, _since, _rules)
+    add(commands.running_stats, _output, _since, _rules)
+    add(commands.train_prices, _output, _rules)
 
+    scoring = add(commands.score_prices, _output, _rules)
+    scoring.add_argument("--model", required=True, help="the folder that train-prices wrote to")
 
-def upsert(spark: SparkSession, options: Options) -> None:
-    """Merge newly landed versions and removals into the table of live adverts."""
-    rules = _rules(options)
-    raw, removals = (_landed(spark, options, rules, name) for name in ("raw_listings", "listing_removals"))
-    LiveAdverts(spark, options.output).merge(raw, removals, rules)
+    compaction = add(commands.compact, _output)
+    compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help=_DEFAULT)
 
+    report = add(commands.report, _output)
+    report.add_argument("name", choices=sorted(QUERIES), metavar="QUERY", help="one of %(choices)s")
 
-def running_stats(spark: SparkSession, options: Options) -> None:
-    """Bring the stored statistics of the newest advert versions up to date with newly landed ones."""
-    rules = _rules(options)
-    RunningMakeStats(spark, options.output).update(_landed(spark, options, rules, "raw_listings"), rules)
+    stream = add(commands.stream, _output, _rules)
+    stream.add_argument("name", choices=list(commands.STREAMS), metavar="STREAM", help="one of %(choices)s")
+    stream.add_argument("--every", metavar="INTERVAL", help='time between micro-batches, such as "5 minutes"')
+    return parser
 
 
-def stream(spark: SparkSession, options: Options) -> None:
-    """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    rules = {"rules": _rules(options)}
-    start, tables, settings = _STREAMS[options.name]
-    inputs = (stream_table(spark, options.input, name) for name in tables)
-    start(*inputs, options.output, every=options.every, **(rules if settings else {})).awaitTermination()
+def _files(job: ArgumentParser) -> None:
+    _source(job, _FILE_SOURCES)
 
 
-# Each stream's start function, its input tables and whether it takes the rules.
-_STREAMS = {
-    "feed-ingest": (ingest.start_feed_ingest, ["feed_files"], True),
-    "curate": (ingest.start_curating, ["raw_listings"], True),
-    "drop-resends": (ingest.start_dropping_resends, ["raw_listings"], False),
-    "make-stats": (dashboards.start_make_stats, ["raw_listings"], False),
-    "gate-windows": (dashboards.start_gate_windows, ["raw_listings"], True),
-    "upsert": (live.start_upserting, ["raw_listings", "listing_removals"], True),
-    "price-cuts": (price_cuts.start_price_cuts, ["raw_listings"], True),
-    "sale-matches": (sale_matches.start_sale_matches, ["raw_listings", "listing_removals"], True),
-}
+def _records(job: ArgumentParser) -> None:
+    _source(job, _RECORD_SOURCES)
 
-_SOURCE_HELP = "read INPUT as CSV files (the default), or read this table in the folder INPUT"
-_OPTIONS = {
-    "files": ("--source", {"choices": ["csv", "feed_files"], "default": "csv", "help": _SOURCE_HELP}),
-    "records": ("--source", {"choices": ["csv", "feed_files", "raw_listings"], "default": "csv", "help": _SOURCE_HELP}),
-    "output": ("--output", {"required": True, "help": "the folder to write to"}),
-    "run_time": ("--run-time", {"type": datetime.fromisoformat, "help": "ISO time, UTC unless stated; default: now"}),
-    "watermark": ("--watermark", {"metavar": "YYYY-MM-DD"}),
-    "table": ("--table", {"default": WarehouseTable.name, "help": "the warehouse table; default: %(default)s"}),
-    "table_location": ("--table-location", {"help": "where its files go; default: left to the catalog"}),
-    "table_format": ("--table-format", {"default": WarehouseTable.format, "help": "default: %(default)s"}),
-    "since": ("--since", {"type": datetime.fromisoformat, "help": "skip rows that landed before this ISO time"}),
-    "hot_make": ("--hot-make", {"required": True, "help": "the make that copies are moved to"}),
-    "factor": ("--factor", {"type": int, "default": 2000, "help": "copies of each row; default: %(default)s"}),
-    "share": ("--share", {"type": float, "default": 0.8, "help": "the share that is moved; default: %(default)s"}),
-    "seed": ("--seed", {"type": int, "default": 42}),
-    "file_bytes": ("--file-bytes", {"type": int, "default": TARGET_FILE_BYTES, "help": "default: %(default)s"}),
-    "name": ("name", {"choices": list(_STREAMS)}),
-    "every": ("--every", {"metavar": "INTERVAL", "help": 'time between micro-batches, such as "5 minutes"'}),
-}
-_WAREHOUSE = ("watermark", "table", "table_location", "table_format")
-_JOBS: dict[Callable[[SparkSession, Options], None], tuple[str, ...]] = {
-    validate: ("files", "run_time"),
-    load: ("records", "output", "run_time", *_WAREHOUSE),
-    stats: ("records", "output"),
-    stress: ("records", "output", "hot_make", "factor", "share", "seed"),
-    daily: ("files", "output", "run_time", *_WAREHOUSE),
-    backlog: ("files", "output", "run_time"),
-    quarantine: ("records", "output", "run_time"),
-    refresh: ("records", "output", "run_time", "watermark"),
-    compact: ("output", "file_bytes"),
-    incremental: ("output", "run_time"),
-    upsert: ("output", "run_time", "since"),
-    running_stats: ("output", "run_time", "since"),
-    stream: ("name", "output", "run_time", "every"),
-}
 
+def _source(job: ArgumentParser, sources: dict[str, str]) -> None:
+    meanings = "; ".join(f"{name}: {meaning}" for name, meaning in sources.items())
+    job.add_argument("--source", choices=list(sources), default="csv", help=f"what INPUT is ({meanings}); {_DEFAULT}")
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
-    """The chosen ``job`` and its options. A faulty option ends the process before Spark is started."""
-    parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job, keys in _JOBS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.add_argument("--input", required=True, help="the files, or the folder that holds the tables")
-        for flag, settings in map(_OPTIONS.get, keys):
-            command.add_argument(flag, **settings)
-        command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    try:
-        parse_watermark(getattr(options, "watermark", None))
-    except ValueError as error:
-        parser.error(str(error))
-    return options
 
+def _output(job: ArgumentParser) -> None:
+    job.add_argument("--output", required=True, help="the folder to write to")
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    options = parse_arguments(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("forecourt").setLevel(logging.INFO)
-    try:
-        options.job(build_session(f"forecourt {options.job.__name__}"), options)
-    except Exception:
-        log.exception("The job %s failed", options.job.__name__)
-        return 1
-    log.info("The job %s is complete", options.job.__name__)
-    return 0
 
+def _watermark(job: ArgumentParser) -> None:
+    def checked(text: str) -> str:
+        try:
+            parse_watermark(text)
+        except ValueError as error:
+            raise ArgumentTypeError(str(error)) from None
+        return text
 
-def _rules(options: Options) -> Rules:
-    return Rules(options.run_time) if options.run_time else Rules()
+    job.add_argument("--watermark", type=checked, metavar="YYYY-MM-DD", help="default: none, which keeps every row")
 
 
-def _table(options: Options) -> WarehouseTable:
-    return WarehouseTable(options.table, options.table_location, options.table_format)
+def _since(job: ArgumentParser) -> None:
+    job.add_argument("--since", type=datetime.fromisoformat, help="skip rows that landed before this ISO time")
 
 
-def _feed(spark: SparkSession, options: Options) -> Feed:
-    if options.source == "csv":
-        return folder_feed(spark, options.input)
-    return upload_feed(read_table(spark, options.input, "feed_files"))
+def _warehouse(job: ArgumentParser) -> None:
+    group = job.add_argument_group("warehouse table")
+    group.add_argument("--table", default=WarehouseTable.name, help=_DEFAULT)
+    group.add_argument("--table-location", help="where its files go; default: left to the catalog")
+    group.add_argument("--table-format", default=WarehouseTable.format, help=_DEFAULT)
 
 
-def _records(spark: SparkSession, options: Options) -> DataFrame:
-    landed = options.source == "raw_listings"
-    records = read_table(spark, options.input, "raw_listings") if landed else read_records(_feed(spark, options).lines())
-    return records.select(*RAW_COLUMNS)
+def _inflation(job: ArgumentParser) -> None:
+    group = job.add_argument_group("inflation")
+    group.add_argument("--hot-make", help="the make that copies are moved to; default: the commonest")
+    group.add_argument("--factor", type=int, default=STRESS_FACTOR, help=f"copies of each row; {_DEFAULT}")
+    group.add_argument("--share", type=float, default=HOT_SHARE, help=f"the share that is moved; {_DEFAULT}")
+    group.add_argument("--seed", type=int, default=SEED, help=_DEFAULT)
 
 
-def _landed(spark: SparkSession, options: Options, rules: Rules, table: str) -> DataFrame:
-    return landed_between(read_table(spark, options.input, table), options.since, rules.run_time)
+def _rules(job: ArgumentParser) -> None:
+    group, defaults = job.add_argument_group("rules", "A time without a zone is UTC. Bounds are inclusive."), Rules()
+    for rule in fields(Rules):
+        parse, hint = (datetime.fromisoformat, "default: now") if rule.type is datetime else (rule.type, _DEFAULT)
+        flag = f"--{rule.name.replace('_', '-')}"
+        group.add_argument(flag, type=parse, default=getattr(defaults, rule.name), help=hint)

@@ -34,14 +34,17 @@ def run_make_stats(cleaned: DataFrame, output: str) -> int:
 def run_stress_test(
     cleaned: DataFrame,
     output: str,
-    hot_make: str,
+    hot_make: str | None = None,
     factor: int = STRESS_FACTOR,
     share: float = HOT_SHARE,
     seed: int = SEED,
 ) -> StressReport:
-    """Deliver the statistics of ``factor`` copies of every row, of which ``share`` are moved to one make."""
+    """Deliver the statistics of ``factor`` copies of every row, of which ``share`` are moved to one make.
+
+    Without a ``hot_make`` they move to the make that is already the commonest.
+    """
     cars = cleaned.select("car_make", "year", "price_usd", "mileage_km")
-    copies = skewed_copy_counts(cars, hot_make, factor, share, seed)
+    copies = skewed_copy_counts(cars, hot_make or _commonest_make(cars), factor, share, seed)
     partials = materialize(partial_make_stats(copies, "year", "copies", weight=F.col("copies")))
     makes = overwrite_single_file(combine_make_stats(partials), output)
 
@@ -50,3 +53,10 @@ def run_stress_test(
     report = StressReport(makes, int(pairs or 0), partials.select("car_make", "year").distinct().count())
     log.info("Stress test: %s", report)
     return report
+
+
+def _commonest_make(cars: DataFrame) -> str:
+    top = cars.where("car_make IS NOT NULL").groupBy("car_make").count().orderBy(F.desc("count"), "car_make").first()
+    if top is None:
+        raise ValueError("No row has a make that copies could be moved to")
+    return top.car_make

@@ -116,7 +116,8 @@ repaired AS (
         if(regexp_full_match(y, '''?[0-9][0-9]'), y[-2:]::INT + if(y[-2:] <= '24', 2000, 1900), year) AS new_year,
         CASE WHEN starts_with(p, '-') THEN NULL WHEN ends_with(p, 'k') THEN price_usd::DOUBLE * 1000
             ELSE price_usd::DOUBLE END AS new_price,
-        CASE WHEN starts_with(m, '-') OR contains(m, '$') THEN NULL WHEN ends_with(m, 'k') THEN mileage_km::DOUBLE * 1000
+        CASE WHEN starts_with(m, '-') OR contains(m, '$') THEN NULL
+            WHEN ends_with(m, 'k') THEN mileage_km::DOUBLE * 1000
             WHEN ends_with(m, 'miles') THEN mileage_km::DOUBLE * 1.609 ELSE mileage_km::DOUBLE END AS new_mileage,
         coalesce(list_position(['one', 'two', 'three', 'four', 'five', 'six', 'seven', 'eight', 'nine'], o), num_owners)
             AS new_owners

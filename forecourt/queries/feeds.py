@@ -163,7 +163,8 @@ def feed_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_MISSED_DAYS_SQL = f"""
-WITH sent AS (SELECT seller_id, {sql.run_date(sql.utc("landed_at"))} AS day FROM feed_files WHERE seller_id IS NOT NULL),
+WITH sent AS (
+    SELECT seller_id, {sql.run_date(sql.utc("landed_at"))} AS day FROM feed_files WHERE seller_id IS NOT NULL),
 due AS (
     SELECT seller_id, unnest(generate_series(min(day), DATE '2024-12-01', INTERVAL 1 DAY))::DATE AS day
     FROM sent GROUP BY seller_id),

@@ -1,7 +1,6 @@
 """Queries that run a batch job into a scratch folder and return what it wrote."""
 
 import logging
-import uuid
 from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
@@ -29,12 +28,13 @@ from forecourt.queries.period import (
     cleaned_rows,
     curated_rows,
     feed_lines,
+    load_scratch_table,
     raw_rows,
+    scratch_table,
 )
 from forecourt.rules import RUN_HOUR, Rules
 from forecourt.scratch import scratch_folder
 from forecourt.sinks.folders import overwrite_year_folders, read_folder
-from forecourt.sinks.warehouse import WarehouseTable
 from forecourt.sources.feeds import read_records, upload_feed
 from forecourt.sources.literals import no_rows
 from forecourt.sources.tables import read_table
@@ -44,14 +44,7 @@ log = logging.getLogger(__name__)
 
 def listings_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table that the main job loads from all readable files. No rows if a gate stops the job."""
-    folder = scratch_folder(spark, "etl")
-    table = _table_in(folder)
-    try:
-        etl.run_etl(read_records(feed_lines(spark, data_dir)), f"{folder}/listings", table, RULES, WATERMARK)
-    except GateError as failure:
-        log.error("Nothing was loaded. %s", failure)
-        return no_rows(spark, CURATED_SCHEMA)
-    return table.read(spark).select(*CURATED_COLUMNS)
+    return load_scratch_table(read_records(feed_lines(spark, data_dir)))
 
 
 LISTINGS_ETL_SQL = f"""
@@ -64,7 +57,7 @@ WHERE (SELECT {sql.PASSES_CLEAN_GATES} FROM cleaned) AND audit_timestamp >= '202
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's two outputs side by side, per make. No rows if a gate stops the run."""
     folder = scratch_folder(spark, "daily")
-    table = _table_in(folder)
+    table = scratch_table(folder)
     try:
         run_daily(upload_feed(read_table(spark, data_dir, "feed_files")), folder, table, RULES, WATERMARK)
         listings = table.read(spark)
@@ -87,7 +80,7 @@ FROM cleaned WHERE (SELECT {sql.PASSES_CLEAN_GATES} FROM cleaned) GROUP BY car_m
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the warehouse table after the landed adverts have been published through year folders."""
     folder = scratch_folder(spark, "warehouse")
-    table = _table_in(folder)
+    table = scratch_table(folder)
     etl.publish(curated_rows(spark, data_dir).select("record_id", *CURATED_COLUMNS), f"{folder}/listings", table)
     groups = table.read(spark).groupBy("listing_year", "car_make", "fuel_type")
     return groups.agg(F.count("*").alias("row_count"), F.sum("price_usd").alias("price_total"))
@@ -95,7 +88,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WAREHOUSE_LOAD_SQL = f"""
 WITH {sql.LISTINGS}
-SELECT year(listing_date)::INT AS listing_year, car_make, fuel_type, count(*) AS row_count, sum(price_usd) AS price_total
+SELECT year(listing_date)::INT AS listing_year, car_make, fuel_type, count(*) AS row_count,
+    sum(price_usd) AS price_total
 FROM curated GROUP BY ALL
 """
 
@@ -151,7 +145,8 @@ def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERMARK_INCREMENTAL_LOAD_SQL = f"""
 WITH {sql.LISTINGS},
-runs (run_time) AS (VALUES (TIMESTAMP '2024-10-15 06:00'), (TIMESTAMP '2024-11-01 06:00'), (TIMESTAMP '2024-12-01 06:00'))
+runs (run_time) AS (
+    VALUES (TIMESTAMP '2024-10-15 06:00'), (TIMESTAMP '2024-11-01 06:00'), (TIMESTAMP '2024-12-01 06:00'))
 SELECT record_id, {sql.CURATED}
 FROM (SELECT * REPLACE ((SELECT min(run_time) FROM runs WHERE run_time > landed_at) AS audit_timestamp) FROM curated)
 WHERE audit_timestamp IS NOT NULL
@@ -200,10 +195,5 @@ FROM curated WHERE year >= 2020 OR landed_at < '2024-11-01 06:00' GROUP BY year
 """
 
 
-def _table_in(folder: str) -> WarehouseTable:
-    """A table of a fresh name, so that no table of the user's is replaced."""
-    return WarehouseTable(f"car_listings_{uuid.uuid4().hex}", f"{folder}/warehouse")
-
-
 def _run_on(day: datetime) -> Rules:
     return replace(RULES, run_time=day.replace(hour=RUN_HOUR))

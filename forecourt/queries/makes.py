@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import estimates, load_testing, makes
 from forecourt.operators.joins import self_join_size
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import cleaned_rows, curated_rows
+from forecourt.queries.period import HOT_MAKE, cleaned_rows, curated_rows
 
 
 def make_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,12 @@ SELECT record_id, car_make, year, price_usd FROM (SELECT *, unnest(range(100)) F
 """
 
 
+def skewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten numbered copies of every cleaned row, four fifths of them moved to one make, to load-test joins."""
+    copies = load_testing.force_skew(load_testing.replicate(cleaned_rows(spark, data_dir), factor=10), HOT_MAKE)
+    return copies.select("record_id", "copy_no", "car_make", "year", "price_usd", "mileage_km")
+
+
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five scores that weigh price ever more heavily against mileage."""
     cars = cleaned_rows(spark, data_dir).select("record_id", "price_usd", "mileage_km")

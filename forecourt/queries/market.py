@@ -130,7 +130,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_DIFF_SQL = f"""
 WITH {sql.LISTINGS}, earlier AS ({sql.live("landed_at < '2024-11-01'")}), later AS ({sql.live("true")})
 SELECT listing_id,
-    CASE WHEN earlier.year IS NULL THEN 'added' WHEN later.year IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN earlier.year IS NULL THEN 'added' WHEN later.year IS NULL THEN 'removed'
+        ELSE 'changed' END AS change_kind,
     nullif(concat_ws(',', {", ".join(f"if(earlier.{c} <> later.{c}, '{c}', NULL)" for c in sql.CRITICAL_CLEANED)}), '')
         AS changed_columns,
     earlier.price_usd AS old_price, later.price_usd AS new_price
@@ -164,12 +165,14 @@ def daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_STOCK_SQL = f"""
 WITH {sql.LISTINGS},
 moments AS (
-    SELECT unnest(generate_series(TIMESTAMP '2024-10-02 06:00', TIMESTAMP '2024-12-01 06:00', INTERVAL 1 DAY)) AS moment),
+    SELECT unnest(generate_series(TIMESTAMP '2024-10-02 06:00', TIMESTAMP '2024-12-01 06:00', INTERVAL 1 DAY))
+        AS moment),
 shown AS (
     SELECT moment, listing_id, seller_id, posted_at, price_usd FROM moments JOIN curated ON posted_at <= moment
     QUALIFY row_number() OVER (PARTITION BY moment, listing_id ORDER BY posted_at DESC, record_id DESC) = 1)
 SELECT moment::DATE AS stock_date, market_area, count(*) AS live_listings, sum(price_usd) AS stock_value
 FROM shown LEFT JOIN sellers USING (seller_id)
-WHERE NOT EXISTS (FROM removals WHERE removals.listing_id = shown.listing_id AND removed_at BETWEEN posted_at AND moment)
+WHERE NOT EXISTS (
+    FROM removals WHERE removals.listing_id = shown.listing_id AND removed_at BETWEEN posted_at AND moment)
 GROUP BY ALL
 """

@@ -1,15 +1,25 @@
-"""The reporting period of the ready-made queries, and the rows that most of them start from."""
+"""The reporting period of the ready-made queries, and the steps that several of them share."""
 
+import logging
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA
 from forecourt.operators.cleaning import clean, curate
+from forecourt.operators.gates import GateError
 from forecourt.operators.versions import latest
+from forecourt.plans.etl import run_etl
 from forecourt.rules import RUN_HOUR, Rules
+from forecourt.scratch import scratch_folder
+from forecourt.sinks.warehouse import WarehouseTable
 from forecourt.sources.feeds import upload_feed, upload_headers
+from forecourt.sources.literals import no_rows
 from forecourt.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 RULES = Rules(run_time=datetime(2024, 12, 1, RUN_HOUR, tzinfo=UTC))
 WATERMARK = "2020-01-01"
 FIRST_STOCK_DATE = date(2024, 10, 2)
@@ -51,3 +61,21 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files with their headers."""
     return upload_headers(read_table(spark, data_dir, "feed_files"))
+
+
+def scratch_table(folder: str) -> WarehouseTable:
+    """A table of a fresh name, so that no table of the user's is replaced."""
+    return WarehouseTable(f"car_listings_{uuid.uuid4().hex}", f"{folder}/warehouse")
+
+
+def load_scratch_table(records: DataFrame) -> DataFrame:
+    """Run the main job into a scratch table and return its rows. There are none if a gate stops the job."""
+    spark = records.sparkSession
+    folder = scratch_folder(spark, "etl")
+    table = scratch_table(folder)
+    try:
+        run_etl(records, f"{folder}/listings", table, RULES, WATERMARK)
+    except GateError as failure:
+        log.error("Nothing was loaded. %s", failure)
+        return no_rows(spark, CURATED_SCHEMA)
+    return table.read(spark).select(*CURATED_COLUMNS)

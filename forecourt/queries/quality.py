@@ -22,7 +22,8 @@ def raw_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_GATE_REPORT_SQL = f"""
 WITH readings AS (
     SELECT unnest(range(1, 8))::INT AS check_no,
-        unnest(['min_rows', 'null_rate', 'null_rate', 'null_rate', 'null_rate', 'null_rate', 'year_valid']) AS check_name,
+        unnest(['min_rows', 'null_rate', 'null_rate', 'null_rate', 'null_rate', 'null_rate', 'year_valid'])
+            AS check_name,
         unnest([''] || {sql.EXPECTED_NAMES}[:5] || ['']) AS column_name,
         unnest([count(*), {", ".join(sql.share(sql.missing(name)) for name in sql.CRITICAL_RAW)},
             {sql.share(sql.HAS_FOUR_DIGITS)}]) AS value
