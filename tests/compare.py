@@ -32,6 +32,12 @@ def as_tuples(rows: Rows) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in rows]
 
 
+def as_dicts(rows: DataFrame) -> list[dict]:
+    """Like :func:`as_tuples`, with each value under its column's name."""
+    names = rows.columns
+    return [dict(zip(names, row, strict=True)) for row in as_tuples(rows)]
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
     actual, expected = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
