@@ -9,7 +9,7 @@ from forecourt.functions.dates import run_date, seconds_between
 from forecourt.functions.expressions import all_matches, evaluate_once, first_match, is_true
 from forecourt.functions.hashing import digest
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordered import SlicedOrder, minute_slice
+from forecourt.operators.ordered import SlicedOrder, time_slice
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
 from forecourt.sources.feeds import with_fields
@@ -71,7 +71,7 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 def schema_drift(headers: DataFrame) -> DataFrame:
     """Files whose header differs from that of the seller's file before: in its ``names``, or only in ``layout``."""
     sent = headers.where("seller_id IS NOT NULL AND size(header) > 0")
-    by_seller = SlicedOrder(["seller_id"], ["landed_at", "file_id"], minute_slice("landed_at"))
+    by_seller = SlicedOrder(["seller_id"], ["landed_at", "file_id"], time_slice(sent, "landed_at"))
     paired = by_seller.with_previous(sent, F.struct("file_id", "header"), "previous")
     changes = paired.where("header <> previous.header").selectExpr(
         "file_id",

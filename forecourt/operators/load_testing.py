@@ -33,11 +33,14 @@ def skewed_copy_counts(
     """Like :func:`replicate` and :func:`force_skew`, but with equal copies kept as one row and a count, ``copies``.
 
     How many of a row's copies move to the hot make is binomially distributed, so one draw per row stands in for one
-    per copy. The outcome has exactly the same distribution, and its cost does not grow with the factor. Rows need
-    no id; the draws repeat for the same input files and splits.
+    per copy. The outcome has exactly the same distribution, and its cost does not grow with the factor.
+
+    A retried task draws the same numbers. Rows straight from a scan are drawn for in their stored order; records of
+    a feed may come out of a shuffle in any order, so their draw follows from their file and number.
     """
     _require_positive(factor)
-    drawn = rows.withColumn("_draw", F.rand(seed))
+    from_feed = {"file_id", "record_no"} <= set(rows.columns)
+    drawn = rows.withColumn("_draw", keyed_uniform(seed, "file_id", "record_no") if from_feed else F.rand(seed))
     moved = drawn.withColumn("_moved", binomial_quantile(F.col("_draw"), factor, share))
     fates = F.stack(F.lit(2), "_own_make", factor - F.col("_moved"), F.lit(hot_make), "_moved")
     split = moved.withColumnRenamed("car_make", "_own_make").select("*", fates.alias("car_make", "copies"))

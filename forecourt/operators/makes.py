@@ -96,7 +96,7 @@ def compare_within_make(cleaned: DataFrame) -> DataFrame:
     """
     rows = cleaned.where("car_make IS NOT NULL")
     keys, count = ["car_make", "price_usd"], F.col("count")
-    running = SlicedOrder(["car_make"], ["price_usd"], magnitude_slice("price_usd")).with_running_sums(
+    running = SlicedOrder(["car_make"], ["price_usd"], magnitude_slice(rows, "price_usd")).with_running_sums(
         rows.groupBy(*keys).count(),
         partners=count,
         priced=F.when(F.isnotnull("price_usd"), count),

@@ -81,7 +81,7 @@ def nearest_comparables(adverts: DataFrame, count: int = 3) -> DataFrame:
         gap = F.abs(as_double(offer.mileage_km) - F.col("mileage_km"))
         return F.struct(gap.alias("gap"), offer.listing_id.alias("id"), offer.price_usd.alias("price"))
 
-    by_mileage = SlicedOrder(KIND_COLUMNS, ["mileage_km"], magnitude_slice("mileage_km"))
+    by_mileage = SlicedOrder(KIND_COLUMNS, ["mileage_km"], magnitude_slice(points, "mileage_km"))
     closest = F.slice(F.sort_array(F.transform(F.flatten("nearby"), compared)), 1, count + 1)
     shortlists = by_mileage.with_nearby(points, "offers", count, "nearby").select(*point, closest.alias("shortlist"))
     others = F.slice(F.filter("shortlist", lambda offer: offer.id != F.col("listing_id")), 1, count)

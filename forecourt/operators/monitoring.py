@@ -9,7 +9,7 @@ from forecourt.functions.dates import DAY_SECONDS, run_date, seconds_between, ut
 from forecourt.functions.expressions import sum_if
 from forecourt.operators.cleaning import with_cleaned
 from forecourt.operators.gates import Gates, first_failure, worst
-from forecourt.operators.ordered import SlicedOrder, minute_slice
+from forecourt.operators.ordered import SlicedOrder, time_slice
 from forecourt.operators.quantiles import covering_value, ranked_values
 from forecourt.operators.versions import is_before
 from forecourt.rules import Rules
@@ -93,7 +93,7 @@ def late_arrivals(raw: DataFrame, late_after_seconds: int = DAY_SECONDS) -> Data
     )
 
     deliveries = raw.groupBy("listing_id", "landed_at", "posted_at").count()
-    by_landing = SlicedOrder(["listing_id"], ["landed_at", "posted_at"], minute_slice("landed_at"))
+    by_landing = SlicedOrder(["listing_id"], ["landed_at", "posted_at"], time_slice(deliveries, "landed_at"))
     overtaken = (
         by_landing.with_running_maxima(deliveries, newest="posted_at")
         .groupBy(landed_date)

@@ -4,6 +4,8 @@ A window partitioned by a key sends all of that key's rows to a single task. Her
 *slices*, which are consecutive stretches of its order, and windows run inside a slice. What must cross slices
 travels through a second window that sees only the rows at the slices' edges. No task then holds more than one slice,
 or a few rows per slice, and the results equal those of the plain window.
+
+Finer slices hold fewer rows but have more edges, so their width follows the session's number of shuffle tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,26 +13,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import DAY_MICROS
 from forecourt.functions.expressions import ColumnOrName, as_double
 from forecourt.scratch import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _SLICE_OF_NULLS = -(1 << 62)
+_FEWEST_TASKS = 16
 
 
-def minute_slice(moment: str) -> Column:
-    """Slices for an order by time."""
-    return F.floor(F.unix_seconds(moment) / 60)
-
+def time_slice(rows: DataFrame, moment: str) -> Column:
+    """Slices for an order by time. Each day is cut into one slice per task."""
+    return F.floor(F.unix_micros(moment) / (DAY_MICROS / _task_count(rows)))
 
-def magnitude_slice(number: str) -> Column:
-    """Slices for an order by a number of any scale.
 
-    A slice spans 3% of its values' size, which for amounts above 1 is about half a million different 32-bit floats
-    at most, and the whole range of floats makes fewer than 6,000 slices.
-    """
-    return F.floor(F.signum(number) * F.log1p(F.abs(as_double(number))) * 32)
+def magnitude_slice(rows: DataFrame, number: str) -> Column:
+    """Slices for an order by a number of any scale. Each doubling of the number is cut into one slice per task."""
+    return F.floor(F.signum(number) * F.log2(1 + F.abs(as_double(number))) * _task_count(rows))
 
 
 class SlicedOrder:
@@ -179,3 +179,7 @@ def first_rows(rows: DataFrame, order: str, limit: int) -> DataFrame:
 
 def _mark_edges(sliced: DataFrame, is_edge: Column) -> DataFrame:
     return sliced.withColumn("_inner", F.when(~is_edge, F.col("_slice")))
+
+
+def _task_count(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)

@@ -20,7 +20,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     counts = rows.groupBy(*keys, value).count()
     ranks = F.when(F.isnotnull(value), F.col("count"))
-    running = SlicedOrder(keys, [value], magnitude_slice(value)).with_running_sums(counts, ranks=ranks)
+    running = SlicedOrder(keys, [value], magnitude_slice(counts, value)).with_running_sums(counts, ranks=ranks)
     ranked = running.withColumns({"first_rank": F.zeroifnull("ranks_before"), "rank_count": F.col("ranks_overall")})
     return ranked.drop("ranks_before", "ranks_overall")
 

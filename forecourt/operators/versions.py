@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.columns import CLEAN_COLUMNS, CRITICAL_COLUMNS
 from forecourt.functions.expressions import ColumnOrName, all_matches
 from forecourt.functions.text import empty_to_null, strip_lower
-from forecourt.operators.ordered import SlicedOrder, minute_slice
+from forecourt.operators.ordered import SlicedOrder, time_slice
 from forecourt.rules import as_utc
 
 VERSION_COLUMNS = ("record_id", "seller_id", "posted_at", *CLEAN_COLUMNS)
@@ -112,7 +112,7 @@ def price_history(curated: DataFrame) -> DataFrame:
     """Each advert's asking prices as periods from ``valid_from`` to ``valid_to``, which is null for the current one."""
     timed = curated.where("posted_at IS NOT NULL").withColumnRenamed("posted_at", "valid_from")
     prices = timed.groupBy("listing_id", "valid_from").agg(F.max_by("price_usd", "record_id").alias("price_usd"))
-    by_time = SlicedOrder(["listing_id"], ["valid_from"], minute_slice("valid_from"))
+    by_time = SlicedOrder(["listing_id"], ["valid_from"], time_slice(prices, "valid_from"))
     periods = by_time.runs(prices, "price_usd", previous="previous_price", end="valid_to")
     return periods.select("listing_id", "valid_from", "valid_to", "price_usd", "previous_price")
 

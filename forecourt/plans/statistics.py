@@ -43,8 +43,7 @@ def run_stress_test(
 
     Without a ``hot_make`` they move to the make that is already the commonest.
     """
-    cars = cleaned.select("car_make", "year", "price_usd", "mileage_km")
-    copies = skewed_copy_counts(cars, hot_make or _commonest_make(cars), factor, share, seed)
+    copies = skewed_copy_counts(cleaned, hot_make or _commonest_make(cleaned), factor, share, seed)
     partials = materialize(partial_make_stats(copies, "year", "copies", weight=F.col("copies")))
     makes = overwrite_single_file(combine_make_stats(partials), output)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordered import SlicedOrder, first_rows, magnitude_slice, with_count_ranks
+from forecourt.operators.ordered import SlicedOrder, first_rows, magnitude_slice, time_slice, with_count_ranks
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.sources.literals import local_rows
 from tests.compare import as_tuples, assert_same_rows
@@ -59,18 +59,23 @@ def test_running_aggregates(rows, sliced, running, aggregate):
     assert_same_rows(running(sliced, rows, amount="sparse"), expected)
 
 
-def test_one_group_is_spread_over_all_tasks(spark, configure):
+@pytest.mark.parametrize(
+    ("slices", "place"),
+    [(time_slice, "timestamp_seconds(id * 100)"), (time_slice, "timestamp_seconds(id * 10)"), (magnitude_slice, "id")],
+)
+def test_one_group_is_spread_over_all_tasks(spark, configure, slices, place):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    one_group = spark.range(8000).withColumn("key", F.lit("hot"))
-    paired = SlicedOrder(["key"], ["id"], F.floor(F.col("id") / 50)).with_previous(one_group, "id", "before")
+    one_group = spark.range(50_000).selectExpr("'hot' AS key", f"{place} AS place")
+    paired = SlicedOrder(["key"], ["place"], slices(one_group, "place")).with_previous(one_group, "place", "before")
     sizes = [size for _, size in paired.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()]
-    assert sum(sizes) == 7999
-    assert max(sizes) < 2000
+    assert sum(sizes) == 49_999
+    assert max(sizes) < 50_000 / 4
 
 
 def test_magnitude_slices_never_decrease(spark):
     numbers = [-3e38, -1e6, -1.0, -1e-9, 0.0, 1e-9, 0.5, 1.0, 12000.0, 12000.5, 3e38]
-    slices = as_tuples(local_rows(spark, zip(numbers), "number double").select(magnitude_slice("number")))
+    ascending = local_rows(spark, zip(numbers), "number double")
+    slices = as_tuples(ascending.select(magnitude_slice(ascending, "number")))
     assert slices == sorted(slices)
 
 
