@@ -12,12 +12,14 @@ from forecourt.columns import NUMERIC_FIELDS
 from forecourt.functions.expressions import add_up
 from forecourt.functions.hashing import key_hash
 from forecourt.functions.text import fold, shape, strip_lower
-from forecourt.models.kinds import kind_of, with_kind_figures
+from forecourt.models.kinds import with_kind_figures
 from forecourt.operators.cleaning import age, keep_usable, with_cleaned
 from forecourt.operators.versions import latest
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
 
+Aspects = dict[str, tuple[Column, Column]]
+
 _FORMAT_CLASSES = 1 << 16
 _MOST_OWNERS = 12
 _NUMBERS = tuple(field.clean for field in NUMERIC_FIELDS)
@@ -29,20 +31,12 @@ def suspicion_scores(raw: DataFrame, rules: Rules, flagged_share: float = 0.01)
     ``flagged`` marks about the given share of adverts with the highest scores, as the queue for manual checks.
     """
     adverts, aspects = materialize(_described_adverts(raw, rules)), _aspects(rules)
-    classes = (
-        F.struct(kind_of(name, [peers]).alias("peers"), kind_of(name, [peers, own_class]).alias("kind"))
-        for name, (peers, own_class) in aspects.items()
-    )
-    # An aspect has a bounded number of classes, and so has each partition of this window.
-    counts = adverts.select(F.inline(F.array(*classes))).groupBy("peers", "kind").count()
-    surprise = F.ln((F.max("count").over(Window.partitionBy("peers")) + 1) / (F.col("count") + 1))
-    surprises = materialize(counts.select("kind", surprise.alias("surprise")))
+    judged = with_kind_figures(adverts, aspects, materialize(_surprises(adverts, aspects)))
 
     score = add_up(F.col(name).surprise for name in aspects)
     greatest = F.greatest(*(F.struct(f"{name}.surprise", F.lit(name).alias("aspect")) for name in aspects))
-    scored = with_kind_figures(adverts, aspects, surprises).select(
-        "listing_id", *_NUMBERS, score.alias("score"), F.when(score > 0, greatest.aspect).alias("main_reason")
-    )
+    main_reason = F.when(score > 0, greatest.aspect).alias("main_reason")
+    scored = materialize(judged.select("listing_id", *_NUMBERS, score.alias("score"), main_reason))
     bar = scored.agg(F.percentile_approx("score", 1 - flagged_share)).scalar()
     return scored.withColumn("flagged", F.col("score") > bar)
 
@@ -59,14 +53,26 @@ def _described_adverts(raw: DataFrame, rules: Rules) -> DataFrame:
     return newest.select("listing_id", *_NUMBERS, model, *formats)
 
 
-def _aspects(rules: Rules) -> dict[str, tuple[Column, Column]]:
+def _surprises(adverts: DataFrame, aspects: Aspects) -> DataFrame:
+    """The ``surprise`` of each class among its peers, as a ``kind`` at the aspect's ``level``."""
+    classes = (
+        F.struct(F.lit(level).alias("level"), key_hash(peers).alias("peers"), key_hash(peers, own_class).alias("kind"))
+        for level, (peers, own_class) in enumerate(aspects.values())
+    )
+    counts = adverts.select(F.inline(F.array(*classes))).groupBy("level", "peers", "kind").count()
+    # An aspect has a bounded number of classes, and so has each partition of this window.
+    commonest = F.max("count").over(Window.partitionBy("level", "peers"))
+    return counts.select("level", "kind", F.ln((commonest + 1) / (F.col("count") + 1)).alias("surprise"))
+
+
+def _aspects(rules: Rules) -> Aspects:
     """Each aspect as the advert's group of peers, and its class among them."""
     age_group, price_class = F.floor(2 * F.sqrt(age(rules))), F.floor(2 * F.ln("price_usd"))
     owners = F.col("num_owners")
     return {
-        "price_for_model": (F.struct("model", age_group), price_class),
         "price_for_age": (age_group, price_class),
         "mileage_for_age": (age_group, F.floor(2 * F.log1p("mileage_km"))),
         "owners_for_age": (age_group, F.when(owners > _MOST_OWNERS, _MOST_OWNERS + 1).otherwise(owners)),
         **{f"rare_{field.label}_format": (F.lit(0), F.col(f"{field.label}_format")) for field in NUMERIC_FIELDS},
+        "price_for_model": (F.struct("model", age_group), price_class),
     }

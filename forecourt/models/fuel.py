@@ -1,7 +1,8 @@
 """A car's likely fuel from its make, model and year.
 
 Every kind of car that an advert belongs to votes for its commonest fuel, and the most confident vote wins. Confidence
-is that fuel's share of the kind, discounted where the kind has few adverts.
+is that fuel's share of the kind, discounted where the kind has few adverts. A car of no known kind gets the fuel
+that most kinds vote for.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from forecourt.models.kinds import CAR_LEVELS, by_kind, with_kind_figures
 from forecourt.operators.names import with_name_keys
 from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 
-_LEVELS = {"of_all": [], "of_year": ["year"], **CAR_LEVELS}
+_LEVELS = {"of_year": ["year"], **CAR_LEVELS}
 
 # Every kind counts as having this many more adverts, of some other fuel.
 _DOUBT = 0.5
@@ -29,8 +30,8 @@ class FuelModel:
     def train(cls, adverts: DataFrame, folder: str) -> "FuelModel":
         """Fit the model to the adverts that have a ``known_fuel`` and save it in ``folder``."""
         labelled = with_name_keys(adverts.where("known_fuel IS NOT NULL"))
-        counts = by_kind(labelled, _LEVELS, "known_fuel").groupBy("kind", "known_fuel").count()
-        votes = counts.groupBy("kind").agg(
+        counts = by_kind(labelled, _LEVELS, "known_fuel").groupBy("level", "kind", "known_fuel").count()
+        votes = counts.groupBy("level", "kind").agg(
             (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
             F.min(F.struct(-F.col("count"), "known_fuel")).known_fuel.alias("fuel"),
         )
@@ -45,7 +46,8 @@ class FuelModel:
     def score(self, adverts: DataFrame) -> DataFrame:
         """Add ``predicted_fuel``, which is null only if the model was trained on nothing."""
         voted = with_kind_figures(with_name_keys(adverts), _LEVELS, self.votes)
-        return voted.select(*adverts.columns, F.greatest(*_LEVELS).fuel.alias("predicted_fuel"))
+        usual_vote = self.votes.agg(F.mode("fuel", deterministic=True)).scalar()
+        return voted.select(*adverts.columns, F.coalesce(F.greatest(*_LEVELS).fuel, usual_vote).alias("predicted_fuel"))
 
 
 def held_out_accuracy(scored: DataFrame) -> Row:

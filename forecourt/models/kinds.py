@@ -2,34 +2,34 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName
 from forecourt.functions.hashing import key_hash
 from forecourt.operators.names import NAME_KEYS
 
-# Each level's name, with the values that make a kind at that level.
+# Each level's name, with the values that make a kind at that level. A kind is stored as a 64-bit hash of them.
 Levels = Mapping[str, Sequence[ColumnOrName]]
 
 # From the widest kind to the narrowest.
 CAR_LEVELS: Levels = {"of_make": ["make_key"], "of_model": ["model_key"], "of_both": NAME_KEYS}
 
 
-def kind_of(level: str, values: Sequence[ColumnOrName]) -> Column:
-    """A 64-bit number that stands for the values at a level, however long their texts are."""
-    return key_hash(F.lit(level), *values)
-
-
 def by_kind(rows: DataFrame, levels: Levels, *values: str) -> DataFrame:
-    """Each row's ``values`` once per level, beside the number of its ``kind`` at that level."""
-    return rows.select(*values, F.explode(F.array(*(kind_of(*level) for level in levels.items()))).alias("kind"))
+    """Each row's ``values`` once per level, beside the ``level``'s number and that of the row's ``kind`` there."""
+    kinds = F.array(*(key_hash(*kind) for kind in levels.values()))
+    return rows.select(*values, F.posexplode(kinds).alias("level", "kind"))
 
 
 def with_kind_figures(rows: DataFrame, levels: Levels, figures: DataFrame) -> DataFrame:
-    """Add a struct per level with the row of the stored table ``figures`` for that ``kind``; null if it is unseen."""
-    packed = F.struct(*(name for name in figures.columns if name != "kind"))
-    for level, values in levels.items():
-        keyed = rows.withColumn("kind", kind_of(level, values))
-        rows = keyed.join(figures.select("kind", packed.alias(level)), "kind", "left").drop("kind")
+    """Add a struct per level with the row of the stored table ``figures`` for that ``kind``; null if it is unseen.
+
+    Each level is joined on its own, the narrowest first. Even if that one is too large to broadcast, adaptive
+    execution has by then measured the wider ones, and needs no further shuffle for those that are small.
+    """
+    packed = F.struct(*(name for name in figures.columns if name not in ("level", "kind")))
+    for number, (name, values) in reversed(list(enumerate(levels.items()))):
+        of_level = figures.where(F.col("level") == number).select("kind", packed.alias(name))
+        rows = rows.withColumn("kind", key_hash(*values)).join(of_level, "kind", "left").drop("kind")
     return rows

@@ -37,7 +37,7 @@ class PriceModel:
         terms, log_price = _terms(rules.current_year), F.ln("price_usd")
         weights = _least_squares(adverts, terms, log_price)
         residuals = with_name_keys(adverts).withColumn("residual", log_price - _trend(terms, weights))
-        kinds = by_kind(residuals, CAR_LEVELS, "residual").groupBy("kind")
+        kinds = by_kind(residuals, CAR_LEVELS, "residual").groupBy("level", "kind")
         premiums = kinds.agg(F.count("*").alias("adverts"), F.sum("residual").alias("total"))
         publish_snapshot(premiums, folder, weights=weights, current_year=rules.current_year)
         return cls.load(adverts.sparkSession, folder)
