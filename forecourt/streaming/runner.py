@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so the defaults are lent to one start at a time.
+_STARTING = Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -37,8 +41,10 @@ def start_stream(
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings(spark, {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}):
-        return writer.foreachBatch(write_adaptively).start()
+    with _STARTING:
+        unchosen = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        with _settings(spark, unchosen):
+            return writer.foreachBatch(write_adaptively).start()
 
 
 @contextmanager

@@ -51,10 +51,19 @@ def read_sale_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _match(with_sales: DataFrame, with_versions: DataFrame, reach: int) -> DataFrame:
-    """The matches of the sales among the first events with the versions among the second."""
-    sold = with_sales.where("is_sale").selectExpr("listing_id", "event_id AS removal_id", "micros AS sold_micros")
-    versions = with_versions.where("NOT is_sale").withColumnRenamed("event_id", "record_id")
+    """The matches of the sales among the first events with the versions among the second.
+
+    Time is cut into periods as long as the reach. A sale meets only the versions of its own period and the one
+    before, however long the advert's history is.
+    """
+    period = F.floor(F.col("micros") / reach)
+    sold = (
+        with_sales.where("is_sale")
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .selectExpr("listing_id", "period", "event_id AS removal_id", "micros AS sold_micros")
+    )
+    versions = with_versions.where("NOT is_sale").withColumns({"period": period, "record_id": F.col("event_id")})
     wait = F.col("sold_micros") - F.col("micros")
     seconds = F.floor(wait / SECOND_MICROS).alias("seconds_to_sale")
-    pairs = versions.join(sold, "listing_id").where(wait.between(0, reach))
+    pairs = versions.join(sold, ["listing_id", "period"]).where(wait.between(0, reach))
     return pairs.select("removal_id", "record_id", "listing_id", "price_usd", seconds)

@@ -11,6 +11,14 @@ from forecourt.sources.tables import SCHEMAS
 from tests.builders import land
 from tests.odd_tables import odd_tables
 
+# Thousands of tiny jobs spend their time on setting up. None of this changes a plan.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,11 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.driver.memory": "4g",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*]", settings | FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.queries.index import QUERIES, statement_of
@@ -9,17 +11,30 @@ from tests.plans import executed_plan
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, statement_of(QUERIES[name]), data_dir)
-
+def compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, statement_of(query), data_dir)
     plan = executed_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Jobs this small leave most cores idle, so the selected comparisons run a few at a time."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for name, tables in ((case["name"], case["tables"]) for case in cases):
+        started[name, tables] = pool.submit(compare, spark, QUERIES[name], request.getfixturevalue(f"{tables}_dir"))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize(("name", "count"), [("make_year_counts", "cnt"), ("hot_makes", "row_count")])
 def test_largest_groups_come_first(spark, small_dir, name, count):
     counts = [row[count] for row in QUERIES[name](spark, small_dir).collect()]
