@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from forecourt import commands
 from forecourt.operators.cleaning import parse_watermark
 from forecourt.operators.load_testing import HOT_SHARE, SEED, STRESS_FACTOR
+from forecourt.plans.backlog import FILES_PER_BATCH
 from forecourt.queries.index import QUERIES
 from forecourt.rules import Rules
 from forecourt.session import build_session
@@ -68,7 +69,6 @@ def build_parser() -> ArgumentParser:
     add(commands.stats, _records, _output)
     add(commands.stress, _records, _output, _inflation)
     add(commands.daily, _files, _output, _watermark, _warehouse, _rules)
-    add(commands.backlog, _files, _output, _rules)
     add(commands.quarantine, _records, _output, _rules)
     add(commands.refresh, _records, _output, _watermark, _rules)
     add(commands.incremental, _output, _rules)
@@ -76,6 +76,9 @@ def build_parser() -> ArgumentParser:
     add(commands.running_stats, _output, _since, _rules)
     add(commands.train_prices, _output, _rules)
 
+    backlog = add(commands.backlog, _files, _output, _rules)
+    backlog.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help=f"on average; {_DEFAULT}")
+
     scoring = add(commands.score_prices, _output, _rules)
     scoring.add_argument("--model", required=True, help="the folder that train-prices wrote to")
 

@@ -80,7 +80,7 @@ def daily(spark: SparkSession, options: Namespace) -> None:
 def backlog(spark: SparkSession, options: Namespace) -> None:
     """Gate and load each file that the ledger does not list yet."""
     feed = _feed(spark, options)
-    Backlog(spark, options.output, _rules(options), feed.id_type).run(feed)
+    Backlog(spark, options.output, _rules(options), feed.id_type).run(feed, options.files_per_batch)
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:

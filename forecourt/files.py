@@ -5,7 +5,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -45,6 +45,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that a frame reads. ``DataFrame.inputFiles`` would call into the JVM for each one."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a fresh name under ``parent``. It alone is removed when the application ends."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

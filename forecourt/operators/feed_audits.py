@@ -29,9 +29,13 @@ def header_faults(headers: DataFrame) -> DataFrame:
         F.when(occurrences > 1, "repeated"),
         F.when(~F.array_contains(expected, name), "extra"),
     )
+    # The absent names follow the written ones, and do not count as occurrences.
+    mentions = F.posexplode(F.concat("header", F.array_except(expected, "header"))).alias("place", "header_name")
     return (
-        headers.withColumn("header_name", F.explode(F.array_union("header", expected)))
-        .withColumn("occurrences", F.size("header") - F.size(F.array_remove("header", name)))
+        headers.where((F.col("absent_names") > 0) | (F.size("header") > len(HEADERS)))
+        .select("file_id", F.size("header").alias("written"), mentions)
+        .groupBy("file_id", name)
+        .agg(F.count_if(F.col("place") < F.col("written")).cast("int").alias("occurrences"))
         .select("file_id", name, F.explode(F.array_compact(faults)).alias("fault"), occurrences)
         .withColumn("blocking", F.col("fault") != "extra")
     )

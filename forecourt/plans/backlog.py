@@ -1,6 +1,8 @@
 """Loading files that are each gated on their own, with a ledger from which a stopped run resumes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.columns import CURATED_SCHEMA
@@ -11,6 +13,9 @@ from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
 from forecourt.sinks.journal import Journal
 from forecourt.sources.feeds import Feed, read_records
 
+# About 100 GB of usual files, which is as much as a stop can cost.
+FILES_PER_BATCH = 10_000_000
+
 _VERDICT_SCHEMA = "row_count bigint, rejected_as string, failed_check string"
 _LEDGER_SCHEMA = "outcome string, rows_read bigint, rows_loaded bigint, batch bigint"
 
@@ -58,24 +63,24 @@ class Backlog(FeedIntake):
     enters them in the ledger. A claimed batch that was never finished is redone first, in the same place.
     """
 
-    def run(self, feed: Feed) -> None:
+    def run(self, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Load the files that are not in the ledger. After a stop, pass at least the files of the stopped run."""
         claimed, finished = self._progress()
         if claimed > finished:
             self._resume(feed, claimed)
-        batch = self.claim(feed)
-        if batch is not None:
-            self.load(feed, batch)
+        for id_range in _id_ranges(feed.without(self.ledger()), files_per_batch):
+            files = feed.where(id_range)
+            batch = self.claim(files)
+            self.load(files, batch)
             self.finish(batch)
 
-    def claim(self, feed: Feed) -> int | None:
-        """Judge the files that are not in the ledger as a new batch and return its number; None if there are none."""
+    def claim(self, feed: Feed) -> int:
+        """Judge the files that are not in the ledger as a new batch, and return its number."""
         claimed, finished = self._progress()
         if claimed > finished:
             raise RuntimeError(f"Batch {claimed} must be finished first")
         batch = finished + 1
-        if not self.judge(feed.without(self.ledger()), batch):
-            return None
+        self.judge(feed.without(self.ledger()), batch)
         self._journal().append(claimed=batch, finished=finished)
         return batch
 
@@ -110,3 +115,17 @@ class Backlog(FeedIntake):
         """The numbers of the last claimed and the last finished batch."""
         entry = self._journal().last()
         return (entry["claimed"], entry["finished"]) if entry else (0, 0)
+
+
+def _id_ranges(feed: Feed, mean_files: int) -> list[Column]:
+    """Conditions that cut the files into ranges of ids, for which a scan can skip all other input.
+
+    One file in ``mean_files``, chosen by its hash, ends a range. That takes no sort and suits ids of any type.
+    """
+    file_id = F.col("file_id")
+    chosen = F.collect_list(F.when(F.pmod(F.xxhash64(file_id), mean_files) == 0, file_id))
+    inner_ends, last = feed.file_ids().agg(chosen, F.max(file_id)).first()
+    if last is None:
+        return []
+    ends = sorted({*inner_ends, last})
+    return [file_id <= ends[0], *((file_id > before) & (file_id <= end) for before, end in pairwise(ends))]

@@ -114,13 +114,12 @@ def stress_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_backlog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a backlog that stopped after writing October's rows, before noting them, and was restarted."""
     uploads, folder = read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "backlog")
-    stopped, october = Backlog(spark, folder, RULES), upload_feed(landed_between(uploads, None, NOVEMBER))
-    batch = stopped.claim(october)
-    if batch is not None:
-        stopped.load(october, batch)
+    feed, october = upload_feed(uploads), upload_feed(landed_between(uploads, None, NOVEMBER))
+    stopped = Backlog(spark, folder, RULES)
+    stopped.load(october, stopped.claim(feed))
 
     restarted = Backlog(spark, folder, RULES)
-    restarted.run(upload_feed(uploads))
+    restarted.run(feed)
     return restarted.ledger()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import CRITICAL_FIELDS, FIELDS, RAW_COLUMNS
-from forecourt.files import last_match
+from forecourt.files import input_files, last_match
 from forecourt.functions.csv_text import first_line, split_lines
 from forecourt.sources.feeds import HEADER_COLUMNS, SMALL_FILE_BYTES, Feed, describe_header
 from forecourt.sources.literals import local_rows
@@ -36,12 +36,12 @@ def folder_feed(spark: SparkSession, location: str, small_bytes: int = SMALL_FIL
 
     The listing decides which files are read whole and which split by split, so none is read both ways.
     """
-    stored, uris = _landed_files(spark, location)
+    stored = _landed_files(spark, location)
     file_id, file_size = _plain_uri("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
     is_large = (file_size > small_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
 
     # The readers pass over files of no bytes, so those are known from the listing alone.
-    listed = local_rows(spark, zip(uris), "uri string").select(_plain_uri("uri").alias("file_id"))
+    listed = local_rows(spark, zip(input_files(stored)), "uri string").select(_plain_uri("uri").alias("file_id"))
     blank = listed.join(stored.select(file_id), "file_id", "anti").withColumn("csv_text", F.lit(""))
     small = stored.where(~is_large).select(file_id, F.col("content").cast("string").alias("csv_text"))
 
@@ -90,12 +90,12 @@ def _place_splits(pieces: DataFrame) -> DataFrame:
     return describe_header(placed)
 
 
-def _landed_files(spark: SparkSession, location: str) -> tuple[DataFrame, list[str]]:
-    """The files as a frame, and their URIs. It is an error if there are none."""
+def _landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file that has any bytes. It is an error if there are no files at all."""
     if last_match(spark, location) is not None:
         stored = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-        if uris := stored.inputFiles():
-            return stored, uris
+        if input_files(stored):
+            return stored
     raise FileNotFoundError(f"No input has landed at {location}")
 
 

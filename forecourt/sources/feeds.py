@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import HEADERS, RAW_COLUMNS
+from forecourt.files import input_files
 from forecourt.functions.csv_text import first_line, split_blocks, split_fields, split_lines, unquote
 from forecourt.functions.expressions import evaluate_once, is_true
 from forecourt.functions.text import empty_to_null
@@ -62,15 +63,18 @@ class Feed:
 
     def only(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is listed."""
-        return self._joined(listed, "semi")
+        return self._picked(lambda files: files.join(listed, "file_id", "semi"))
 
     def without(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is not listed."""
-        return self._joined(listed, "anti")
+        return self._picked(lambda files: files.join(listed, "file_id", "anti"))
 
-    def _joined(self, listed: DataFrame, how: str) -> "Feed":
-        small, large = (files.join(listed, "file_id", how) for files in (self.small, self.large))
-        return replace(self, small=small, large=large)
+    def where(self, condition: Column) -> "Feed":
+        """The files whose ``file_id`` meets a condition."""
+        return self._picked(lambda files: files.where(condition))
+
+    def _picked(self, pick: Callable[[DataFrame], DataFrame]) -> "Feed":
+        return replace(self, small=pick(self.small), large=pick(self.large))
 
 
 def upload_feed(
@@ -82,7 +86,7 @@ def upload_feed(
     fewer parts than the cluster has cores is spread as a whole, since its scan would leave cores idle.
     """
     texts = uploads.select("file_id", "csv_text")
-    has_few_parts = len(texts.inputFiles()) < texts.sparkSession.sparkContext.defaultParallelism
+    has_few_parts = len(input_files(texts)) < texts.sparkSession.sparkContext.defaultParallelism
     is_spread = F.lit(has_few_parts) | is_true(F.octet_length("csv_text") > small_bytes)
     return Feed(texts.where(~is_spread), texts.where(is_spread), partial(_spread_uploads, lines_per_block))
 
@@ -144,11 +148,13 @@ def _header_facts() -> dict[str, Column]:
         from_end = F.nullifzero(F.array_position(F.reverse(header), name))
         return F.size(header) - from_end.cast("int")
 
-    repeats = F.filter(header, lambda name, place: F.array_position(header, name) <= place)
+    # Sorted, a repeated name is followed by itself.
+    ordered = F.sort_array(header)
+    repeats = F.zip_with(ordered, F.slice(ordered, 2, F.size(header)), lambda name, after: F.when(name == after, name))
     return {
         "positions": F.transform(expected, last_place),
         "absent_names": F.size(F.array_except(expected, header)),
-        "repeated_names": F.size(F.array_distinct(repeats)),
+        "repeated_names": F.size(F.array_distinct(F.array_compact(repeats))),
     }
 
 

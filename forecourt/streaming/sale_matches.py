@@ -1,8 +1,9 @@
 """Sale notices joined to the advert versions posted shortly before the sale.
 
 Either side may come first, however late, so a stream-stream join could never drop a row from its state, and would
-hold each advert in one task. Instead both sides are kept as narrow Parquet rows. A micro-batch is joined to the stored
-rows within reach of its times, as a batch join that skips files by their statistics and splits hot adverts.
+hold each advert in one task. Instead both sides are kept as narrow Parquet rows. A micro-batch is joined to its
+adverts' stored rows within reach of its times, as a batch join that skips files by their statistics and splits hot
+adverts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import DAY_MICROS, SECOND_MICROS
 from forecourt.operators.cleaning import curate
+from forecourt.operators.joins import lookup
 from forecourt.operators.versions import sales
 from forecourt.rules import Rules
 from forecourt.scratch import cached
@@ -33,7 +35,8 @@ def start_sale_matches(
             if first is None:
                 return
             stored = read_folder(batch.sparkSession, events, _EVENT_SCHEMA)
-            old = stored.where((F.col("batch") < number) & F.col("micros").between(first - reach, last + reach))
+            in_reach = stored.where((F.col("batch") < number) & F.col("micros").between(first - reach, last + reach))
+            old = lookup(in_reach, arrived.select("listing_id").distinct(), ["listing_id"], "semi")
             add_batch(arrived.join(old, ["is_sale", "event_id"], "anti"), events, number)
         new = read_folder(batch.sparkSession, events, _EVENT_SCHEMA, number)
         add_batch(_match(new, old.union(new), reach).union(_match(old, new, reach)), f"{folder}/matches", number)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import clean
+from forecourt.operators.feed_audits import header_faults
 from forecourt.operators.feed_gates import enforce_file_gates, judge_files, validate_files
 from forecourt.operators.gates import GateError, enforce_clean_gates
 from forecourt.queries.period import RULES
-from forecourt.sources.feeds import upload_feed
+from forecourt.sources.feeds import upload_feed, upload_headers
 from tests.builders import HEADER, RECORD, advert, csv_text, frame, raw_frame, upload
 from tests.compare import as_tuples, assert_same_rows
 
@@ -41,6 +42,14 @@ def test_each_file_is_rejected_by_the_first_check_that_it_fails():
     assert_same_rows(validate_files(lines_of(*verdicts), RULES), expected)
 
 
+def test_a_file_that_lost_its_line_ends_is_judged_as_one_huge_header():
+    names = [*map(str, range(100_000)), "7", "7", "", ""]
+    headers = upload_headers(frame("feed_files", [upload(1, ",".join([HEADER, *names]))]))
+    assert as_tuples(headers.select("absent_names", "repeated_names")) == [(0, 2)]
+    blocking = header_faults(headers).where("blocking").select("header_name", "fault", "occurrences")
+    assert_same_rows(blocking, [("7", "repeated", 3), ("", "repeated", 2)])
+
+
 def test_a_file_can_pass_the_raw_gates_and_fail_once_cleaned():
     old, unpriced = RECORD.replace("2018", "1950"), "Arvo,Lumen,2018,ask,1"
     judged = judge_files(lines_of(spoilt(10, old), spoilt(11, old), spoilt(51, unpriced), HEADER), RULES)

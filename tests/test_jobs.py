@@ -102,6 +102,19 @@ def test_a_stopped_backlog_loses_and_doubles_nothing(spark, monkeypatch, tmp_pat
     )
 
 
+def test_a_restarted_backlog_keeps_the_batches_that_it_had_finished(spark, monkeypatch, tmp_path):
+    backlog, feed = Backlog(spark, str(tmp_path), RULES), feed_of(SOUND, SOUND, SOUND)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at_journal_entry(patch, 4)
+        backlog.run(feed, files_per_batch=1)
+    assert as_tuples(backlog.ledger()) == [(0, "loaded", 101, 100)]
+    (finished,) = data_files(tmp_path / "listings" / "year=2018" / "batch=1")
+
+    backlog.run(feed, files_per_batch=1)
+    assert finished.exists()
+    assert_same_rows(backlog.listings().groupBy("file_id").count(), [(0, 100), (1, 100), (2, 100)])
+
+
 def test_a_backlog_does_not_resume_without_the_files_that_it_had_claimed(spark, tmp_path):
     backlog = Backlog(spark, str(tmp_path), RULES)
     backlog.claim(feed_of(SHORT, SOUND))
