@@ -1,9 +1,9 @@
 """Figures per make, the most skewed key of the data. Makes compare exactly as written, and null is a group."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import ColumnOrName, as_double
+from forecourt.functions.expressions import ColumnOrName, as_double, sum_if
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice, with_count_ranks
 
@@ -31,18 +31,22 @@ def make_stats(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def partial_make_stats(cleaned: DataFrame, *parts: ColumnOrName, weight: Column | int = 1) -> DataFrame:
+def partial_make_stats(cleaned: DataFrame, *parts: ColumnOrName, weight: str | None = None) -> DataFrame:
     """Summaries per make and ``parts`` that :func:`combine_make_stats` turns into :func:`make_stats`.
 
-    Each row counts ``weight`` times, which must be a constant or one of the parts.
+    ``weight`` names the number of rows that each input row stands for.
     """
-    priced = F.count("price_usd") * weight
+    times, price = F.col(weight) if weight else F.lit(1), as_double("price_usd")
+    priced = sum_if(price.isNotNull(), times)
+    mean = F.try_divide(F.sum(times * price), priced)
+    # Spark has no weighted variance, but two covariances make one that is as precise.
+    squares = F.count(price) * (F.covar_pop(times * price, price) - mean * F.covar_pop(times, price))
     return cleaned.groupBy("car_make", *parts).agg(
-        (F.count("*") * weight).alias("listings"),
+        F.sum(times).alias("listings"),
         priced.alias("priced"),
-        F.avg("price_usd").alias("price_mean"),
-        (F.var_pop("price_usd") * priced).alias("price_squares"),
-        (F.sum("mileage_km") * weight).alias("total_mileage"),
+        mean.alias("price_mean"),
+        squares.alias("price_squares"),
+        F.sum(times * as_double("mileage_km")).alias("total_mileage"),
         F.max("mileage_km").alias("max_mileage"),
         F.min("price_usd").alias("min_price"),
     )

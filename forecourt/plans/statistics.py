@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import self_join_size
 from forecourt.operators.load_testing import HOT_SHARE, SEED, STRESS_FACTOR, skewed_copy_counts
 from forecourt.operators.makes import STATS_SCHEMA, combine_make_stats, make_stats, partial_make_stats
-from forecourt.scratch import materialize
+from forecourt.scratch import materialize_and_count
 from forecourt.sinks.folders import overwrite_single_file, read_folder
 
 log = logging.getLogger(__name__)
@@ -44,12 +44,12 @@ def run_stress_test(
     Without a ``hot_make`` they move to the make that is already the commonest.
     """
     copies = skewed_copy_counts(cleaned, hot_make or _commonest_make(cleaned), factor, share, seed)
-    partials = materialize(partial_make_stats(copies, "year", "copies", weight=F.col("copies")))
+    partials, make_years = materialize_and_count(partial_make_stats(copies, "year", weight="copies"))
     makes = overwrite_single_file(combine_make_stats(partials), output)
 
     stats = read_folder(cleaned.sparkSession, output, STATS_SCHEMA)
     (pairs,) = self_join_size(stats, "car_make", weight="total_listings").agg(F.sum("pair_count")).first()
-    report = StressReport(makes, int(pairs or 0), partials.select("car_make", "year").distinct().count())
+    report = StressReport(makes, int(pairs or 0), make_years)
     log.info("Stress test: %s", report)
     return report
 

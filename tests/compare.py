@@ -38,12 +38,13 @@ def as_dicts(rows: DataFrame) -> list[dict]:
     return [dict(zip(names, row, strict=True)) for row in as_tuples(rows)]
 
 
-def assert_same_rows(actual: Rows, expected: Rows) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
     actual, expected = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert got == wanted or all(_close(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
+        is_same = got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        assert is_same, f"{got} is not {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
@@ -63,7 +64,7 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _close(a: object, b: object) -> bool:
+def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,9 +10,11 @@ import pytest
 from forecourt.columns import CRITICAL_FIELDS
 from forecourt.operators import estimates, load_testing
 from forecourt.operators.cleaning import clean
+from forecourt.operators.makes import combine_make_stats, make_stats, partial_make_stats
 from forecourt.plans.statistics import StressReport, run_stress_test
 from forecourt.queries import jobs, makes, quality
 from forecourt.queries.period import HOT_MAKE, RULES, cleaned_rows
+from forecourt.sources.literals import local_rows
 from tests.builders import advert, data_files, raw_frame
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
 
@@ -114,6 +117,19 @@ def test_stress_statistics_are_near_those_of_an_even_split(spark, data_dir):
             assert row["max_mileage"] == np.nanmax(mileages)
 
 
+def test_weighted_rows_give_the_statistics_of_their_copies_even_if_prices_are_large_and_alike(spark):
+    random = Random(9)
+    prices = {"alike": [16_000_001.0, 16_000_002.0], "equal": [3e30], "wide": [5.0, 900.0, None], None: [None]}
+    rows = [
+        (make, random.choice(choices), random.choice([None, 7.5]), random.randrange(3), random.randrange(1, 60))
+        for make, choices in prices.items()
+        for _ in range(40)
+    ]
+    cars = local_rows(spark, rows, "car_make string, price_usd float, mileage_km float, part int, copies int")
+    copies = cars.selectExpr("*", "explode(sequence(1, copies))")
+    assert_same_rows(combine_make_stats(partial_make_stats(cars, "part", weight="copies")), make_stats(copies), 1e-7)
+
+
 def test_the_stress_job_reports_its_sizes_and_repeats_its_draws(spark, tmp_path):
     cars = clean(raw_frame([advert(1), advert(2), advert(3, make_raw="Brio", year_raw="2001"), advert(4, make_raw="")]))
     report = run_stress_test(cars, str(tmp_path / "first"))
@@ -140,6 +156,11 @@ def test_skewed_copies_do_not_depend_on_how_the_input_is_split():
     assert_same_rows(*(load_testing.force_skew(copies.repartition(parts), "Brio") for parts in (1, 7)))
 
 
+def test_draws_for_feed_records_do_not_depend_on_their_order(spark):
+    records = spark.range(40).selectExpr("id % 2 AS file_id", "id AS record_no", "'Arvo' AS car_make")
+    assert_same_rows(*(load_testing.skewed_copy_counts(records.repartition(parts), "Brio") for parts in (1, 7)))
+
+
 def test_impossible_load_tests_are_refused():
     cars = clean(raw_frame([advert(1)]))
     with pytest.raises(ValueError, match="factor"):
