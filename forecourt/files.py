@@ -33,9 +33,9 @@ def literal(location: str) -> str:
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern."""
+    """The locations of the files and folders that match a glob pattern."""
     system, path = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(path) or ()]
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

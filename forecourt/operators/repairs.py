@@ -13,6 +13,7 @@ from forecourt.operators.quantiles import exact_quantiles
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
 
+# The factor by which sellers convert miles, and the owner counts that they spell out.
 KM_PER_MILE = 1.609
 NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 

@@ -56,7 +56,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str, batch:
         places = [literal(path)] if exists(spark, path) else []
     else:
         layouts = (f"{literal(path)}/batch={batch}", f"{literal(path)}/year=*/batch={batch}")
-        places = [pattern for pattern in layouts if matches(spark, pattern)]
+        places = [literal(place) for pattern in layouts for place in matches(spark, pattern)]
     if not places:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*places).select(*schema.names)

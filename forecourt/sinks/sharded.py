@@ -66,9 +66,10 @@ class ShardedTable:
         by_shard = rows.withColumn("part", self.sharding.shard()).hint("rebalance", "part")
         by_shard.write.partitionBy("part").parquet(f"{self._folder}/{version}")
         parts = matches(self._spark, f"{literal(self._folder)}/{version}/part=*")
-        written = {part.removeprefix("part="): f"{version}/{part}" for part in parts}
+        shards = {int(part.rpartition("=")[2]) for part in parts}
+        written = {str(shard): f"{version}/part={shard}" for shard in shards}
         self._journal.append(sharding=asdict(self.sharding), places=self._places() | written)
-        return set(map(int, written))
+        return shards
 
     def _places(self) -> dict[str, str]:
         entry = self._journal.last()

@@ -1,6 +1,8 @@
-"""Every ready-made query that SQL can state gives the rows of its statement."""
+"""Every ready-made query keeps its columns, has a sound plan and, if SQL can state it, gives its statement's rows."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -8,12 +10,14 @@ from forecourt.queries.index import QUERIES, statement_of
 from tests.compare import assert_matches_sql
 from tests.plans import executed_plan
 
-STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+RESULT_SCHEMAS = json.loads(Path(__file__).with_name("result_schemas.json").read_text())
 
 
 def compare(spark, query, data_dir):
     result = query(spark, data_dir)
-    assert_matches_sql(result, statement_of(query), data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_SCHEMAS[query.__name__]
+    if statement := statement_of(query):
+        assert_matches_sql(result, statement, data_dir)
     plan = executed_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
@@ -29,9 +33,9 @@ def comparisons(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_query_matches_its_statement(comparisons, name, tables):
+def test_query(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
