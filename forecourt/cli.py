@@ -43,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     try:
-        options.run(build_session(f"forecourt {options.job}"), options)
+        spark = build_session(f"forecourt {options.job}")
+        spark.sparkContext.setLogLevel(options.spark_log_level)
+        options.run(spark, options)
     except Exception:
         log.exception("The job %s failed", options.job)
         return 1
@@ -60,6 +62,7 @@ def build_parser() -> ArgumentParser:
         job = jobs.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         job.add_argument("--input", required=True, help="the files, or the folder that holds the tables")
+        job.add_argument("--spark-log-level", default="WARN", help=_DEFAULT)
         for add_options in groups:
             add_options(job)
         return job
