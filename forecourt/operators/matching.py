@@ -12,6 +12,7 @@ from forecourt.operators.cleaning import curate
 from forecourt.operators.graph import connected_components, resolve_roots
 from forecourt.operators.joins import ROWS_PER_TILE, band_self_join, lookup, rows_with_partners
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice
+from forecourt.operators.repairs import repair_numbers
 from forecourt.operators.versions import latest
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
@@ -101,8 +102,7 @@ def relist_chains(raw: DataFrame) -> DataFrame:
     An advert's parent is the one that it named last, if that is another known advert. A path that runs in a circle
     is ``looped`` and has no root.
     """
-    last_named = F.expr("max_by(relist_of, record_id) FILTER (WHERE relist_of IS NOT NULL)")
-    adverts = materialize(raw.groupBy(F.col("listing_id").alias("node")).agg(last_named.alias("parent")))
+    adverts = materialize(_last_named(raw).toDF("node", "parent"))
     parents = adverts.where("parent <> node").join(adverts.selectExpr("node AS parent"), "parent", "semi")
     traced = resolve_roots(materialize(parents)).withColumn("relisted", F.lit(True))
     return adverts.join(traced, "node", "left").selectExpr(
@@ -113,6 +113,24 @@ def relist_chains(raw: DataFrame) -> DataFrame:
     )
 
 
+def mileage_rollbacks(raw: DataFrame, rules: Rules, min_drop_km: float = 5000) -> DataFrame:
+    """Relisted adverts that show a much lower mileage than the advert they replace, which hints at a clocked car.
+
+    Each advert counts with its newest readable mileage. Numbers are repaired first, or else every change from
+    kilometres to miles would look like a rollback.
+    """
+    readable = evaluate_once(repair_numbers(raw, rules), "mileage_km").where("mileage_km IS NOT NULL")
+    mileages = materialize(latest(readable, ["seller_id", "mileage_km"]))
+    replaced = mileages.selectExpr("listing_id AS relist_of", "mileage_km AS earlier_mileage_km")
+    return (
+        _last_named(raw.where("relist_of IS NOT NULL"))
+        .join(mileages, "listing_id")
+        .join(replaced, "relist_of")
+        .where(F.col("earlier_mileage_km") - F.col("mileage_km") >= min_drop_km)
+        .select("listing_id", "seller_id", "relist_of", "earlier_mileage_km", "mileage_km")
+    )
+
+
 def vehicle_clusters(raw: DataFrame, rules: Rules) -> DataFrame:
     """Group relisted and cross-posted adverts into vehicles, each named by its lowest ``listing_id``."""
     adverts = raw.selectExpr("listing_id AS node").distinct()
@@ -128,6 +146,12 @@ def vehicle_clusters(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _last_named(raw: DataFrame) -> DataFrame:
+    """Each ``listing_id`` with the ``relist_of`` that it named last, or null if it never named one."""
+    last_named = F.expr("max_by(relist_of, record_id) FILTER (WHERE relist_of IS NOT NULL)")
+    return raw.groupBy("listing_id").agg(last_named.alias("relist_of"))
+
+
 def _banded_cars(adverts: DataFrame, width: float) -> DataFrame:
     """Fold the names, and add a price ``band`` that is ``width`` times the tolerance wide.
 

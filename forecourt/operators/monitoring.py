@@ -1,4 +1,4 @@
-"""How the feed behaves over time: gate verdicts by day, drifting prices and late arrivals."""
+"""How the feed behaves over time: gate verdicts by day, sellers' bad days, drifting prices and late arrivals."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import DAY_SECONDS, run_date, seconds_between, utc_date, week_start
 from forecourt.functions.expressions import sum_if
-from forecourt.operators.cleaning import with_cleaned
+from forecourt.operators.cleaning import is_usable, with_cleaned
 from forecourt.operators.gates import Gates, first_failure, worst
 from forecourt.operators.ordered import SlicedOrder, time_slice
 from forecourt.operators.quantiles import covering_value, ranked_values
@@ -32,6 +32,27 @@ def daily_gate_history(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def seller_loss_spikes(
+    cleaned: DataFrame, rules: Rules, lookback_days: int = 14, min_rows: int = 5, min_score: float = 3.0
+) -> DataFrame:
+    """The daily batches in which a seller loses far more of its rows to the filters than in the days before.
+
+    One seller's broken export hardly moves the gates of a whole batch. ``score`` is the rise of the lost share in
+    standard errors, by a two-proportion z-test, for which both sides need ``min_rows``. The window sees one row per
+    seller and day.
+    """
+    batches = cleaned.where("seller_id IS NOT NULL").groupBy("seller_id", run_date("landed_at").alias("run_date"))
+    days = batches.agg(F.count("*").alias("row_count"), F.count_if(~is_usable(rules)).alias("lost_rows"))
+
+    earlier = Window.partitionBy("seller_id").orderBy(F.unix_date("run_date")).rangeBetween(-lookback_days, -1)
+    rows, lost = F.col("row_count"), F.col("lost_rows")
+    usual_rows, usual_lost = F.sum(rows).over(earlier), F.sum(lost).over(earlier)
+    usual_share, pooled_share = usual_lost / usual_rows, (lost + usual_lost) / (rows + usual_rows)
+    error = F.sqrt(pooled_share * (1 - pooled_share) * (1 / rows + 1 / usual_rows))
+    score = F.when((rows >= min_rows) & (usual_rows >= min_rows), F.try_divide(lost / rows - usual_share, error))
+    return days.withColumns({"usual_share": usual_share, "score": score}).where(F.col("score") > min_score)
+
+
 def gate_windows(cleaned: DataFrame, rules: Rules, length: str = "24 hours", step: str = "6 hours") -> DataFrame:
     """The clean gates over a sliding window of posting time. Takes a batch or a stream."""
     gates = Gates(rules)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.columns import KIND_COLUMNS, NUMERIC_FIELDS, RAW_COLUMNS
+from forecourt.columns import FIELDS, KIND_COLUMNS, NUMERIC_FIELDS, RAW_COLUMNS
 from forecourt.functions.expressions import add_up, any_of, as_double, is_true
 from forecourt.functions.text import missing_to_null, strip_lower
-from forecourt.operators.cleaning import clean, keep_usable, with_cleaned
+from forecourt.operators.cleaning import clean, curate_cleaned, keep_usable, with_cleaned
 from forecourt.operators.joins import lookup
-from forecourt.operators.names import NAME_KEYS, keyed_catalog, with_name_keys
+from forecourt.operators.names import NAME_KEYS, keyed_catalog, standardize_all, with_name_keys
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
@@ -85,6 +85,19 @@ def fill_missing_mileage(raw: DataFrame, rules: Rules, min_donors: int = 5) -> D
     )
 
 
+def curate_repaired(raw: DataFrame, aliases: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
+    """Warehouse rows after all repairs that invent nothing: misplaced values, placeholders, numbers and spellings.
+
+    A name that has no standard form stays as written. Amounts are doubles, as in :func:`repair_numbers`.
+    """
+    mended = null_missing_tokens(mend_misplaced(raw, catalog)).select(*raw.columns)
+    typed = repair_numbers(mended, rules).drop("changed")
+    names = [field.clean for field in FIELDS if field not in NUMERIC_FIELDS]
+    standard = standardize_all(typed.withColumn("written", F.struct(*names)), aliases, catalog)
+    respelt = standard.withColumns({name: F.coalesce(name, f"written.{name}") for name in names})
+    return curate_cleaned(respelt.drop("written"), rules)
+
+
 def _two_digit_year(text: Column, rules: Rules) -> Column:
     """The last year, up to the current one, that ends in the two digits of ``14`` or ``'14``."""
     digits = F.when(text.rlike(r"\A'?[0-9]{2}\z"), F.right(text, F.lit(2)).cast("int"))

@@ -188,3 +188,29 @@ FROM cleaned LEFT JOIN by_model USING (car_make, model_name, year) LEFT JOIN by_
 WHERE cleaned.mileage_km IS NULL AND car_make IS NOT NULL AND model_name IS NOT NULL
     AND year BETWEEN 1990 AND 2024 AND price_usd BETWEEN 500 AND 200000
 """
+
+
+def repaired_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse rows when misplaced values, placeholders, numbers and spellings are repaired first."""
+    aliases, catalog = read_table(spark, data_dir, "value_aliases"), read_table(spark, data_dir, "model_catalog")
+    repaired = repairs.curate_repaired(raw_rows(spark, data_dir), aliases, catalog, RULES)
+    return repaired.select("record_id", *CURATED_COLUMNS)
+
+
+REPAIRED_LISTINGS_SQL = f"""
+WITH mended AS (
+    SELECT sent.* REPLACE (if(swapped, make_fixed, make_raw) AS make_raw,
+        if(swapped, model_fixed, model_raw) AS model_raw, if(price_in_mileage, NULL, mileage_raw) AS mileage_raw)
+    FROM raw_listings sent LEFT JOIN (SELECT DISTINCT * FROM ({MISPLACED_VALUES_SQL})) USING (record_id)),
+texts AS ({MISSING_TOKENS_TO_NULL_SQL.replace("raw_listings", "mended")}),
+numbers AS (SELECT DISTINCT * FROM ({REPAIR_NUMBERS_SQL.replace("raw_listings", "mended")})),
+names AS (SELECT DISTINCT * FROM ({CANONICAL_NAMES_SQL.replace("raw_listings", "mended")})),
+cars AS (
+    SELECT record_id, coalesce(car_make, make_raw) AS car_make, coalesce(model_name, model_raw) AS model_name, year,
+        price_usd, mileage_km, lower(coalesce(color, color_raw)) AS color, coalesce(fuel_type, fuel_raw) AS fuel_type,
+        num_owners
+    FROM texts JOIN numbers USING (record_id) JOIN names USING (record_id))
+SELECT *, mileage_km / nullif(2024 - year, 0) AS total_miles_per_year, TIMESTAMP '2024-12-01 06:00' AS audit_timestamp,
+    make_date(year, 1, 1) AS listing_date
+FROM cars WHERE {sql.IS_CURATED}
+"""

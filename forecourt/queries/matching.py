@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.columns import CRITICAL_COLUMNS
 from forecourt.operators import matching, names
 from forecourt.queries import definitions as sql
+from forecourt.queries.cleaning import REPAIR_NUMBERS_SQL
 from forecourt.queries.period import RULES, latest_rows, raw_rows
 from forecourt.sources.tables import read_table
 
@@ -82,6 +83,25 @@ SELECT listing_id, root_id, depth, root_id IS NULL AS looped FROM named LEFT JOI
 """
 
 
+def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relisted adverts whose mileage is at least 5,000 km below that of the advert they replace."""
+    return matching.mileage_rollbacks(raw_rows(spark, data_dir), RULES)
+
+
+MILEAGE_ROLLBACKS_SQL = f"""
+WITH readable AS (
+    FROM raw_listings JOIN (SELECT DISTINCT record_id, mileage_km FROM ({REPAIR_NUMBERS_SQL})) USING (record_id)
+    WHERE mileage_km IS NOT NULL),
+mileages AS (SELECT listing_id, seller_id, mileage_km FROM ({sql.newest("readable")})),
+links AS (
+    SELECT listing_id, arg_max(relist_of, record_id) AS relist_of
+    FROM raw_listings WHERE relist_of IS NOT NULL GROUP BY listing_id)
+SELECT links.listing_id, own.seller_id, relist_of, earlier.mileage_km AS earlier_mileage_km, own.mileage_km
+FROM links JOIN mileages own USING (listing_id) JOIN mileages earlier ON earlier.listing_id = relist_of
+WHERE earlier.mileage_km - own.mileage_km >= 5000
+"""
+
+
 def same_vehicle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relisted and cross-posted adverts grouped into vehicles."""
     return matching.vehicle_clusters(raw_rows(spark, data_dir), RULES)

@@ -134,6 +134,27 @@ FROM cleaned LEFT JOIN sellers USING (seller_id) GROUP BY seller_id, seller_name
 """
 
 
+def seller_loss_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a seller lost far more rows to bad data than in its two weeks before."""
+    return monitoring.seller_loss_spikes(cleaned_rows(spark, data_dir), RULES)
+
+
+SELLER_LOSS_SPIKES_SQL = f"""
+WITH {sql.LISTINGS},
+days AS (
+    SELECT seller_id, {sql.run_date("landed_at")} AS run_date, count(*) AS row_count,
+        count(*) FILTER (NOT {sql.IS_CURATED}) AS lost_rows
+    FROM cleaned GROUP BY ALL),
+compared AS (
+    SELECT days.*, sum(earlier.row_count) AS usual_rows, sum(earlier.lost_rows) AS usual_lost
+    FROM days JOIN days earlier USING (seller_id) WHERE days.run_date - earlier.run_date BETWEEN 1 AND 14 GROUP BY ALL)
+SELECT seller_id, run_date, row_count, lost_rows, usual_lost / usual_rows AS usual_share,
+    (lost_rows / row_count - usual_share) / sqrt(pooled * (1 - pooled) * (1 / row_count + 1 / usual_rows)) AS score
+FROM (SELECT *, (lost_rows + usual_lost) / (row_count + usual_rows) AS pooled FROM compared)
+WHERE row_count >= 5 AND usual_rows >= 5 AND pooled NOT IN (0, 1) AND score > 3
+"""
+
+
 def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each filter removes in turn."""
     return profiling.row_loss_funnel(cleaned_rows(spark, data_dir), RULES, WATERMARK)
