@@ -90,11 +90,10 @@ def curate_repaired(raw: DataFrame, aliases: DataFrame, catalog: DataFrame, rule
 
     A name that has no standard form stays as written. Amounts are doubles, as in :func:`repair_numbers`.
     """
-    mended = null_missing_tokens(mend_misplaced(raw, catalog)).select(*raw.columns)
-    typed = repair_numbers(mended, rules).drop("changed")
+    typed = repair_numbers(mend_misplaced(raw, catalog).select(*raw.columns), rules).drop("changed")
     names = [field.clean for field in FIELDS if field not in NUMERIC_FIELDS]
     standard = standardize_all(typed.withColumn("written", F.struct(*names)), aliases, catalog)
-    respelt = standard.withColumns({name: F.coalesce(name, f"written.{name}") for name in names})
+    respelt = standard.withColumns({name: F.coalesce(name, missing_to_null(f"written.{name}")) for name in names})
     return curate_cleaned(respelt.drop("written"), rules)
 
 

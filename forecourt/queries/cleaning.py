@@ -193,8 +193,8 @@ WHERE cleaned.mileage_km IS NULL AND car_make IS NOT NULL AND model_name IS NOT
 def repaired_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows when misplaced values, placeholders, numbers and spellings are repaired first."""
     aliases, catalog = read_table(spark, data_dir, "value_aliases"), read_table(spark, data_dir, "model_catalog")
-    repaired = repairs.curate_repaired(raw_rows(spark, data_dir), aliases, catalog, RULES)
-    return repaired.select("record_id", *CURATED_COLUMNS)
+    raw = raw_rows(spark, data_dir).select("record_id", *RAW_COLUMNS)
+    return repairs.curate_repaired(raw, aliases, catalog, RULES)
 
 
 REPAIRED_LISTINGS_SQL = f"""
