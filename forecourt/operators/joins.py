@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import as_double
-from forecourt.scratch import materialize
+from forecourt.scratch import materialize, materialize_and_measure
+from forecourt.session import shuffle_tasks
 
 ROWS_PER_TILE = 2000
 
+# Pieces are dealt to tasks by hash, so they must be well below a task's share to come out even.
+_PIECES_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``. Null keys match each other.
@@ -23,6 +27,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, packed == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """A :func:`lookup` in a table whose column ``weight`` tells how many of the rows have each key.
+
+    Adaptive execution measures compressed bytes, and so underrates a key whose rows are all alike. Here keys are
+    salted by their counted rows. Only a few keys per task can be that heavy, which bounds their broadcast list. A
+    row's salt follows from the partition that it comes from, so it is the same on a retry.
+    """
+    table, measured = materialize_and_measure(table, total=F.sum(weight), heaviest=F.max(weight))
+    piece = (measured["total"] or 0) / (_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession))
+    if not piece or measured["heaviest"] <= piece:
+        return lookup(rows, table.drop(weight), keys)
+
+    table = table.withColumn("_salts", F.ceil(F.col(weight) / piece)).drop(weight)
+    heavy_keys = F.broadcast(table.where("_salts > 1").select(*keys, "_salts"))
+    salted = lookup(rows, heavy_keys, keys).withColumn("_salt", F.zeroifnull(F.spark_partition_id() % F.col("_salts")))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return lookup(salted.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+
+
 def self_join_size(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The exact size of the inner self-join on ``key``, and each key's part in it, without running the join.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName, as_double, sum_if
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice, with_count_ranks
 
 STATS_SCHEMA = (
@@ -108,8 +108,9 @@ def compare_within_make(cleaned: DataFrame) -> DataFrame:
     )
     standings = running.select(
         *keys,
+        count,
         F.col("partners_overall").alias("pair_count"),
         F.try_divide("amount_overall", "priced_overall").alias("avg_price_r"),
         F.zeroifnull("priced_before").alias("cheaper_count"),
     )
-    return lookup(rows, standings, keys)
+    return salted_lookup(rows, standings, keys, weight="count")

@@ -95,7 +95,7 @@ def days_on_market(curated: DataFrame, removals: DataFrame) -> DataFrame:
         .where("started_at IS NOT NULL")
     )
     waits = (
-        lookup(sales(removals).select("listing_id", "removed_at"), adverts, ["listing_id"], "inner")
+        lookup(sales(removals).select("listing_id", "removed_at").distinct(), adverts, ["listing_id"], "inner")
         .where("removed_at >= started_at")
         .groupBy("listing_id", "car_make")
         .agg(F.min(F.unix_micros("removed_at") - F.unix_micros("started_at")).alias("wait"))

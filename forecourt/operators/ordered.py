@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import DAY_MICROS
 from forecourt.functions.expressions import ColumnOrName, as_double
 from forecourt.scratch import materialize
+from forecourt.session import shuffle_tasks
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -182,4 +183,4 @@ def _mark_edges(sliced: DataFrame, is_edge: Column) -> DataFrame:
 
 
 def _task_count(rows: DataFrame) -> int:
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+    return max(shuffle_tasks(rows.sparkSession), _FEWEST_TASKS)

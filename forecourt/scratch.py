@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows that meet a condition. The count needs no pass of its own."""
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also working out the named aggregates. They need no pass of their own."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.lit(counted)).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_and_count(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also counting the rows that meet a condition."""
+    stored, measured = materialize_and_measure(rows, count=F.count_if(F.lit(counted)))
+    return stored, measured["count"]
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.graph import connected_components, resolve_roots
-from forecourt.operators.joins import band_self_join, lookup, self_join_size
+from forecourt.operators.joins import band_self_join, lookup, salted_lookup, self_join_size
 from forecourt.operators.matching import duplicate_links, duplicate_pairs
 from forecourt.sources.literals import local_rows
 from tests.brute_force import lowest_connected
@@ -38,6 +38,16 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, configure):
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("key", ["if(id % 10 < 8, NULL, id % 97)", "id % 97"])
+def test_a_salted_lookup_equals_a_plain_one_and_spreads_equal_rows(spark, configure, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 8000, 1, 40).selectExpr(f"{key} AS key")
+    table = rows.groupBy("key").count().withColumn("found", F.col("count") + 1)
+    salted = salted_lookup(rows, table, ["key"], weight="count")
+    assert_same_rows(salted, lookup(rows, table.drop("count"), ["key"]))
+    assert largest_partition(salted) < 8000 / 3
+
+
 def test_the_size_of_a_self_join_stays_exact_beyond_64_bits(spark):
     rows = local_rows(spark, [("a", 10**12 + 1), ("b", 3), (None, 7)], "key string, copies bigint")
     total = (10**12 + 1) ** 2 + 9
