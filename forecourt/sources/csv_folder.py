@@ -12,7 +12,6 @@ from forecourt.sources.literals import local_rows
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
-_SPLIT = ("file_id", "file_size", "split_start")
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
@@ -59,30 +58,41 @@ def folder_feed(spark: SparkSession, location: str, small_bytes: int = SMALL_FIL
 
 
 def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """Lines are numbered inside their split, and splits inside their file, so no task holds a whole large file."""
-    pieces = pieces.repartition(*_SPLIT).withColumn("lines", F.zeroifnull(F.array_size(split_lines("csv_text"))))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("piece_no")
-    placed = pieces.join(_place_splits(pieces), list(_SPLIT)).where("lines > 0 OR (piece_no < 0 AND file_lines = 0)")
-    lines_before = F.col("lines_before_split") + F.sum("lines").over(in_split) - F.col("lines")
+    """Lines are numbered inside their split, and splits inside their file, so no task holds a whole large file.
+
+    Both steps must see the same splits, and so read one shuffle. They stop sharing it if a filter reaches only one
+    of them, which is why the join key is a struct that is never null and the last condition cannot be taken apart.
+    """
+    split = F.struct("file_id", "file_size", "split_start").alias("split")
+    pieces = pieces.select(split, "piece_no", "csv_text").repartition("split")
+    pieces = pieces.withColumn("lines", F.zeroifnull(F.array_size(split_lines("csv_text"))))
+
+    so_far = Window.partitionBy("split").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        pieces.withColumn("earlier_in_split", F.sum("lines").over(so_far) - F.col("lines"))
+        .join(_place_splits(pieces), "split")
+        .where("if(file_lines = 0, piece_no < 0, lines > 0)")
+        .withColumn("lines_before", F.col("lines_before_split") + F.col("earlier_in_split"))
+    )
     lost_mark = (F.col("lines_before") == 0) & F.col("header_line").startswith(BYTE_ORDER_MARK)
     text = F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), "csv_text").alias("csv_text")
-    return placed.withColumn("lines_before", lines_before).select("file_id", text, "lines_before", *HEADER_COLUMNS)
+    return placed.select("split.file_id", text, "lines_before", *HEADER_COLUMNS)
 
 
 def _place_splits(pieces: DataFrame) -> DataFrame:
     """One row per split, with its file's header, the lines before it and the lines of the whole file."""
-    splits = pieces.groupBy(*_SPLIT).agg(
+    splits = pieces.groupBy("split").agg(
         F.sum(F.octet_length("csv_text") + 1).alias("bytes_read"),
         F.sum("lines").alias("lines"),
         first_line(F.min_by("csv_text", F.when(F.col("lines") > 0, F.col("piece_no")))).alias("first_line"),
     )
-    whole_file = Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("split_start")
+    whole_file = Window.partitionBy("split.file_id")
+    so_far = whole_file.orderBy("split.split_start")
     # The reader swallows a byte-order mark. It shows as three bytes unread, or two if the last line has no end.
-    unread = F.col("file_size") - F.sum("bytes_read").over(whole_file)
-    mark = F.when(unread.isin(2, 3) & ~F.col("file_id").rlike(_COMPRESSED_NAME), BYTE_ORDER_MARK).otherwise("")
+    unread = F.col("split.file_size") - F.sum("bytes_read").over(whole_file)
+    mark = F.when(unread.isin(2, 3) & ~F.col("split.file_id").rlike(_COMPRESSED_NAME), BYTE_ORDER_MARK).otherwise("")
     placed = splits.select(
-        *_SPLIT,
+        "split",
         (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before_split"),
         F.sum("lines").over(whole_file).alias("file_lines"),
         F.concat(mark, F.first("first_line", ignorenulls=True).over(so_far)).alias("header_line"),

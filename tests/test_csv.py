@@ -15,7 +15,7 @@ from forecourt.sources.literals import local_rows
 from forecourt.sources.tables import read_table
 from tests.builders import HEADER, RECORD, csv_text, frame, land, upload
 from tests.compare import as_tuples, assert_same_rows
-from tests.plans import largest_partition
+from tests.plans import executed_plan, largest_partition
 
 FIELDS = ("Arvo", "Lumen", "2018", "$12,000", "60000 km", "Red", "Petrol", "2")
 NUMBERED = [f"{RECORD}{number}" for number in range(40)]
@@ -91,6 +91,14 @@ def test_a_folder_gives_the_same_lines_whether_files_are_read_whole_or_in_splits
     assert_same_rows(named, [line for entry in texts.items() for line in expected_lines(*entry)])
 
 
+def test_large_files_are_scanned_once(spark, tmp_path):
+    (tmp_path / "cars.csv").write_text(TEXTS["plain"])
+    records = read_records(folder_feed(spark, str(tmp_path), small_bytes=0).lines())
+    assert len(records.collect()) == len(NUMBERED)
+    final_plan, _, _ = executed_plan(records).partition("Initial Plan")
+    assert final_plan.count("FileScan text") == 1
+
+
 def test_columns_are_bound_by_each_files_own_header():
     backwards = ",".join(["extra", *reversed(HEADER.split(","))])
     uploads = [
