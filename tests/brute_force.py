@@ -1,7 +1,6 @@
 """Slow and obviously right versions of what the library does on Spark."""
 
 from collections.abc import Sequence
-from functools import cache
 
 
 def fold(text: str | None) -> str:
@@ -9,12 +8,14 @@ def fold(text: str | None) -> str:
     return "".join(letter for letter in (text or "").lower() if letter.isalpha() or letter.isdecimal())
 
 
-@cache
 def edit_distance(a: str, b: str) -> int:
     """The fewest insertions, deletions and substitutions that turn one text into the other."""
-    if not a or not b:
-        return len(a) + len(b)
-    return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
+    row = list(range(len(b) + 1))
+    for letter in a:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(b):
+            row.append(min(row[place] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+    return row[-1]
 
 
 def lowest_connected(links: Sequence[tuple[int, int]]) -> dict[int, int]:

@@ -1,17 +1,12 @@
 """Looking at how Spark runs a frame."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def executed_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text. Once the frame has been collected, it is the plan that adaptive execution chose."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def largest_partition(rows: DataFrame) -> int:

@@ -19,6 +19,7 @@ def compare(spark, query, data_dir):
     if statement := statement_of(query):
         assert_matches_sql(result, statement, data_dir)
     plan = executed_plan(result)
+    assert plan.startswith("== Physical Plan ==")
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
