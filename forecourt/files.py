@@ -51,14 +51,20 @@ def input_files(rows: DataFrame) -> list[str]:
     return strings.join("\n", rows._jdf.inputFiles()).splitlines()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder of a fresh name under ``parent``. It alone is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, path = _locate(spark, location)
-    if not system.mkdirs(path):
-        raise OSError(f"Could not create {location}")
-    system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new folder of a fresh name under ``parent``. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._path = _locate(spark, self.location)
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"Could not create {self.location}")
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

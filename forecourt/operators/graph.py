@@ -1,13 +1,14 @@
 """Following links between adverts, in a number of passes that grows only with the logarithm of a chain's length.
 
 Every pass is written to the shared checkpoint folder, so a lost executor costs part of one pass. The joins read
-those tables directly, which lets adaptive execution split a node that a large part of the links point to.
+those tables directly, which lets adaptive execution split a node that a large part of the links point to. A pass's
+table is freed as soon as the next one is stored, so a call leaves only the table behind its result.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.scratch import materialize_and_count
+from forecourt.scratch import materialize, materialize_and_count, release
 from forecourt.sources.literals import no_rows
 
 JUMPS_PER_PASS = 3
@@ -20,13 +21,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     that ancestor's own pointer. Every path that ends has nodes at all distances from its end, so once a pass brings
     no further node to a root, the remaining ones can only lead into loops.
     """
-    pointers = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted")
-    unresolved_before = None
-    while True:
-        pointers, unresolved = materialize_and_count(_jump(pointers), ~F.col("rooted"))
-        if unresolved in (0, unresolved_before):
-            return pointers.selectExpr("node", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth")
-        unresolved_before = unresolved
+    return _follow(parents).selectExpr("node", "if(rooted, ancestor, NULL) AS root", "if(rooted, depth, NULL) AS depth")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,15 +31,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     resulting trees to their roots. A node merges in at least every second phase, so their number halves as often.
     """
     labels = no_rows(links.sparkSession, "node bigint, root bigint")
-    while True:
-        ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, remaining = materialize_and_count(ordered)
-        if not remaining:
-            return labels.select("node", "root")
-        hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = resolve_roots(hooks).drop("depth")
-        links = _move_to_roots(_move_to_roots(links, "a", roots), "b", roots)
+    edges, remaining = _store_edges(links)
+    forests = []
+    while remaining:
+        forests.append(_follow(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))))
+        roots = forests[-1].selectExpr("node", "ancestor AS root")
         labels = _move_to_roots(labels, "root", roots).unionByName(roots)
+        shrunk, remaining = _store_edges(_move_to_roots(_move_to_roots(edges, "a", roots), "b", roots))
+        release(edges)
+        edges = shrunk
+    components = materialize(labels.select("node", "root"))
+    release(edges, *forests)
+    return components
+
+
+def _store_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_and_count(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _follow(parents: DataFrame) -> DataFrame:
+    """The scratch table of each node's last pointer."""
+    pointers = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted")
+    unresolved_before = None
+    while True:
+        jumped, unresolved = materialize_and_count(_jump(pointers), ~F.col("rooted"))
+        release(pointers)
+        if unresolved in (0, unresolved_before):
+            return jumped
+        pointers, unresolved_before = jumped, unresolved
 
 
 def _jump(pointers: DataFrame) -> DataFrame:

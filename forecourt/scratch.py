@@ -4,11 +4,15 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.files import new_temporary_folder
+from forecourt.files import TemporaryFolder
+from forecourt.session import is_single_machine
+
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,15 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return spark.sparkContext.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return new_temporary_folder(spark, shared_folder(spark), f"forecourt-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"forecourt-{purpose}").location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,9 +36,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, and gives the planner the measured size for its choice of joins.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = TemporaryFolder(spark, shared_folder(spark), "forecourt-step")
+    path = f"{folder.location}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Frames that :func:`materialize` did not return are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

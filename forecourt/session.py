@@ -40,3 +40,8 @@ def build_session(
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the submitting process, and so see its local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
