@@ -45,10 +45,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The URIs of the files that a frame reads. ``DataFrame.inputFiles`` would call into the JVM for each one."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a frame reads, also of those without bytes. The list never leaves the JVM."""
+    spark = rows.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark).toDF("uri")
 
 
 class TemporaryFolder:

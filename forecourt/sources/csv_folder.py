@@ -1,17 +1,15 @@
 """CSV files in a folder: as a feed of files that each have a header of their own, or as one uniform export."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import CRITICAL_FIELDS, FIELDS, RAW_COLUMNS
 from forecourt.files import input_files, last_match
-from forecourt.functions.csv_text import first_line, split_lines
-from forecourt.sources.feeds import HEADER_COLUMNS, SMALL_FILE_BYTES, Feed, describe_header
-from forecourt.sources.literals import local_rows
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-_COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+from forecourt.scratch import materialize
+from forecourt.sources.byte_order_marks import BYTE_ORDER_MARK, begins_with_mark
+from forecourt.sources.feeds import Feed, describe_header
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
@@ -30,81 +28,66 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     return rows.withColumns({field.raw: F.lit(None).cast("string") for field in absent}).select(*RAW_COLUMNS)
 
 
-def folder_feed(spark: SparkSession, location: str, small_bytes: int = SMALL_FILE_BYTES) -> Feed:
+def folder_feed(spark: SparkSession, location: str) -> Feed:
     """All UTF-8 files at a path or glob pattern, in any subfolder. A file's ``file_id`` is its URI.
 
-    The listing decides which files are read whole and which split by split, so none is read both ways.
+    One reader takes files of any size, compression and line ends, and gives a large one to several tasks. It runs here
+    and once: the lines go to a scratch table as they come, each with its place in its task. A small table of the
+    splits then turns those places into record numbers, so the lines are never sorted, however often they are used.
     """
-    stored = _landed_files(spark, location)
-    file_id, file_size = _plain_uri("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
-    is_large = (file_size > small_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-
-    # The readers pass over files of no bytes, so those are known from the listing alone.
-    listed = local_rows(spark, zip(input_files(stored)), "uri string").select(_plain_uri("uri").alias("file_id"))
-    blank = listed.join(stored.select(file_id), "file_id", "anti").withColumn("csv_text", F.lit(""))
-    small = stored.where(~is_large).select(file_id, F.col("content").cast("string").alias("csv_text"))
-
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    pieces = text.select(
-        file_id,
-        file_size,
+    listed = input_files(_landed_files(spark, location)).select(_plain_uri("uri").alias("file_id"))
+    read = spark.read.text(location, recursiveFileLookup=True).select(
+        _plain_uri("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("piece_no"),
-        F.col("value").alias("csv_text"),
+        F.monotonically_increasing_id().alias("place"),
+        # This counter moves only when it is asked, so it numbers the non-empty lines alone.
+        F.when(F.col("value") != "", F.monotonically_increasing_id()).alias("line_no"),
+        F.col("value").alias("line_text"),
     )
-    # A piece without text opens each large file, so that even an empty archive gets its row.
-    openings = stored.where(is_large).select(file_id, file_size, F.lit(0), F.lit(-1), F.lit(None))
-    return Feed(small.union(blank), pieces.union(openings), _place_pieces)
-
-
-def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """Lines are numbered inside their split, and splits inside their file, so no task holds a whole large file.
-
-    Both steps must see the same splits, and so read one shuffle. They stop sharing it if a filter reaches only one
-    of them, which is why the join key is a struct that is never null and the last condition cannot be taken apart.
-    """
-    split = F.struct("file_id", "file_size", "split_start").alias("split")
-    pieces = pieces.select(split, "piece_no", "csv_text").repartition("split")
-    pieces = pieces.withColumn("lines", F.zeroifnull(F.array_size(split_lines("csv_text"))))
-
-    so_far = Window.partitionBy("split").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        pieces.withColumn("earlier_in_split", F.sum("lines").over(so_far) - F.col("lines"))
-        .join(_place_splits(pieces), "split")
-        .where("if(file_lines = 0, piece_no < 0, lines > 0)")
-        .withColumn("lines_before", F.col("lines_before_split") + F.col("earlier_in_split"))
+    lines = materialize(read)
+    splits = materialize(_describe_splits(lines, listed))
+    # Every file gets a row for its header, which need not be the first line that the reader saw.
+    openings = splits.where("split_start < 0").select("file_id", "split_start")
+    parts = lines.where("line_no IS NOT NULL").drop("place").unionByName(openings, allowMissingColumns=True)
+    return Feed(parts, partial(_number_lines, splits))
+
+
+def _describe_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each split's ``shift`` from line to record numbers, and its file's header. A split at -1 opens each file."""
+    splits = lines.groupBy("file_id", "split_start").agg(
+        F.count("line_no").alias("lines"),
+        F.min("line_no").alias("first_no"),
+        (F.min("place") == F.min(F.when(F.isnotnull("line_no"), F.col("place")))).alias("opens_with_text"),
+        F.min_by("line_text", "line_no").alias("first_line"),
+    )
+    splits = splits.unionByName(listed.withColumn("split_start", F.lit(-1)), allowMissingColumns=True)
+    files = splits.groupBy("file_id").agg(
+        F.min_by("first_line", F.when(F.col("lines") > 0, F.col("split_start"))).alias("first_line"),
+        F.expr("count_if(split_start = 0 AND opens_with_text) > 0").alias("opens_with_text"),
     )
-    lost_mark = (F.col("lines_before") == 0) & F.col("header_line").startswith(BYTE_ORDER_MARK)
-    text = F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), "csv_text").alias("csv_text")
-    return placed.select("split.file_id", text, "lines_before", *HEADER_COLUMNS)
+    # A mark belongs to the first line. If nothing else stands there, it is the header all by itself.
+    headers = files.withColumn("marked", begins_with_mark("file_id")).selectExpr(
+        "file_id",
+        "marked AND NOT opens_with_text AS mark_alone",
+        f"if(marked, '{BYTE_ORDER_MARK}' || if(opens_with_text, first_line, ''), first_line) AS header_line",
+    )
+    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("lines")
+    placed = splits.select("file_id", "split_start", (lines_before - F.col("first_no")).alias("shift"))
+    return describe_header(placed.join(headers, "file_id").withColumn("shift", F.expr("shift + int(mark_alone)")))
 
 
-def _place_splits(pieces: DataFrame) -> DataFrame:
-    """One row per split, with its file's header, the lines before it and the lines of the whole file."""
-    splits = pieces.groupBy("split").agg(
-        F.sum(F.octet_length("csv_text") + 1).alias("bytes_read"),
-        F.sum("lines").alias("lines"),
-        first_line(F.min_by("csv_text", F.when(F.col("lines") > 0, F.col("piece_no")))).alias("first_line"),
-    )
-    whole_file = Window.partitionBy("split.file_id")
-    so_far = whole_file.orderBy("split.split_start")
-    # The reader swallows a byte-order mark. It shows as three bytes unread, or two if the last line has no end.
-    unread = F.col("split.file_size") - F.sum("bytes_read").over(whole_file)
-    mark = F.when(unread.isin(2, 3) & ~F.col("split.file_id").rlike(_COMPRESSED_NAME), BYTE_ORDER_MARK).otherwise("")
-    placed = splits.select(
-        "split",
-        (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before_split"),
-        F.sum("lines").over(whole_file).alias("file_lines"),
-        F.concat(mark, F.first("first_line", ignorenulls=True).over(so_far)).alias("header_line"),
+def _number_lines(splits: DataFrame, parts: DataFrame) -> DataFrame:
+    numbered = parts.join(splits, ["file_id", "split_start"]).withColumn("record_no", F.expr("line_no + shift"))
+    return numbered.where("split_start < 0 OR record_no > 0").withColumns(
+        {"record_no": F.zeroifnull("record_no"), "line_text": F.coalesce("line_text", "header_line")}
     )
-    return describe_header(placed)
 
 
 def _landed_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file that has any bytes. It is an error if there are no files at all."""
     if last_match(spark, location) is not None:
         stored = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-        if input_files(stored):
+        if not input_files(stored).isEmpty():
             return stored
     raise FileNotFoundError(f"No input has landed at {location}")
 

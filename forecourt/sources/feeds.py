@@ -17,15 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import HEADERS, RAW_COLUMNS
-from forecourt.files import input_files
 from forecourt.functions.csv_text import first_line, split_blocks, split_fields, split_lines, unquote
-from forecourt.functions.expressions import evaluate_once, is_true
+from forecourt.functions.expressions import evaluate_once
 from forecourt.functions.text import empty_to_null
 
-# A file up to this size is parsed by the task that reads it. A larger one is spread over many tasks.
-SMALL_FILE_BYTES = 8 << 20
-LINES_PER_BLOCK = 2000
-
 HEADER_COLUMNS = ("header_line", "header", "positions", "absent_names", "repeated_names")
 
 
@@ -33,62 +28,46 @@ HEADER_COLUMNS = ("header_line", "header", "positions", "absent_names", "repeate
 class Feed:
     """A set of CSV files.
 
-    ``small`` holds the files that are parsed whole and without any shuffle, as ``file_id`` and ``csv_text``.
-    ``large`` holds the others, and ``spread`` deals them over the cluster as *blocks*: rows of ``file_id``, a
-    stretch of ``csv_text``, the number of ``lines_before`` it and the columns of :func:`describe_header`.
-
-    Files are picked before they are split, so that leaving one out spares its parsing.
+    ``parts`` holds at least one row for each ``file_id``, and ``split`` turns them into feed lines. Files are picked
+    before they are split, so that leaving one out spares its parsing.
     """
 
-    small: DataFrame
-    large: DataFrame
-    spread: Callable[[DataFrame], DataFrame]
+    parts: DataFrame
+    split: Callable[[DataFrame], DataFrame]
 
     @property
     def id_type(self) -> str:
         """The SQL type of ``file_id``."""
-        return dict(self.small.dtypes)["file_id"]
+        return dict(self.parts.dtypes)["file_id"]
 
     def lines(self) -> DataFrame:
         """The feed lines of the files."""
-        whole = describe_header(_with_header_line(self.small)).withColumn("lines_before", F.lit(0))
-        blocks = whole.unionByName(self.spread(self.large))
-        lines = blocks.select("*", F.posexplode_outer(split_lines("csv_text")).alias("line_no", "line_text"))
-        record_no = "lines_before + coalesce(line_no, 0) AS record_no"
-        return lines.selectExpr("file_id", record_no, "line_text", *HEADER_COLUMNS)
+        return self.split(self.parts).select("file_id", "record_no", "line_text", *HEADER_COLUMNS)
 
     def file_ids(self) -> DataFrame:
         """The ``file_id`` of each file."""
-        return self.small.select("file_id").union(self.large.select("file_id").distinct())
+        return self.parts.select("file_id").distinct()
 
     def only(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is listed."""
-        return self._picked(lambda files: files.join(listed, "file_id", "semi"))
+        return replace(self, parts=self.parts.join(listed, "file_id", "semi"))
 
     def without(self, listed: DataFrame) -> "Feed":
         """The files whose ``file_id`` is not listed."""
-        return self._picked(lambda files: files.join(listed, "file_id", "anti"))
+        return replace(self, parts=self.parts.join(listed, "file_id", "anti"))
 
     def where(self, condition: Column) -> "Feed":
         """The files whose ``file_id`` meets a condition."""
-        return self._picked(lambda files: files.where(condition))
-
-    def _picked(self, pick: Callable[[DataFrame], DataFrame]) -> "Feed":
-        return replace(self, small=pick(self.small), large=pick(self.large))
+        return replace(self, parts=self.parts.where(condition))
 
 
-def upload_feed(
-    uploads: DataFrame, small_bytes: int = SMALL_FILE_BYTES, lines_per_block: int = LINES_PER_BLOCK
-) -> Feed:
-    """The files in a table of uploads.
+def upload_feed(uploads: DataFrame, lines_per_block: int | None = None) -> Feed:
+    """The files in a table of uploads. Each is parsed by the task that reads it, in one scan and without a shuffle.
 
-    Finding the large ones takes a scan of its own, which beats shuffling a big table. A table that is stored in
-    fewer parts than the cluster has cores is spread as a whole, since its scan would leave cores idle.
+    For a table of few and huge uploads, give ``lines_per_block``: all texts are then cut into blocks of so many lines
+    and dealt over the cluster before they are parsed. The lines are the same.
     """
-    texts = uploads.select("file_id", "csv_text")
-    has_few_parts = len(input_files(texts)) < texts.sparkSession.sparkContext.defaultParallelism
-    is_spread = F.lit(has_few_parts) | is_true(F.octet_length("csv_text") > small_bytes)
-    return Feed(texts.where(~is_spread), texts.where(is_spread), partial(_spread_uploads, lines_per_block))
+    return Feed(uploads.select("file_id", "csv_text"), partial(_split_uploads, lines_per_block))
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
@@ -127,12 +106,15 @@ def _with_header_line(texts: DataFrame) -> DataFrame:
     return texts.withColumn("header_line", first_line("csv_text"))
 
 
-def _spread_uploads(lines_per_block: int, texts: DataFrame) -> DataFrame:
+def _split_uploads(lines_per_block: int | None, texts: DataFrame) -> DataFrame:
     """Blocks are of a fixed number of lines, which numbers the records without any sort."""
-    block = F.posexplode_outer(split_blocks("csv_text", lines_per_block)).alias("block_no", "csv_text")
-    blocks = _with_header_line(texts).select("file_id", "header_line", block).repartition("file_id", "block_no")
-    lines_before = F.coalesce("block_no", F.lit(0)).cast("bigint") * lines_per_block
-    return describe_header(blocks.withColumn("lines_before", lines_before).drop("block_no"))
+    blocks, lines_before = _with_header_line(texts), F.lit(0)
+    if lines_per_block:
+        block = F.posexplode_outer(split_blocks("csv_text", lines_per_block)).alias("block_no", "csv_text")
+        blocks = blocks.select("file_id", "header_line", block).repartition("file_id", "block_no")
+        lines_before = F.zeroifnull("block_no") * lines_per_block
+    lines = describe_header(blocks).select("*", F.posexplode_outer(split_lines("csv_text")).alias("place", "line_text"))
+    return lines.withColumn("record_no", (lines_before + F.zeroifnull("place")).cast("bigint"))
 
 
 @cache

@@ -1,8 +1,10 @@
 """Reading CSV text from uploads and folders. The texts are made up, and many are corrupt on purpose."""
 
+import bz2
 import csv
 import gzip
 import re
+import zlib
 from itertools import product
 
 import pytest
@@ -19,6 +21,7 @@ from tests.plans import executed_plan, largest_partition
 
 FIELDS = ("Arvo", "Lumen", "2018", "$12,000", "60000 km", "Red", "Petrol", "2")
 NUMBERED = [f"{RECORD}{number}" for number in range(40)]
+LINE_ENDS = ("\n", "\r\n", "\r")
 TEXTS = {
     "plain": csv_text(*NUMBERED),
     "windows": csv_text(*NUMBERED, line_end="\r\n"),
@@ -27,6 +30,13 @@ TEXTS = {
     "cut-off": csv_text(*NUMBERED) + 'Arvo,"Lu',
     "marked": "\ufeff" + csv_text(*NUMBERED),
     "marked-and-cut-off": "\ufeff" + csv_text(*NUMBERED) + "Crème",
+    "marked-windows": "\ufeff" + csv_text(*NUMBERED, line_end="\r\n"),
+    "marked-old-mac": "\ufeff" + csv_text(*NUMBERED, line_end="\r"),
+    "marked-twice": "\ufeff\ufeff" + csv_text(*NUMBERED, "\ufeff"),
+    "marked-too-late": "\n\ufeff" + csv_text(*NUMBERED),
+    **{f"mark-alone-{len(end)}{ord(end[0])}": f"\ufeff{end}{csv_text(*NUMBERED, line_end=end)}" for end in LINE_ENDS},
+    "mark-only": "\ufeff",
+    "header-again": csv_text(HEADER, *NUMBERED, HEADER),
     "header-only": HEADER,
     "blank": "\r\n\n",
     "empty": "",
@@ -56,47 +66,59 @@ def test_a_very_long_quoted_field_is_read_whole():
     assert as_tuples(read_records(upload_feed(uploads).lines())) == [(1, 1, "Arvo", talk, *FIELDS[2:])]
 
 
-@pytest.mark.parametrize("small_bytes", [0, 100, 10**6])
-def test_uploads_give_the_same_lines_whether_or_not_they_are_spread(spark, tmp_path, small_bytes):
+@pytest.mark.parametrize("lines_per_block", [None, 1, 7])
+def test_uploads_give_the_same_lines_whether_or_not_they_are_spread(spark, tmp_path, lines_per_block):
     texts = dict(enumerate([None, *TEXTS.values()]))
     land(tmp_path, "feed_files", [upload(*entry) for entry in texts.items()])
-    for _ in range(spark.sparkContext.defaultParallelism):
-        land(tmp_path, "feed_files", [])
-    feed = upload_feed(read_table(spark, str(tmp_path), "feed_files"), small_bytes, lines_per_block=7)
-
-    assert feed.large.count() == sum(len((text or "").encode()) > small_bytes for text in texts.values())
+    feed = upload_feed(read_table(spark, str(tmp_path), "feed_files"), lines_per_block)
     lines = feed.lines().select("file_id", "record_no", "line_text", "header_line")
     assert_same_rows(lines, [line for entry in texts.items() for line in expected_lines(*entry)])
 
 
+@pytest.mark.parametrize("parts", [1, 20])
+def test_uploads_take_one_scan_and_no_shuffle_however_they_are_stored(spark, tmp_path, parts):
+    for number in range(parts):
+        land(tmp_path, "feed_files", [upload(number, TEXTS["plain"])])
+    plan = executed_plan(read_records(upload_feed(read_table(spark, str(tmp_path), "feed_files")).lines()))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_one_huge_upload_is_parsed_by_many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     uploads = frame("feed_files", [upload(1, csv_text(*[RECORD] * 8000))])
     assert largest_partition(upload_feed(uploads, lines_per_block=50).lines()) < 2000
 
 
-@pytest.mark.parametrize("small_bytes", [0, 10**6])
-def test_a_folder_gives_the_same_lines_whether_files_are_read_whole_or_in_splits(
-    spark, configure, tmp_path, small_bytes
+@pytest.mark.parametrize("split_bytes", ["500", "128m"])
+def test_a_folder_gives_the_same_lines_whether_files_are_whole_split_or_compressed(
+    spark, configure, tmp_path, split_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
-    (tmp_path / "in box").mkdir()
-    for name, text in TEXTS.items():
-        (tmp_path / "in box" / name).write_bytes(text.encode())
-    (tmp_path / "packed.gz").write_bytes(gzip.compress(TEXTS["windows"].encode()))
-
-    lines = folder_feed(spark, str(tmp_path), small_bytes).lines()
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "in box 100%").mkdir()
+    packers, texts = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}, {}
+    for (name, text), (ending, pack) in product(TEXTS.items(), packers.items()):
+        (tmp_path / "in box 100%" / f"{name}{ending}").write_bytes(pack(text.encode()))
+        texts[name + ending] = text
+
+    lines = folder_feed(spark, str(tmp_path)).lines()
     named = lines.select(F.substring_index("file_id", "/", -1), "record_no", "line_text", "header_line")
-    texts = TEXTS | {"packed.gz": TEXTS["windows"]}
     assert_same_rows(named, [line for entry in texts.items() for line in expected_lines(*entry)])
 
 
-def test_large_files_are_scanned_once(spark, tmp_path):
-    (tmp_path / "cars.csv").write_text(TEXTS["plain"])
-    records = read_records(folder_feed(spark, str(tmp_path), small_bytes=0).lines())
-    assert len(records.collect()) == len(NUMBERED)
-    final_plan, _, _ = executed_plan(records).partition("Initial Plan")
-    assert final_plan.count("FileScan text") == 1
+def test_marks_are_found_in_the_block_formats_that_spark_writes(spark, tmp_path):
+    for codec, header in product(["lz4", "snappy"], ["a,b", "\ufeffa,b"]):
+        local_rows(spark, [(header,)], "line string").write.mode("append").text(str(tmp_path), compression=codec)
+    assert_same_rows(folder_feed(spark, str(tmp_path)).lines().select("header_line"), [("a,b",), ("\ufeffa,b",)] * 2)
+
+
+@pytest.mark.parametrize("line_end", LINE_ENDS)
+def test_a_large_file_is_read_once_by_several_tasks_and_never_sorted(spark, configure, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "50k"})
+    (tmp_path / "cars.csv").write_bytes(csv_text(*[RECORD] * 8000, line_end=line_end).encode())
+    records = read_records(folder_feed(spark, str(tmp_path)).lines())
+    assert_same_rows(records.select("record_no"), zip(range(1, 8001)))
+    assert largest_partition(records) < 2000
+    assert not [node for node in ("FileScan text", "Sort", "hashpartitioning") if node in executed_plan(records)]
 
 
 def test_columns_are_bound_by_each_files_own_header():
