@@ -20,17 +20,19 @@ from forecourt.scratch import materialize
 
 Aspects = dict[str, tuple[Column, Column]]
 
-_FORMAT_CLASSES = 1 << 16
-_MOST_OWNERS = 12
 _NUMBERS = tuple(field.clean for field in NUMERIC_FIELDS)
 
 
-def suspicion_scores(raw: DataFrame, rules: Rules, flagged_share: float = 0.01) -> DataFrame:
+def suspicion_scores(
+    raw: DataFrame, rules: Rules, flagged_share: float = 0.01, most_owners: int = 12, format_classes: int = 1 << 16
+) -> DataFrame:
     """Each advert's newest version with its ``score``, the summed surprises, and the ``main_reason`` for it.
 
-    ``flagged`` marks about the given share of adverts with the highest scores, as the queue for manual checks.
+    ``flagged`` marks about the given share of adverts with the highest scores, as the queue for manual checks. Owner
+    counts above ``most_owners`` are one class. Each field's formats are hashed into ``format_classes`` classes, which
+    bounds its histogram.
     """
-    adverts, aspects = materialize(_described_adverts(raw, rules)), _aspects(rules)
+    adverts, aspects = materialize(_described_adverts(raw, rules, format_classes)), _aspects(rules, most_owners)
     judged = with_kind_figures(adverts, aspects, materialize(_surprises(adverts, aspects)))
 
     score = add_up(F.col(name).surprise for name in aspects)
@@ -41,11 +43,11 @@ def suspicion_scores(raw: DataFrame, rules: Rules, flagged_share: float = 0.01)
     return scored.withColumn("flagged", F.col("score") > bar)
 
 
-def _described_adverts(raw: DataFrame, rules: Rules) -> DataFrame:
+def _described_adverts(raw: DataFrame, rules: Rules, format_classes: int) -> DataFrame:
     """The newest versions, with their texts reduced to numbers for the model and for each format."""
     texts = ("car_make", "model_name", *(field.raw for field in NUMERIC_FIELDS))
     formats = (
-        F.pmod(F.hash(shape(strip_lower(field.raw))), _FORMAT_CLASSES).alias(f"{field.label}_format")
+        F.pmod(F.hash(shape(strip_lower(field.raw))), format_classes).alias(f"{field.label}_format")
         for field in NUMERIC_FIELDS
     )
     model = key_hash(fold("car_make"), fold("model_name")).alias("model")
@@ -65,14 +67,14 @@ def _surprises(adverts: DataFrame, aspects: Aspects) -> DataFrame:
     return counts.select("level", "kind", F.ln((commonest + 1) / (F.col("count") + 1)).alias("surprise"))
 
 
-def _aspects(rules: Rules) -> Aspects:
+def _aspects(rules: Rules, most_owners: int) -> Aspects:
     """Each aspect as the advert's group of peers, and its class among them."""
     age_group, price_class = F.floor(2 * F.sqrt(age(rules))), F.floor(2 * F.ln("price_usd"))
     owners = F.col("num_owners")
     return {
         "price_for_age": (age_group, price_class),
         "mileage_for_age": (age_group, F.floor(2 * F.log1p("mileage_km"))),
-        "owners_for_age": (age_group, F.when(owners > _MOST_OWNERS, _MOST_OWNERS + 1).otherwise(owners)),
+        "owners_for_age": (age_group, F.when(owners > most_owners, most_owners + 1).otherwise(owners)),
         **{f"rare_{field.label}_format": (F.lit(0), F.col(f"{field.label}_format")) for field in NUMERIC_FIELDS},
         "price_for_model": (F.struct("model", age_group), price_class),
     }

@@ -21,11 +21,11 @@ _COLUMN = ["file_id", "pos"]
 _SMOOTHING = 1e-6
 
 
-def column_clues(lines: DataFrame) -> DataFrame:
+def column_clues(lines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Per ``file_id``, ``pos`` and wording: its ``clues`` (null for a missing value) and the ``count`` of records."""
     wording = F.col("wording")
     hashes = (F.hash(F.lit("wording"), wording), F.hash(F.lit("format"), F.regexp_replace(wording, r"\p{L}+", "a")))
-    clues = F.when(wording.isNotNull(), F.array(*(F.pmod(value, BUCKETS) for value in hashes)))
+    clues = F.when(wording.isNotNull(), F.array(*(F.pmod(value, buckets) for value in hashes)))
     masked = lines.where("record_no > 0").withColumn("line_text", F.regexp_replace("line_text", "[0-8]", "9"))
     return (
         with_fields(masked)
@@ -40,7 +40,7 @@ def column_clues(lines: DataFrame) -> DataFrame:
 def train(clues: DataFrame, labels: DataFrame) -> DataFrame:
     """Each ``clue``'s log likelihood under every expected name, from the columns whose ``header_name`` is given.
 
-    The result has at most :data:`BUCKETS` rows. Its ``weights`` are whole numbers, so that equal columns get equal
+    The result has at most one row per bucket. Its ``weights`` are whole numbers, so that equal columns get equal
     scores in whatever order they are summed.
     """
 
@@ -71,12 +71,13 @@ def predict(clues: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def infer_mappings(columns: DataFrame, lines: DataFrame, min_records: int) -> DataFrame:
+def infer_mappings(columns: DataFrame, lines: DataFrame, min_records: int, buckets: int = BUCKETS) -> DataFrame:
     """Train on the ``columns`` that are not ``held_out``, and add a ``predicted_name`` to all of them.
 
     Columns of fewer than ``min_records`` values are left out. One without any known clue gets the commonest name.
+    Clues are hashed into ``buckets``, which bounds the rows of the model, and so what is broadcast.
     """
-    clues = materialize(column_clues(lines))
+    clues = materialize(column_clues(lines, buckets))
     sizes = clues.groupBy(*_COLUMN).agg(F.sum("count").alias("records"))
     columns = materialize(columns.join(sizes.where(F.col("records") >= min_records), _COLUMN, "semi"))
     labels = columns.where("NOT held_out").select(*_COLUMN, "header_name")

@@ -5,7 +5,7 @@ model is pulled towards that of the model name, and that towards the make's, by
 Training takes two aggregations, whatever the size of the data.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,8 +19,19 @@ from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 
 # How many adverts' worth of weight the wider kind has in a premium.
 _PRIOR_WEIGHT = 0.5
-# Within these bounds the trend's exponential is a finite, positive price.
-_TREND_RANGE = (0, 25)
+
+
+@dataclass(frozen=True)
+class TrendLimits:
+    """Where the trend stops following its inputs, so that a few absurd adverts cannot tilt it. Saved with the model.
+
+    Higher mileages and owner counts count as ``mileage_km`` and ``owners``. The trend's log price is kept between 0
+    and ``log_price``, which makes every prediction finite.
+    """
+
+    mileage_km: float = 1e6
+    owners: int = 10
+    log_price: float = 25
 
 
 @dataclass(frozen=True)
@@ -30,23 +41,24 @@ class PriceModel:
     premiums: DataFrame
     weights: list[float] | None
     current_year: int
+    limits: TrendLimits
 
     @classmethod
-    def train(cls, adverts: DataFrame, folder: str, rules: Rules) -> "PriceModel":
+    def train(cls, adverts: DataFrame, folder: str, rules: Rules, limits: TrendLimits = TrendLimits()) -> "PriceModel":
         """Fit the model to curated rows and save it in ``folder``."""
-        terms, log_price = _terms(rules.current_year), F.ln("price_usd")
+        terms, log_price = _terms(rules.current_year, limits), F.ln("price_usd")
         weights = _least_squares(adverts, terms, log_price)
-        residuals = with_name_keys(adverts).withColumn("residual", log_price - _trend(terms, weights))
+        residuals = with_name_keys(adverts).withColumn("residual", log_price - _trend(terms, weights, limits))
         kinds = by_kind(residuals, CAR_LEVELS, "residual").groupBy("level", "kind")
         premiums = kinds.agg(F.count("*").alias("adverts"), F.sum("residual").alias("total"))
-        publish_snapshot(premiums, folder, weights=weights, current_year=rules.current_year)
+        publish_snapshot(premiums, folder, weights=weights, current_year=rules.current_year, limits=asdict(limits))
         return cls.load(adverts.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PriceModel":
         """The model that was saved last in ``folder``."""
         premiums, notes = read_snapshot(spark, folder)
-        return cls(premiums, **notes)
+        return cls(premiums, notes["weights"], notes["current_year"], TrendLimits(**notes["limits"]))
 
     def score(self, adverts: DataFrame) -> DataFrame:
         """Add ``predicted_price``. An advert's own price plays no part in it."""
@@ -54,7 +66,7 @@ class PriceModel:
         for level in CAR_LEVELS:
             total, count = F.zeroifnull(f"{level}.total"), F.zeroifnull(f"{level}.adverts")
             premium = (total + _PRIOR_WEIGHT * premium) / (count + _PRIOR_WEIGHT)
-        price = F.exp(_trend(_terms(self.current_year), self.weights) + premium)
+        price = F.exp(_trend(_terms(self.current_year, self.limits), self.weights, self.limits) + premium)
         known = with_kind_figures(with_name_keys(adverts), CAR_LEVELS, self.premiums)
         return known.select(*adverts.columns, price.alias("predicted_price"))
 
@@ -70,18 +82,18 @@ def held_out_error(scored: DataFrame) -> Row:
     ).first()
 
 
-def _terms(current_year: int) -> list[Column]:
-    """The trend's inputs, scaled to about 1. Absurd mileages and owner counts are clipped so they cannot tilt it."""
+def _terms(current_year: int, limits: TrendLimits) -> list[Column]:
+    """The trend's inputs, scaled to about 1."""
     decades = (current_year - F.col("year")) / 10
-    mileage = F.least("mileage_km", F.lit(1e6)) / 1e5
-    owners = F.least(F.coalesce("num_owners", F.lit(2)), F.lit(10)) / 5
+    mileage = F.least("mileage_km", F.lit(limits.mileage_km)) / 1e5
+    owners = F.least(F.coalesce("num_owners", F.lit(2)), F.lit(limits.owners)) / 5
     return [F.lit(1.0), decades, decades * decades, mileage, owners]
 
 
-def _trend(terms: list[Column], weights: list[float] | None) -> Column:
+def _trend(terms: list[Column], weights: list[float] | None, limits: TrendLimits) -> Column:
     if weights is None:
         return F.lit(None).cast("double")
-    return clamp(add_up(term * weight for term, weight in zip(terms, weights, strict=True)), *_TREND_RANGE)
+    return clamp(add_up(term * weight for term, weight in zip(terms, weights, strict=True)), 0, limits.log_price)
 
 
 def _least_squares(rows: DataFrame, terms: list[Column], target: Column) -> list[float] | None:

@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 from forecourt.columns import KIND_COLUMNS
 from forecourt.functions.dates import week_start
 from forecourt.functions.expressions import sum_if
+from forecourt.scratch import stored
 from forecourt.sources.literals import local_rows
 
 _SCHEMA = "week_start date, listings bigint, price_index double"
 
 
-def weekly_price_index(adverts: DataFrame) -> DataFrame:
+def weekly_price_index(adverts: DataFrame, max_weeks: int = 3000) -> DataFrame:
     """The index per posting week, with the earliest week at 100.
 
     It is null for a week that no chain of shared kinds connects to the earliest, as there is nothing to compare.
+
+    The equations are solved in one process, in memory that grows with the square of their number. So adverts from over
+    ``max_weeks`` different weeks, by default some sixty years' worth, are refused with a :class:`ValueError`.
     """
-    equations = sorted(_equations(adverts).collect())
+    with stored(_equations(adverts)) as per_week:
+        if (weeks := per_week.count()) > max_weeks:
+            raise ValueError(f"The adverts were posted in {weeks} different weeks; max_weeks is {max_weeks}")
+        equations = sorted(per_week.collect())
     places = {equation.week_start: place for place, equation in enumerate(equations)}
     overlap = np.zeros((len(places), len(places)))
     for place, equation in enumerate(equations):

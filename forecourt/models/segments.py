@@ -17,10 +17,6 @@ Centres = list[list[float]]
 
 _AXES = ("year_axis", "price_axis", "mileage_axis")
 
-# The grid has three cells per deviation out to six deviations, so at most 37 ** 3 cells.
-_CELLS_PER_DEVIATION = 3
-_OUTERMOST_CELL = 18
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -31,16 +27,26 @@ class Segments:
     centres: Centres
 
     @classmethod
-    def fit(cls, adverts: DataFrame, count: int = 8, seed: int = 42, tolerance: float = 0.01) -> "Segments":
+    def fit(
+        cls,
+        adverts: DataFrame,
+        count: int = 8,
+        seed: int = 42,
+        tolerance: float = 0.01,
+        cells_per_deviation: int = 3,
+        grid_deviations: int = 6,
+    ) -> "Segments":
         """Find segments such that at most ``tolerance`` of the adverts lie nearer to another segment's mean.
 
-        All ``count`` segments are used if there are as many different points.
+        All ``count`` segments are used if there are as many different points. The histogram that gives the start has
+        ``cells_per_deviation`` out to ``grid_deviations``, by default 37 ** 3 cells. Points beyond that fall into the
+        outermost cells, at their true values.
         """
         means = F.array(*(F.zeroifnull(F.avg(x)) for x in _features()))
         factors = F.array(*(F.when(F.min(x) < F.max(x), 1 / F.stddev_pop(x)).otherwise(0.0) for x in _features()))
         scaling = cls(*adverts.agg(means, factors).first(), centres=[[0.0] * len(_AXES)])
         points = scaling._with_point(adverts)
-        histogram = _histogram(points)
+        histogram = _histogram(points, cells_per_deviation, cells_per_deviation * grid_deviations)
         if not len(histogram):
             return scaling
         start = _weighted_k_means(histogram[:, :-1], histogram[:, -1], count, np.random.default_rng(seed))
@@ -82,9 +88,9 @@ def _nearest(distances: str) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _histogram(points: DataFrame) -> np.ndarray:
+def _histogram(points: DataFrame, cells_per_deviation: int, outermost: int) -> np.ndarray:
     """One row per occupied grid cell: the mean of its points, then their number."""
-    cell = (clamp(F.rint(F.col(axis) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in _AXES)
+    cell = (clamp(F.rint(F.col(axis) * cells_per_deviation), -outermost, outermost) for axis in _AXES)
     grid = points.groupBy(*cell).agg(*map(F.avg, _AXES), F.count("*"))
     return np.array([row[len(_AXES) :] for row in sorted(grid.collect())])
 

@@ -17,7 +17,7 @@ from forecourt.functions.expressions import evaluate_once, is_true
 from forecourt.functions.text import fold, missing_to_null
 from forecourt.operators.graph import resolve_roots
 from forecourt.operators.joins import lookup
-from forecourt.scratch import materialize
+from forecourt.scratch import materialize, stored
 
 # Whatever follows a comma, semicolon, quote, bracket or free-standing dash.
 _EXTRAS = r'(?s)(?<=[\p{L}\p{Nd}.])\s*+(?:[,;"(]|(?<=\s)-\s).*'
@@ -26,20 +26,23 @@ _LETTER = r"\p{L}"
 # Stands for all makes together. No fold of a real make looks like this.
 _ANY_MAKE = "*"
 
-# Longer names are descriptions: they can be variants of their leading words, but have no variants of their own.
-_LONGEST_MODEL_NAME = 40
-# In shorter names, and in codes with few letters, one other character makes another model.
-_SHORTEST_MISSPELT = 4
-_FEWEST_LETTERS_REPLACED = 6
 
-
-def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_makes: float = 200.0) -> DataFrame:
+def cluster_model_spellings(
+    raw: DataFrame,
+    within_make: float = 4.0,
+    across_makes: float = 200.0,
+    shortest_misspelt: int = 4,
+    fewest_letters_replaced: int = 6,
+) -> DataFrame:
     """One row per ``model_raw`` text, with its ``row_count`` and the cluster that it belongs to.
 
     ``standard_model`` is the cluster's commonest plain spelling, the candidate for the alias list; ``cluster_key``
     is its name and ``cluster_rows`` the cluster's size. ``is_make`` marks a cluster whose name is commoner as a make,
-    so that it comes from swapped fields and is no model at all. The two arguments tell how many times commoner a
-    name must be to take in a variant.
+    so that it comes from swapped fields and is no model at all.
+
+    ``within_make`` and ``across_makes`` tell how many times commoner a name must be to take in a variant. In a short
+    name or a code, one other character makes another model. So a name needs ``shortest_misspelt`` characters to count
+    as a slip, and ``fewest_letters_replaced`` letters for a replaced letter to be one. No name is too long.
     """
     counts = raw.groupBy("make_raw", "model_raw").count()
     make = F.coalesce(fold("make_raw"), F.lit(""))
@@ -47,7 +50,9 @@ def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_mak
     named = counts.select("model_raw", "count", make.alias("make"), name.alias("name"))
     texts = materialize(evaluate_once(named, "name").where("name IS NOT NULL"))
 
-    roots = resolve_roots(materialize(_variant_links(texts, float(within_make), float(across_makes))))
+    links = _variant_links(texts, float(within_make), float(across_makes), shortest_misspelt, fewest_letters_replaced)
+    with stored(links) as parents:
+        roots = resolve_roots(parents)
     spellings = texts.groupBy("model_raw", F.col("name").alias("node")).agg(F.sum("count").alias("row_count"))
     placed = lookup(spellings, roots, ["node"]).withColumn("cluster_key", F.coalesce("root", "node"))
     plainest = F.expr("min(struct(node <> cluster_key, -row_count, length(model_raw), model_raw))")
@@ -60,27 +65,32 @@ def cluster_model_spellings(raw: DataFrame, within_make: float = 4.0, across_mak
     return described.select("model_raw", "row_count", "cluster_key", "standard_model", "cluster_rows", is_make)
 
 
-def _variant_links(texts: DataFrame, within_make: float, across_makes: float) -> DataFrame:
+def _variant_links(
+    texts: DataFrame, within_make: float, across_makes: float, shortest: int, fewest_letters: int
+) -> DataFrame:
     """Each variant (``node``) with the commonest name that it may stand for (``parent``)."""
+    least_ratio = min(within_make, across_makes)
     per_make = texts.groupBy("name", "make").agg(F.sum("count").alias("rows"))
-    names = per_make.groupBy("name").agg(
+    totals = per_make.groupBy("name").agg(
         F.sum("rows").alias("total"), F.max(F.struct("rows", "make")).make.alias("main_make")
     )
+    names = materialize(totals.join(_slip_candidates(totals, least_ratio), "name", "left"))
     overall = names.select("name", F.lit(_ANY_MAKE).alias("make"), F.col("total").alias("rows"))
+    model_keys = F.when(F.col("may_slip"), _keys_of_model(fewest_letters)).otherwise(F.array(F.xxhash64("name")))
     index = (
-        per_make.unionByName(overall)
-        .where((F.col("rows") >= min(within_make, across_makes)) & (F.length("name") <= _LONGEST_MODEL_NAME))
-        .withColumn("key", F.explode(_keys_of_model()))
+        lookup(per_make.unionByName(overall).where(F.col("rows") >= least_ratio), names, ["name"])
+        .withColumn("key", F.explode(model_keys))
         .groupBy("make", "key")
         .agg(F.max(F.struct("rows", "name")).alias("best"))
     )
 
+    (longest,) = names.where(F.col("total") >= least_ratio).agg(F.max(F.length("name"))).first()
     by_words = texts.withColumn("words", F.regexp_extract_all(F.lower("model_raw"), F.lit(_WORD), 0))
-    by_slips = names.where(F.length("name").between(_SHORTEST_MISSPELT, _LONGEST_MODEL_NAME + 1))
+    by_slips = names.where(F.col("may_slip") & (F.length("name") >= shortest))
     keys = (
-        by_words.select("name", F.explode(_leading_words(F.col("words"))).alias("key"))
+        by_words.select("name", F.explode(_leading_words(F.col("words"), longest or 0)).alias("key"))
         .distinct()
-        .union(by_slips.select("name", F.explode(_keys_of_misspelling())))
+        .union(by_slips.select("name", F.explode(_keys_of_misspelling(fewest_letters))))
     )
     scopes = F.stack(F.lit(2), "main_make", F.lit(within_make), F.lit(_ANY_MAKE), F.lit(across_makes))
     probes = lookup(keys, names, ["name"]).select("name", "key", "total", scopes.alias("make", "ratio"))
@@ -88,38 +98,56 @@ def _variant_links(texts: DataFrame, within_make: float, across_makes: float) ->
     return found.groupBy(F.col("name").alias("node")).agg(F.max("best")["name"].alias("parent"))
 
 
-def _leading_words(words: Column) -> Column:
-    """The first word, the first two joined, and so on, for as long as they could make a model's name."""
-    counts = F.sequence(F.lit(0), F.least(F.size(words) - 1, F.lit(_LONGEST_MODEL_NAME)))
-    return F.transform(counts, lambda count: F.array_join(F.slice(words, 1, count), ""))
+def _slip_candidates(names: DataFrame, least_ratio: float) -> DataFrame:
+    """The names that ``may_slip`` to or from a name that is so much commoner or rarer.
+
+    Spelling out all slips takes time with the square of a name's length. But a slip changes the length by one at most,
+    and leaves one half of the name as it was. That rules out nearly all long names, and loses no pair.
+    """
+    halves = names.selectExpr("name", "total", "explode(array(length(name), length(name) + 1)) AS size").selectExpr(
+        "*", "posexplode(array(left(name, size DIV 2 - 1), right(name, size DIV 2 - 1))) AS (side, half)"
+    )
+    group = ["size", "side", "half"]
+    spread = halves.groupBy(*group).agg(F.min("total").alias("rarest"), F.max("total").alias("commonest"))
+    uneven = spread.where(f"commonest >= {least_ratio} * rarest AND commonest > rarest")
+    return lookup(halves, uneven, group, "semi").selectExpr("name", "true AS may_slip").distinct()
 
 
-def _keys_of_model() -> Column:
+def _leading_words(words: Column, longest: int) -> Column:
+    """The keys of the first word, the first two joined, and so on. More words than ``longest`` match no model."""
+    counts = F.sequence(F.lit(0), F.least(F.size(words) - 1, F.lit(longest)))
+    return F.transform(counts, lambda count: F.xxhash64(F.array_join(F.slice(words, 1, count), "")))
+
+
+def _keys_of_model(fewest_letters: int) -> Column:
     """A name is filed under itself, under what is left if a character is lost, and with a letter blanked."""
-    return F.concat(F.array("name"), F.transform(_deletions(), _marked_as_short), _blanks())
+    return F.concat(F.array(F.xxhash64("name")), F.transform(_deletions(), _marked_as_short), _blanks(fewest_letters))
 
 
-def _keys_of_misspelling() -> Column:
+def _keys_of_misspelling(fewest_letters: int) -> Column:
     """A name is looked up as having lost a character, gained one, swapped two, or replaced a letter."""
-    return F.concat(F.array(_marked_as_short(F.col("name"))), _deletions(), _edits(2, F.reverse), _blanks())
+    lost = F.array(_marked_as_short(F.xxhash64("name")))
+    return F.concat(lost, _deletions(), _edits(2, F.reverse), _blanks(fewest_letters))
 
 
-def _marked_as_short(text: Column) -> Column:
+def _marked_as_short(key: Column) -> Column:
     """Keeps two names from meeting through what is left when each loses a different character."""
-    return F.concat(F.lit("-"), text)
+    return F.bitwise_not(key)
 
 
 def _deletions() -> Column:
     return _edits(1, lambda _: F.lit(""))
 
 
-def _blanks() -> Column:
+def _blanks(fewest_letters: int) -> Column:
     blanked = _edits(1, lambda character: F.regexp_replace(character, _LETTER, "?"))
-    return F.when(F.regexp_count("name", F.lit(_LETTER)) >= _FEWEST_LETTERS_REPLACED, blanked).otherwise(F.array())
+    return F.when(F.regexp_count("name", F.lit(_LETTER)) >= fewest_letters, blanked).otherwise(F.array())
 
 
 def _edits(width: int, change: Callable[[Column], Column]) -> Column:
-    """The name once for each of its places, with the ``width`` characters from there changed."""
-    name = F.col("name")
-    places = F.sequence(F.lit(1), F.length(name))
-    return F.transform(places, lambda place: F.overlay(name, change(F.substring(name, place, width)), place, width))
+    """The key of the name for each of its places, with the ``width`` characters from there changed."""
+
+    def edited(place: Column) -> Column:
+        return F.xxhash64(F.overlay("name", change(F.substring("name", place, width)), place, width))
+
+    return F.transform(F.sequence(F.lit(1), F.length("name")), edited)

@@ -64,6 +64,16 @@ def materialize_and_count(rows: DataFrame, counted: Column | bool = True) -> tup
     return stored, measured["count"]
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block."""
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block. Lost blocks are recomputed."""
