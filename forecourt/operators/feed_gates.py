@@ -1,13 +1,17 @@
 """The quality gates for each CSV file on its own. All functions take feed lines and read them once."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import with_cleaned
-from forecourt.operators.gates import Check, GateError, Gates, describe_failure, first_failure, report
+from forecourt.operators.gates import Check, GateError, Gates, describe_verdict, first_failure, report
 from forecourt.rules import Rules
 from forecourt.sources.feeds import bind_columns
 
+log = logging.getLogger(__name__)
+
 
 def validate_files(lines: DataFrame, rules: Rules) -> DataFrame:
     """Accept or reject each file, naming the first check that it fails and, for a null rate, the column."""
@@ -28,10 +32,23 @@ def file_gate_report(lines: DataFrame, rules: Rules) -> DataFrame:
 
 
 def enforce_file_gates(lines: DataFrame, rules: Rules) -> DataFrame:
-    """Raise :class:`GateError` for the first failed check of the first failed file, else return the lines."""
-    failure = file_gate_report(lines, rules).where("NOT passed").orderBy("file_id", "check_no").first()
-    if failure:
-        raise GateError(f"File {failure.file_id} failed {describe_failure(failure)}")
+    """Raise :class:`GateError` for the first failed check of the first failed file, else return the lines.
+
+    If all pass, each check's lowest and highest value among the files is logged.
+    """
+    verdicts = file_gate_report(lines, rules)
+    checks = verdicts.groupBy("check_no", "check_name", "column_name").agg(
+        F.min(F.when(~F.col("passed"), F.struct(*verdicts.columns))).alias("failure"),
+        F.count("*").alias("files"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+    summary = sorted(checks.collect())
+    if failure := min((check.failure for check in summary if check.failure), default=None):
+        raise GateError(f"File {failure.file_id} failed {describe_verdict(failure)}")
+    for check in summary:
+        subject = f"{check.check_name} of {check.column_name!r}" if check.column_name else check.check_name
+        log.info("%d files passed %s: measured %.12g to %.12g", check.files, subject, check.lowest, check.highest)
     return lines
 
 

@@ -72,9 +72,10 @@ class Gates:
         limit = self._rules.max_null_rate
         return [Check(name, self._share(F.isnull(column)), limit, column=column) for column in CRITICAL_COLUMNS]
 
-    def year_range(self) -> Check:
-        """Many unrealistic years point to shifted columns."""
-        return Check("year_range", self._share(has_unrealistic_year(self._rules)), self._rules.max_bad_year_share)
+    def year_range(self, flag: str | None = None) -> Check:
+        """Many unrealistic years point to shifted columns. ``flag`` names a column that already marks them."""
+        unrealistic = F.col(flag) if flag else has_unrealistic_year(self._rules)
+        return Check("year_range", self._share(unrealistic), self._rules.max_bad_year_share)
 
     def negative_price(self) -> Check:
         """Cleaning drops minus signs, so only rows that came already typed can fail this."""
@@ -120,8 +121,8 @@ def report(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str] = ()) -
     return rows.groupBy(*keys).agg(verdicts(checks).alias("verdicts")).select(*keys, F.inline_outer("verdicts"))
 
 
-def describe_failure(verdict: Row) -> str:
-    """A failed row of a :func:`report` in words."""
+def describe_verdict(verdict: Row) -> str:
+    """A row of a :func:`report` in words."""
     subject = f"{verdict.check_name} of {verdict.column_name!r}" if verdict.column_name else verdict.check_name
     measured = "nothing" if verdict.value is None else f"{verdict.value:.12g}"
     return f"{subject}: measured {measured} against a threshold of {verdict.threshold:.12g}"
@@ -152,8 +153,9 @@ def enforce_clean_gates(cleaned: DataFrame, rules: Rules) -> DataFrame:
     """Raise :class:`GateError` at the first failed gate, else return the rows unchanged. Duplicates only warn."""
     for verdict in clean_gate_report(cleaned, rules).collect():
         if verdict.passed:
-            continue
-        if verdict.level == "error":
-            raise GateError(f"Cleaned rows failed {describe_failure(verdict)}")
-        log.warning("%d rows repeat the %s of another row", verdict.value, ", ".join(KIND_COLUMNS))
+            log.info("Cleaned rows passed %s", describe_verdict(verdict))
+        elif verdict.level == "error":
+            raise GateError(f"Cleaned rows failed {describe_verdict(verdict)}")
+        else:
+            log.warning("%d rows repeat the %s of another row", verdict.value, ", ".join(KIND_COLUMNS))
     return cleaned
