@@ -68,11 +68,14 @@ def build_parser() -> ArgumentParser:
         return job
 
     add(commands.validate, _files, _rules)
-    add(commands.load, _records, _output, _watermark, _warehouse, _rules)
+    add(commands.load, _records, _output, _watermark, _warehouse, _accounting, _rules)
     add(commands.stats, _records, _output)
     add(commands.stress, _records, _output, _inflation)
     add(commands.daily, _files, _output, _watermark, _warehouse, _rules)
     add(commands.quarantine, _records, _output, _rules)
+    add(commands.replay, _output, _rules)
+    add(commands.load_days, _output, _rules)
+    add(commands.withdraw, _output, _rules)
     add(commands.refresh, _records, _output, _watermark, _rules)
     add(commands.incremental, _output, _rules)
     add(commands.upsert, _output, _since, _rules)
@@ -85,10 +88,11 @@ def build_parser() -> ArgumentParser:
     scoring = add(commands.score_prices, _output, _rules)
     scoring.add_argument("--model", required=True, help="the folder that train-prices wrote to")
 
-    compaction = add(commands.compact, _output)
+    compaction = add(commands.compact)
+    compaction.add_argument("--output", help="the folder to write to; only for year folders without batches")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help=_DEFAULT)
 
-    report = add(commands.report, _output)
+    report = add(commands.report, _output, _watermark, _rules)
     report.add_argument("name", choices=sorted(QUERIES), metavar="QUERY", help="one of %(choices)s")
 
     stream = add(commands.stream, _output, _rules)
@@ -108,6 +112,7 @@ def _records(job: ArgumentParser) -> None:
 def _source(job: ArgumentParser, sources: dict[str, str]) -> None:
     meanings = "; ".join(f"{name}: {meaning}" for name, meaning in sources.items())
     job.add_argument("--source", choices=list(sources), default="csv", help=f"what INPUT is ({meanings}); {_DEFAULT}")
+    job.add_argument("--block-lines", type=int, help="spread huge uploads over the cluster in blocks of so many lines")
 
 
 def _output(job: ArgumentParser) -> None:
@@ -136,6 +141,12 @@ def _warehouse(job: ArgumentParser) -> None:
     group.add_argument("--table-format", default=WarehouseTable.format, help=_DEFAULT)
 
 
+def _accounting(job: ArgumentParser) -> None:
+    group = job.add_argument_group("accounting", "For files that each have their own header.")
+    group.add_argument("--account", metavar="FOLDER", help="where to write what became of each file and its records")
+    group.add_argument("--strict", action="store_true", help="load nothing if a file lacks a column")
+
+
 def _inflation(job: ArgumentParser) -> None:
     group = job.add_argument_group("inflation")
     group.add_argument("--hot-make", help="the make that copies are moved to; default: the commonest")
@@ -147,6 +158,8 @@ def _inflation(job: ArgumentParser) -> None:
 def _rules(job: ArgumentParser) -> None:
     group, defaults = job.add_argument_group("rules", "A time without a zone is UTC. Bounds are inclusive."), Rules()
     for rule in fields(Rules):
-        parse, hint = (datetime.fromisoformat, "default: now") if rule.type is datetime else (rule.type, _DEFAULT)
         flag = f"--{rule.name.replace('_', '-')}"
-        group.add_argument(flag, type=parse, default=getattr(defaults, rule.name), help=hint)
+        if rule.type is datetime:
+            group.add_argument(flag, type=datetime.fromisoformat, help="default: now, in a stream for each batch anew")
+        else:
+            group.add_argument(flag, type=rule.type, default=getattr(defaults, rule.name), help=_DEFAULT)

@@ -1,30 +1,39 @@
 """What each job of the command line does. A function's docstring is its help text."""
 
+import inspect
 import logging
 from argparse import Namespace
 from dataclasses import fields
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.columns import RAW_COLUMNS
+from forecourt.functions.dates import run_date
 from forecourt.models.price import PriceModel
 from forecourt.operators.cleaning import clean, curate
 from forecourt.operators.feed_gates import enforce_file_gates
 from forecourt.operators.versions import landed_between, latest
 from forecourt.plans import etl, statistics
+from forecourt.plans.accounting import run_accounted_etl, warn_of_skipped_files
 from forecourt.plans.backlog import Backlog
 from forecourt.plans.daily import run_daily
 from forecourt.plans.incremental import IncrementalLoad
 from forecourt.plans.live import LiveAdverts, RunningMakeStats
+from forecourt.plans.quarantine import DailyBatches, replay_quarantine, split_off_rejects
 from forecourt.queries.index import QUERIES
-from forecourt.rules import Rules
+from forecourt.queries.period import Period
+from forecourt.rules import RUN_HOUR, Rules
+from forecourt.scratch import scratch_folder
+from forecourt.sinks.batches import BatchedYears
 from forecourt.sinks.compaction import compact_year_folders
 from forecourt.sinks.folders import overwrite_folder
 from forecourt.sinks.warehouse import WarehouseTable
 from forecourt.sources.csv_folder import folder_feed, read_export
 from forecourt.sources.feeds import Feed, read_records, upload_feed
 from forecourt.sources.tables import read_table, stream_table
+from forecourt.streaming.clock import RollingRules
 from forecourt.streaming.dashboards import start_gate_windows, start_make_stats
 from forecourt.streaming.ingest import start_curating, start_dropping_resends, start_feed_ingest
 from forecourt.streaming.live import start_upserting
@@ -33,6 +42,8 @@ from forecourt.streaming.sale_matches import start_sale_matches
 
 log = logging.getLogger(__name__)
 
+_FEED_SOURCES = ("csv", "feed_files")
+
 # How each stream is bound to its input, given a function that opens a table as a stream, and the rules.
 STREAMS = {
     "feed-ingest": lambda table, rules: partial(start_feed_ingest, table("feed_files"), rules=rules),
@@ -57,7 +68,12 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Clean, gate and curate the records, overwrite the year folders and reload the warehouse table."""
-    etl.run_etl(_records(spark, options), options.output, _table(options), _rules(options), options.watermark)
+    settings = _table(options), _rules(options), options.watermark
+    if options.source in _FEED_SOURCES:
+        account = options.account or f"{scratch_folder(spark, 'account')}/files"
+        run_accounted_etl(_feed(spark, options).lines(), options.output, account, *settings, options.strict)
+    else:
+        etl.run_etl(_records(spark, options), options.output, *settings)
 
 
 def stats(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +102,24 @@ def backlog(spark: SparkSession, options: Namespace) -> None:
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Write usable rows to OUTPUT/accepted, and the others with their reasons to OUTPUT/rejected."""
     records = _records(spark, options)
-    etl.split_off_rejects(records, f"{options.output}/accepted", f"{options.output}/rejected", _rules(options))
+    split_off_rejects(records, f"{options.output}/accepted", f"{options.output}/rejected", _rules(options))
+
+
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Release the rows of the quarantine at INPUT that the rules now admit into the year folders at OUTPUT."""
+    replay_quarantine(spark, options.output, options.input, _rules(options))
+
+
+def load_days(spark: SparkSession, options: Namespace) -> None:
+    """Append the adverts of each complete day that is not loaded yet as a batch of its own, without any gate."""
+    rules = _rules(options)
+    DailyBatches(spark, options.output).load(_complete_days(spark, options, rules), rules)
+
+
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Move the daily batches that fail a gate from what load-days wrote at OUTPUT to its holding folder."""
+    rules = _rules(options)
+    DailyBatches(spark, options.output).withdraw_failed(_complete_days(spark, options, rules), rules)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -96,8 +129,14 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the year folders at INPUT into OUTPUT, in fewer and larger files."""
-    compact_year_folders(spark, options.input, options.output, options.file_bytes)
+    """Merge the files of the year folders at INPUT: batches where they are, and plain folders into OUTPUT."""
+    table = BatchedYears(spark, options.input)
+    if (table.last_batch() is None) == (options.output is None):
+        raise ValueError("Give --output for plain year folders, and none for those that a job adds batches to")
+    if options.output:
+        compact_year_folders(spark, options.input, options.output, options.file_bytes)
+    else:
+        table.compact(options.file_bytes)
 
 
 def incremental(spark: SparkSession, options: Namespace) -> None:
@@ -107,13 +146,15 @@ def incremental(spark: SparkSession, options: Namespace) -> None:
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge newly landed versions and removals into the table of live adverts."""
-    raw, removals = _landed(spark, options, "raw_listings"), _landed(spark, options, "listing_removals")
-    LiveAdverts(spark, options.output).merge(raw, removals, _rules(options))
+    rules = _rules(options)
+    raw, removals = (_landed(spark, options, table, rules) for table in ("raw_listings", "listing_removals"))
+    LiveAdverts(spark, options.output).merge(raw, removals, rules)
 
 
 def running_stats(spark: SparkSession, options: Namespace) -> None:
     """Bring the stored statistics of the newest advert versions up to date with newly landed ones."""
-    RunningMakeStats(spark, options.output).update(_landed(spark, options, "raw_listings"), _rules(options))
+    rules = _rules(options)
+    RunningMakeStats(spark, options.output).update(_landed(spark, options, "raw_listings", rules), rules)
 
 
 def train_prices(spark: SparkSession, options: Namespace) -> None:
@@ -127,18 +168,23 @@ def score_prices(spark: SparkSession, options: Namespace) -> None:
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Write the result of a ready-made query as Parquet."""
-    overwrite_folder(QUERIES[options.name](spark, options.input), options.output)
+    """Write the result of a ready-made query as Parquet, for the period that ends at the run time."""
+    query = QUERIES[options.name]
+    if "period" in inspect.signature(query).parameters:
+        query = partial(query, period=Period(_rules(options), options.watermark))
+    overwrite_folder(query(spark, options.input), options.output)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    start = STREAMS[options.name](partial(stream_table, spark, options.input), _rules(options))
+    rules = _rules(options, Rules if options.run_time else RollingRules)
+    start = STREAMS[options.name](partial(stream_table, spark, options.input), rules)
     start(folder=options.output, every=options.every).awaitTermination()
 
 
-def _rules(options: Namespace) -> Rules:
-    return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules)})
+def _rules(options: Namespace, kind: type[Rules] = Rules) -> Rules:
+    given = {rule.name: getattr(options, rule.name) for rule in fields(Rules)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
 
 
 def _table(options: Namespace) -> WarehouseTable:
@@ -147,7 +193,7 @@ def _table(options: Namespace) -> WarehouseTable:
 
 def _feed(spark: SparkSession, options: Namespace) -> Feed:
     if options.source == "feed_files":
-        return upload_feed(read_table(spark, options.input, "feed_files"))
+        return upload_feed(read_table(spark, options.input, "feed_files"), options.block_lines)
     return folder_feed(spark, options.input)
 
 
@@ -156,11 +202,18 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
         return read_table(spark, options.input, "raw_listings")
     if options.source == "export":
         return read_export(spark, options.input)
-    return read_records(_feed(spark, options).lines())
+    lines = _feed(spark, options).lines()
+    warn_of_skipped_files(lines)
+    return read_records(lines)
+
+
+def _landed(spark: SparkSession, options: Namespace, table: str, rules: Rules) -> DataFrame:
+    return landed_between(read_table(spark, options.input, table), options.since, rules.run_time)
 
 
-def _landed(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
-    return landed_between(read_table(spark, options.input, table), options.since, options.run_time)
+def _complete_days(spark: SparkSession, options: Namespace, rules: Rules) -> DataFrame:
+    last_run = (rules.run_time - timedelta(hours=RUN_HOUR)).date()
+    return read_table(spark, options.input, "raw_listings").where(run_date("landed_at") <= last_run)
 
 
 def _newest_adverts(spark: SparkSession, options: Namespace) -> DataFrame:

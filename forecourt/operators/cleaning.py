@@ -74,7 +74,7 @@ def with_warehouse_columns(usable: DataFrame, rules: Rules) -> DataFrame:
         {
             "color": F.lower("color"),
             "total_miles_per_year": F.try_divide(as_double("mileage_km"), age(rules)),
-            "audit_timestamp": F.lit(rules.run_time),
+            "audit_timestamp": F.lit(rules.audit_time),
             "listing_date": F.make_date("year", F.lit(1), F.lit(1)),
         }
     )

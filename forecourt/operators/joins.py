@@ -63,6 +63,30 @@ def rows_with_partners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "inner"))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """An inner join on non-null keys that may be crowded on both sides, which it reads twice.
+
+    Adaptive execution sees a join's input bytes, not its pairs. Here each key's rows are counted and cut into strips of
+    about ``rows_per_tile``, and every pair of strips is joined on its own.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    strips = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / rows_per_tile).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / rows_per_tile).alias("_rights"),
+    )
+    tile = [*keys, "_left", "_right"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup(rows, strips.where("_lefts > 0 AND _rights > 0"), keys, "inner")
+        every_strip = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        placed = counted.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own), every_strip)
+        # With a stated number of partitions, tiles that are small in bytes are not merged into one task again.
+        return placed.repartition(shuffle_tasks(rows.sparkSession), *tile)
+
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
+    return pairs.drop("_left", "_right")
+
+
 def band_self_join(
     rows: DataFrame, keys: Sequence[str], band: str, row_id: str, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:

@@ -15,7 +15,7 @@ STATS_SCHEMA = (
 # A summary of part of a make's rows. price_squares sums the squared distances of its prices from their mean.
 PARTIAL_SCHEMA = (
     "car_make string, listings bigint, priced bigint, price_mean double, price_squares double, "
-    "total_mileage double, max_mileage float, min_price float"
+    "total_mileage double, max_mileage float, min_price float, max_price float"
 )
 
 
@@ -49,26 +49,50 @@ def partial_make_stats(cleaned: DataFrame, *parts: ColumnOrName, weight: str | N
         F.sum(times * as_double("mileage_km")).alias("total_mileage"),
         F.max("mileage_km").alias("max_mileage"),
         F.min("price_usd").alias("min_price"),
+        F.max("price_usd").alias("max_price"),
     )
 
 
-def combine_make_stats(partials: DataFrame) -> DataFrame:
-    """:func:`make_stats` from a bounded number of summaries per make.
+def taken_back(partials: DataFrame) -> DataFrame:
+    """Summaries that take these rows out again when merged, provided that none of them holds an extreme of its make.
+
+    That same condition keeps the subtraction precise: what remains is never tiny beside what goes.
+    """
+    sums = ("listings", "priced", "price_squares", "total_mileage")
+    return partials.withColumns({name: -F.col(name) for name in sums})
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One summary per make, from a bounded number of them.
 
     The spread is that within the parts plus that between their means, which unlike a raw sum of squares loses no
     precision when prices are large and alike.
     """
     of_make, priced, part_mean = Window.partitionBy("car_make"), F.col("priced"), F.col("price_mean")
     make_mean = F.try_divide(F.sum(part_mean * priced).over(of_make), F.sum(priced).over(of_make))
-    squares = F.sum(F.col("price_squares") + priced * (part_mean - F.col("make_mean")) ** 2)
     makes = partials.withColumn("make_mean", make_mean).groupBy("car_make")
     return makes.agg(
-        F.sum("listings").alias("total_listings"),
-        F.max("make_mean").alias("avg_price"),
+        F.sum("listings").alias("listings"),
+        F.sum(priced).alias("priced"),
+        F.max("make_mean").alias("price_mean"),
+        F.sum(F.col("price_squares") + priced * (part_mean - F.col("make_mean")) ** 2).alias("price_squares"),
         F.sum("total_mileage").alias("total_mileage"),
-        F.sqrt(F.try_divide(squares, F.sum(priced) - 1)).alias("price_stddev"),
         F.max("max_mileage").alias("max_mileage"),
         F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
+def combine_make_stats(partials: DataFrame) -> DataFrame:
+    """:func:`make_stats` from a bounded number of summaries per make."""
+    return merge_partials(partials).selectExpr(
+        "car_make",
+        "listings AS total_listings",
+        "price_mean AS avg_price",
+        "total_mileage",
+        "sqrt(try_divide(price_squares, priced - 1)) AS price_stddev",
+        "max_mileage",
+        "min_price",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import DAY_SECONDS, run_date, seconds_between, utc_date, week_start
 from forecourt.functions.expressions import sum_if
-from forecourt.operators.cleaning import is_usable, with_cleaned
+from forecourt.operators.cleaning import has_unrealistic_year, is_usable, with_cleaned
 from forecourt.operators.gates import Gates, first_failure, worst
 from forecourt.operators.ordered import SlicedOrder, time_slice
 from forecourt.operators.quantiles import covering_value, ranked_values
@@ -56,8 +56,10 @@ def seller_loss_spikes(
 def gate_windows(cleaned: DataFrame, rules: Rules, length: str = "24 hours", step: str = "6 hours") -> DataFrame:
     """The clean gates over a sliding window of posting time. Takes a batch or a stream."""
     gates = Gates(rules)
-    null_rates, year_range = gates.null_rates(), gates.year_range()
-    windows = cleaned.groupBy(F.window("posted_at", length, step).start.alias("window_start"))
+    null_rates, year_range = gates.null_rates(), gates.year_range("unrealistic")
+    # A stream's clock may not be read inside an aggregate.
+    flagged = cleaned.withColumn("unrealistic", has_unrealistic_year(rules))
+    windows = flagged.groupBy(F.window("posted_at", length, step).start.alias("window_start"))
     return windows.agg(
         gates.row_count.alias("row_count"),
         worst(null_rates).alias("worst_null_rate"),

@@ -9,7 +9,8 @@ from forecourt.columns import CURATED_SCHEMA
 from forecourt.operators.cleaning import curate
 from forecourt.operators.feed_gates import judge_files
 from forecourt.rules import Rules
-from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
+from forecourt.sinks.batches import BatchedYears
+from forecourt.sinks.folders import add_batch, read_folder
 from forecourt.sinks.journal import Journal
 from forecourt.sources.feeds import Feed, read_records
 
@@ -31,6 +32,7 @@ class FeedIntake:
         self._folder = folder
         self._rules = rules
         self._id_type = id_type
+        self.table = BatchedYears(spark, f"{folder}/listings")
 
     def judge(self, feed: Feed, batch: int) -> int:
         """Store the verdicts on these files as the given batch, and return their number."""
@@ -39,15 +41,19 @@ class FeedIntake:
     def load(self, feed: Feed, batch: int) -> int:
         """Store the curated records of the batch's accepted files, replacing any earlier attempt at it."""
         records = read_records(feed.only(self._accepted(batch)).lines())
-        return add_batch_by_year(curate(records, self._rules), f"{self._folder}/listings", batch)
+        return self.table.write(curate(records, self._rules), batch)
+
+    def finish(self, batch: int) -> None:
+        """Make the batch's rows count."""
+        self.table.commit(batch)
 
     def verdicts(self, batch: int | None = None) -> DataFrame:
         """The judged files of one batch or of all, each with the check that it failed if it was rejected."""
         return self._read("verdicts", _VERDICT_SCHEMA, batch)
 
-    def listings(self, batch: int | None = None) -> DataFrame:
-        """The loaded rows of one batch or of all, with the file and record that each came from."""
-        return self._read("listings", f"record_no bigint, {CURATED_SCHEMA}", batch)
+    def listings(self) -> DataFrame:
+        """The rows of the finished batches, with the file and record that each came from."""
+        return self.table.read(f"file_id {self._id_type}, record_no bigint, {CURATED_SCHEMA}")
 
     def _accepted(self, batch: int) -> DataFrame:
         return self.verdicts(batch).where("rejected_as IS NULL")
@@ -81,12 +87,13 @@ class Backlog(FeedIntake):
             raise RuntimeError(f"Batch {claimed} must be finished first")
         batch = finished + 1
         self.judge(feed.without(self.ledger()), batch)
-        self._journal().append(claimed=batch, finished=finished)
+        self._journal().append(claimed=batch)
         return batch
 
     def finish(self, batch: int) -> None:
         """Enter the batch's files in the ledger, with the rows that the table really holds for each."""
-        files = self.verdicts(batch).join(self.listings(batch).groupBy("file_id").count(), "file_id", "left")
+        written = self._read("listings", "record_no bigint", batch).groupBy("file_id").count()
+        files = self.verdicts(batch).join(written, "file_id", "left")
         entries = files.selectExpr(
             "file_id",
             "coalesce(rejected_as || '_rejected', 'loaded') AS outcome",
@@ -94,7 +101,7 @@ class Backlog(FeedIntake):
             "coalesce(count, 0) AS rows_loaded",
         )
         add_batch(entries, f"{self._folder}/ledger", batch)
-        self._journal().append(claimed=batch, finished=batch)
+        super().finish(batch)
 
     def ledger(self) -> DataFrame:
         """The finished files: ``loaded``, ``raw_rejected`` or ``clean_rejected``."""
@@ -114,7 +121,7 @@ class Backlog(FeedIntake):
     def _progress(self) -> tuple[int, int]:
         """The numbers of the last claimed and the last finished batch."""
         entry = self._journal().last()
-        return (entry["claimed"], entry["finished"]) if entry else (0, 0)
+        return entry["claimed"] if entry else 0, self.table.last_batch() or 0
 
 
 def _id_ranges(feed: Feed, mean_files: int) -> list[Column]:

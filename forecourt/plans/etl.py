@@ -1,26 +1,16 @@
 """The main job, from all-text records to year folders and the warehouse table, and its variations."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from forecourt.columns import RAW_COLUMNS
-from forecourt.operators.cleaning import apply_watermark, clean, curate, curate_cleaned, parse_watermark, rejected_rows
+from forecourt.operators.cleaning import apply_watermark, clean, curate, curate_cleaned, parse_watermark
 from forecourt.operators.gates import enforce_clean_gates
 from forecourt.rules import Rules
 from forecourt.scratch import cached
-from forecourt.sinks.folders import overwrite_folder, overwrite_year_folders, replace_years
+from forecourt.sinks.folders import overwrite_year_folders, replace_years
 from forecourt.sinks.warehouse import WarehouseTable
 
 
-@dataclass(frozen=True)
-class Split:
-    """How many rows a quarantine run sent each way."""
-
-    accepted: int
-    rejected: int
-
-
 def run_etl(records: DataFrame, output: str, table: WarehouseTable, rules: Rules, watermark: str | None = None) -> int:
     """Clean, gate, curate and publish raw records, and return the number of rows written.
 
@@ -47,15 +37,3 @@ def publish(curated: DataFrame, output: str, table: WarehouseTable) -> int:
 def refresh_recent_years(raw: DataFrame, output: str, rules: Rules, watermark: str) -> int:
     """Rebuild the folders of the model years from the watermark on, and leave the files of other years untouched."""
     return replace_years(apply_watermark(curate(raw, rules), watermark, on="listing_date"), output)
-
-
-def split_off_rejects(raw: DataFrame, accepted: str, quarantine: str, rules: Rules) -> Split:
-    """Write curated rows to one folder and rejected rows to another, and make sure that none went astray."""
-    split = Split(
-        accepted=overwrite_folder(curate(raw, rules), accepted),
-        rejected=overwrite_folder(rejected_rows(raw, rules), quarantine),
-    )
-    total = raw.count()
-    if split.accepted + split.rejected != total:
-        raise RuntimeError(f"{split.accepted} accepted and {split.rejected} rejected rows do not add up to {total}")
-    return split

@@ -9,7 +9,7 @@ from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA
 from forecourt.operators.cleaning import curate
 from forecourt.operators.versions import landed_between
 from forecourt.rules import Rules
-from forecourt.sinks.folders import add_batch_by_year, read_folder
+from forecourt.sinks.batches import BatchedYears
 from forecourt.sinks.journal import Journal
 
 
@@ -21,34 +21,34 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._listings = f"{folder}/listings"
+        self.table = BatchedYears(spark, f"{folder}/listings")
         self._journal = Journal(spark, f"{folder}/journal")
 
     def run(self, raw: DataFrame, rules: Rules) -> int:
         """Append the rows that landed from the watermark until before the run time, and return their number."""
-        last = self._journal.last() or {"batch": 0, "finished": True, "end": None}
-        written = 0 if last["finished"] else self._load(raw, rules, last)
-        if last["end"] and rules.run_time <= datetime.fromisoformat(last["end"]):
+        last = self._journal.last()
+        written = self._load(raw, rules, last) if last and not self.table.is_committed(last["batch"]) else 0
+        if last and rules.run_time <= _parse(last["end"]):
             return written
-        stretch = {"batch": last["batch"] + 1, "start": last["end"], "end": rules.run_time.isoformat()}
-        self._journal.append(**stretch, finished=False)
+        batch, start = (last["batch"] + 1, last["end"]) if last else (1, None)
+        stretch = {"batch": batch, "start": start, "end": rules.run_time.isoformat()}
+        self._journal.append(**stretch)
         return written + self._load(raw, rules, stretch)
 
     def watermark(self) -> datetime | None:
         """Everything that landed before this time has been loaded. None before the first run."""
         last = self._journal.last()
-        return _parse(last["end"] if last["finished"] else last["start"]) if last else None
+        return _parse(last["end" if self.table.is_committed(last["batch"]) else "start"]) if last else None
 
     def listings(self) -> DataFrame:
-        """The loaded rows."""
-        return read_folder(self._spark, self._listings, f"record_id bigint, {CURATED_SCHEMA}")
+        """The rows of the finished runs."""
+        return self.table.read(f"record_id bigint, {CURATED_SCHEMA}")
 
     def _load(self, raw: DataFrame, rules: Rules, stretch: dict) -> int:
         start, end = _parse(stretch["start"]), _parse(stretch["end"])
         curated = curate(landed_between(raw, start, end), replace(rules, run_time=end))
-        written = add_batch_by_year(curated.select("record_id", *CURATED_COLUMNS), self._listings, stretch["batch"])
-        self._journal.append(**stretch | {"finished": True})
+        written = self.table.write(curated.select("record_id", *CURATED_COLUMNS), stretch["batch"])
+        self.table.commit(stretch["batch"])
         return written
 
 

@@ -1,35 +1,37 @@
-"""Tables that are kept current by merging each new batch into stored state, never by rereading earlier input."""
+"""Tables that are kept current by adding each new batch to stored state, never by rereading earlier input."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import curate
-from forecourt.operators.makes import PARTIAL_SCHEMA, combine_make_stats, partial_make_stats
+from forecourt.operators.makes import PARTIAL_SCHEMA, combine_make_stats, merge_partials, partial_make_stats, taken_back
 from forecourt.operators.versions import STATE_SCHEMA, advert_events, advert_states, live_adverts
 from forecourt.rules import Rules
-from forecourt.sinks.sharded import ShardedTable, Sharding
+from forecourt.scratch import stored
+from forecourt.sinks.deltas import DeltaTable
+from forecourt.sinks.folders import overwrite_folder, read_folder
+from forecourt.sources.literals import no_rows
 
 
 class LiveAdverts:
     """Each advert's newest version and last removal.
 
-    Removed adverts stay in the state, so that an older version that lands late cannot revive them. Batches may come
-    in any order or twice, and a stopped merge leaves the earlier state in force.
+    Both are maxima, so a merge only writes its own batch and need not read the state. Removed adverts stay in it, so
+    that an older version that lands late cannot revive them. Batches may come in any order or twice, and a stopped
+    merge leaves the earlier state in force.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sharding: Sharding | None = None) -> None:
-        self.states = ShardedTable(spark, folder, STATE_SCHEMA, sharding)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.states = DeltaTable(spark, folder, STATE_SCHEMA, advert_states)
 
-    def merge(self, raw: DataFrame, removals: DataFrame | None, rules: Rules) -> set[int]:
-        """Apply a batch's inserts, updates and deletes, and return the shards that it touched."""
-        ids = raw.select("listing_id")
-        if removals is not None:
-            ids = ids.union(removals.select("listing_id"))
-        return self.merge_events(advert_events(curate(raw, rules), removals), ids)
+    def merge(self, raw: DataFrame, removals: DataFrame | None, rules: Rules) -> None:
+        """Apply a batch's inserts, updates and deletes."""
+        self.merge_events(advert_events(curate(raw, rules), removals))
 
-    def merge_events(self, events: DataFrame, ids: DataFrame) -> set[int]:
-        """Like :meth:`merge`, for ready events. ``ids`` covers their adverts, and may be cheaper to scan."""
-        stored = self.states.read_touched(ids)
-        return self.states.replace(advert_states(events.unionByName(stored, allowMissingColumns=True)))
+    def merge_events(self, events: DataFrame) -> None:
+        """Like :meth:`merge`, for ready events."""
+        self.states.append(advert_states(events))
 
     def read(self) -> DataFrame:
         """The adverts that are live now."""
@@ -39,21 +41,56 @@ class LiveAdverts:
 class RunningMakeStats:
     """Per-make statistics of the newest advert versions.
 
-    A replaced version cannot be subtracted from a maximum or minimum. So the summary is stored per shard of adverts,
-    and a batch renews it for just the shards that it touched. After a stop, feed the same batch again.
+    A batch adds its new versions to the stored summary and subtracts those that they replace. A highest or lowest value
+    cannot be subtracted, so a make that loses one is summed up again from its stored adverts. Adverts and summary are
+    committed together. After a stop, feed the same batch again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sharding: Sharding | None = None) -> None:
-        self._adverts = LiveAdverts(spark, f"{folder}/adverts", sharding)
-        alongside = Sharding("shard", self._adverts.states.sharding.shards, run_bits=0)
-        self._summaries = ShardedTable(spark, f"{folder}/summaries", f"{PARTIAL_SCHEMA}, shard int", alongside)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._states = LiveAdverts(spark, f"{folder}/adverts").states
 
     def update(self, raw: DataFrame, rules: Rules) -> None:
         """Take in a batch of raw rows and store the new summary."""
-        states = self._adverts.states
-        renewed = states.read(self._adverts.merge(raw, None, rules))
-        self._summaries.replace(partial_make_stats(renewed, states.sharding.shard().alias("shard")))
+        arrivals = advert_states(advert_events(curate(raw, rules)))
+        with stored(arrivals) as arrived, stored(_newer(arrived, self._states.matching(arrived))) as changes:
+            added, replaced = changes.select("new.*"), changes.where("old IS NOT NULL").select("old.*")
+            before, lost = self._summary(), partial_make_stats(replaced)
+            name = uuid.uuid4().hex
+            with stored(_losing_an_extreme(before, lost)) as stale:
+                parts = before.unionByName(partial_make_stats(added)).unionByName(taken_back(lost))
+                summary = merge_partials(parts.join(stale, "car_make", "anti"))
+                if not stale.isEmpty():
+                    summary = summary.unionByName(partial_make_stats(self._adverts_of(stale, added)))
+                overwrite_folder(summary, f"{self._folder}/summaries/{name}")
+            self._states.append(added, summary=name)
 
     def read(self) -> DataFrame:
         """The current statistics."""
-        return combine_make_stats(self._summaries.read())
+        return combine_make_stats(self._summary())
+
+    def _summary(self) -> DataFrame:
+        if name := self._states.notes().get("summary"):
+            return read_folder(self._spark, f"{self._folder}/summaries/{name}", PARTIAL_SCHEMA)
+        return no_rows(self._spark, PARTIAL_SCHEMA)
+
+    def _adverts_of(self, makes: DataFrame, added: DataFrame) -> DataFrame:
+        """Only the adverts that have ever had one of these makes are reduced."""
+        versions = self._states.unreduced()
+        candidates = versions.join(versions.join(makes, "car_make", "semi"), "listing_id", "semi")
+        return advert_states(candidates.unionByName(added)).join(makes, "car_make", "semi")
+
+
+def _newer(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived states that change anything, as ``new``, each with the ``old`` one that it replaces, if any."""
+    new = arrived.selectExpr("listing_id", "struct(*) AS new")
+    old = known.selectExpr("listing_id", "struct(*) AS old")
+    is_newer = "old IS NULL OR (new.posted_at, new.record_id) > (old.posted_at, old.record_id)"
+    return new.join(old, "listing_id", "left").where(is_newer)
+
+
+def _losing_an_extreme(summary: DataFrame, lost: DataFrame) -> DataFrame:
+    both = summary.alias("had").join(lost.alias("lost"), "car_make")
+    reaches = " OR ".join(f"lost.{name} = had.{name}" for name in ("max_mileage", "min_price", "max_price"))
+    return both.where(reaches).select("car_make")

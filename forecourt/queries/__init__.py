@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of the landed tables. Each is a function of ``(spark, data_dir)``.
 
-They fix the dates of one reporting period (see :mod:`forecourt.queries.period`), and those that run a job write to a
-scratch folder. Where plain SQL can state a query's result, that statement follows the query as ``<NAME>_SQL``, in
-DuckDB's dialect and with no regard for scale. The tests hold each query to its statement.
+Those that depend on the rules or the date also take a :class:`forecourt.queries.period.Period`, which by default is
+that of the sample tables. Those that run a job write to a scratch folder.
+
+Where plain SQL can state a query's result, that statement follows the query as ``<NAME>_SQL``, in DuckDB's dialect and
+with no regard for scale. The tests hold each query to its statement.
 """

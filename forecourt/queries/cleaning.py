@@ -1,16 +1,19 @@
 """Queries that clean, filter and repair the landed adverts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.columns import CLEAN_COLUMNS, CRITICAL_FIELDS, CURATED_COLUMNS, RAW_COLUMNS
+from forecourt.columns import CLEAN_COLUMNS, CRITICAL_FIELDS, CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
 from forecourt.operators import names, repairs
 from forecourt.operators.cleaning import apply_watermark, clean, out_of_range
 from forecourt.operators.ordered import first_rows
 from forecourt.operators.versions import VERSION_COLUMNS
-from forecourt.plans.etl import split_off_rejects
+from forecourt.plans.quarantine import replay_quarantine, split_off_rejects
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import RULES, WATERMARK, cleaned_rows, curated_rows, latest_rows, raw_rows
+from forecourt.queries.period import SAMPLE, Period, cleaned_rows, curated_rows, latest_rows, raw_rows
 from forecourt.scratch import scratch_folder
+from forecourt.sinks.batches import BatchedYears
 from forecourt.sinks.folders import read_folder
 from forecourt.sources.tables import SCHEMAS, read_table
 
@@ -23,17 +26,17 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT record_id, {sql.CLEANED} FROM cleaned"
 
 
-def curate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The complete and realistic rows, as the warehouse holds them."""
-    return curated_rows(spark, data_dir).select("record_id", *CURATED_COLUMNS)
+    return curated_rows(spark, data_dir, period).select("record_id", *CURATED_COLUMNS)
 
 
 CURATE_LISTINGS_SQL = f"WITH {sql.LISTINGS} SELECT record_id, {sql.CURATED} FROM curated"
 
 
-def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The newest usable version of each advert."""
-    return latest_rows(spark, data_dir, *VERSION_COLUMNS)
+    return latest_rows(spark, data_dir, period, *VERSION_COLUMNS)
 
 
 LATEST_LISTINGS_SQL = f"""
@@ -41,17 +44,17 @@ WITH {sql.LISTINGS} SELECT listing_id, record_id, seller_id, posted_at, {sql.CLE
 """
 
 
-def watermark_listing_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_listing_date(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The curated rows of cars no older than the watermark."""
-    return apply_watermark(curate_listings(spark, data_dir), WATERMARK, on="listing_date")
+    return apply_watermark(curate_listings(spark, data_dir, period), period.watermark, on="listing_date")
 
 
 WATERMARK_LISTING_DATE_SQL = f"{CURATE_LISTINGS_SQL} WHERE listing_date >= DATE '2020-01-01'"
 
 
-def out_of_range_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_range_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The cleaned rows that count against the year and price gates, with their senders."""
-    return out_of_range(cleaned_rows(spark, data_dir), RULES).select("record_id", "seller_id", *CLEAN_COLUMNS)
+    return out_of_range(cleaned_rows(spark, data_dir), period.rules).select("record_id", "seller_id", *CLEAN_COLUMNS)
 
 
 OUT_OF_RANGE_LISTINGS_SQL = f"""
@@ -68,25 +71,46 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 PREVIEW_ROWS_SQL = f"{CLEAN_LISTINGS_SQL} ORDER BY record_id LIMIT 50000"
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The rows that the filters drop, with their original text and all reasons, as written to the quarantine."""
     folder = scratch_folder(spark, "quarantine")
-    split_off_rejects(raw_rows(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected", RULES)
+    split_off_rejects(raw_rows(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected", period.rules)
     rejected = read_folder(spark, f"{folder}/rejected", f"{SCHEMAS['raw_listings']}, reasons string")
     return rejected.select("record_id", "seller_id", *(field.raw for field in CRITICAL_FIELDS), "reasons")
 
 
 QUARANTINE_REJECTS_SQL = f"""
 WITH {sql.LISTINGS}
-SELECT record_id, seller_id, make_raw, model_raw, year_raw, price_raw, mileage_raw, concat_ws(',',
-    if(car_make IS NULL, 'null_make', NULL), if(model_name IS NULL, 'null_model', NULL),
-    if(year IS NULL, 'null_year', NULL), if(price_usd IS NULL, 'null_price', NULL),
-    if(mileage_km IS NULL, 'null_mileage', NULL), if(year < 1990 OR year > 2024, 'year_range', NULL),
-    if(price_usd < 500 OR price_usd > 200000, 'price_range', NULL)) AS reasons
+SELECT record_id, seller_id, make_raw, model_raw, year_raw, price_raw, mileage_raw, {sql.reasons(2024)} AS reasons
 FROM cleaned WHERE NOT {sql.IS_CURATED}
 """
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """Every row as accepted, released or held, after the quarantine has been replayed on the next New Year's Day."""
+    folder = scratch_folder(spark, "replay")
+    accepted, quarantine = f"{folder}/accepted", f"{folder}/rejected"
+    split_off_rejects(raw_rows(spark, data_dir), accepted, quarantine, period.rules)
+    replay_quarantine(spark, accepted, quarantine, period.run_on(datetime(period.rules.current_year + 1, 1, 1)))
+
+    stored = BatchedYears(spark, accepted).read(f"record_id bigint, batch bigint, {CURATED_SCHEMA}")
+    figures = ("year", "price_usd", "mileage_km", "audit_timestamp")
+    status = "if(batch = 0, 'accepted', 'released') AS status"
+    admitted = stored.selectExpr("record_id", status, "string(NULL) AS reasons", *figures)
+    held = read_folder(spark, quarantine, "record_id bigint, reasons string").selectExpr("*", "'held' AS status")
+    return admitted.unionByName(held, allowMissingColumns=True)
+
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH {sql.LISTINGS},
+judged AS (SELECT *, {sql.IS_CURATED} AS at_once, nullif({sql.reasons(2025)}, '') AS reasons FROM cleaned)
+SELECT record_id, if(at_once, 'accepted', 'released') AS status, reasons, year, price_usd, mileage_km,
+    if(at_once, TIMESTAMP '2024-12-01 06:00', TIMESTAMP '2025-01-01 06:00') AS audit_timestamp
+FROM judged WHERE reasons IS NULL
+UNION ALL BY NAME SELECT record_id, 'held' AS status, reasons FROM judged WHERE reasons IS NOT NULL
+"""
+
+
 def missing_tokens_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw texts with placeholders such as N/A made null."""
     return repairs.null_missing_tokens(raw_rows(spark, data_dir).select("record_id", *RAW_COLUMNS))
@@ -99,9 +123,9 @@ SELECT *, (8 - list_count([{sql.RAW}]))::INT AS missing_count FROM (
 """
 
 
-def repair_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_numbers(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The four numbers of each row, with those recovered that plain cleaning loses or misreads."""
-    repaired = repairs.repair_numbers(raw_rows(spark, data_dir), RULES)
+    repaired = repairs.repair_numbers(raw_rows(spark, data_dir), period.rules)
     return repaired.select("record_id", "year", "price_usd", "mileage_km", "num_owners", "changed")
 
 
@@ -170,9 +194,9 @@ def make_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggest_make_aliases(raw_rows(spark, data_dir), aliases, catalog)
 
 
-def fill_missing_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_mileage(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The rows that lack only a mileage, rescued with the median mileage of like cars."""
-    return repairs.fill_missing_mileage(raw_rows(spark, data_dir), RULES)
+    return repairs.fill_missing_mileage(raw_rows(spark, data_dir), period.rules)
 
 
 FILL_MISSING_MILEAGE_SQL = f"""
@@ -190,11 +214,11 @@ WHERE cleaned.mileage_km IS NULL AND car_make IS NOT NULL AND model_name IS NOT
 """
 
 
-def repaired_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repaired_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The warehouse rows when misplaced values, placeholders, numbers and spellings are repaired first."""
     aliases, catalog = read_table(spark, data_dir, "value_aliases"), read_table(spark, data_dir, "model_catalog")
     raw = raw_rows(spark, data_dir).select("record_id", *RAW_COLUMNS)
-    return repairs.curate_repaired(raw, aliases, catalog, RULES)
+    return repairs.curate_repaired(raw, aliases, catalog, period.rules)
 
 
 REPAIRED_LISTINGS_SQL = f"""

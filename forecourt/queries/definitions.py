@@ -71,6 +71,15 @@ curated AS (
     FROM cleaned WHERE {IS_CURATED})"""
 
 
+def reasons(current_year: int) -> str:
+    """Why a cleaned row is dropped in the given year; the empty text if it is not."""
+    return f"""concat_ws(',',
+    if(car_make IS NULL, 'null_make', NULL), if(model_name IS NULL, 'null_model', NULL),
+    if(year IS NULL, 'null_year', NULL), if(price_usd IS NULL, 'null_price', NULL),
+    if(mileage_km IS NULL, 'null_mileage', NULL), if(year < 1990 OR year > {current_year}, 'year_range', NULL),
+    if(price_usd < 500 OR price_usd > 200000, 'price_range', NULL))"""
+
+
 def newest(versions: str) -> str:
     """The newest of each advert's rows."""
     order = "posted_at DESC NULLS LAST, record_id DESC"

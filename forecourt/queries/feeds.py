@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import feed_audits, feed_gates
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import RULES, feed_file_headers, feed_lines
+from forecourt.queries.period import SAMPLE, Period, feed_file_headers, feed_lines
 from forecourt.scratch import scratch_folder
 from forecourt.sinks.folders import overwrite_folder, read_folder
 from forecourt.sources.feeds import read_records
@@ -19,9 +19,9 @@ def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_FEED_RECORDS_SQL = f"WITH {sql.FEEDS} SELECT * FROM readable"
 
 
-def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feed_files(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Each file accepted, or rejected by the first raw gate that it fails."""
-    return feed_gates.validate_files(feed_lines(spark, data_dir), RULES)
+    return feed_gates.validate_files(feed_lines(spark, data_dir), period.rules)
 
 
 VALIDATE_FEED_FILES_SQL = f"""
@@ -34,9 +34,9 @@ FROM verdicts
 """
 
 
-def feed_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gate_report(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The value and verdict of every raw gate for every file."""
-    return feed_gates.file_gate_report(feed_lines(spark, data_dir), RULES).drop("check_no", "level")
+    return feed_gates.file_gate_report(feed_lines(spark, data_dir), period.rules).drop("check_no", "level")
 
 
 FEED_GATE_REPORT_SQL = f"""
@@ -157,9 +157,9 @@ QUALIFY file_id <> first_file_id
 """
 
 
-def feed_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_missed_days(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Per seller, the stretches of daily runs for which no file had landed."""
-    return feed_audits.missed_days(read_table(spark, data_dir, "feed_files"), RULES)
+    return feed_audits.missed_days(read_table(spark, data_dir, "feed_files"), period.rules)
 
 
 FEED_MISSED_DAYS_SQL = f"""

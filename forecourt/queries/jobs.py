@@ -1,8 +1,5 @@
 """Queries that run a batch job into a scratch folder and return what it wrote."""
 
-import logging
-from dataclasses import replace
-from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,41 +7,36 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import CURATED_COLUMNS, CURATED_SCHEMA, RAW_COLUMNS
 from forecourt.operators.cleaning import curate
-from forecourt.operators.gates import GateError
 from forecourt.operators.makes import STATS_SCHEMA
 from forecourt.operators.versions import landed_between
 from forecourt.plans import etl, statistics
-from forecourt.plans.backlog import Backlog
+from forecourt.plans.accounting import ACCOUNT_SCHEMA, run_accounted_etl
 from forecourt.plans.daily import run_daily
 from forecourt.plans.incremental import IncrementalLoad
 from forecourt.plans.live import LiveAdverts, RunningMakeStats
 from forecourt.queries import definitions as sql
 from forecourt.queries.period import (
     HOT_MAKE,
-    MID_OCTOBER,
-    NOVEMBER,
-    RULES,
-    WATERMARK,
+    SAMPLE,
+    Period,
     cleaned_rows,
     curated_rows,
     feed_lines,
     load_scratch_table,
+    logging_gate_errors,
     raw_rows,
     scratch_table,
 )
-from forecourt.rules import RUN_HOUR, Rules
 from forecourt.scratch import scratch_folder
 from forecourt.sinks.folders import overwrite_year_folders, read_folder
 from forecourt.sources.feeds import read_records, upload_feed
 from forecourt.sources.literals import no_rows
 from forecourt.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
-
-def listings_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_etl(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The warehouse table that the main job loads from all readable files. No rows if a gate stops the job."""
-    return load_scratch_table(read_records(feed_lines(spark, data_dir)))
+    return load_scratch_table(read_records(feed_lines(spark, data_dir)), period)
 
 
 LISTINGS_ETL_SQL = f"""
@@ -54,16 +46,38 @@ WHERE (SELECT {sql.PASSES_CLEAN_GATES} FROM cleaned) AND audit_timestamp >= '202
 """
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_accounting(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """The main job's account of every file: why it was skipped, or how many of its records were dropped and loaded."""
+    folder, lines = scratch_folder(spark, "accounting"), feed_lines(spark, data_dir)
+    with scratch_table(spark, folder) as table, logging_gate_errors():
+        run_accounted_etl(lines, f"{folder}/listings", f"{folder}/account", table, period.rules, period.watermark)
+    return read_folder(spark, f"{folder}/account", f"file_id bigint, {ACCOUNT_SCHEMA}")
+
+
+LOAD_ACCOUNTING_SQL = f"""
+WITH {sql.FEEDS}, {sql.cleaned_and_curated("readable")},
+run AS (SELECT {sql.PASSES_CLEAN_GATES} AS passed FROM cleaned),
+used AS (
+    SELECT file_id, count(*) AS records, count(*) FILTER ({sql.IS_CURATED}) AS loaded,
+        count(*) FILTER ({" OR ".join(f"{name} IS NULL" for name in sql.CRITICAL_CLEANED)}) AS incomplete
+    FROM cleaned WHERE (FROM run) GROUP BY file_id)
+SELECT file_id,
+    CASE WHEN header_line IS NULL THEN 'no_header' WHEN absent > 0 THEN 'absent_columns'
+        WHEN repeated > 0 THEN 'repeated_columns' WHEN (FROM run) THEN 'used' ELSE 'run_failed' END AS outcome,
+    row_count AS rows_read, row_count - coalesce(records, 0) AS skipped_rows,
+    coalesce(incomplete, 0) AS incomplete_rows,
+    coalesce(records - incomplete - loaded, 0) AS out_of_range_rows, coalesce(loaded, 0) AS loaded_rows
+FROM file_measures JOIN headers USING (file_id) LEFT JOIN used USING (file_id)
+"""
+
+
+def daily_run(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The daily run's two outputs side by side, per make. No rows if a gate stops the run."""
     folder = scratch_folder(spark, "daily")
-    table = scratch_table(folder)
-    try:
-        run_daily(upload_feed(read_table(spark, data_dir, "feed_files")), folder, table, RULES, WATERMARK)
+    feed, listings = upload_feed(read_table(spark, data_dir, "feed_files")), no_rows(spark, CURATED_SCHEMA)
+    with scratch_table(spark, folder) as table, logging_gate_errors():
+        run_daily(feed, folder, table, period.rules, period.watermark)
         listings = table.read(spark)
-    except GateError as failure:
-        log.error("Nothing was loaded. %s", failure)
-        listings = no_rows(spark, CURATED_SCHEMA)
     stats = read_folder(spark, f"{folder}/make_stats", STATS_SCHEMA)
     both = stats.join(listings.groupBy("car_make").count(), "car_make", "left")
     return both.selectExpr("car_make", "total_listings", "avg_price", "coalesce(count, 0) AS loaded_rows")
@@ -77,12 +91,13 @@ FROM cleaned WHERE (SELECT {sql.PASSES_CLEAN_GATES} FROM cleaned) GROUP BY car_m
 """
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Control totals of the warehouse table after the landed adverts have been published through year folders."""
     folder = scratch_folder(spark, "warehouse")
-    table = scratch_table(folder)
-    etl.publish(curated_rows(spark, data_dir).select("record_id", *CURATED_COLUMNS), f"{folder}/listings", table)
-    groups = table.read(spark).groupBy("listing_year", "car_make", "fuel_type")
+    curated = curated_rows(spark, data_dir, period).select("record_id", *CURATED_COLUMNS)
+    with scratch_table(spark, folder) as table:
+        etl.publish(curated, f"{folder}/listings", table)
+        groups = table.read(spark).groupBy("listing_year", "car_make", "fuel_type")
     return groups.agg(F.count("*").alias("row_count"), F.sum("price_usd").alias("price_total"))
 
 
@@ -111,34 +126,11 @@ def stress_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, output, STATS_SCHEMA)
 
 
-def feed_backlog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of a backlog that stopped after writing October's rows, before noting them, and was restarted."""
-    uploads, folder = read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "backlog")
-    feed, october = upload_feed(uploads), upload_feed(landed_between(uploads, None, NOVEMBER))
-    stopped = Backlog(spark, folder, RULES)
-    stopped.load(october, stopped.claim(feed))
-
-    restarted = Backlog(spark, folder, RULES)
-    restarted.run(feed)
-    return restarted.ledger()
-
-
-FEED_BACKLOG_RESTART_SQL = f"""
-WITH {sql.VALID_FEEDS}
-SELECT file_id,
-    CASE WHEN failed_check IS NOT NULL THEN 'raw_rejected' WHEN file_id IN (FROM sound_files) THEN 'loaded'
-        ELSE 'clean_rejected' END AS outcome,
-    row_count AS rows_read, coalesce(kept, 0) AS rows_loaded
-FROM verdicts LEFT JOIN (
-    SELECT file_id, count(*) AS kept FROM curated JOIN sound_files USING (file_id) GROUP BY file_id) USING (file_id)
-"""
-
-
-def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_incremental_load(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The table after three incremental runs, the second of which was started twice."""
     load, raw = IncrementalLoad(spark, scratch_folder(spark, "incremental")), raw_rows(spark, data_dir)
-    for day in (MID_OCTOBER, NOVEMBER, NOVEMBER, RULES.run_time):
-        load.run(raw, _run_on(day))
+    for rules in (*map(period.run_on, (period.early_cut, period.middle, period.middle)), period.rules):
+        load.run(raw, rules)
     return load.listings()
 
 
@@ -152,35 +144,35 @@ WHERE audit_timestamp IS NOT NULL
 """
 
 
-def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live adverts after November's versions and removals have been merged into October's table."""
+def listings_upsert(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """The live adverts after the later month's versions and removals have been merged into the earlier one's table."""
     raw, removals = raw_rows(spark, data_dir), read_table(spark, data_dir, "listing_removals")
     adverts = LiveAdverts(spark, scratch_folder(spark, "live"))
-    for start, end in pairwise([None, NOVEMBER, None]):
-        adverts.merge(landed_between(raw, start, end), landed_between(removals, start, end), RULES)
+    for start, end in pairwise([None, period.middle, None]):
+        adverts.merge(landed_between(raw, start, end), landed_between(removals, start, end), period.rules)
     return adverts.read()
 
 
 LISTINGS_UPSERT_SQL = f"WITH {sql.LISTINGS} {sql.live('true')}"
 
 
-def incremental_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_make_stats(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The stored per-make statistics of the newest advert versions after three batches."""
     stats, raw = RunningMakeStats(spark, scratch_folder(spark, "running-stats")), raw_rows(spark, data_dir)
-    for start, end in pairwise([None, MID_OCTOBER, NOVEMBER, None]):
-        stats.update(landed_between(raw, start, end), RULES)
+    for start, end in pairwise([None, period.early_cut, period.middle, None]):
+        stats.update(landed_between(raw, start, end), period.rules)
     return stats.read()
 
 
 INCREMENTAL_MAKE_STATS_SQL = f"WITH {sql.LISTINGS} SELECT {sql.MAKE_FIGURES} FROM latest GROUP BY car_make"
 
 
-def year_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the year folders of 1 November after their recent years have been refreshed a month later."""
+def year_partition_refresh(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """Control totals of month-old year folders after their recent years have been refreshed."""
     raw = raw_rows(spark, data_dir).select("record_id", "landed_at", *RAW_COLUMNS)
-    folders, first_run = f"{scratch_folder(spark, 'refresh')}/listings", _run_on(NOVEMBER)
+    folders, first_run = f"{scratch_folder(spark, 'refresh')}/listings", period.run_on(period.middle)
     overwrite_year_folders(curate(landed_between(raw, None, first_run.run_time), first_run), folders)
-    etl.refresh_recent_years(raw, folders, RULES, WATERMARK)
+    etl.refresh_recent_years(raw, folders, period.rules, period.watermark)
     years = read_folder(spark, folders, CURATED_SCHEMA).groupBy("year", "audit_timestamp")
     totals = years.agg(F.count("*").alias("row_count"), F.sum("price_usd").alias("price_total"))
     return totals.select("year", "row_count", "price_total", "audit_timestamp")
@@ -192,7 +184,3 @@ SELECT year, count(*) AS row_count, sum(price_usd) AS price_total,
     if(year >= 2020, TIMESTAMP '2024-12-01 06:00', TIMESTAMP '2024-11-01 06:00') AS audit_timestamp
 FROM curated WHERE year >= 2020 OR landed_at < '2024-11-01 06:00' GROUP BY year
 """
-
-
-def _run_on(day: datetime) -> Rules:
-    return replace(RULES, run_time=day.replace(hour=RUN_HOUR))

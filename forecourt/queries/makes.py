@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import estimates, load_testing, makes
 from forecourt.operators.joins import self_join_size
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import HOT_MAKE, cleaned_rows, curated_rows
+from forecourt.queries.period import HOT_MAKE, SAMPLE, Period, cleaned_rows, curated_rows
 
 
 def make_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ GROUP BY own.row_no, own.record_id, car_make, own.price_usd, own.mileage_km, own
 """
 
 
-def replicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The curated rows a hundred times over, to load-test whatever reads them."""
-    copies = load_testing.replicate(curated_rows(spark, data_dir), factor=100)
+    copies = load_testing.replicate(curated_rows(spark, data_dir, period), factor=100)
     return copies.select("record_id", "car_make", "year", "price_usd")
 
 

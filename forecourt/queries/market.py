@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import market, versions
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import FIRST_STOCK_DATE, NOVEMBER, RULES, curated_rows, latest_rows
+from forecourt.queries.period import SAMPLE, Period, curated_rows, latest_rows
 from forecourt.scratch import scratch_folder
 from forecourt.sinks.folders import overwrite_folder, read_folder
 from forecourt.sources.tables import read_table
 
 
-def annual_distance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_distance_by_model(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The distance driven per year for each make and model."""
-    return market.annual_distance_by_model(curated_rows(spark, data_dir), RULES)
+    return market.annual_distance_by_model(curated_rows(spark, data_dir, period), period.rules)
 
 
 ANNUAL_DISTANCE_BY_MODEL_SQL = f"""
@@ -24,9 +24,9 @@ FROM curated GROUP BY ALL
 """
 
 
-def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_rollup(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Advert counts and typical prices by make, fuel and year, with subtotals and a grand total."""
-    return market.price_rollup(latest_rows(spark, data_dir, "car_make", "fuel_type", "year", "price_usd"))
+    return market.price_rollup(latest_rows(spark, data_dir, period, "car_make", "fuel_type", "year", "price_usd"))
 
 
 PRICE_ROLLUP_SQL = f"""
@@ -37,9 +37,9 @@ FROM latest GROUP BY ROLLUP (car_make, fuel_type, year) HAVING count(*) > 0
 """
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The prices that are implausible for their make and year."""
-    return market.price_outliers(latest_rows(spark, data_dir, "car_make", "year", "price_usd"))
+    return market.price_outliers(latest_rows(spark, data_dir, period, "car_make", "year", "price_usd"))
 
 
 PRICE_OUTLIERS_SQL = f"""
@@ -53,9 +53,9 @@ WHERE price_usd < q1 - 1.5 * (q3 - q1) OR price_usd > q3 + 1.5 * (q3 - q1)
 """
 
 
-def fuel_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_mix_by_year(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """How the mix of fuels shifts across model years."""
-    adverts = latest_rows(spark, data_dir, "year", "fuel_type", "price_usd")
+    adverts = latest_rows(spark, data_dir, period, "year", "fuel_type", "price_usd")
     return market.fuel_mix_by_year(adverts, read_table(spark, data_dir, "value_aliases"))
 
 
@@ -67,10 +67,10 @@ FROM (SELECT year, price_usd, {sql.standard("fuel", "fuel_raw")} AS fuel_type FR
 """
 
 
-def top_models_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_models_per_make(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Each make's three most advertised models."""
     aliases, catalog = read_table(spark, data_dir, "value_aliases"), read_table(spark, data_dir, "model_catalog")
-    adverts = latest_rows(spark, data_dir, "seller_id", "car_make", "model_name")
+    adverts = latest_rows(spark, data_dir, period, "seller_id", "car_make", "model_name")
     return market.top_models_per_make(adverts, aliases, catalog)
 
 
@@ -86,9 +86,9 @@ FROM cars WHERE model_name IS NOT NULL GROUP BY car_make, model_name QUALIFY mod
 """
 
 
-def depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def depreciation_fit(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """How fast each make's asking prices fall with age."""
-    return market.depreciation(latest_rows(spark, data_dir, "car_make", "year", "price_usd"), RULES)
+    return market.depreciation(latest_rows(spark, data_dir, period, "car_make", "year", "price_usd"), period.rules)
 
 
 DEPRECIATION_FIT_SQL = f"""
@@ -99,9 +99,9 @@ FROM latest GROUP BY car_make HAVING count(*) >= 30 AND count(DISTINCT year) >=
 """
 
 
-def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Each advert's asking prices as periods of validity, as written to the history table."""
-    history = versions.price_history(curated_rows(spark, data_dir))
+    history = versions.price_history(curated_rows(spark, data_dir, period))
     table = f"{scratch_folder(spark, 'history')}/price_history"
     overwrite_folder(history, table)
     return read_folder(spark, table, history.schema)
@@ -121,10 +121,11 @@ FROM changes
 """
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The live adverts that November's rows add, remove or change."""
-    events = versions.advert_events(curated_rows(spark, data_dir), read_table(spark, data_dir, "listing_removals"))
-    return versions.snapshot_diff(events, NOVEMBER)
+    removals = read_table(spark, data_dir, "listing_removals")
+    events = versions.advert_events(curated_rows(spark, data_dir, period), removals)
+    return versions.snapshot_diff(events, period.middle)
 
 
 SNAPSHOT_DIFF_SQL = f"""
@@ -139,9 +140,9 @@ FROM earlier FULL JOIN later USING (listing_id) WHERE change_kind <> 'changed' O
 """
 
 
-def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_on_market(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Per make, how many adverts end in a sale and how long selling takes."""
-    return market.days_on_market(curated_rows(spark, data_dir), read_table(spark, data_dir, "listing_removals"))
+    return market.days_on_market(curated_rows(spark, data_dir, period), read_table(spark, data_dir, "listing_removals"))
 
 
 DAYS_ON_MARKET_SQL = f"""
@@ -156,10 +157,11 @@ FROM latest JOIN starts USING (listing_id) LEFT JOIN waits USING (listing_id) GR
 """
 
 
-def daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stock(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """For every day, the live adverts of each market area and their total asking price."""
     removals, sellers = read_table(spark, data_dir, "listing_removals"), read_table(spark, data_dir, "sellers")
-    return market.daily_stock(curated_rows(spark, data_dir), removals, sellers, FIRST_STOCK_DATE, RULES.run_time.date())
+    days = period.first_day, period.rules.run_time.date()
+    return market.daily_stock(curated_rows(spark, data_dir, period), removals, sellers, *days)
 
 
 DAILY_STOCK_SQL = f"""

@@ -6,7 +6,7 @@ from forecourt.columns import CRITICAL_COLUMNS
 from forecourt.operators import matching, names
 from forecourt.queries import definitions as sql
 from forecourt.queries.cleaning import REPAIR_NUMBERS_SQL
-from forecourt.queries.period import RULES, latest_rows, raw_rows
+from forecourt.queries.period import SAMPLE, Period, latest_rows, raw_rows
 from forecourt.sources.tables import read_table
 
 _PAIRS_SQL = f"""
@@ -21,17 +21,17 @@ pairs AS (
     WHERE a.listing_id < b.listing_id AND 20 * abs(a.price - b.price) <= greatest(a.price, b.price))"""
 
 
-def duplicate_advert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_advert_pairs(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The pairs of adverts that probably offer the same car."""
-    return matching.duplicate_pairs(latest_rows(spark, data_dir, "seller_id", "color", *CRITICAL_COLUMNS))
+    return matching.duplicate_pairs(latest_rows(spark, data_dir, period, "seller_id", "color", *CRITICAL_COLUMNS))
 
 
 DUPLICATE_ADVERT_PAIRS_SQL = f"WITH {sql.LISTINGS}, {_PAIRS_SQL} SELECT * FROM pairs"
 
 
-def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_comparables(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """For each advert, the three of the same make, model and year that are closest in mileage."""
-    return matching.nearest_comparables(latest_rows(spark, data_dir, *CRITICAL_COLUMNS))
+    return matching.nearest_comparables(latest_rows(spark, data_dir, period, *CRITICAL_COLUMNS))
 
 
 NEAREST_COMPARABLES_SQL = f"""
@@ -46,9 +46,9 @@ FROM candidates QUALIFY match_rank <= 3
 """
 
 
-def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_match(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Each advert's edition in the catalog, and the share of its list price that it retains."""
-    adverts = latest_rows(spark, data_dir, "car_make", "model_name", "year", "price_usd")
+    adverts = latest_rows(spark, data_dir, period, "car_make", "model_name", "year", "price_usd")
     return names.match_editions(adverts, read_table(spark, data_dir, "model_catalog"))
 
 
@@ -83,9 +83,9 @@ SELECT listing_id, root_id, depth, root_id IS NULL AS looped FROM named LEFT JOI
 """
 
 
-def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def mileage_rollbacks(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The relisted adverts whose mileage is at least 5,000 km below that of the advert they replace."""
-    return matching.mileage_rollbacks(raw_rows(spark, data_dir), RULES)
+    return matching.mileage_rollbacks(raw_rows(spark, data_dir), period.rules)
 
 
 MILEAGE_ROLLBACKS_SQL = f"""
@@ -102,9 +102,9 @@ WHERE earlier.mileage_km - own.mileage_km >= 5000
 """
 
 
-def same_vehicle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_vehicle_clusters(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Relisted and cross-posted adverts grouped into vehicles."""
-    return matching.vehicle_clusters(raw_rows(spark, data_dir), RULES)
+    return matching.vehicle_clusters(raw_rows(spark, data_dir), period.rules)
 
 
 SAME_VEHICLE_CLUSTERS_SQL = f"""

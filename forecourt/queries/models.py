@@ -10,59 +10,59 @@ from forecourt.models import anomalies, fuel, headers, price, price_bounds, pric
 from forecourt.models.segments import Segments
 from forecourt.operators.feed_audits import header_names
 from forecourt.operators.names import standardize
-from forecourt.queries.period import RULES, TRAINING_END, feed_file_headers, feed_lines, latest_rows, raw_rows
+from forecourt.queries.period import SAMPLE, Period, feed_file_headers, feed_lines, latest_rows, raw_rows
 from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def clipped_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_price_bounds(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """A realistic price range for each model year."""
-    return price_bounds.clipped_price_bounds(latest_rows(spark, data_dir, "year", "price_usd"))
+    return price_bounds.clipped_price_bounds(latest_rows(spark, data_dir, period, "year", "price_usd"))
 
 
-def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_price_index(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The weekly price level of like-for-like cars."""
-    adverts = latest_rows(spark, data_dir, "posted_at", "car_make", "model_name", "year", "price_usd")
+    adverts = latest_rows(spark, data_dir, period, "posted_at", "car_make", "model_name", "year", "price_usd")
     return price_index.weekly_price_index(adverts)
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advert's fair price, by a model trained on those posted before mid-November."""
-    newest = latest_rows(spark, data_dir, "posted_at", "num_owners", *CRITICAL_COLUMNS)
-    adverts = materialize(_hold_out(newest, "posted_at").drop("posted_at"))
-    model = price.PriceModel.train(adverts.where("NOT held_out"), scratch_folder(spark, "price-model"), RULES)
+def price_model(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """Every advert's fair price, by a model trained on those posted early enough."""
+    newest = latest_rows(spark, data_dir, period, "posted_at", "num_owners", *CRITICAL_COLUMNS)
+    adverts = materialize(_hold_out(newest, "posted_at", period).drop("posted_at"))
+    model = price.PriceModel.train(adverts.where("NOT held_out"), scratch_folder(spark, "price-model"), period.rules)
     scored = model.score(adverts).select("listing_id", "held_out", "price_usd", "predicted_price")
     log.info("Price model: %s", price.held_out_error(scored).asDict())
     return scored
 
 
-def fuel_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advert's likely fuel, by a model trained on those of known fuel posted before mid-November."""
-    newest = latest_rows(spark, data_dir, "posted_at", "car_make", "model_name", "year", "fuel_type")
+def fuel_type_fill(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """Every advert's likely fuel, by a model trained on those of known fuel posted early enough."""
+    newest = latest_rows(spark, data_dir, period, "posted_at", "car_make", "model_name", "year", "fuel_type")
     standard = standardize(newest, read_table(spark, data_dir, "value_aliases"), FUEL)
     labelled = standard.withColumnRenamed("fuel_type", "known_fuel")
-    adverts = materialize(_hold_out(labelled, "posted_at", F.isnotnull("known_fuel")).drop("posted_at"))
+    adverts = materialize(_hold_out(labelled, "posted_at", period, F.isnotnull("known_fuel")).drop("posted_at"))
     model = fuel.FuelModel.train(adverts.where("NOT held_out"), scratch_folder(spark, "fuel-model"))
     scored = model.score(adverts).select("listing_id", "held_out", "known_fuel", "predicted_fuel")
     log.info("Fuel model: %s", fuel.held_out_accuracy(scored).asDict())
     return scored
 
 
-def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_segments(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Every advert in one of eight segments by age, price and mileage."""
-    adverts = materialize(latest_rows(spark, data_dir, "year", "price_usd", "mileage_km"))
+    adverts = materialize(latest_rows(spark, data_dir, period, "year", "price_usd", "mileage_km"))
     segments = Segments.fit(adverts)
     segments.save(spark, scratch_folder(spark, "segments"))
     return segments.assign(adverts)
 
 
-def header_mapping_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field that each column of each file holds, learnt from well-named columns landed before mid-November."""
+def header_mapping_inference(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
+    """The field that each column of each file holds, learnt from well-named columns that landed early enough."""
     columns = header_names(feed_file_headers(spark, data_dir), "landed_at")
-    marked = _hold_out(columns, "landed_at", F.col("header_name").isin(*HEADERS)).drop("landed_at")
-    return headers.infer_mappings(marked, feed_lines(spark, data_dir), RULES.min_rows)
+    marked = _hold_out(columns, "landed_at", period, F.col("header_name").isin(*HEADERS)).drop("landed_at")
+    return headers.infer_mappings(marked, feed_lines(spark, data_dir), period.rules.min_rows)
 
 
 def model_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,12 @@ def model_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.cluster_model_spellings(raw_rows(spark, data_dir))
 
 
-def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_listing_scores(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Every advert scored by how unusual it is, with the top percent flagged for a manual check."""
-    return anomalies.suspicion_scores(raw_rows(spark, data_dir), RULES)
+    return anomalies.suspicion_scores(raw_rows(spark, data_dir), period.rules)
 
 
-def _hold_out(rows: DataFrame, moment: str, labelled: Column | bool = True) -> DataFrame:
+def _hold_out(rows: DataFrame, moment: str, period: Period, labelled: Column | bool = True) -> DataFrame:
     """Add ``held_out``, which is false only for labelled rows from before the end of training."""
-    trains = (F.col(moment) < F.lit(TRAINING_END)) & labelled
+    trains = (F.col(moment) < F.lit(period.training_end)) & labelled
     return rows.withColumn("held_out", ~trains.eqNullSafe(True))

@@ -2,7 +2,10 @@
 
 import logging
 import uuid
-from datetime import UTC, date, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +23,49 @@ from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-RULES = Rules(run_time=datetime(2024, 12, 1, RUN_HOUR, tzinfo=UTC))
-WATERMARK = "2020-01-01"
-FIRST_STOCK_DATE = date(2024, 10, 2)
-
-# Where the period is cut into batches, and where models stop learning from it.
-MID_OCTOBER = datetime(2024, 10, 15, tzinfo=UTC)
-NOVEMBER = datetime(2024, 11, 1, tzinfo=UTC)
-TRAINING_END = datetime(2024, 11, 15, tzinfo=UTC)
-
 # The make that load tests pile their copies onto.
 HOT_MAKE = "Zorvane"
 
 
+@dataclass(frozen=True)
+class Period:
+    """The rules of a report, and the dates in the two months before their run time at which it cuts the data."""
+
+    rules: Rules
+    watermark: str | None = None
+
+    @property
+    def first_day(self) -> date:
+        """Where daily series begin."""
+        return self._midnight(days_back=60).date()
+
+    @property
+    def early_cut(self) -> datetime:
+        """The end of the first of three batches."""
+        return self._midnight(days_back=47)
+
+    @property
+    def middle(self) -> datetime:
+        """Where the earlier month ends that the later one is merged into or compared with."""
+        return self._midnight(days_back=30)
+
+    @property
+    def training_end(self) -> datetime:
+        """Where models stop learning. What comes later is held out."""
+        return self._midnight(days_back=16)
+
+    def run_on(self, day: datetime) -> Rules:
+        """The rules of the daily run on another day."""
+        return replace(self.rules, run_time=datetime.combine(day.date(), time(RUN_HOUR), UTC))
+
+    def _midnight(self, days_back: int) -> datetime:
+        return datetime.combine(self.rules.run_time.date() - timedelta(days_back), time(), UTC)
+
+
+# October and November 2024, which the sample tables cover and the SQL statements describe.
+SAMPLE = Period(Rules(run_time=datetime(2024, 12, 1, RUN_HOUR, tzinfo=UTC)), watermark="2020-01-01")
+
+
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered advert version, as text."""
     return read_table(spark, data_dir, "raw_listings")
@@ -43,14 +76,14 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(raw_rows(spark, data_dir))
 
 
-def curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_rows(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """The complete and realistic advert versions."""
-    return curate(raw_rows(spark, data_dir), RULES)
+    return curate(raw_rows(spark, data_dir), period.rules)
 
 
-def latest_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def latest_rows(spark: SparkSession, data_dir: str, period: Period, *columns: str) -> DataFrame:
     """``listing_id`` and the given columns of each advert's newest curated version."""
-    return latest(curated_rows(spark, data_dir), columns)
+    return latest(curated_rows(spark, data_dir, period), columns)
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +96,30 @@ def feed_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_headers(read_table(spark, data_dir, "feed_files"))
 
 
-def scratch_table(folder: str) -> WarehouseTable:
-    """A table of a fresh name, so that no table of the user's is replaced."""
-    return WarehouseTable(f"car_listings_{uuid.uuid4().hex}", f"{folder}/warehouse")
+@contextmanager
+def scratch_table(spark: SparkSession, folder: str) -> Iterator[WarehouseTable]:
+    """A table of a fresh name that leaves the catalog after the block. Frames read from it in time stay valid."""
+    table = WarehouseTable(f"car_listings_{uuid.uuid4().hex}", f"{folder}/warehouse")
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
 
 
-def load_scratch_table(records: DataFrame) -> DataFrame:
+def load_scratch_table(records: DataFrame, period: Period) -> DataFrame:
     """Run the main job into a scratch table and return its rows. There are none if a gate stops the job."""
     spark = records.sparkSession
     folder = scratch_folder(spark, "etl")
-    table = scratch_table(folder)
+    with scratch_table(spark, folder) as table, logging_gate_errors():
+        run_etl(records, f"{folder}/listings", table, period.rules, period.watermark)
+        return table.read(spark).select(*CURATED_COLUMNS)
+    return no_rows(spark, CURATED_SCHEMA)
+
+
+@contextmanager
+def logging_gate_errors() -> Iterator[None]:
+    """End the block with a message if a gate stops its job. A report then shows what that job has left."""
     try:
-        run_etl(records, f"{folder}/listings", table, RULES, WATERMARK)
+        yield
     except GateError as failure:
         log.error("Nothing was loaded. %s", failure)
-        return no_rows(spark, CURATED_SCHEMA)
-    return table.read(spark).select(*CURATED_COLUMNS)

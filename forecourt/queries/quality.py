@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import estimates, gates, monitoring, profiling
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import NOVEMBER, RULES, WATERMARK, cleaned_rows, curated_rows, raw_rows
+from forecourt.queries.period import SAMPLE, Period, cleaned_rows, curated_rows, raw_rows
 from forecourt.sources.tables import read_table
 
 # One row per raw text, with whether cleaning can read it.
@@ -14,9 +14,9 @@ _CELLS_SQL = " UNION ALL ".join(
 )
 
 
-def raw_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_gate_report(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The value and verdict of each raw gate over all landed adverts."""
-    return gates.raw_gate_report(raw_rows(spark, data_dir), RULES)
+    return gates.raw_gate_report(raw_rows(spark, data_dir), period.rules)
 
 
 RAW_GATE_REPORT_SQL = f"""
@@ -34,9 +34,9 @@ FROM readings
 """
 
 
-def clean_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_gate_report(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The value and verdict of each gate on the cleaned adverts."""
-    return gates.clean_gate_report(cleaned_rows(spark, data_dir), RULES)
+    return gates.clean_gate_report(cleaned_rows(spark, data_dir), period.rules)
 
 
 CLEAN_GATE_REPORT_SQL = f"""
@@ -99,9 +99,9 @@ FROM cleaned GROUP BY ALL
 """
 
 
-def daily_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_gate_history(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Which daily runs the gates would have stopped, and why."""
-    return monitoring.daily_gate_history(raw_rows(spark, data_dir), RULES)
+    return monitoring.daily_gate_history(raw_rows(spark, data_dir), period.rules)
 
 
 DAILY_GATE_HISTORY_SQL = f"""
@@ -119,9 +119,9 @@ FROM days
 """
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Sellers ranked by the rows that they lose to bad data."""
-    return profiling.seller_scorecard(raw_rows(spark, data_dir), read_table(spark, data_dir, "sellers"), RULES)
+    return profiling.seller_scorecard(raw_rows(spark, data_dir), read_table(spark, data_dir, "sellers"), period.rules)
 
 
 SELLER_SCORECARD_SQL = f"""
@@ -134,9 +134,9 @@ FROM cleaned LEFT JOIN sellers USING (seller_id) GROUP BY seller_id, seller_name
 """
 
 
-def seller_loss_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_loss_spikes(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The days on which a seller lost far more rows to bad data than in its two weeks before."""
-    return monitoring.seller_loss_spikes(cleaned_rows(spark, data_dir), RULES)
+    return monitoring.seller_loss_spikes(cleaned_rows(spark, data_dir), period.rules)
 
 
 SELLER_LOSS_SPIKES_SQL = f"""
@@ -155,9 +155,9 @@ WHERE row_count >= 5 AND usual_rows >= 5 AND pooled NOT IN (0, 1) AND score > 3
 """
 
 
-def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_loss_funnel(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """How many rows each filter removes in turn."""
-    return profiling.row_loss_funnel(cleaned_rows(spark, data_dir), RULES, WATERMARK)
+    return profiling.row_loss_funnel(cleaned_rows(spark, data_dir), period.rules, period.watermark)
 
 
 ROW_LOSS_FUNNEL_SQL = f"""
@@ -177,9 +177,9 @@ FROM stages
 """
 
 
-def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_drift(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """How far each week's prices depart from October's."""
-    return monitoring.price_drift(curated_rows(spark, data_dir), NOVEMBER)
+    return monitoring.price_drift(curated_rows(spark, data_dir, period), period.middle)
 
 
 PRICE_DRIFT_SQL = f"""
@@ -248,6 +248,6 @@ def approx_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_duplicate_count(cleaned_rows(spark, data_dir))
 
 
-def sampled_gate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_gate_estimate(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """An early reading of the raw gates from a tenth of the rows, drawn at random."""
-    return estimates.sampled_gate_estimate(raw_rows(spark, data_dir), RULES)
+    return estimates.sampled_gate_estimate(raw_rows(spark, data_dir), period.rules)

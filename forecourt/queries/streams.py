@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans.backlog import FeedIntake
 from forecourt.plans.live import LiveAdverts
 from forecourt.queries import definitions as sql
-from forecourt.queries.period import RULES
+from forecourt.queries.period import SAMPLE, Period
 from forecourt.scratch import scratch_folder
 from forecourt.sources.tables import stream_table
 from forecourt.streaming import dashboards, ingest, live, price_cuts, sale_matches
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The curated records of the files that pass their gates as they land."""
     folder = scratch_folder(spark, "feed-ingest")
-    ingest.start_feed_ingest(stream_table(spark, data_dir, "feed_files"), folder, RULES).awaitTermination()
-    return FeedIntake(spark, folder, RULES).listings()
+    ingest.start_feed_ingest(stream_table(spark, data_dir, "feed_files"), folder, period.rules).awaitTermination()
+    return FeedIntake(spark, folder, period.rules).listings()
 
 
 STREAM_FEED_INGEST_SQL = f"""
@@ -23,10 +23,10 @@ WITH {sql.VALID_FEEDS} SELECT file_id, record_no, {sql.CURATED} FROM curated JOI
 """
 
 
-def stream_curate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate_listings(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The curated rows, each delivery once."""
     folder = scratch_folder(spark, "curating")
-    ingest.start_curating(stream_table(spark, data_dir, "raw_listings"), folder, RULES).awaitTermination()
+    ingest.start_curating(stream_table(spark, data_dir, "raw_listings"), folder, period.rules).awaitTermination()
     return ingest.read_curated(spark, folder)
 
 
@@ -50,10 +50,10 @@ def stream_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MAKE_STATS_SQL = f"WITH {sql.LISTINGS} SELECT {sql.MAKE_FIGURES} FROM cleaned GROUP BY car_make"
 
 
-def stream_gate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gate_windows(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The clean gates' verdicts over a day that slides by six hours."""
-    folder = scratch_folder(spark, "gate-windows")
-    dashboards.start_gate_windows(stream_table(spark, data_dir, "raw_listings"), folder, RULES).awaitTermination()
+    raw, folder = stream_table(spark, data_dir, "raw_listings"), scratch_folder(spark, "gate-windows")
+    dashboards.start_gate_windows(raw, folder, period.rules).awaitTermination()
     return dashboards.read_report(spark, folder)
 
 
@@ -69,21 +69,21 @@ FROM windows
 """
 
 
-def stream_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listings_upsert(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The live adverts, kept from the streams of versions and removals."""
     raw, removals = stream_table(spark, data_dir, "raw_listings"), stream_table(spark, data_dir, "listing_removals")
     folder = scratch_folder(spark, "stream-live")
-    live.start_upserting(raw, removals, folder, RULES).awaitTermination()
+    live.start_upserting(raw, removals, folder, period.rules).awaitTermination()
     return LiveAdverts(spark, folder).read()
 
 
 STREAM_LISTINGS_UPSERT_SQL = f"WITH {sql.LISTINGS} {sql.live('true')}"
 
 
-def stream_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_cuts(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """The adverts whose price has fallen by a tenth or more since they were first posted."""
     folder = scratch_folder(spark, "price-cuts")
-    price_cuts.start_price_cuts(stream_table(spark, data_dir, "raw_listings"), folder, RULES).awaitTermination()
+    price_cuts.start_price_cuts(stream_table(spark, data_dir, "raw_listings"), folder, period.rules).awaitTermination()
     return price_cuts.read_price_cuts(spark, folder)
 
 
@@ -98,11 +98,11 @@ FROM ends WHERE 10 * last_price::DOUBLE <= 9 * first_price::DOUBLE
 """
 
 
-def stream_sale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sale_matches(spark: SparkSession, data_dir: str, period: Period = SAMPLE) -> DataFrame:
     """Each sale with the advert versions posted in the thirty days before it."""
     raw, removals = stream_table(spark, data_dir, "raw_listings"), stream_table(spark, data_dir, "listing_removals")
     folder = scratch_folder(spark, "sale-matches")
-    sale_matches.start_sale_matches(raw, removals, folder, RULES).awaitTermination()
+    sale_matches.start_sale_matches(raw, removals, folder, period.rules).awaitTermination()
     return sale_matches.read_sale_matches(spark, folder)
 
 

@@ -36,6 +36,11 @@ class Rules:
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_time", as_utc(self.run_time))
 
+    @property
+    def audit_time(self) -> datetime:
+        """The time that rows are stamped with."""
+        return self.run_time
+
     @property
     def current_year(self) -> int:
         """The newest realistic model year, and the year from which ages are counted."""

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+_LENDING = RLock()
+
 
 def build_session(
     name: str = "forecourt", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,3 +49,28 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in the submitting process, and so see its local folders."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session that no other thread uses, for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str], unless_set: bool = False) -> Iterator[None]:
+    """:func:`changed_settings` for a short step in a shared session. One thread borrows at a time."""
+    with _LENDING:
+        wanted = {key: value for key, value in settings.items() if not unless_set or spark.conf.get(key, None) is None}
+        with changed_settings(spark, wanted):
+            yield

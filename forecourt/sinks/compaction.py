@@ -1,55 +1,62 @@
 """Merging the small files that repeated loads leave in year folders."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.files import overlap
 from forecourt.functions.hashing import place_in_file
+from forecourt.operators.joins import lookup
 from forecourt.sources.literals import local_rows
 
 TARGET_FILE_BYTES = 128 << 20
 
 
 def compact_year_folders(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    file_bytes: int = TARGET_FILE_BYTES,
-    schema: StructType | str | None = None,
+    spark: SparkSession, source: str, target: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the year folders at ``source`` into ``target``, in files of about ``file_bytes``.
+    """Rewrite plain year folders into ``target``, in files of about ``file_bytes``, keeping every partition level.
 
-    The source is only read, so a stop can neither lose nor double a row, and a rerun starts the target afresh.
-    Point readers to the target once its ``_SUCCESS`` file exists. Every output file has a task of its own, however
-    large its year is. Without a ``schema`` it is taken from the files.
+    The source is only read, so a stop can neither lose nor double a row, and a rerun starts the target afresh. Point
+    readers to the target once its ``_SUCCESS`` file exists. Folders that a job keeps adding to are compacted where they
+    are, by :meth:`forecourt.sinks.batches.BatchedYears.compact`.
 
     Returns ``files_before`` and ``files_after`` per ``year``.
     """
     if overlap(spark, source, target):
         raise ValueError("The target of a compaction must lie apart from its source")
 
-    # One entry per year folder, so the plan is always small enough to broadcast.
-    entries, file_count = [], 0
-    for year, files_before, size in _sizes(spark, source).collect():
-        files = math.ceil(size / file_bytes)
-        entries.append((year, files_before, file_count, files))
-        file_count += files
-    plan = local_rows(spark, entries, "year int, files_before bigint, _first_file int, _files int")
+    def file_counts(sizes: DataFrame, name: str) -> DataFrame:
+        return sizes.groupBy("year").agg(F.sum("files").alias(name))
 
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
-    planned = rows.withColumn("_place", place_in_file()).join(F.broadcast(plan.drop("files_before")), "year", "left")
-    file_no = (F.col("_first_file") + F.pmod("_place", "_files")).cast("int")
-    dealt = planned.repartitionById(max(file_count, 1), file_no).drop("_place", "_first_file", "_files")
-    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(target)
+    before = folder_sizes(spark, source)
+    levels = before.drop("files", "bytes").columns
+    rows = spark.read.parquet(source).withColumn("_place", place_in_file())
+    dealt = deal_into_files(rows, before, levels, file_bytes)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*levels).parquet(target)
+    return file_counts(before, "files_before").join(file_counts(folder_sizes(spark, target), "files_after"), "year")
+
+
+def folder_sizes(spark: SparkSession, base: str, patterns: Sequence[str] = ()) -> DataFrame:
+    """The partition values, ``files`` and ``bytes`` of all or some folders under ``base``, from the listing alone."""
+    listing = spark.read.load(list(patterns) or base, format="binaryFile", pathGlobFilter="*.parquet", basePath=base)
+    levels = listing.drop("path", "modificationTime", "length", "content").columns
+    return listing.groupBy(*levels).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    return plan.join(_sizes(spark, target), "year").selectExpr("year", "files_before", "files AS files_after")
 
+def deal_into_files(rows: DataFrame, sizes: DataFrame, levels: Sequence[str], file_bytes: int) -> DataFrame:
+    """Give every output file a task of its own, however large its folder is. Rows are dealt by their hash ``_place``.
 
-def _sizes(spark: SparkSession, path: str) -> DataFrame:
-    """``year``, ``files`` and ``bytes``, from the listing alone."""
-    listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    year = F.regexp_extract("path", r".*/year=([^/]+)/", 1).try_cast("int")
-    return listing.groupBy(year.alias("year")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    The plan has one entry per output folder, as the listing that it comes from has, and so is fit to broadcast.
+    """
+    entries, file_count = [], 0
+    for *values, size in sizes.groupBy(*levels).sum("bytes").collect():
+        files = math.ceil(size / file_bytes)
+        entries.append((*values, file_count, files))
+        file_count += files
+    plan = local_rows(rows.sparkSession, entries, f"{rows.select(*levels).schema.toDDL()}, _first_file int, _files int")
+    file_no = (F.col("_first_file") + F.pmod("_place", "_files")).cast("int")
+    dealt = lookup(rows, F.broadcast(plan), levels).repartitionById(max(file_count, 1), file_no)
+    return dealt.drop("_place", "_first_file", "_files")

@@ -12,9 +12,9 @@ from forecourt.sources.literals import no_rows
 log = logging.getLogger(__name__)
 
 
-def overwrite_folder(rows: DataFrame, path: str) -> int:
+def overwrite_folder(rows: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> int:
     """Replace the folder's content with ``rows`` and return their number."""
-    return _write(rows, path, partitions=(), scope="static")
+    return _write(rows, path, partitions, scope="static")
 
 
 def overwrite_single_file(rows: DataFrame, path: str) -> int:
@@ -35,9 +35,14 @@ def replace_years(rows: DataFrame, path: str) -> int:
     return _write(_by_year(rows), path, partitions=("year",), scope="dynamic")
 
 
-def add_batch_by_year(rows: DataFrame, path: str, batch: int) -> int:
-    """Add rows under ``year=<year>/batch=<batch>``. Writing a batch again replaces it, so a retry doubles nothing."""
-    return _write(_by_year(rows).withColumn("batch", F.lit(batch)), path, partitions=("year", "batch"), scope="dynamic")
+def overwrite_batches(rows: DataFrame, path: str) -> int:
+    """Replace the folder's content with subfolders ``year=<year>/batch=<batch>``."""
+    return _write(_by_year(rows), path, partitions=("year", "batch"), scope="static")
+
+
+def replace_batches(rows: DataFrame, path: str) -> int:
+    """Replace the subfolders ``year=<year>/batch=<batch>`` that occur in ``rows``, so that a retry doubles nothing."""
+    return _write(rows.hint("rebalance", "year", "batch"), path, partitions=("year", "batch"), scope="dynamic")
 
 
 def add_batch(rows: DataFrame, path: str, batch: int) -> int:

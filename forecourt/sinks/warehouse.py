@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.hashing import place_in_file
+from forecourt.session import is_single_machine, lent_settings
+from forecourt.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +18,10 @@ log = logging.getLogger(__name__)
 class WarehouseTable:
     """A catalog table, partitioned by ``listing_year`` and clustered so that filters skip most of its files.
 
-    Without a ``location`` the catalog decides where the files go. ``format`` is any installed table format.
+    Its files lie in one of two folders under ``location``. A load fills the other one and then points the table at it,
+    in a single step. So readers find all the earlier rows or all the new ones, and a failed load changes nothing.
+
+    Without a ``location`` the folders go under that of the table's database. ``format`` is a file format.
     """
 
     name: str = "car_listings"
@@ -24,28 +29,67 @@ class WarehouseTable:
     format: str = "parquet"
     clustered_by: tuple[str, ...] = ("car_make", "fuel_type")
 
-    def load(self, spark: SparkSession, year_folders: str, schema: StructType | str) -> None:
-        """Create the table, or replace all its rows, from the year folders alone.
+    def load(self, spark: SparkSession, year_folders: str, schema: StructType) -> None:
+        """Create the table if it is absent, and replace all its rows, from the year folders alone."""
+        rows = self.arrange(spark.read.schema(schema).parquet(year_folders).select(*schema.names))
+        self._check_existing(rows)
+        side = "b" if self.attach(spark) == "a" else "a"
+        writer = rows.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("listing_year").save(f"{self._root(spark)}/{side}")
+        self._journal(spark).append(side=side, columns=rows.schema.toNullable().toDDL())
+        self.attach(spark)
+        log.info("Loaded table %s from %s", self.name, year_folders)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Range-partition the rows of a Parquet scan, so that each file covers a narrow stretch of the clustering.
 
-        Rows are range-partitioned, so each file covers a narrow stretch of the clustering columns. A hash of the
-        row's place in its source file ends the sort key, which lets even a run of equal rows span many files.
+        A hash of the row's place in its source file ends the sort key, which lets even a run of equal rows span many
+        files.
         """
         order = ("listing_year", *self.clustered_by)
-        rows = spark.read.schema(schema).parquet(year_folders)
         placed = rows.withColumns({"listing_year": F.year("listing_date"), "place": place_in_file()})
-        clustered = placed.repartitionByRange(*order, "place").drop("place").sortWithinPartitions(*order)
-        writer = clustered.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
-        if location := self.location or self._fallback_location(spark):
-            writer = writer.option("path", location)
-        writer.partitionBy("listing_year").saveAsTable(self.name)
-        log.info("Loaded table %s from %s", self.name, year_folders)
+        return placed.repartitionByRange(*order, "place").drop("place").sortWithinPartitions(*order)
+
+    def attach(self, spark: SparkSession) -> str | None:
+        """Point the table at the last complete load, if there is one, and name that load's folder.
+
+        This also brings back a table that a catalog in memory has forgotten.
+        """
+        entry = self._journal(spark).last()
+        if entry is None:
+            return None
+        place = f"{self._root(spark)}/{entry['side']}".replace("\\", "\\\\").replace("'", "\\'")
+        if spark.catalog.tableExists(self.name):
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{place}'")
+        else:
+            # Such a table finds its partitions under its location, and so takes them along when that changes.
+            with lent_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+                layout = f"USING {self.format} PARTITIONED BY (listing_year) LOCATION '{place}'"
+                spark.sql(f"CREATE TABLE {self.name} ({entry['columns']}) {layout}")
+        return entry["side"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         return spark.table(self.name)
 
-    def _fallback_location(self, spark: SparkSession) -> str | None:
-        """A catalog in memory forgets the table, and would not let the next run overwrite its files unless named."""
-        if "." in self.name or spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            return None
-        return f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name}"
+    def _check_existing(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            return
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if self.read(spark).dtypes != rows.dtypes or details.get("Provider") != self.format:
+            raise ValueError(f"The table {self.name} exists with other columns or in another format")
+        if details.get("Partition Provider") == "Catalog":
+            raise ValueError(f"The catalog tracks the partitions of {self.name}, so it cannot be switched in one step")
+
+    def _journal(self, spark: SparkSession) -> Journal:
+        return Journal(spark, f"{self._root(spark)}/journal")
+
+    def _root(self, spark: SparkSession) -> str:
+        if self.location:
+            return self.location
+        database, _, table = self.name.rpartition(".")
+        parent = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        if parent.startswith("file:") and not is_single_machine(spark):
+            raise RuntimeError(f"{parent} is local to one machine; give {self.name} a location that all can reach")
+        return f"{parent}/{table}"

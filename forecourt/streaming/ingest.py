@@ -1,9 +1,7 @@
 """Streams that append: files as they land, curated adverts, and advert versions without their resends."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,53 +11,67 @@ from forecourt.functions.hashing import digest
 from forecourt.operators.cleaning import curate, rejected_rows
 from forecourt.plans.backlog import FeedIntake
 from forecourt.rules import Rules
-from forecourt.scratch import cached
-from forecourt.sinks.folders import add_batch, add_batch_by_year, read_folder
+from forecourt.scratch import stored
+from forecourt.sinks.batches import BatchedYears
+from forecourt.sinks.deltas import DeltaTable
+from forecourt.sinks.folders import add_batch, read_folder
 from forecourt.sources.feeds import upload_feed
+from forecourt.streaming.clock import batch_rules, run_time_column
 from forecourt.streaming.runner import start_stream
 
+BatchWriter = Callable[[DataFrame, int], None]
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """One row for each value of the non-null column ``key``, however far apart its repeats come.
 
-    Only the keys are kept as state. On a stream, ``dropDuplicates`` shuffles every repeat to its key's one task, so
-    each input task first drops the repeats within its own Arrow batches.
+def without_repeats(write: BatchWriter, folder: str, keys: Sequence[str]) -> BatchWriter:
+    """Hand ``write`` one row for each value of the non-null ``keys``, however far apart its repeats come.
+
+    A stream's own ``dropDuplicates`` shuffles every repeat to its key's one task. Within a batch it is an aggregate,
+    which each task first applies to its own rows. Earlier batches are remembered by their keys alone, in ``folder``.
+    The first key is an integer that they are sorted by, so a batch reads only the stretches around its own rows.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch[key].dictionary_encode().indices, return_index=True)
-            yield batch.take(first_places)
+    def write_new(batch: DataFrame, number: int) -> None:
+        seen = DeltaTable(batch.sparkSession, folder, batch.select(*keys).schema.toDDL(), key=keys[0])
+        if number <= seen.notes().get("batch", -1):
+            return
+        with stored(batch.dropDuplicates(keys)) as arrived:
+            with stored(seen.near(arrived).join(arrived, keys, "semi")) as repeats:
+                new = arrived.join(repeats, keys, "anti")
+                write(new, number)
+                seen.append(new, batch=number)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return write_new
 
 
 def start_feed_ingest(uploads: DataFrame, folder: str, rules: Rules, every: str | None = None) -> StreamingQuery:
     """Gate each upload and append the curated records of the accepted ones. :class:`FeedIntake` reads the folder."""
 
     def write(batch: DataFrame, number: int) -> None:
-        intake, feed = FeedIntake(batch.sparkSession, folder, rules), upload_feed(batch)
+        intake, feed = FeedIntake(batch.sparkSession, folder, batch_rules(batch, rules)), upload_feed(batch)
         intake.judge(feed, number)
         intake.load(feed, number)
+        intake.finish(number)
 
-    return start_stream(uploads.select("file_id", "csv_text"), folder, write, every=every)
+    return start_stream(uploads.select("file_id", "csv_text", run_time_column(rules)), folder, write, every=every)
 
 
 def start_curating(raw: DataFrame, folder: str, rules: Rules, every: str | None = None) -> StreamingQuery:
     """Append each delivered row once: curated to ``listings``, or with its reasons to ``quarantine``."""
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            add_batch_by_year(curate(batch, rules).select("record_id", *CURATED_COLUMNS), f"{folder}/listings", number)
-            add_batch(rejected_rows(batch, rules), f"{folder}/quarantine", number)
+        table, fixed = BatchedYears(batch.sparkSession, f"{folder}/listings"), batch_rules(batch, rules)
+        table.write(curate(batch, fixed).select("record_id", *CURATED_COLUMNS), number)
+        add_batch(rejected_rows(batch.select(*delivered), fixed), f"{folder}/quarantine", number)
+        table.commit(number)
 
-    deliveries = drop_repeats(raw.select("record_id", "seller_id", *RAW_COLUMNS), "record_id")
-    return start_stream(deliveries, folder, write, every=every)
+    delivered = ["record_id", "seller_id", *RAW_COLUMNS]
+    write_new = without_repeats(write, f"{folder}/seen", ["record_id"])
+    return start_stream(raw.select(*delivered, run_time_column(rules)), folder, write_new, every=every)
 
 
 def read_curated(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that :func:`start_curating` has kept."""
-    return read_folder(spark, f"{folder}/listings", f"record_id bigint, {CURATED_SCHEMA}")
+    return BatchedYears(spark, f"{folder}/listings").read(f"record_id bigint, {CURATED_SCHEMA}")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +83,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def start_dropping_resends(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each advert version once, even if it is sent again under a new ``record_id``.
 
-    A version is remembered by its digest, so the state takes 32 bytes for it however long its texts are.
+    A version is remembered by its advert and a digest, so it takes 40 bytes of state however long its texts are.
     """
 
     def write(batch: DataFrame, number: int) -> None:
@@ -79,7 +91,7 @@ def start_dropping_resends(raw: DataFrame, folder: str, every: str | None = None
 
     content = F.to_json(F.struct("listing_id", F.unix_micros("posted_at"), F.array(*RAW_COLUMNS)))
     sent = raw.select("listing_id", "posted_at", *RAW_COLUMNS, "record_id", digest(content).alias("version"))
-    return start_stream(drop_repeats(sent, "version"), folder, write, every=every)
+    return start_stream(sent, folder, without_repeats(write, f"{folder}/seen", ["listing_id", "version"]), every=every)
 
 
 def read_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,6 @@ def start_upserting(
     """Merge each micro-batch into the :class:`LiveAdverts` at ``folder``. A replayed batch changes nothing."""
 
     def merge(events: DataFrame, _: int) -> None:
-        LiveAdverts(events.sparkSession, folder).merge_events(events, events.select("listing_id"))
+        LiveAdverts(events.sparkSession, folder).merge_events(events)
 
     return start_stream(advert_events(curate(raw, rules), removals).drop("landed_at"), folder, merge, every=every)

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.expressions import as_double, first_match, is_true
+from forecourt.functions.expressions import as_double, first_match
 from forecourt.operators.cleaning import curate
 from forecourt.rules import Rules
-from forecourt.scratch import cached
+from forecourt.scratch import stored
+from forecourt.sinks.deltas import DeltaTable
 from forecourt.sinks.folders import add_batch, read_folder
-from forecourt.sinks.sharded import ShardedTable
 from forecourt.streaming.runner import start_stream
 
 _FIGURES = ("first_price", "last_price", "last_posted_at")
@@ -31,11 +31,11 @@ def start_price_cuts(
 
     def publish(batch: DataFrame, number: int) -> None:
         entries = _entries(batch.sparkSession, folder)
-        # Spark 4.1 fails to cache a micro-batch that still carries the sort order of its aggregation.
-        with cached(batch.hint("rebalance")) as touched:
-            shards = entries.replace(_apply(entries.read_touched(touched), touched, number))
-        # Read back from the list, so that a replayed batch publishes the same changes although it makes none.
-        add_batch(entries.read(shards).where(F.col("batch") == number).drop("batch"), f"{folder}/changes", number)
+        # Even a replayed batch is computed, since that is what brings the stream's own state up to date.
+        with stored(batch) as touched:
+            if number > entries.notes().get("batch", -1):
+                add_batch(_changes(entries.matching(touched), touched), f"{folder}/changes", number)
+                entries.append(read_changes(batch.sparkSession, folder, number), batch=number)
 
     version = F.struct("posted_at", "record_id", "price_usd")
     adverts = curate(raw.where("posted_at IS NOT NULL"), rules).groupBy("listing_id")
@@ -52,9 +52,9 @@ def start_price_cuts(
     return start_stream(judged, folder, publish, "update", every)
 
 
-def read_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change to the list, with the ``batch`` in which it arose."""
-    return read_folder(spark, f"{folder}/changes", _CHANGE_SCHEMA)
+def read_changes(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """The changes to the list of one batch or of all, with the ``batch`` in which they arose."""
+    return read_folder(spark, f"{folder}/changes", _CHANGE_SCHEMA, batch)
 
 
 def read_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,27 +63,25 @@ def read_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     return listed.withColumn("cut_share", 1 - as_double("last_price") / as_double("first_price"))
 
 
-def _entries(spark: SparkSession, folder: str) -> ShardedTable:
+def _entries(spark: SparkSession, folder: str) -> DeltaTable:
     """The last change of every advert that is, or once was, on the list."""
-    return ShardedTable(spark, f"{folder}/list", _CHANGE_SCHEMA)
 
+    def last_changes(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("listing_id").agg(F.max_by(F.struct("*"), "batch").alias("last")).select("last.*")
 
-def _apply(entries: DataFrame, touched: DataFrame, batch: int) -> DataFrame:
-    """The entries after a batch. One that the batch does not change stays as it is."""
-    stored = entries.select("listing_id", F.struct(*_FIGURES).alias("stored"), "change", "batch")
-    figures, is_cut, was_listed = F.struct(*_FIGURES), F.col("is_cut"), is_true(F.col("change") != "withdrawn")
+    return DeltaTable(spark, f"{folder}/list", _CHANGE_SCHEMA, last_changes)
+
+
+def _changes(entries: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched adverts whose entry changes."""
+    listed = entries.where("change <> 'withdrawn'").select("listing_id", F.struct(*_FIGURES).alias("listed"))
+    is_cut, was_listed = F.col("is_cut"), F.isnotnull("listed")
     change = first_match(
         {
             "added": is_cut & ~was_listed,
             "withdrawn": ~is_cut & was_listed,
-            "updated": is_cut & (figures != F.col("stored")),
+            "updated": is_cut & (F.struct(*_FIGURES) != F.col("listed")),
         }
     )
-    changed = change.isNotNull()
-    merged = touched.join(stored, "listing_id", "full").select(
-        "listing_id",
-        F.when(changed, figures).otherwise(F.col("stored")).alias("figures"),
-        F.coalesce(change, "change").alias("change"),
-        F.when(changed, batch).otherwise(F.col("batch")).alias("batch"),
-    )
-    return merged.where("change IS NOT NULL").select("listing_id", "figures.*", "change", "batch")
+    judged = touched.join(listed, "listing_id", "left").select("listing_id", *_FIGURES, change.alias("change"))
+    return judged.where("change IS NOT NULL")

@@ -1,12 +1,12 @@
 """Starting a stream whose micro-batches are written by ordinary batch code."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.session import changed_settings, lent_settings
+
 # These streams accept rows however late they come, so their state is never dropped and belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,9 +16,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A stream copies the session's settings as it starts, so the defaults are lent to one start at a time.
-_STARTING = Lock()
-
 
 def start_stream(
     stream: DataFrame,
@@ -35,28 +32,11 @@ def start_stream(
 
     def write_adaptively(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but the writes need it to split hot keys.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with changed_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write_batch(batch, number)
 
-    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING:
-        unchosen = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        with _settings(spark, unchosen):
-            return writer.foreachBatch(write_adaptively).start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    # A stream copies the session's settings as it starts.
+    with lent_settings(stream.sparkSession, _STATE_DEFAULTS, unless_set=True):
+        return writer.foreachBatch(write_adaptively).start()

@@ -1,9 +1,9 @@
 """Sale notices joined to the advert versions posted shortly before the sale.
 
 Either side may come first, however late, so a stream-stream join could never drop a row from its state, and would
-hold each advert in one task. Instead both sides are kept as narrow Parquet rows. A micro-batch is joined to its
-adverts' stored rows within reach of its times, as a batch join that skips files by their statistics and splits hot
-adverts.
+hold each advert in one task. Instead both sides are kept as narrow Parquet rows, in *periods* as long as the reach of a
+match and sorted by advert. A micro-batch reads only the periods next to its own rows, and in those only the stretches
+that hold its adverts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,40 +12,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import DAY_MICROS, SECOND_MICROS
 from forecourt.operators.cleaning import curate
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import ROWS_PER_TILE, lookup, tiled_join
 from forecourt.operators.versions import sales
 from forecourt.rules import Rules
-from forecourt.scratch import cached
+from forecourt.scratch import stored
+from forecourt.sinks.deltas import DeltaTable
 from forecourt.sinks.folders import add_batch, read_folder
 from forecourt.streaming.runner import start_stream
 
-_EVENT_SCHEMA = "is_sale boolean, event_id bigint, listing_id bigint, micros bigint, price_usd float, batch bigint"
+_EVENT_SCHEMA = "is_sale boolean, event_id bigint, listing_id bigint, micros bigint, price_usd float, period bigint"
 _MATCH_SCHEMA = "removal_id bigint, record_id bigint, listing_id bigint, price_usd float, seconds_to_sale bigint"
 
 
 def start_sale_matches(
     raw: DataFrame, removals: DataFrame, folder: str, rules: Rules, every: str | None = None, days: int = 30
 ) -> StreamingQuery:
-    """Append each match once, in the batch that brings the later of its two sides."""
-    reach, events = days * DAY_MICROS, f"{folder}/events"
+    """Append each match once, in the batch that brings the later of its two sides. ``days`` holds for good."""
+    reach = days * DAY_MICROS
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
-            if first is None:
-                return
-            stored = read_folder(batch.sparkSession, events, _EVENT_SCHEMA)
-            in_reach = stored.where((F.col("batch") < number) & F.col("micros").between(first - reach, last + reach))
-            old = lookup(in_reach, arrived.select("listing_id").distinct(), ["listing_id"], "semi")
-            add_batch(arrived.join(old, ["is_sale", "event_id"], "anti"), events, number)
-        new = read_folder(batch.sparkSession, events, _EVENT_SCHEMA, number)
-        add_batch(_match(new, old.union(new), reach).union(_match(old, new, reach)), f"{folder}/matches", number)
-
-    versions = curate(raw.where("posted_at IS NOT NULL"), rules).selectExpr(
-        "false AS is_sale", "record_id AS event_id", "listing_id", "unix_micros(posted_at) AS micros", "price_usd"
-    )
-    notices = sales(removals).selectExpr("true", "removal_id", "listing_id", "unix_micros(removed_at)", "float(NULL)")
-    return start_stream(versions.union(notices), folder, write, every=every)
+        events = event_table(batch.sparkSession, folder)
+        if number <= events.notes().get("batch", -1):
+            return
+        with stored(batch.distinct()) as arrived, stored(events_within_reach(events, arrived)) as old:
+            new = arrived.join(old, ["is_sale", "event_id"], "anti")
+            add_batch(new_matches(old, new, reach), f"{folder}/matches", number)
+            events.append(new, batch=number)
+
+    return start_stream(sale_events(curate(raw, rules), removals, reach), folder, write, every=every)
 
 
 def read_sale_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,20 +47,50 @@ def read_sale_matches(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
 
-def _match(with_sales: DataFrame, with_versions: DataFrame, reach: int) -> DataFrame:
-    """The matches of the sales among the first events with the versions among the second.
+def sale_events(curated: DataFrame, removals: DataFrame, reach: int) -> DataFrame:
+    """Timed versions and sales as rows of one shape."""
+    versions = curated.where("posted_at IS NOT NULL").selectExpr(
+        "false AS is_sale", "record_id AS event_id", "listing_id", "unix_micros(posted_at) AS micros", "price_usd"
+    )
+    notices = sales(removals).selectExpr("true", "removal_id", "listing_id", "unix_micros(removed_at)", "float(NULL)")
+    return versions.union(notices).withColumn("period", F.expr(f"(micros - pmod(micros, {reach})) DIV {reach}"))
+
+
+def event_table(spark: SparkSession, folder: str) -> DeltaTable:
+    """The events of all finished batches, each once."""
+    return DeltaTable(spark, f"{folder}/events", _EVENT_SCHEMA, partitions=("period",))
+
+
+def events_within_reach(events: DeltaTable, arrived: DataFrame) -> DataFrame:
+    """The stored events that those of a stored batch may match or repeat."""
+    periods = F.explode(F.expr("array(period, period + if(is_sale, -1, 1))")).alias("period")
+    wanted = arrived.select("listing_id", periods).distinct()
+    touched = [period for (period,) in arrived.select(periods).distinct().collect()]
+    return lookup(events.near(arrived).where(F.col("period").isin(touched)), wanted, ["listing_id", "period"], "semi")
 
-    Time is cut into periods as long as the reach. A sale meets only the versions of its own period and the one
-    before, however long the advert's history is.
+
+def new_matches(old: DataFrame, new: DataFrame, reach: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """The matches with a new event on either side: new sales meet all versions, and old sales the new versions.
+
+    A sale meets only the versions of its own period and the one before, however long the advert's history is.
     """
-    period = F.floor(F.col("micros") / reach)
-    sold = (
-        with_sales.where("is_sale")
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .selectExpr("listing_id", "period", "event_id AS removal_id", "micros AS sold_micros")
+    events = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sold = events.where("is_sale").selectExpr(
+        "listing_id",
+        "explode(array(period - 1, period)) AS period",
+        "is_new AS sale_is_new",
+        "event_id AS removal_id",
+        "micros AS sold_micros",
+    )
+    versions = events.where("NOT is_sale").selectExpr(
+        "listing_id",
+        "period",
+        "explode(if(is_new, array(true, false), array(true))) AS sale_is_new",
+        "event_id AS record_id",
+        "micros",
+        "price_usd",
     )
-    versions = with_versions.where("NOT is_sale").withColumns({"period": period, "record_id": F.col("event_id")})
     wait = F.col("sold_micros") - F.col("micros")
     seconds = F.floor(wait / SECOND_MICROS).alias("seconds_to_sale")
-    pairs = versions.join(sold, ["listing_id", "period"]).where(wait.between(0, reach))
-    return pairs.select("removal_id", "record_id", "listing_id", "price_usd", seconds)
+    pairs = tiled_join(sold, versions, ["listing_id", "period", "sale_is_new"], rows_per_tile)
+    return pairs.where(wait.between(0, reach)).select("removal_id", "record_id", "listing_id", "price_usd", seconds)

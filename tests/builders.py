@@ -1,17 +1,23 @@
 """Rows of the landed tables, made up for the tests. Each builder gives a sound row with the stated changes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.queries.period import SAMPLE
+from forecourt.sinks.journal import Journal
+from forecourt.sources.feeds import Feed, upload_feed
 from forecourt.sources.tables import SCHEMAS
 
+RULES = SAMPLE.rules
 HEADER = "Car Make,model_NAME,YEAR ,price($),Mileage(km) ,colour/Color, fuel_Type,No. of Owners"
 RECORD = 'Arvo,Lumen,2018,"$12,000",60000 km,Red,Petrol,2'
 
@@ -25,6 +31,15 @@ def stop(*_arguments: object, **_options: object) -> None:
     raise Stop
 
 
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Kill the block just before it commits its so-manyth journal entry."""
+    steps = iter([Journal.append] * (number - 1) + [stop])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Journal, "append", lambda journal, **entry: next(steps)(journal, **entry))
+        yield
+
+
 def at(moment: str) -> datetime:
     """An ISO time in UTC."""
     return datetime.fromisoformat(moment).replace(tzinfo=UTC)
@@ -77,6 +92,11 @@ def raw_frame(rows: Iterable[dict]) -> DataFrame:
     return frame("raw_listings", rows)
 
 
+def feed_of(*texts: str | None) -> Feed:
+    """Uploads of these texts, numbered from 0."""
+    return upload_feed(frame("feed_files", [upload(*entry) for entry in enumerate(texts)]))
+
+
 def land(folder: Path, table: str, rows: Iterable[dict]) -> str:
     """Add the rows to the table in ``folder`` as one more Parquet file, and return the folder."""
     parts = folder / f"{table}.parquet"

@@ -50,16 +50,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(key, value)
 
 
+def sample_dir(size: str) -> str:
+    """One size of the sample tables. Tests that need them are skipped if nothing says where they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 2,500 landed rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 25,000 landed rows, enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

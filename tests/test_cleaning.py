@@ -8,9 +8,9 @@ from forecourt.columns import CURATED_COLUMNS
 from forecourt.operators.cleaning import apply_watermark, curate, parse_watermark, rejected_rows
 from forecourt.operators.versions import landed_between
 from forecourt.queries import cleaning, makes, quality
-from forecourt.queries.period import NOVEMBER, RULES, raw_rows
+from forecourt.queries.period import SAMPLE, raw_rows
 from forecourt.rules import Rules
-from tests.builders import advert, raw_frame
+from tests.builders import RULES, advert, raw_frame
 from tests.compare import as_tuples
 from tests.plans import executed_plan
 
@@ -75,7 +75,7 @@ def test_curating_parses_each_number_once_and_shuffles_nothing(spark, small_dir)
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    october = landed_between(curate(raw_rows(spark, small_dir), RULES), None, NOVEMBER)
+    october = landed_between(curate(raw_rows(spark, small_dir), RULES), None, SAMPLE.middle)
     (pushed,) = (line for line in executed_plan(october, "formatted").splitlines() if line.startswith("PushedFilters"))
     assert "IsNotNull(price_raw)" in pushed
     assert "LessThan(landed_at" in pushed

@@ -9,7 +9,9 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.commands import STREAMS
-from tests.builders import RECORD, advert, at, csv_text, data_files, land, removal, upload
+from forecourt.plans.etl import run_etl
+from forecourt.sinks.warehouse import WarehouseTable
+from tests.builders import RECORD, RULES, advert, at, csv_text, data_files, land, raw_frame, removal, upload
 
 SOUND = csv_text(*[RECORD] * 100, "Brio,Lumen,2018,ask,1")
 
@@ -67,6 +69,8 @@ def test_jobs_on_csv_files(inbox, tmp_path, command, place, rows):
         ("upsert", 2),
         ("upsert --since 2024-10-10", 1),
         ("running-stats", 3),
+        ("load-days --run-time 2024-10-06T06:00", 3),
+        ("load-days --run-time 2024-10-06T05:59", 0),
         ("report row_loss_funnel", 8),
     ],
 )
@@ -87,12 +91,42 @@ def test_one_job_reads_what_another_wrote(tables, tmp_path):
     assert pq.read_table(tmp_path / "scores")["predicted_price"].to_pylist() == pytest.approx([12000, 12000])
 
     assert run("incremental", tables, tmp_path / "loads") == 0
-    assert run("compact", tmp_path / "loads" / "listings", tmp_path / "compact") == 0
+    assert main(["compact", "--input", f"{tmp_path}/loads/listings"]) == 0
+    assert rows_in(tmp_path / "loads" / "listings" / "_merged" / "year=2018") == 3
+    assert run("compact", tmp_path / "loads" / "listings", tmp_path / "compact") == 1
+
+    assert run("refresh --source raw_listings", tables, tmp_path / "plain") == 0
+    assert run("compact", tmp_path / "plain", tmp_path / "compact") == 0
     assert rows_in(tmp_path / "compact" / "year=2018") == 3
 
+    assert run("quarantine --source raw_listings --max-price 15000", tables, tmp_path / "split") == 0
+    assert run("replay", tmp_path / "split" / "rejected", tmp_path / "split" / "accepted") == 0
+    assert (rows_in(tmp_path / "split" / "accepted"), rows_in(tmp_path / "split" / "rejected")) == (3, 0)
+
+    assert run("load-days", tables, tmp_path / "days") == run("withdraw", tables, tmp_path / "days") == 0
+    assert rows_in(tmp_path / "days" / "holding") == 3
+
+
+def test_a_report_follows_the_run_time(tmp_path):
+    tables = land(tmp_path / "tables", "raw_listings", [advert(1, year_raw="2026", posted_at=at("2026-02-27"))])
+    for table in ("listing_removals", "sellers"):
+        land(tmp_path / "tables", table, [])
+    cases = [("curate_listings", 2025, 0), ("curate_listings", 2026, 1), ("daily_stock", 2026, 3)]
+    for report, year, rows in cases:
+        assert run(f"report {report} --run-time {year}-03-01T06:00", tables, tmp_path / "out") == 0
+        assert rows_in(tmp_path / "out") == rows
+
+
+@pytest.mark.parametrize("job", ["load", "stats", "quarantine", "refresh"])
+def test_jobs_say_which_files_they_skip(caplog, inbox, tmp_path, job):
+    (inbox / "renamed.csv").write_text(csv_text(RECORD, RECORD, header="make,model"))
+    assert run(job, inbox, tmp_path / "out") == 0
+    assert "Skipped 1 files with 2 records: absent_columns" in caplog.text
+
 
 def test_a_failed_gate_or_missing_input_fails_the_job(caplog, inbox, tmp_path):
     assert main(["validate", "--input", str(inbox)]) == 0
+    assert "1 files passed min_rows: measured 101 to 101" in caplog.text
     (inbox / "short.csv").write_text(csv_text(RECORD))
     assert main(["validate", "--input", str(inbox)]) == 1
     assert "short.csv failed min_rows" in caplog.text
@@ -108,10 +142,11 @@ def test_a_malformed_watermark_is_refused_at_once(capsys, inbox, tmp_path):
     assert "not a valid date" in capsys.readouterr().err
 
 
-def test_a_new_process_replaces_the_table_that_an_earlier_one_left(monkeypatch, inbox, tmp_path):
-    table = tmp_path / "spark-warehouse" / "car_listings"
-    land(table / "listing_year=2001", "raw_listings", [advert(1)])
+def test_a_new_process_replaces_the_table_that_an_earlier_one_left(spark, monkeypatch, inbox, tmp_path):
+    table = WarehouseTable("left_cars", str(tmp_path / "spark-warehouse" / "car_listings"))
+    run_etl(raw_frame([advert(1, year_raw="2001")] * 200), str(tmp_path / "years"), table, RULES)
     monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parent.parent), prepend=":")
     command = [sys.executable, "-m", "forecourt", "load", "--input", str(inbox), "--output", "years"]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
-    assert rows_in(table) == rows_in(table / "listing_year=2018") == 100
+    table.attach(spark)
+    assert table.read(spark).groupBy("listing_year").count().collect() == [(2018, 100)]

@@ -13,9 +13,9 @@ from forecourt.operators.cleaning import clean
 from forecourt.operators.makes import combine_make_stats, make_stats, partial_make_stats
 from forecourt.plans.statistics import StressReport, run_stress_test
 from forecourt.queries import jobs, makes, quality
-from forecourt.queries.period import HOT_MAKE, RULES, cleaned_rows
+from forecourt.queries.period import HOT_MAKE, cleaned_rows
 from forecourt.sources.literals import local_rows
-from tests.builders import advert, data_files, raw_frame
+from tests.builders import RULES, advert, data_files, raw_frame
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
 
 

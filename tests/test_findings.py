@@ -7,8 +7,7 @@ from forecourt.operators.cleaning import clean, curate
 from forecourt.operators.matching import mileage_rollbacks, nearest_comparables
 from forecourt.operators.monitoring import seller_loss_spikes
 from forecourt.operators.repairs import curate_repaired, fill_missing_mileage
-from forecourt.queries.period import RULES
-from tests.builders import advert, at, frame, raw_frame
+from tests.builders import RULES, advert, at, frame, raw_frame
 from tests.compare import as_tuples, assert_same_rows
 from tests.odd_tables import odd_tables
 

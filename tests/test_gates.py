@@ -9,9 +9,8 @@ from forecourt.operators.cleaning import clean
 from forecourt.operators.feed_audits import header_faults
 from forecourt.operators.feed_gates import enforce_file_gates, judge_files, validate_files
 from forecourt.operators.gates import GateError, enforce_clean_gates
-from forecourt.queries.period import RULES
 from forecourt.sources.feeds import upload_feed, upload_headers
-from tests.builders import HEADER, RECORD, advert, csv_text, frame, raw_frame, upload
+from tests.builders import HEADER, RECORD, RULES, advert, csv_text, frame, raw_frame, upload
 from tests.compare import as_tuples, assert_same_rows
 
 

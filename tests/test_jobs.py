@@ -3,6 +3,7 @@
 from dataclasses import replace
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.operators.gates import GateError
@@ -11,12 +12,22 @@ from forecourt.plans.backlog import Backlog
 from forecourt.plans.daily import DailyReport, run_daily
 from forecourt.plans.live import LiveAdverts, RunningMakeStats
 from forecourt.queries import jobs
-from forecourt.queries.period import RULES
-from forecourt.sinks.journal import Journal
-from forecourt.sinks.sharded import Sharding
 from forecourt.sinks.warehouse import WarehouseTable
-from forecourt.sources.feeds import upload_feed
-from tests.builders import RECORD, Stop, advert, at, csv_text, data_files, frame, raw_frame, removal, stop, upload
+from tests.builders import (
+    RECORD,
+    RULES,
+    Stop,
+    advert,
+    at,
+    csv_text,
+    data_files,
+    feed_of,
+    frame,
+    raw_frame,
+    removal,
+    stop,
+    stopped_at_commit,
+)
 from tests.compare import as_tuples, assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
 
@@ -31,16 +42,6 @@ def table(tmp_path):
     return WarehouseTable("job_cars", str(tmp_path / "table"))
 
 
-def feed_of(*texts):
-    return upload_feed(frame("feed_files", [upload(*entry) for entry in enumerate(texts)]))
-
-
-def stop_at_journal_entry(patch, number):
-    """Kill the run just before it commits its so-manyth journal entry."""
-    steps = iter([Journal.append] * (number - 1) + [stop])
-    patch.setattr(Journal, "append", lambda journal, **entry: next(steps)(journal, **entry))
-
-
 def test_the_main_job_leaves_the_same_rows_when_run_twice(spark, tmp_path, table):
     records = raw_frame(advert(number, price_raw=str(490 + number)) for number in range(110))
     for _ in range(2):
@@ -82,12 +83,12 @@ def test_a_failed_stage_stops_the_daily_run(tmp_path, table, texts, failure):
 
 
 @pytest.mark.parametrize("entry", [1, 2])
-def test_a_stopped_backlog_loses_and_doubles_nothing(spark, monkeypatch, tmp_path, entry):
+def test_a_stopped_backlog_loses_and_doubles_nothing(spark, tmp_path, entry):
     backlog = Backlog(spark, str(tmp_path), RULES)
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_journal_entry(patch, entry)
+    with stopped_at_commit(entry):
         backlog.run(feed_of(SOUND, SHORT))
     assert backlog.ledger().isEmpty()
+    assert backlog.listings().isEmpty()
 
     everything = feed_of(SOUND, SHORT, ANCIENT, SOUND)
     backlog.run(everything)
@@ -102,10 +103,9 @@ def test_a_stopped_backlog_loses_and_doubles_nothing(spark, monkeypatch, tmp_pat
     )
 
 
-def test_a_restarted_backlog_keeps_the_batches_that_it_had_finished(spark, monkeypatch, tmp_path):
+def test_a_restarted_backlog_keeps_the_batches_that_it_had_finished(spark, tmp_path):
     backlog, feed = Backlog(spark, str(tmp_path), RULES), feed_of(SOUND, SOUND, SOUND)
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_journal_entry(patch, 4)
+    with stopped_at_commit(4):
         backlog.run(feed, files_per_batch=1)
     assert as_tuples(backlog.ledger()) == [(0, "loaded", 101, 100)]
     (finished,) = data_files(tmp_path / "listings" / "year=2018" / "batch=1")
@@ -122,7 +122,7 @@ def test_a_backlog_does_not_resume_without_the_files_that_it_had_claimed(spark,
         backlog.run(feed_of(SHORT))
 
 
-def test_the_watermark_advances_only_once_the_rows_are_written(spark, monkeypatch, tmp_path):
+def test_the_watermark_advances_only_once_the_rows_are_written(spark, tmp_path):
     days = [at("2024-10-10"), at("2024-10-20"), at("2024-10-30")]
     raw = raw_frame(advert(number, landed_at=day) for number, day in enumerate([at("2024-10-01"), *days]))
     first, second, third = (replace(RULES, run_time=day) for day in days)
@@ -130,17 +130,17 @@ def test_the_watermark_advances_only_once_the_rows_are_written(spark, monkeypatc
     assert load.watermark() is None
     assert load.run(raw, first) == 1
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_journal_entry(patch, 2)
+    with stopped_at_commit(2):
         load.run(raw, second)
     assert load.watermark() == days[0]
+    assert load.listings().count() == 1
 
     assert [load.run(raw, rules) for rules in (third, third, second)] == [2, 0, 0]
     assert load.watermark() == days[2]
     assert_same_rows(load.listings().select("record_id", "audit_timestamp"), enumerate(days))
 
 
-def test_only_a_version_posted_after_its_removal_revives_an_advert(spark, monkeypatch, tmp_path):
+def test_only_a_version_posted_after_its_removal_revives_an_advert(spark, tmp_path):
     adverts = LiveAdverts(spark, str(tmp_path))
 
     def live_after(versions, removals=()):
@@ -149,8 +149,7 @@ def test_only_a_version_posted_after_its_removal_revives_an_advert(spark, monkey
         return as_tuples(adverts.read().select("record_id"))
 
     assert live_after([(1, "2024-10-05")]) == [(1,)]
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_journal_entry(patch, 1)
+    with stopped_at_commit(1):
         live_after([(2, "2024-10-06")])
     assert live_after([]) == [(1,)]
     assert live_after([], [removal(1, 1, at("2024-10-10"))]) == []
@@ -159,9 +158,9 @@ def test_only_a_version_posted_after_its_removal_revives_an_advert(spark, monkey
 
 
 def test_merged_state_does_not_depend_on_how_batches_are_cut_ordered_or_repeated(spark, tmp_path, odd_dir):
-    tables, sharding = odd_tables(), Sharding(shards=5, run_bits=5)
-    adverts = LiveAdverts(spark, str(tmp_path / "live"), sharding)
-    stats = RunningMakeStats(spark, str(tmp_path / "stats"), sharding)
+    tables = odd_tables()
+    adverts = LiveAdverts(spark, str(tmp_path / "live"))
+    stats = RunningMakeStats(spark, str(tmp_path / "stats"))
     Random(7).shuffle(tables["raw_listings"])
     for batch in (slice(100, None), slice(2, 100), slice(100, 300), slice(2)):
         raw = raw_frame(tables["raw_listings"][batch])
@@ -171,20 +170,35 @@ def test_merged_state_does_not_depend_on_how_batches_are_cut_ordered_or_repeated
     assert_matches_sql(stats.read(), jobs.INCREMENTAL_MAKE_STATS_SQL, odd_dir)
 
 
-def test_a_replaced_version_is_taken_back_from_the_statistics_even_across_a_stop(spark, monkeypatch, tmp_path):
+def test_a_replaced_version_is_taken_back_from_the_statistics_even_across_a_stop(spark, tmp_path):
     stats = RunningMakeStats(spark, str(tmp_path))
     stats.update(raw_frame([advert(1, price_raw="600", mileage_raw="900000"), advert(2, make_raw="arvo")]), RULES)
     newer = raw_frame([advert(3, listing_id=1), advert(4, listing_id=2)])
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at_journal_entry(patch, 2)
+    with stopped_at_commit(1):
         stats.update(newer, RULES)
     stats.update(newer, RULES)
     assert_same_rows(stats.read(), [("Arvo", 2, 12000.0, 120000.0, 0.0, 60000.0, 12000.0)])
 
 
-def test_the_quarantine_accounts_for_every_row(monkeypatch, tmp_path):
-    raw, places = raw_frame([advert(1), advert(1), advert(2, year_raw=None)]), (f"{tmp_path}/in", f"{tmp_path}/out")
-    assert etl.split_off_rejects(raw, *places, RULES) == etl.Split(accepted=2, rejected=1)
-    monkeypatch.setattr(etl, "rejected_rows", lambda rows, _: rows)
-    with pytest.raises(RuntimeError, match="do not add up to 3"):
-        etl.split_off_rejects(raw, *places, RULES)
+def test_merging_a_few_adverts_writes_only_those(spark, tmp_path):
+    many, few = raw_frame(map(advert, range(5000))), raw_frame(advert(9000 + n, listing_id=500 * n) for n in range(10))
+    adverts, stats = LiveAdverts(spark, str(tmp_path / "live")), RunningMakeStats(spark, str(tmp_path / "stats"))
+    adverts.merge(many, None, RULES)
+    stats.update(many, RULES)
+    before = set(data_files(tmp_path))
+    adverts.merge(few, None, RULES)
+    stats.update(few, RULES)
+    assert sum(pq.read_metadata(path).num_rows for path in set(data_files(tmp_path)) - before) == 10 + 10 + 1
+    assert adverts.read().where("record_id >= 9000").count() == 10
+    assert adverts.read().count() == stats.read().first().total_listings == 5000
+
+
+def test_a_version_that_holds_no_extreme_is_subtracted_without_summing_up_again(spark, monkeypatch, tmp_path):
+    def cars(first_id, *figures):
+        return [advert(first_id + n, listing_id=n, price_raw=str(x), mileage_raw=str(x)) for n, x in enumerate(figures)]
+
+    stats = RunningMakeStats(spark, str(tmp_path))
+    stats.update(raw_frame(cars(0, 1500, 1000, 3000)), RULES)
+    monkeypatch.setattr(RunningMakeStats, "_adverts_of", stop)
+    stats.update(raw_frame(cars(10, 2000)), RULES)
+    assert_same_rows(stats.read(), [("Arvo", 3, 2000.0, 6000.0, 1000.0, 3000.0, 1000.0)])

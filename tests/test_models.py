@@ -17,10 +17,10 @@ from forecourt.models.segments import Segments
 from forecourt.models.spellings import cluster_model_spellings
 from forecourt.operators.cleaning import curate
 from forecourt.queries import cleaning, models
-from forecourt.queries.period import RULES, TRAINING_END, latest_rows, raw_rows
+from forecourt.queries.period import SAMPLE, latest_rows, raw_rows
 from forecourt.sources.tables import read_table
 from tests.brute_force import edit_distance, fold, lowest_connected
-from tests.builders import HEADER, RECORD, advert, at, csv_text, land, raw_frame, upload
+from tests.builders import HEADER, RECORD, RULES, advert, at, csv_text, land, raw_frame, upload
 from tests.compare import as_dicts, as_tuples, assert_same_rows
 from tests.odd_tables import odd_tables
 
@@ -52,7 +52,7 @@ def test_suggested_makes_are_the_nearest_by_brute_force(spark, data_dir):
 
 def test_price_bounds_equal_clipping_by_hand(spark, data_dir):
     years = defaultdict(list)
-    for _, year, price in as_tuples(latest_rows(spark, data_dir, "year", "price_usd")):
+    for _, year, price in as_tuples(latest_rows(spark, data_dir, SAMPLE, "year", "price_usd")):
         years[year].append(price)
     assert_same_rows(models.clipped_price_bounds(spark, data_dir), [clip(*entry) for entry in years.items()])
 
@@ -72,7 +72,7 @@ def test_clipping_keeps_a_price_on_the_edge_and_goes_on_as_long_as_it_must(spark
 
 def test_the_price_index_equals_a_full_least_squares_fit(spark, data_dir):
     columns = ("posted_at", "price_usd", "car_make", "model_name", "year")
-    rows = as_tuples(latest_rows(spark, data_dir, *columns).dropna().select(*columns))
+    rows = as_tuples(latest_rows(spark, data_dir, SAMPLE, *columns).dropna().select(*columns))
     week_of = [posted.date() - timedelta(posted.weekday()) for posted, *_ in rows]
     weeks, kinds = sorted(set(week_of)), sorted({row[2:] for row in rows})
 
@@ -123,13 +123,13 @@ def test_the_fuel_model_beats_the_commonest_fuel_by_fifteen_points(spark, medium
 def test_held_out_labels_influence_no_prediction(spark, tmp_path, odd_dir, query, label, others):
     tables = odd_tables()
     for row in tables["raw_listings"]:
-        if row["posted_at"] is None or row["posted_at"] >= TRAINING_END:
+        if row["posted_at"] is None or row["posted_at"] >= SAMPLE.training_end:
             row[label] = others.get(row[label], row[label])
     for table, rows in tables.items():
         land(tmp_path, table, rows)
 
     before, after = (sorted(as_tuples(query(spark, folder))) for folder in (odd_dir, str(tmp_path)))
-    assert len(before) == latest_rows(spark, odd_dir, "year").count()
+    assert len(before) == latest_rows(spark, odd_dir, SAMPLE, "year").count()
     assert [row[2] for row in before] != [row[2] for row in after]
     assert all(row[3] for row in before)
     assert_same_rows([(row[0], row[3]) for row in after], [(row[0], row[3]) for row in before])
@@ -137,8 +137,9 @@ def test_held_out_labels_influence_no_prediction(spark, tmp_path, odd_dir, query
 
 @pytest.mark.parametrize("query", [models.price_model, models.fuel_type_fill, models.header_mapping_inference])
 def test_nothing_is_predicted_without_training_rows(spark, tmp_path, query):
-    land(tmp_path, "raw_listings", [advert(1, posted_at=TRAINING_END), advert(2, posted_at=None)])
-    land(tmp_path, "feed_files", [upload(1, csv_text(*["a,b"] * 100, header="Car Make,x"), landed_at=TRAINING_END)])
+    land(tmp_path, "raw_listings", [advert(1, posted_at=SAMPLE.training_end), advert(2, posted_at=None)])
+    text = csv_text(*["a,b"] * 100, header="Car Make,x")
+    land(tmp_path, "feed_files", [upload(1, text, landed_at=SAMPLE.training_end)])
     rows = as_dicts(query(spark, land(tmp_path, "value_aliases", odd_tables()["value_aliases"])))
     assert [(row["held_out"], list(row.values())[-1]) for row in rows] == [(True, None)] * 2
 
@@ -186,7 +187,7 @@ def test_columns_are_told_by_their_values_and_not_by_name_or_place(spark, tmp_pa
     backwards = '3,Petrol,Red,71000 km,"$15,500",2011,Lumen,Arvo'
     uploads = [
         upload(1, csv_text(*[RECORD] * 100)),
-        upload(2, csv_text(*[backwards] * 100, header=HEADER + ",void"), landed_at=TRAINING_END),
+        upload(2, csv_text(*[backwards] * 100, header=HEADER + ",void"), landed_at=SAMPLE.training_end),
         upload(3, csv_text(*[RECORD] * 99)),
         upload(4, None),
     ]
@@ -209,6 +210,15 @@ def test_variants_of_a_model_are_clustered_and_different_models_are_not():
     assert_same_rows(clusters.select("model_raw", "standard_model", "cluster_rows"), expected)
 
 
+@pytest.mark.parametrize("length", [20, 48, 600])
+def test_a_slip_is_merged_anywhere_in_a_name_of_any_length(length):
+    model, middle = "".join(chr(ord("a") + place * 7 % 26) for place in range(length)), length // 2
+    swapped = model[: middle - 1] + model[middle] + model[middle - 1] + model[middle + 1 :]
+    variants = [swapped, model[1:], model[:middle] + model[middle + 1 :], model + "x", " ".join(model) + " sport"]
+    raw = raw_frame(advert(number, model_raw=text) for number, text in enumerate([model] * 8 + variants))
+    assert_same_rows(cluster_model_spellings(raw).select("standard_model"), [(model,)] * 6)
+
+
 def test_a_make_in_the_model_field_is_not_taken_for_a_model():
     raw = raw_frame([advert(1), advert(2), advert(3, make_raw="Lumen", model_raw="ARVO")])
     assert_same_rows(cluster_model_spellings(raw).select("model_raw", "is_make"), [("Lumen", False), ("ARVO", True)])
@@ -244,7 +254,7 @@ def test_planted_oddities_are_flagged_with_their_reason():
 
 def test_every_advert_gets_a_suspicion_score(spark, data_dir):
     rows = as_dicts(models.suspicious_listing_scores(spark, data_dir))
-    assert_same_rows([(row["listing_id"], row["year"]) for row in rows], latest_rows(spark, data_dir, "year"))
+    assert_same_rows([(row["listing_id"], row["year"]) for row in rows], latest_rows(spark, data_dir, SAMPLE, "year"))
     assert all(0 <= row["score"] < math.inf for row in rows)
     assert sum(row["flagged"] for row in rows) <= 0.011 * len(rows)
 

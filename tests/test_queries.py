@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -29,14 +30,16 @@ def comparisons(spark, request):
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool, started = ThreadPoolExecutor(max_workers=4), {}
     for name, tables in ((case["name"], case["tables"]) for case in cases):
-        started[name, tables] = pool.submit(compare, spark, QUERIES[name], request.getfixturevalue(f"{tables}_dir"))
+        with suppress(pytest.skip.Exception):
+            started[name, tables] = pool.submit(compare, spark, QUERIES[name], request.getfixturevalue(f"{tables}_dir"))
     yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_query(comparisons, name, tables):
+def test_query(comparisons, request, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     comparisons[name, tables].result()
 
 

@@ -6,19 +6,21 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.files import publish_json, read_json
 from forecourt.operators.cleaning import curate
-from forecourt.queries.period import RULES
+from forecourt.operators.graph import connected_components
+from forecourt.queries import jobs
 from forecourt.scratch import cached, materialize, shared_folder
 from forecourt.sinks import folders
 from forecourt.sinks.compaction import compact_year_folders
+from forecourt.sinks.deltas import DeltaTable
 from forecourt.sinks.journal import Journal
-from forecourt.sinks.sharded import ShardedTable, Sharding
 from forecourt.sinks.snapshots import publish_snapshot, read_snapshot
 from forecourt.sinks.warehouse import WarehouseTable
 from forecourt.sources.literals import local_rows
-from tests.builders import Stop, advert, data_files, raw_frame, stop
+from tests.builders import RULES, Stop, advert, data_files, raw_frame, stop, stopped_at_commit
 from tests.compare import as_tuples, assert_same_rows
 
 STATE = "listing_id bigint, note string"
@@ -59,7 +61,7 @@ def test_a_crowded_year_is_written_by_several_tasks(spark, configure, tmp_path):
 
 def test_a_batch_written_twice_is_stored_once(spark, tmp_path):
     for batch in (1, 2, 2):
-        folders.add_batch_by_year(cars(2001, 2002), str(tmp_path), batch)
+        folders.replace_batches(cars(2001, 2002).selectExpr("*", f"{batch} AS batch"), str(tmp_path))
     assert folders.read_folder(spark, str(tmp_path), "record_id bigint").count() == 4
     second = folders.read_folder(spark, str(tmp_path), "record_id bigint, year int, batch int", batch=2)
     assert_same_rows(second, [(0, 2001, 2), (1, 2002, 2)])
@@ -82,14 +84,59 @@ def test_the_warehouse_table_is_replaced_partitioned_and_clustered(spark, config
         table.load(spark, str(tmp_path / "years"), content.schema)
 
     assert_same_rows(table.read(spark).select(*rows.columns), rows)
-    assert subfolders(tmp_path / "table") == ["listing_year=2018"]
-    files = data_files(tmp_path / "table")
+    assert [column.name for column in spark.catalog.listColumns(table.name) if column.isPartition] == ["listing_year"]
+    assert subfolders(tmp_path / "table" / "b") == ["listing_year=2018"]
+    files = data_files(tmp_path / "table" / "b")
     keys = [as_tuples(pq.read_table(path, columns=["car_make", "fuel_type"])) for path in files]
     assert len(keys) > 4
     assert all(in_file == sorted(in_file) for in_file in keys)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(keys))
 
 
+def test_a_failed_load_leaves_the_earlier_rows_under_the_tables_name(spark, tmp_path):
+    table, years = WarehouseTable("lasting_cars", str(tmp_path / "it's a table")), tmp_path / "years"
+    schema = cars().schema
+    folders.overwrite_year_folders(cars(2001), str(years))
+    table.load(spark, str(years), schema)
+    folders.overwrite_year_folders(cars(2002, 2003), str(years))
+    with stopped_at_commit(1):
+        table.load(spark, str(years), schema)
+    assert_same_rows(spark.table("lasting_cars").select("listing_year"), [(2001,)])
+
+    # A corrupt file, made up for the test. The catalog also forgets the table, as it would in a new process.
+    (years / "year=2003" / "part-broken.parquet").write_text("no Parquet")
+    spark.sql("DROP TABLE lasting_cars")
+    with pytest.raises(Exception, match="part-broken"):
+        table.load(spark, str(years), schema)
+    assert_same_rows(spark.table("lasting_cars").select("listing_year"), [(2001,)])
+
+    folders.overwrite_year_folders(cars(2004), str(years))
+    table.load(spark, str(years), schema)
+    assert_same_rows(spark.table("lasting_cars").select("listing_year"), [(2004,)])
+
+
+def test_a_table_of_another_shape_is_not_taken_over(spark, tmp_path):
+    spark.range(3).write.saveAsTable("other_things", path=str(tmp_path / "other"))
+    folders.overwrite_year_folders(cars(2001), str(tmp_path / "years"))
+    with pytest.raises(ValueError, match="other columns"):
+        WarehouseTable("other_things").load(spark, str(tmp_path / "years"), cars().schema)
+    assert spark.table("other_things").count() == 3
+
+
+def test_a_cluster_refuses_a_local_folder_for_the_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="local to one machine"):
+        WarehouseTable().attach(spark)
+
+
+def test_compaction_keeps_every_partition_level(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "2001 AS year", "if(id % 2 = 0, 'north', NULL) AS area")
+    rows.write.partitionBy("year", "area").parquet(str(tmp_path / "small"))
+    assert_same_rows(compact_year_folders(spark, str(tmp_path / "small"), str(tmp_path / "large")), [(2001, 8, 2)])
+    assert subfolders(tmp_path / "large" / "year=2001") == subfolders(tmp_path / "small" / "year=2001")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "large")), rows)
+
+
 def test_compaction_aims_at_the_file_size_and_changes_no_row(spark, tmp_path):
     source, target = tmp_path / "small", tmp_path / "large"
     rows = spark.range(0, 20_000, 1, 10).selectExpr("xxhash64(id) AS id", "if(id % 500 = 0, 2001, 2002) AS year")
@@ -109,16 +156,25 @@ def test_compaction_refuses_to_write_over_its_source(spark, tmp_path, target):
         compact_year_folders(spark, str(tmp_path / "years"), f"file:{tmp_path / target}")
 
 
-def test_an_update_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    table = ShardedTable(spark, str(tmp_path), STATE, Sharding(shards=4, run_bits=3))
-    assert table.replace(local_rows(spark, [(1, "a"), (2, "b"), (9, "c"), (-1, "d")], STATE)) == {0, 1, 3}
-    before = table.current_folders()
+def test_small_deltas_are_merged_with_each_other_but_not_with_a_large_one(spark, tmp_path):
+    last_note = F.max("note").alias("note")
+    table = DeltaTable(spark, str(tmp_path), STATE, lambda rows: rows.groupBy("listing_id").agg(last_note))
+    table.append(spark.range(1000).selectExpr("id AS listing_id", "'0' AS note"))
+    (large,) = table.current_folders()
+    for number in range(1, 10):
+        table.append(local_rows(spark, [(number % 3, str(number))], STATE), number=number)
+    assert len(table.current_folders()) == 3 and large in table.current_folders()
+    assert table.notes() == {"number": 9}
+    assert_same_rows(table.read().where("listing_id < 4"), [(0, "9"), (1, "7"), (2, "8"), (3, "0")])
 
-    reopened, batch = ShardedTable(spark, str(tmp_path), STATE), local_rows(spark, [(10, "e")], STATE)
-    assert_same_rows(reopened.read_touched(batch), [(9, "c")])
-    reopened.replace(batch)
-    assert [shard for shard, folder in reopened.current_folders().items() if folder != before[shard]] == [1]
-    assert_same_rows(reopened.read(), [(1, "a"), (2, "b"), (10, "e"), (-1, "d")])
+
+def test_a_lookup_reads_only_around_the_keys_of_its_batch(spark, tmp_path):
+    table = DeltaTable(spark, str(tmp_path), STATE)
+    table.append(spark.range(-50_000, 50_000).selectExpr("id AS listing_id", "'a' AS note"))
+    few = local_rows(spark, zip([-49_000, *range(40_000, 40_010)]), "listing_id bigint")
+    assert table.near(few).count() == 11
+    scattered = spark.range(-70_000, 70_000, 100).toDF("listing_id")
+    assert table.matching(scattered).count() == 1000
 
 
 def test_a_stopped_publication_leaves_the_earlier_snapshot(spark, monkeypatch, tmp_path):
@@ -156,6 +212,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(uri.startswith(shared) for uri in stored.inputFiles())
 
 
+def test_graph_passes_leave_only_the_table_behind_their_result(spark):
+    links = materialize(spark.range(300).selectExpr("id * 7 % 307 AS a", "(id + 1) * 7 % 307 AS b"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    components = connected_components(links)
+    assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
+    assert components.where("root = 0").count() == 300
+
+
+def test_a_query_leaves_no_table_in_the_catalog(spark, odd_dir):
+    before = spark.catalog.listTables()
+    totals = jobs.warehouse_load(spark, odd_dir)
+    assert spark.catalog.listTables() == before and totals.count()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

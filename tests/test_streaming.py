@@ -1,21 +1,30 @@
 """Every stream gives its batch result although rows come in any order, and it is restarted and killed on the way."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.columns import RAW_COLUMNS
-from forecourt.operators.cleaning import rejected_rows
+from forecourt.functions.dates import DAY_MICROS
+from forecourt.operators.cleaning import curate, rejected_rows
 from forecourt.plans.backlog import FeedIntake
 from forecourt.queries import streams
 from forecourt.queries.feeds import VALIDATE_FEED_FILES_SQL
 from forecourt.queries.index import statement_of
-from forecourt.queries.period import RULES, raw_rows
+from forecourt.queries.period import raw_rows
+from forecourt.sinks.journal import Journal
 from forecourt.sources.tables import stream_table
-from forecourt.streaming import dashboards, ingest, price_cuts
-from tests.builders import Stop, advert, at, land
+from forecourt.streaming import dashboards, ingest, price_cuts, sale_matches
+from forecourt.streaming.clock import RollingRules
+from tests.builders import RULES, Stop, advert, at, frame, land, raw_frame, removal, stop
 from tests.compare import as_tuples, assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
+from tests.plans import executed_plan, largest_partition
+
+REACH = 30 * DAY_MICROS
 
 
 @pytest.fixture
@@ -133,3 +142,68 @@ def test_a_backlog_is_published_in_steps(spark, tmp_path, output):
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
     assert dashboards.read_report(spark, output).first().total_listings == 3
+
+
+def test_streams_that_cross_new_year_accept_the_new_model_year(spark, tmp_path):
+    for number, (moment, price) in enumerate([("2024-12-31T23:59", 9000), ("2025-01-01", 8000), ("2025-01-02", 700)]):
+        times = {"posted_at": at(moment), "landed_at": at(moment)}
+        version = advert(number, listing_id=1, year_raw="2025", price_raw=str(price), **times)
+        data_dir = land(tmp_path / "input", "raw_listings", [version])
+    raw, rules = stream_table(spark, data_dir, "raw_listings", batch_bytes=1), RollingRules(clock=F.col("landed_at"))
+    ingest.start_curating(raw, f"{tmp_path}/curated", rules).awaitTermination()
+    price_cuts.start_price_cuts(raw, f"{tmp_path}/cuts", rules).awaitTermination()
+
+    stamped = ingest.read_curated(spark, f"{tmp_path}/curated").select("record_id", "audit_timestamp")
+    assert_same_rows(stamped, [(1, datetime(2025, 1, 1)), (2, datetime(2025, 1, 2))])
+    assert price_cuts.read_price_cuts(spark, f"{tmp_path}/cuts").first().first_price == 8000
+
+
+def test_each_batch_has_its_own_time_and_a_replay_repeats_it(spark, monkeypatch, tmp_path, output):
+    rules = RollingRules()
+
+    def curate_next(number):
+        raw = stream_table(spark, land(tmp_path / "input", "raw_listings", [advert(number)]), "raw_listings")
+        ingest.start_curating(raw, output, rules).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Journal, "append", stop)
+        curate_next(1)
+    (attempted,) = as_tuples(spark.read.parquet(f"{output}/listings").select("audit_timestamp"))
+    curate_next(2)
+    replayed, later = as_tuples(ingest.read_curated(spark, output).orderBy("record_id").select("audit_timestamp"))
+    assert attempted == replayed < later
+
+
+def test_hot_copies_are_reduced_before_the_shuffle_and_without_python(spark, monkeypatch, tmp_path):
+    plans, passed, stored = [], [], ingest.stored
+    monkeypatch.setattr(ingest, "stored", lambda rows: plans.append(executed_plan(rows)) or stored(rows))
+    write = ingest.without_repeats(lambda rows, _: passed.append(rows.count()), str(tmp_path), ["id"])
+    for number, ids in [(0, 3), (1, 5), (1, 5)]:
+        write(spark.range(0, 9000, 1, 4).selectExpr(f"id % {ids} AS id", "'text' AS text"), number)
+    assert passed == [3, 2]
+    assert "partial_first" in plans[0].partition("Exchange")[2]
+    assert not [plan for plan in plans if "Arrow" in plan or "Python" in plan]
+
+
+def sale_events(versions, sales):
+    return sale_matches.sale_events(curate(raw_frame(versions), RULES), frame("listing_removals", sales), REACH)
+
+
+def test_one_very_late_row_does_not_make_a_batch_read_the_periods_in_between(spark, tmp_path):
+    events = sale_matches.event_table(spark, str(tmp_path))
+    events.append(sale_events([advert(n, listing_id=1, posted_at=at(f"2024-{n:02}-10")) for n in range(1, 13)], []))
+    # Corrupted on purpose, so that reading any of these periods fails.
+    for period in sorted(tmp_path.rglob("period=*"))[2:-3]:
+        for path in period.glob("part-*"):
+            path.write_text("no Parquet")
+    arrived = sale_events([], [removal(1, 1, at("2024-01-11")), removal(2, 1, at("2024-12-11"))])
+    found = sale_matches.new_matches(sale_matches.events_within_reach(events, arrived), arrived, REACH)
+    assert_same_rows(found.select("removal_id", "record_id"), [(1, 1), (2, 12)])
+
+
+def test_the_pairs_of_one_hot_advert_come_from_several_tasks():
+    sales = [removal(number, 1, at("2024-10-06")) for number in range(200)]
+    new = sale_events([advert(number, listing_id=1) for number in range(200)], sales)
+    found = sale_matches.new_matches(new.limit(0), new, REACH, rows_per_tile=25)
+    assert found.count() == found.distinct().count() == 40_000
+    assert largest_partition(found) < 12_000
