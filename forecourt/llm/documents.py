@@ -61,5 +61,5 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def once_each(texts: DataFrame) -> DataFrame:
-    """Keyed texts without repeated rows. Each task thins out its own, and a join on the key needs no further shuffle."""
+    """Keyed texts without repeated rows. Each task thins out its own, and a join on the key reuses the shuffle."""
     return texts.dropDuplicates(KEY)

@@ -60,7 +60,8 @@ class PrefixHashes:
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 62-bit hash of each span, which does not depend on where the span stands."""
-        high, low = (self._sums[:, ends] - self._sums[:, starts]) % _MODULI * self._powers.of_inverse[:, starts] % _MODULI
+        sums = (self._sums[:, ends] - self._sums[:, starts]) % _MODULI
+        high, low = sums * self._powers.of_inverse[:, starts] % _MODULI
         return high << 31 | low
 
     def span_equals(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> bool:
@@ -75,7 +76,7 @@ class PrefixHashes:
         return _leading(longest, lambda n: self.span_equals(start, other, other_start, n + 1))
 
     def fingerprint(self) -> str:
-        """``length:whole:prefixes:suffixes`` in hexadecimal, with the low 32 bits of each prefix's and suffix's hash."""
+        """``length:whole:prefixes:suffixes`` in hexadecimal. Prefixes and suffixes keep 32 bits of their hashes."""
         rungs = _RUNGS[_RUNGS <= self.length]
         ladders = self.spans(0 * rungs, rungs), self.spans(self.length - rungs, 0 * rungs + self.length)
         prefixes, suffixes = (ladder.astype(">u4").tobytes().hex() for ladder in ladders)

@@ -22,7 +22,7 @@ from forecourt.llm.workspace import Workspace, store
 
 _HASH = ["high", "low"]
 _LINE_SCHEMA = f"high bigint, low bigint, {KEY_SCHEMA}, line int"
-# What a task reports: a line to drop, a line whose hash may begin in an earlier range, or its own last first occurrence.
+# What a task reports: a line to drop, a line whose hash may begin in an earlier range, or where its last hash begins.
 _DROPPED, _OPEN, _LAST = range(3)
 
 

@@ -90,10 +90,9 @@ class Mixture:
             targets = work.store(self._targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))))
             draws = drawn.where("size > 0").groupBy("source", "key").agg(F.sum("size").alias("size"))
             # Sliced by key, so that a source with most of the documents is still summed by many tasks.
-            summed = SlicedOrder(["source"], ["key"], magnitude_slice(draws, "key")).with_running_sums(draws, size="size")
-            fitting = _join_sources(summed, targets).where(
-                "coalesce(size_before, 0) + size / 2 <= target - epochs * source_size"
-            )
+            by_key = SlicedOrder(["source"], ["key"], magnitude_slice(draws, "key"))
+            summed = _join_sources(by_key.with_running_sums(draws, size="size"), targets)
+            fitting = summed.where("coalesce(size_before, 0) + size / 2 <= target - epochs * source_size")
             return store(_join_sources(targets, fitting.groupBy("source").agg(F.max("key").alias("cutoff"))))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
@@ -102,9 +101,8 @@ class Mixture:
         Sources fill up in order of cap per weight. Supposing that just the first few are full can only underestimate
         the level, so the highest of those estimates is the true one. These windows see one row per source.
         """
-        weighted = sources.withColumns(
-            {"weight": F.greatest(self.weight.cast("double"), F.lit(0.0)), "cap": F.col("source_size") * self.max_epochs}
-        )
+        weight = F.greatest(self.weight.cast("double"), F.lit(0.0))
+        weighted = sources.withColumns({"weight": weight, "cap": F.col("source_size") * self.max_epochs})
         filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
         everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         held = F.coalesce(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

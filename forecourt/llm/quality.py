@@ -141,7 +141,8 @@ def _repeat_words(words: Column) -> Column:
     """Sorting a text's windows puts equal ones side by side, so even a very long text takes n log n steps."""
 
     def window_at(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[place], words[place + 1], words[place + 2]).alias("phrase"), place.alias("at"))
+        phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(phrase.alias("phrase"), place.alias("at"))
 
     def repeated_places(windows: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:

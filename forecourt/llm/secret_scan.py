@@ -51,9 +51,11 @@ class SecretRule:
         return [match.span() for match in matches if len(match[self.group] or "") >= self.min_chars]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Assignments to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule("assign", _ASSIGNMENT, group=2, min_chars=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -87,15 +89,19 @@ class SecretLedger:
         A finding has a ``kind``, ``start`` and ``end``. They are in order of start, then of the rules.
         """
         self.update(versions, names)
-        current = F.lit([rule.version for rule in self.rules])
-        ranked = self._entries().select("blob", F.inline("findings")).withColumn("rank", F.array_position(current, F.col("rule")))
-        kind = F.element_at(F.lit([rule.kind for rule in self.rules]), F.col("rank").cast("int")).alias("kind")
-        in_order = F.sort_array(F.collect_set(F.struct("start", "rank", "end", kind)))
-        findings = F.transform(in_order, lambda f: F.struct(*(f[name].alias(name) for name in ("kind", "start", "end"))))
-        # Stored, so that the join can split a blob that a large part of all paths hold.
-        per_blob = store(ranked.where("rank > 0").groupBy("blob").agg(findings.alias("findings")))
         addressed = versions.select(F.struct(*names).alias("names"), digest(or_empty("text")).alias("blob"))
-        return addressed.join(per_blob, "blob", "left").select("names.*", F.coalesce("findings", F.array()).alias("findings"))
+        # Stored, so that the join can split a blob that a large part of all paths hold.
+        joined = addressed.join(store(self.findings()), "blob", "left")
+        return joined.select("names.*", F.coalesce("findings", F.array()).alias("findings"))
+
+    def findings(self) -> DataFrame:
+        """Each ``blob`` in which the current versions of the rules have found anything, with its ``findings``."""
+        rank = F.array_position(F.lit([rule.version for rule in self.rules]), F.col("rule")).cast("int")
+        ranked = self._entries().select("blob", F.inline("findings")).withColumn("rank", rank).where("rank > 0")
+        kind = F.element_at(F.lit([rule.kind for rule in self.rules]), F.col("rank"))
+        finding = F.struct(kind.alias("kind"), "start", "end").alias("finding")
+        in_order = F.sort_array(F.collect_set(F.struct("start", "rank", finding)))["finding"]
+        return ranked.groupBy("blob").agg(in_order.alias("findings"))
 
     def update(self, versions: DataFrame, names: Sequence[str] = ("doc_id",)) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks, commit them, and tell how many they were.

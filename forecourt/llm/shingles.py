@@ -42,8 +42,8 @@ class ShingleSets:
 
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """Two independent 64-bit hashes of each set."""
-        low, high = (_sums(self.rows, terms, len(self.sizes)).view(np.int64) for terms in (self.hashes, mix(self.hashes)))
-        return low, high
+        low, high = (_sums(self.rows, terms, len(self.sizes)) for terms in (self.hashes, mix(self.hashes)))
+        return low.view(np.int64), high.view(np.int64)
 
     def count_vectors(self, groups: int) -> np.ndarray:
         """How many shingles of each set hash into each of so many groups."""

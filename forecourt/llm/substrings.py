@@ -221,6 +221,7 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(chunk["text"])
         row, start, end = arrays.merge_spans(*arrays.read_spans(chunk["spans"]))
         word_starts = np.append(words.starts, len(words.data))
+        from_byte = word_starts[words.offsets[row] + start]
         to_byte = np.minimum(word_starts[words.offsets[row] + end], words.byte_offsets[row + 1])
         yield pa.record_batch(
             {
@@ -228,6 +229,6 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_words": np.diff(words.offsets),
                 "n_removed": np.bincount(row, end - start, len(chunk)).astype(np.int64),
                 "spans": arrays.span_lists(len(chunk), row, start, end),
-                "text": arrays.cut_out(words.data, words.byte_offsets, word_starts[words.offsets[row] + start], to_byte),
+                "text": arrays.cut_out(words.data, words.byte_offsets, from_byte, to_byte),
             }
         )

@@ -15,7 +15,7 @@ SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "sour
 def land_documents(folder: Path, rows: list[tuple]) -> str:
     """Write rows of id and text as the table ``documents``, dealt over three sources and none."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": ["a", "b", "c", None][number % 4], "n_chars": text and len(text) or 0}
+        {"doc_id": doc_id, "text": text, "source": ["a", "b", "c", None][number % 4], "n_chars": len(text or "")}
         for number, (doc_id, text) in enumerate(rows)
     ]
     pq.write_table(pa.Table.from_pylist(records, SCHEMA), folder / "documents.parquet")

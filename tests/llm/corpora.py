@@ -53,6 +53,6 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
 def awkward() -> list[tuple[int, str | None]]:
     """Null, empty, blank, short, foreign and very long texts, some of them copies, under unique ids."""
     long = " ".join(prose(1, 60_000))
-    foreign = "Ünï cöde 字 😀 İ\x00x \x1c\x85 " + " ".join(f"слово{number}" for number in range(60))
+    foreign = "Ünï\u00a0cöde\u2003字 😀 İ\x00x \x1c\x85 " + " ".join(f"слово{number}" for number in range(60))
     texts = [None, "", " \t\r\n\x0b\x0c", None, "one", "One", "two words", "\n\nx\n", foreign, f" {foreign}\n", long]
     return list(enumerate([*texts, f"Before. {long[200_000:]} After."], start=100_000))

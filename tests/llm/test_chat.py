@@ -9,7 +9,7 @@ from tests.llm.corpora import frame
 from tests.plans import executed_plan
 
 TURNS = "conv_id bigint, turn bigint, role string"
-PARTS = "parts array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: float, pages: int>>"
+PARTS = "parts array<struct<type string, text string, uri string, width int, height int, seconds float, pages int>>"
 
 
 def plain(spark, rows, **options):
@@ -31,7 +31,7 @@ def test_turns_are_marked_and_only_answers_are_learned(spark):
 
 def test_any_role_and_text_comes_back_unchanged(spark):
     draw = random.Random(1)
-    bits = ["<", "|", "\\", ">", "\n", "\r", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "😀", "﻿", "$1", "a"]
+    bits = ["<", "|", "\\", ">", "\n", "\r", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "😀", "\ufeff", "$1", "a"]
 
     def noise():
         return "".join(draw.choices(bits, k=draw.randrange(7)))
@@ -54,7 +54,8 @@ def test_parts_become_placeholders_in_order(spark):
         None,
     ]
     answered = [{"text": "See "}, {"type": "document", "uri": "cats.pdf", "pages": 2}, {"text": "."}, {"type": "video"}]
-    turns = frame(spark, [(1, 0, "user", asked), (1, 1, "assistant", answered), (1, 2, "user", None)], f"{TURNS}, {PARTS}")
+    rows = [(1, 0, "user", asked), (1, 1, "assistant", answered), (1, 2, "user", None)]
+    turns = frame(spark, rows, f"{TURNS}, {PARTS}")
     (chat,) = read_back(format_conversations(turns))
     assert chat.text.startswith("<|im_start|>user\n<|image|>and <\\|image|><|audio|><|im_end|>\n")
     assert [attachment[:3] for attachment in chat.attachments] == [

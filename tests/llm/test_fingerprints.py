@@ -45,7 +45,8 @@ def test_likeness_is_the_share_of_the_common_start_and_end(spark):
 
 
 def test_probes_are_answered_per_row(spark):
-    rows = [(1, "the quick fox", "a quick fix", [[4, 2], [0, 0], [99, 0], [-1, 0], [None, 0], None]), (2, None, "x", None)]
+    probes = [[4, 2], [0, 0], [99, 0], [-1, 0], [None, 0], None]
+    rows = [(1, "the quick fox", "a quick fix", probes), (2, None, "x", None)]
     pairs = frame(spark, rows, f"{PAIRS}, probes array<array<int>>").orderBy("pair")
     extensions = as_tuples(pairs.select(common_extensions("text", "other", "probes")))
     assert extensions == [([7, 0, 0, 0, None, None],), ([],)]

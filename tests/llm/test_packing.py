@@ -54,7 +54,8 @@ def test_every_token_is_placed_once(spark, corpus_dir):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_in_batches_equals_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    texts = ["", " \n", "It's ΟΔΟΣ é ́x İ", "a<|endoftext|>b <|startoftext|>", "1 2\x1c3\x85  ", "x\x00"]
+    texts = ["", " \n", "It's ΟΔΟΣ e\u0301 \u0301x İ", "a<|endoftext|>b <|startoftext|>"]
+    texts += ["1\u00a02\x1c3\x85 \u2003", "x\x00"]
     encoder = Encoder(tokenizer)
     for batch in (texts, texts[:2], texts[::-1]):
         ids, offsets = encoder.encode(pa.array(["skipped", *batch]).slice(1))

@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     footer, words = "Subscribe to our made-up newsletter", prose(0, 300)
     rows = [(n, f"{' '.join(prose(n, 100))}\n{footer}", "ab"[n > 30]) for n in range(1, 41)]
     rows += [(50, " ".join(words), "a"), (51, " ".join(edited(words, 1, 2)), None), (50, " ".join(words), "a")]
-    rows += [(60, "### ".join(prose(60, 100)), "a"), (61, None, None), (62, "", "b"), (None, " ".join(prose(63, 70)), "b")]
+    rows += [(60, "### ".join(prose(60, 100)), "a"), (61, None, None), (62, "", "b")]
+    rows.append((None, " ".join(prose(63, 70)), "b"))
     docs = frame(spark, rows, "doc_id bigint, text string, source string").withColumn("n_chars", F.length("text"))
 
     results = []
