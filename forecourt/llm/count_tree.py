@@ -5,6 +5,7 @@ than either has, so the sum of the coordinate minima bounds their overlap. Taken
 box, the same sum bounds the overlap with every set inside it. After Zhang, Li, Wang, Zhang, Xing and Yuan (2017).
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -40,10 +41,7 @@ class CountTree:
 
 
 class SimilarityGraph:
-    """Sets, and the components that their links make. ``labels`` holds the lowest row in each row's component.
-
-    A pair that is already connected is not verified, so a group of near copies costs about one check per member.
-    """
+    """Sets and their links. ``labels`` holds the lowest row in each row's component, as far as :meth:`link` got."""
 
     def __init__(self, sets: ShingleSets, threshold: Fraction) -> None:
         self._sets, self._threshold = sets, threshold
@@ -54,27 +52,42 @@ class SimilarityGraph:
         self.labels = np.arange(len(sets.sizes))
 
     def link(self, probes: np.ndarray, indexed: np.ndarray) -> None:
-        """Connect each row in ``probes`` with every similar row in ``indexed``."""
+        """Connect each row in ``probes`` with every similar row in ``indexed``.
+
+        A pair that is already connected is not verified, so a group of near copies costs about one check per member.
+        """
+        for probe, found in self._candidates(probes, indexed):
+            similar, _ = self._verify(probe, found[self.labels[found] != self.labels[probe]])
+            if len(similar):
+                joined = np.zeros(len(self.labels), bool)
+                joined[self.labels[np.append(similar, probe)]] = True
+                self.labels[joined[self.labels]] = joined.argmax()
+
+    def pairs(self, probes: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each row in ``probes`` with the similar rows in ``indexed`` and their similarities. No pair comes twice."""
+        for probe, found in self._candidates(probes, indexed):
+            yield probe, *self._verify(probe, found)
+
+    def _candidates(self, probes: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         tree = CountTree(self._points[indexed])
-        is_indexed, has_met_all = np.zeros((2, len(self.labels)), bool)
+        is_indexed, has_probed = np.zeros((2, len(self.labels)), bool)
         is_indexed[indexed] = True
         for probe in probes:
+            has_probed[probe] = True
             found = indexed[tree.search(self._points[probe], self._threshold)]
-            found = found[(self.labels[found] != self.labels[probe]) & ~(has_met_all[found] & is_indexed[probe])]
-            has_met_all[probe] = True
-            if len(found) and len(similar := self._verify(probe, found)):
-                joined = np.zeros(len(self.labels), bool)
-                joined[self.labels[np.append(similar, probe)]] = True
-                self.labels[joined[self.labels]] = joined.argmax()
+            yield probe, found[~(has_probed[found] & is_indexed[probe])]
 
-    def _verify(self, probe: int, found: np.ndarray) -> np.ndarray:
+    def _verify(self, probe: int, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(found):
+            return found, np.empty(0)
         offsets, sizes = self._sets.offsets, self._sets.sizes
         own = self._tokens[offsets[probe] : offsets[probe + 1]]
         self._marks[own] = True
         shared = self._marks[self._tokens[ranges(offsets[found], sizes[found])]]
         self._marks[own] = False
         overlap = np.add.reduceat(shared, offsets_of(sizes[found])[:-1], dtype=np.int64)
-        return found[_is_similar(overlap, sizes[probe], sizes[found], self._threshold)]
+        similar = _is_similar(overlap, sizes[probe], sizes[found], self._threshold)
+        return found[similar], (overlap / (sizes[probe] + sizes[found] - overlap))[similar]
 
 
 def _is_similar(overlap: np.ndarray, size: int, other_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

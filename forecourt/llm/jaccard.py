@@ -13,6 +13,7 @@ Links are found by count-vector R-trees (:mod:`forecourt.llm.count_tree`). This
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,44 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import in_chunks
 from forecourt.llm.count_tree import SimilarityGraph
-from forecourt.llm.documents import KEY, KEY_SCHEMA, NO_ID, doc_id_of, keyed_rows, keyed_texts
+from forecourt.llm.documents import KEY, KEY_SCHEMA, NO_ID, doc_id_of, keyed_rows, keyed_texts, once_each
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.shingles import ShingleSets, Signatures
 from forecourt.llm.workspace import Workspace, store
 from forecourt.operators.graph import connected_components
 
 
+class JaccardJoin(NamedTuple):
+    """Documents with equal sets form a class, whose id is their smallest.
+
+    ``members`` gives each row's ``doc_id``, ``n_shingles`` and ``class_id``. ``pairs`` has every link between two
+    classes once, as ``class_a`` < ``class_b`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 17
+) -> JaccardJoin:
+    """All links that :func:`jaccard_components` follows, under the same rules for odd rows.
+
+    Their number can grow with the square of a group of near copies, so prefer that function if the groups will do.
+    """
+    texts, matcher = keyed_texts(docs), _Matcher(shingle_words, threshold)
+    with Workspace() as work:
+        sets = work.store(_describe(texts, matcher))
+        classes = _classes(work, sets)
+        members, _ = _cell_members(work, texts, classes, matcher, block_shingles)
+        placed = sets.join(classes.select(*KEY, "first_doc").distinct(), KEY, "left")
+        membership = placed.withColumn("class", F.coalesce("first_doc", "doc"))
+        return JaccardJoin(
+            store(membership.select(doc_id_of(), "n_shingles", doc_id_of("class"))),
+            store(_meet_all_blocks(members, matcher)),
+        )
+
+
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 17
 ) -> DataFrame:
@@ -39,7 +71,9 @@ def jaccard_components(
 
     ``block_shingles`` is the usual size of a block. It does not affect the result.
     """
-    sets, roots = _components(keyed_texts(docs), _Matcher(shingle_words, threshold), block_shingles)
+    texts, matcher = keyed_texts(docs), _Matcher(shingle_words, threshold)
+    sets = store(_describe(texts, matcher))
+    roots = _roots(texts, sets, matcher, block_shingles)
     labelled = sets.join(roots, "doc", "left").withColumn("component", F.coalesce("root", "doc"))
     return labelled.select(doc_id_of(), "n_shingles", doc_id_of("component"))
 
@@ -51,10 +85,13 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text only one stays: the first by the JSON form of its other columns.
     """
-    _, roots = _components(keyed_texts(docs), _Matcher(shingle_words, threshold), block_shingles)
+    texts, matcher = keyed_texts(docs), _Matcher(shingle_words, threshold)
+    with Workspace() as work:
+        sets = work.store(_describe(texts, matcher))
+        dropped = store(sets.join(_roots(texts, sets, matcher, block_shingles), "doc", "left_semi").select(*KEY))
     among_repeats = Window.partitionBy(*KEY).orderBy(F.to_json(F.col("row").withField("text", F.lit(""))))
-    unrepeated = keyed_rows(docs).join(roots, "doc", "left_anti").withColumn("n", F.row_number().over(among_repeats))
-    return unrepeated.where("n = 1").select("row.*")
+    unrepeated = keyed_rows(docs).withColumn("n", F.row_number().over(among_repeats)).where("n = 1")
+    return unrepeated.join(dropped, KEY, "left_anti").select("row.*")
 
 
 class _Matcher:
@@ -103,26 +140,52 @@ class _Matcher:
         linked = np.flatnonzero(graph.labels != np.arange(len(tile)))
         return pa.table({"a": tile["doc"].take(linked), "b": tile["doc"].take(graph.labels[linked])})
 
+    def list_pairs(self, tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The links between a tile's two blocks, or within its only one."""
+        graph, docs, block = self._graph(tile), tile["doc"].to_numpy(), tile["block"].to_numpy()
+        sides = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+        for probe, similar, similarity in graph.pairs(*sides):
+            if len(similar):
+                ends = np.minimum(docs[similar], docs[probe]), np.maximum(docs[similar], docs[probe])
+                yield pa.record_batch([*ends, similarity], ["class_a", "class_b", "similarity"])
+
     def _graph(self, tile: pa.Table) -> SimilarityGraph:
         return SimilarityGraph(ShingleSets(tile["text"].combine_chunks(), self._shingle_words), self._threshold)
 
 
-def _components(texts: DataFrame, matcher: _Matcher, block_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and ``n_shingles``, and the ``root`` of each ``doc`` that is not a root itself."""
-    sets = store(texts.mapInArrow(matcher.describe, f"{KEY_SCHEMA}, n_shingles bigint, set_hash bigint, check bigint"))
+def _describe(texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    return texts.mapInArrow(matcher.describe, f"{KEY_SCHEMA}, n_shingles bigint, set_hash bigint, check bigint")
+
+
+def _roots(texts: DataFrame, sets: DataFrame, matcher: _Matcher, block_shingles: int) -> DataFrame:
+    """The ``root`` of each ``doc`` that is not the lowest of its component itself."""
     with Workspace() as work:
-        linkable = sets.where((F.col("n_shingles") > 0) & (F.col("doc") != NO_ID))
-        grouped = work.with_group_figures(linkable, ["set_hash", "check"], first_doc=F.min("doc"))
-        distinct = grouped.where("doc = first_doc").select(*KEY, "n_shingles", "set_hash")
-        placed = work.store(_cells(work, texts, matcher).join(distinct, "set_hash").distinct())
-        blocked = _in_blocks(work, placed, block_shingles).where("members > 1")
-        members, most_blocks = work.store_and_measure(_with_texts(blocked, texts), F.max("blocks"))
-        first_round = work.store(_meet_first_blocks(members, matcher))
-        links = grouped.select("doc", "first_doc").union(first_round.select("doc", "root"))
+        classes = _classes(work, sets)
+        members, most_blocks = _cell_members(work, texts, classes, matcher, block_shingles)
+        first_meetings = work.store(_meet_first_blocks(members, matcher))
+        links = classes.select("doc", "first_doc").union(first_meetings.select("doc", "root"))
         if most_blocks > 2:
-            loose = work.store(_in_blocks(work, first_round.where("loose"), block_shingles))
+            loose = work.store(_in_blocks(work, first_meetings.where("loose"), block_shingles))
             links = links.union(_meet_other_blocks(members, loose, matcher))
-        return sets, connected_components(links.toDF("a", "b")).toDF("doc", "root")
+        return connected_components(links.toDF("a", "b")).toDF("doc", "root")
+
+
+def _classes(work: Workspace, sets: DataFrame) -> DataFrame:
+    """The rows that can link at all, each with the ``first_doc`` that has its set."""
+    linkable = sets.where((F.col("n_shingles") > 0) & (F.col("doc") != NO_ID))
+    return work.with_group_figures(linkable, ["set_hash", "check"], first_doc=F.min("doc"))
+
+
+def _cell_members(
+    work: Workspace, texts: DataFrame, classes: DataFrame, matcher: _Matcher, block_shingles: int
+) -> tuple[DataFrame, int]:
+    """The members of all cells of two or more, with block and text, and the most blocks that any cell has."""
+    distinct = classes.where("doc = first_doc").select(*KEY, "n_shingles", "set_hash")
+    placed = work.store(_cells(work, texts, matcher).join(distinct, "set_hash").distinct())
+    blocked = _in_blocks(work, placed, block_shingles).where("members > 1")
+    seats = blocked.groupBy(*KEY).agg(F.collect_list(F.struct("n_shingles", "cell", "block", "blocks")).alias("seats"))
+    seated = once_each(texts).join(seats, KEY).select(*KEY, "text", F.inline("seats"))
+    return work.store_and_measure(seated, F.max("blocks"))
 
 
 def _cells(work: Workspace, texts: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -150,9 +213,14 @@ def _in_blocks(work: Workspace, members: DataFrame, block_shingles: int) -> Data
     return sized.withColumn("block", F.pmod(F.xxhash64(*KEY), "blocks"))
 
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    seats = members.groupBy(*KEY).agg(F.collect_list(F.struct("n_shingles", "cell", "block", "blocks")).alias("seats"))
-    return texts.join(seats, KEY).dropDuplicates(KEY).select(*KEY, "text", F.inline("seats"))
+def _meet_all_blocks(members: DataFrame, matcher: _Matcher) -> DataFrame:
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return matcher.list_pairs(pa.Table.from_batches(batches))
+
+    tiles = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiled = members.withColumn("other", F.explode(_from(0, "blocks"))).withColumns(tiles).groupBy("cell", *tiles)
+    found = tiled.applyInArrow(list_pairs, "class_a bigint, class_b bigint, similarity double")
+    return found.where("class_a < class_b").groupBy("class_a", "class_b").agg(F.max("similarity").alias("similarity"))
 
 
 def _meet_first_blocks(members: DataFrame, matcher: _Matcher) -> DataFrame:

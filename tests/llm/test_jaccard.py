@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm.count_tree import CountTree
-from forecourt.llm.jaccard import drop_near_duplicates, jaccard_components
+from forecourt.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from forecourt.llm.shingles import ShingleSets, Signatures
 from tests.compare import assert_same_rows
 from tests.llm.corpora import edited, frame, prose
@@ -53,6 +53,16 @@ def test_components_are_those_of_all_pairs_however_cells_are_cut(spark, size, th
     assert_same_rows(result, by_brute_force(rows, size, threshold))
 
 
+@pytest.mark.parametrize("rows", [[*families(9), (1000, None), (1001, "")], []], ids=["families", "empty"])
+def test_the_join_lists_every_link_between_different_sets_once(spark, rows):
+    sets = {doc_id: frozenset(shingles_of(text, 3)) for doc_id, text in rows}
+    class_of = {doc_id: min(d for d in sets if sets[d] == own) if own else doc_id for doc_id, own in sets.items()}
+    pairs = similar_pairs(sorted(row for row in rows if class_of[row[0]] == row[0]), 3, 0.8)
+    joined = jaccard_join(frame(spark, rows), 3, 0.8, block_shingles=900)
+    assert_same_rows(joined.members, [(doc_id, len(sets[doc_id]), class_of[doc_id]) for doc_id in sets])
+    assert_same_rows(joined.pairs, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs])
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:11]).upper()), (3, " ".join(words[2:]))]
