@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.hashing import digest
 from forecourt.llm import arrays
-from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts
+from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.suffix_array import common_prefixes, suffix_array
 from forecourt.llm.workspace import Workspace, store
@@ -76,12 +76,16 @@ def _shared_stretches(texts: DataFrame, sizes: _Sizes) -> DataFrame:
     A stretch has an ``owner`` and a ``start`` in it, its bytes as ``body``, and its anchor's hash and place in the body
     as ``key`` and ``lead``.
     """
-    places = shared_keys(texts, partial(_stretch_places, sizes=sizes), f"{KEY_SCHEMA}, start int, size int, lead int")
+    # Hashing takes some fifty bytes of memory per byte, so a long text goes in parts that have each window just once.
+    firsts = f"sequence(0, length(text), {arrays.CHUNK_BYTES})"
+    part = f"struct(at, substr(text, at + 1, {arrays.CHUNK_BYTES + sizes.window - 1}) AS text)"
+    parts = texts.selectExpr(*KEY, f"inline(transform({firsts}, at -> {part}))")
+    places = shared_keys(parts, partial(_stretch_places, sizes=sizes), f"{KEY_SCHEMA}, start int, size int, lead int")
     # In order, the overlapping stretches of a text compress well.
     in_order = F.sort_array(F.collect_set(F.struct("start", "size", "key", "lead")))
     stretches = F.expr("inline(transform(places, p -> (p.start, p.key, p.lead, substr(text, p.start + 1, p.size))))")
-    fetched = texts.join(places.groupBy(*KEY).agg(in_order.alias("places")), KEY).select(F.struct(*KEY), stretches)
-    return fetched.toDF("owner", "start", "key", "lead", "body")
+    fetched = once_each(texts).join(places.groupBy(*KEY).agg(in_order.alias("places")), KEY)
+    return fetched.select(F.struct(*KEY), stretches).toDF("owner", "start", "key", "lead", "body")
 
 
 def _repeated_spans(work: Workspace, stretches: DataFrame, sizes: _Sizes, band: int) -> DataFrame:
@@ -142,7 +146,7 @@ def _stretch_places(chunk: pa.RecordBatch, sizes: _Sizes) -> KeysAndColumns:
     row = arrays.owner_of(starts, offsets)
     return grams[anchors], {
         **{name: chunk[name].take(row) for name in KEY},
-        "start": (starts - offsets[row]).astype(np.int32),
+        "start": (starts - offsets[row] + chunk["at"].to_numpy()[row]).astype(np.int32),
         "size": (window_counts + sizes.window - 1).astype(np.int32),
         "lead": (anchors - starts).astype(np.int32),
     }
