@@ -1,5 +1,6 @@
 """Folders of documents on which every ready-made query must be right."""
 
+import os
 from pathlib import Path
 
 import duckdb
@@ -41,3 +42,11 @@ def corpus_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPath
         return request.getfixturevalue("small_dir")
     rows = awkward() + patchwork(7, 60) if request.param == "awkward" else []
     return land_documents(tmp_path_factory.mktemp(request.param), rows)
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    """The folder of public vocabularies."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabularies")
+    return os.environ["TOKENIZER_DIR"]

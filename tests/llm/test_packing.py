@@ -39,8 +39,8 @@ def optimum(lengths, capacity, bins=()):
     return min(optimum(rest, capacity, choice) for choice in choices if max(choice) <= capacity)
 
 
-def test_every_token_is_placed_once(spark, corpus_dir):
-    tokenizer, expected = Tokenizer.from_file(standard_tokenizer()), []
+def test_every_token_is_placed_once(spark, corpus_dir, tokenizer_dir):
+    tokenizer, expected = Tokenizer.from_file(standard_tokenizer(tokenizer_dir)), []
     for doc in documents_in(corpus_dir):
         ids = np.array([*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), 2048)):
@@ -52,8 +52,8 @@ def test_every_token_is_placed_once(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_in_batches_equals_the_tokenizer(name):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+def test_encoding_in_batches_equals_the_tokenizer(tokenizer_dir, name):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
     texts = ["", " \n", "It's ΟΔΟΣ e\u0301 \u0301x İ", "a<|endoftext|>b <|startoftext|>"]
     texts += ["1\u00a02\x1c3\x85 \u2003", "x\x00"]
     encoder = Encoder(tokenizer)
@@ -92,9 +92,9 @@ def test_exchanges_between_partitions_save_sequences(spark):
     assert counts[1] < counts[0]
 
 
-def test_repeated_rows_are_each_packed_and_the_result_certified(spark):
+def test_repeated_rows_are_each_packed_and_the_result_certified(spark, tokenizer_dir):
     docs = frame(spark, [(1, "a b c d e"), (1, "a b c d e"), (None, "a"), (2, None), (3, "")])
-    packed = Packer(capacity=4).pack_documents(docs, standard_tokenizer(), end_id=7)
+    packed = Packer(capacity=4).pack_documents(docs, standard_tokenizer(tokenizer_dir), end_id=7)
     assert count_sequences(packed.collect(), 4) == 4
     assert {piece.gap for piece in packed.collect()} == {0}
     sequences = [np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()]

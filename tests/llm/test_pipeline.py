@@ -5,6 +5,7 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -12,6 +13,8 @@ from forecourt.llm.workspace import store
 from tests.llm.corpora import edited, frame, prose
 from tests.llm.test_packing import count_sequences
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     footer, words = "Subscribe to our made-up newsletter", prose(0, 300)
