@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit into a training sequence."""
 
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ from forecourt.llm.documents import or_empty
 
 ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 1 << 22
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 500
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 100
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -29,12 +29,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     """
     if capacity < 1:
         raise ValueError(f"A sequence holds at least one token, got {capacity}")
-    definition = Tokenizer.from_file(tokenizer_path).to_str()
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in arrays.in_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(Tokenizer.from_str(definition))
+            encoder = shared.value.setdefault("encoder", Encoder(shared.value["tokenizer"]))
             ids, offsets = encoder.encode(chunk["text"])
             counts = np.diff(offsets) + 1
             row, piece = arrays.spread(-(-counts // capacity))
@@ -65,7 +65,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         probe = " It's  a\ttest,\r\nof\x0bnew\x0cyork 2024 .\n"
         self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
 
@@ -74,7 +74,7 @@ class Encoder:
         if self._by_word:
             word_lists = pc.ascii_split_whitespace(texts)
             words = word_lists.flatten().dictionary_encode()
-            data, offsets = arrays.byte_buffer(self._ids_of_words(words.dictionary.to_pylist()).take(words.indices))
+            data, offsets = arrays.byte_buffer(self._recall(words.dictionary.cast(pa.string())).take(words.indices))
             offsets = offsets[word_lists.offsets.to_numpy()]
         else:
             data, offsets = arrays.byte_buffer(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
@@ -83,14 +83,21 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. Memory fills with the words met first, among which are all the common ones."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        learnt = self._learn(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        both = pa.concat_tables([known, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        ids, counts = array("I"), np.zeros(len(words), np.int64)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            self._known.update(zip(some, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+            ids.extend(encoding.ids)
+            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        encoded = arrays.binary_array(np.array(ids, ID_TYPE), arrays.offsets_of(counts) * ID_TYPE.itemsize)
+        return pa.table({"word": words, "ids": encoded})
