@@ -25,6 +25,7 @@ from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, onc
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.words import Words, gram_hashes
 from forecourt.llm.workspace import Workspace, store
+from forecourt.operators.joins import lookup
 
 # Seeds share an excerpt only within so many words of their source, so two far-apart seeds never move the text between.
 _EXCERPT_WORDS = 256
@@ -40,7 +41,8 @@ def find_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) ->
     document with a smaller id, or before ``start`` in the same one. Repeats of different sources may overlap, and
     together they cover exactly the windows that have appeared before. ``anchor_words`` affects only the speed.
     """
-    repeats = _maximal_repeats(keyed_texts(docs), _Seeding(min_words, min(anchor_words, min_words)))
+    with Workspace() as work:
+        repeats = store(_maximal_repeats(work, keyed_texts(docs), _Seeding(min_words, min(anchor_words, min_words))))
     source_start = (F.col("start") - F.col("shift")).alias("source_start")
     return repeats.select(doc_id_of(), "start", "end", doc_id_of("source_doc"), source_start)
 
@@ -52,8 +54,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     input, not on what is left. A null text gives an empty one.
     """
     texts = keyed_texts(docs)
-    repeats = _maximal_repeats(texts, _Seeding(min_words, min(anchor_words, min_words)))
-    spans = repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    with Workspace() as work:
+        repeats = _maximal_repeats(work, texts, _Seeding(min_words, min(anchor_words, min_words)))
+        spans = store(repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     schema = f"doc bigint, n_words bigint, n_removed bigint, spans {arrays.SPANS_TYPE}, text binary"
     cut = texts.join(spans, KEY, "left").mapInArrow(_cut_words, schema)
     return cut.select(doc_id_of(), "n_words", "n_removed", "spans", F.col("text").cast("string"))
@@ -172,18 +175,17 @@ class _ExtendedSeeds:
         self.end = self.place + count_equal(range(seeding.window), room_after)
 
 
-def _maximal_repeats(texts: DataFrame, seeding: _Seeding) -> DataFrame:
-    with Workspace() as work:
-        anchors = work.store(shared_keys(texts, seeding.anchors, _ANCHOR_SCHEMA))
-        seeds = _with_first_occurrence(work, anchors, ["key"], ["word", "from_byte", "to_byte"])
-        to_extend = once_each(texts).join(_excerpts(texts, seeds, seeding.reach), KEY)
-        found = work.store(to_extend.mapInArrow(seeding.extend, f"{_MATCH_SCHEMA}, anchor_hash long, window_hash long"))
-        uncovered = found.where("source_doc IS NULL")
-        reseeded = _with_first_occurrence(work, uncovered, ["anchor_hash", "window_hash"], ["start"]).selectExpr(
-            *KEY, "start", "end", "first.doc", "first.variant", "start - first.start"
-        )
-        extended = found.where("source_doc IS NOT NULL").drop("anchor_hash", "window_hash")
-        return store(_fuse_along_diagonals(extended.union(reseeded)))
+def _maximal_repeats(work: Workspace, texts: DataFrame, seeding: _Seeding) -> DataFrame:
+    anchors = work.store(shared_keys(texts, seeding.anchors, _ANCHOR_SCHEMA))
+    seeds = _with_first_occurrence(work, anchors, ["key"], ["word", "from_byte", "to_byte"])
+    to_extend = once_each(texts).join(_excerpts(work, texts, seeds, seeding.reach), KEY)
+    found = work.store(to_extend.mapInArrow(seeding.extend, f"{_MATCH_SCHEMA}, anchor_hash bigint, window_hash bigint"))
+    uncovered = found.where("source_doc IS NULL")
+    reseeded = _with_first_occurrence(work, uncovered, ["anchor_hash", "window_hash"], ["start"]).selectExpr(
+        *KEY, "start", "end", "first.doc", "first.variant", "start - first.start"
+    )
+    extended = found.where("source_doc IS NOT NULL").drop("anchor_hash", "window_hash")
+    return _fuse_along_diagonals(extended.union(reseeded))
 
 
 def _with_first_occurrence(work: Workspace, rows: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
@@ -192,19 +194,23 @@ def _with_first_occurrence(work: Workspace, rows: DataFrame, keys: list[str], pl
     return work.with_group_figures(rows, keys, first=F.min(occurrence)).where(occurrence > F.col("first"))
 
 
-def _excerpts(texts: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
-    """For each document with seeds: the ``excerpts`` of earlier texts that those seeds can extend into."""
+def _excerpts(work: Workspace, texts: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
+    """For each document with seeds: the ``excerpts`` of earlier texts that those seeds can extend into.
+
+    A source cuts each excerpt once, however many documents want it.
+    """
     sourced = seeds.selectExpr(*KEY, "word", "first", "first.doc AS source_doc", "first.variant AS source_variant")
-    wanted = sourced.groupBy(*KEY, *_SOURCE_KEY, F.floor(F.col("first.word") / _EXCERPT_WORDS)).agg(
+    grouped = sourced.groupBy(*KEY, *_SOURCE_KEY, F.floor(F.col("first.word") / _EXCERPT_WORDS).alias("page")).agg(
         F.greatest(F.min("first.word") - reach, F.lit(0)).alias("first_word"),
         F.min("first.from_byte").alias("from_byte"),
         F.max("first.to_byte").alias("to_byte"),
         F.collect_set(F.struct("word", F.col("first.word").alias("source_word"))).alias("seeds"),
     )
-    text = F.expr("substring(text, from_byte + 1, to_byte - from_byte) AS text")
-    fetched = once_each(texts).toDF(*_SOURCE_KEY, "text").join(wanted, _SOURCE_KEY)
-    excerpts = fetched.select(*KEY, F.struct(*_SOURCE_KEY, "first_word", text, "seeds").alias("excerpt"))
-    return excerpts.groupBy(*KEY).agg(F.collect_list("excerpt").alias("excerpts"))
+    wanted, place = work.store(grouped), [*_SOURCE_KEY, "from_byte", "to_byte"]
+    sources = once_each(texts).toDF(*_SOURCE_KEY, "text").join(wanted.select(*place).distinct(), _SOURCE_KEY)
+    cut = sources.selectExpr(*place, "substring(text, from_byte + 1, to_byte - from_byte) AS text")
+    excerpt = F.struct(*_SOURCE_KEY, "first_word", "text", "seeds")
+    return lookup(wanted, cut, place, "inner").groupBy(*KEY).agg(F.collect_list(excerpt).alias("excerpts"))
 
 
 def _fuse_along_diagonals(matches: DataFrame) -> DataFrame:
