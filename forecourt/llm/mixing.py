@@ -37,7 +37,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 
 def rotating_weights(weights: Sequence[float]) -> Column:
-    """These weights, dealt round and round to the sources in order of their names, with null last."""
+    """These weights, dealt in turn, over and over, to the sources in order of their names, with null last."""
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     return F.lit([float(weight) for weight in weights])[(rank - 1) % len(weights)]
 

@@ -22,7 +22,7 @@ _PLACE_SCHEMA = "item bigint, length bigint, sequence_id bigint, offset bigint,
 
 @dataclass(frozen=True)
 class Packer:
-    """Packs into sequences of at most ``capacity`` tokens, with up to ``exchanges`` rounds after the first.
+    """Packs into sequences of at most ``capacity`` tokens, with up to so many ``exchanges`` between partitions.
 
     ``partition_pieces`` is the usual number of pieces that one task packs at a time.
     """
@@ -57,8 +57,8 @@ class Packer:
             # At the start every piece is a sequence of its own.
             waiting, count = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset"), items.count()
             settled = []
-            for round_no in range(self.exchanges + 1):
-                placed, count = work.store_and_measure(self._repack(waiting, count, round_no), F.count_if("open"))
+            for deal_no in range(self.exchanges + 1):
+                placed, count = work.store_and_measure(self._repack(waiting, count, deal_no), F.count_if("open"))
                 waiting = placed.where("open")
                 settled.append(placed.where("NOT open"))
                 if not count:
@@ -67,14 +67,14 @@ class Packer:
                 waiting = waiting.union(part)
             return store(waiting.drop("length", "open"))
 
-    def _repack(self, placed: DataFrame, count: int, round_no: int) -> DataFrame:
+    def _repack(self, placed: DataFrame, count: int, deal_no: int) -> DataFrame:
         """Sequences travel whole, so a partition can always fall back on the packing that it was given."""
         capacity = self.capacity
 
         def repack_partition(partition: pa.Table) -> pa.Table:
             return _repack_partition(partition, capacity)
 
-        partition = F.pmod(F.xxhash64("sequence_id", F.lit(round_no)), F.lit(count // self.partition_pieces + 1))
+        partition = F.pmod(F.xxhash64("sequence_id", F.lit(deal_no)), F.lit(count // self.partition_pieces + 1))
         dealt = placed.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
         return dealt.groupBy("partition").applyInArrow(repack_partition, _PLACE_SCHEMA)
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import in_chunks, run_starts, spread
-from forecourt.llm.documents import KEY
 
 _SLOTS = 1 << 20
+_LANES = 1 << 20
 
 KeysAndColumns = tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]
 
@@ -24,14 +24,16 @@ def shared_keys(texts: DataFrame, derive: Callable[[pa.RecordBatch], KeysAndColu
     """
 
     def derive_with_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = _RecentKeys()
+        recent, sent = _RecentKeys(), 0
         for chunk in in_chunks(batches):
             keys, columns = derive(chunk)
-            lanes = np.arange(1, len(keys) + 1, dtype=np.int32) * (recent.count_in(keys) >= 2)
+            lanes = (np.arange(sent, sent + len(keys)) % _LANES + 1).astype(np.int32) * (recent.count_in(keys) >= 2)
+            sent += len(keys)
             yield pa.record_batch({"key": keys.view(np.int64), **columns, "lane": lanes})
 
     # Lanes depend on the order of a task's rows. Sorting makes a retried task choose the same ones.
-    rows = texts.sortWithinPartitions(*KEY).mapInArrow(derive_with_lanes, f"key bigint, {schema}, lane int")
+    ordered = texts.sortWithinPartitions(*texts.drop("text").columns)
+    rows = ordered.mapInArrow(derive_with_lanes, f"key bigint, {schema}, lane int")
     counted = rows.withColumn("company", F.count("*").over(Window.partitionBy("key", "lane")))
     return counted.where("lane > 0 OR company > 1").drop("lane", "company")
 
@@ -44,7 +46,7 @@ class _RecentKeys:
 
     def count_in(self, keys: np.ndarray) -> np.ndarray:
         """Note these keys, and tell for each how often it is remembered to have come before."""
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         firsts = run_starts(keys[order])
         distinct, counts = keys[order[firsts]], np.diff(firsts, append=len(keys))
         entries = self._slots[distinct % _SLOTS]
