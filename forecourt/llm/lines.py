@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import in_chunks, run_starts
-from forecourt.llm.documents import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, or_empty
+from forecourt.llm.documents import KEY, KEY_SCHEMA, WORD, keyed_rows, keyed_texts, or_empty
 from forecourt.llm.workspace import Workspace, store
 
 _HASH = ["high", "low"]
@@ -56,9 +56,10 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return _with_kept_lines(docs, bitmaps).select(row.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """The documents without the lines that an earlier document holds."""
-    return apply_keep_bitmaps(docs, keep_bitmaps(docs, min_chars))
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, keep_wordless: bool = True) -> DataFrame:
+    """The documents without the lines that an earlier one holds, and on request without those left without a word."""
+    trimmed = apply_keep_bitmaps(docs, keep_bitmaps(docs, min_chars))
+    return trimmed if keep_wordless else trimmed.where(F.col("text").rlike(WORD))
 
 
 def line_losses(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -139,5 +140,6 @@ def _kept_lines(text: Column, bitmap: Column) -> Column:
     def apply(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
         return pa.array([apply_one(text.as_py(), keep.as_py()) for text, keep in zip(texts, bitmaps)], result_type)
 
-    applied = F.arrow_udf(apply, "text binary, n_dropped bigint")(text.cast("binary"), bitmap)
+    # Declared so only to keep Spark from running it a second time for a filter on its result.
+    applied = F.arrow_udf(apply, "text binary, n_dropped bigint").asNondeterministic()(text.cast("binary"), bitmap)
     return applied.cast("struct<text: string, n_dropped: bigint>")

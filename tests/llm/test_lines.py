@@ -3,6 +3,7 @@
 from forecourt.llm.lines import decode_bitmap, drop_repeated_lines, keep_bitmaps, line_losses
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame
+from tests.plans import executed_plan
 
 
 def test_a_line_stays_only_in_the_first_document_that_holds_it(spark):
@@ -54,3 +55,10 @@ def test_a_bitmap_is_far_smaller_than_a_bit_per_line(spark):
     (bitmap,) = keep_bitmaps(frame(spark, [(1, "\n".join(lines[10_000:19_999])), (2, "\n".join(lines))])).collect()
     assert bitmap.doc == 2 and len(bitmap.keep) < 100
     assert decode_bitmap(bitmap.keep).tolist() == [True] * 10_000 + [False] * 9_999 + [True]
+
+
+def test_documents_left_without_a_word_can_go_in_the_same_pass(spark):
+    docs = frame(spark, [(1, "the only line"), (2, "the only line\n \n"), (3, "the only line\nx"), (4, None)])
+    kept = drop_repeated_lines(docs, keep_wordless=False)
+    assert executed_plan(kept).count("ArrowEvalPython") == 1
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "the only line"), (3, "x")])
