@@ -29,8 +29,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a document with a smaller id holds. Every row stays, even if none of its lines does."""
-    return drop_repeated_lines(docs)
+    """Drop the lines that a document with a smaller id holds. A row goes if no word is left, as of an exact copy."""
+    return drop_repeated_lines(docs, keep_wordless=False)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
