@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(n, f"{' '.join(prose(n, 100))}\n{footer}", "ab"[n > 30]) for n in range(1, 41)]
     rows += [(50, " ".join(words), "a"), (51, " ".join(edited(words, 1, 2)), None), (50, " ".join(words), "a")]
     rows += [(60, "### ".join(prose(60, 100)), "a"), (61, None, None), (62, "", "b")]
-    rows.append((None, " ".join(prose(63, 70)), "b"))
+    rows += [(None, " ".join(prose(63, 70)), "b"), (52, " ".join(words), "b")]
     docs = frame(spark, rows, "doc_id bigint, text string, source string").withColumn("n_chars", F.length("text"))
 
     results = []
@@ -31,8 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         results.append(docs.collect())
     good, trimmed, distinct, mixed, packed = results
 
-    assert {row.doc_id for row in good} == {*range(1, 41), 50, 51, None}
-    assert len(trimmed) == len(good) and [row.doc_id for row in trimmed if footer in row.text] == [1]
+    assert {row.doc_id for row in good} == {*range(1, 41), 50, 51, 52, None}
+    assert Counter(row.doc_id for row in good) - Counter(row.doc_id for row in trimmed) == {52: 1}
+    assert [row.doc_id for row in trimmed if footer in row.text] == [1]
     assert all(row.n_chars == len(row.text) for row in trimmed)
     assert Counter(row.doc_id for row in distinct) == Counter([*range(1, 41), 50, None])
     mixed_words = {source: sum(len(row.text.split()) for row in mixed if row.source == source) for source in "ab"}
