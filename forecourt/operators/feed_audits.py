@@ -72,10 +72,18 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     return evaluate_once(judged, "fault").where("fault IS NOT NULL")
 
 
-def schema_drift(headers: DataFrame) -> DataFrame:
-    """Files whose header differs from that of the seller's file before: in its ``names``, or only in ``layout``."""
-    sent = headers.where("seller_id IS NOT NULL AND size(header) > 0")
-    by_seller = SlicedOrder(["seller_id"], ["landed_at", "file_id"], time_slice(sent, "landed_at"))
+def schema_drift(headers: DataFrame, slice_files: int = 100_000) -> DataFrame:
+    """Files whose header differs from that of the seller's file before: in its ``names``, or only in ``layout``.
+
+    A stretch of time with over ``slice_files`` of one seller, such as a bulk upload, is also sliced by runs of ids.
+    """
+    headed = headers.where("seller_id IS NOT NULL AND size(header) > 0")
+    stretch = time_slice(headed, "landed_at").alias("stretch")
+    files = materialize(headed.select("file_id", "seller_id", "landed_at", "header", stretch))
+    crowded = files.groupBy("seller_id", "stretch").count().where(F.col("count") > slice_files)
+    sent = lookup(files, crowded, ["seller_id", "stretch"])
+    slice_no = F.expr(f"if(count IS NULL, stretch, xxhash64(landed_at, file_id DIV {slice_files}))")
+    by_seller = SlicedOrder(["seller_id"], ["landed_at", "file_id"], slice_no)
     paired = by_seller.with_previous(sent, F.struct("file_id", "header"), "previous")
     changes = paired.where("header <> previous.header").selectExpr(
         "file_id",

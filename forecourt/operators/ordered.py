@@ -37,7 +37,7 @@ def magnitude_slice(rows: DataFrame, number: str) -> Column:
 class SlicedOrder:
     """Rows grouped by ``keys`` and sorted by ``order``, which must leave no ties.
 
-    ``slice_no`` is an integer that never decreases along the order.
+    ``slice_no`` is an integer that never returns to an earlier value along the order.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], slice_no: Column) -> None:

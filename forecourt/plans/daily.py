@@ -49,7 +49,8 @@ def run_daily(
     if not accepted:
         raise GateError(f"No file passed the raw gates; files by failed check: {rejected}")
 
-    records = read_records(feed.only(verdicts.where("passed")).lines())
+    # The rejected files are usually the fewer, and so the likelier to be broadcast.
+    records = read_records(feed.without(verdicts.where("NOT passed")).lines())
     with cached(clean(records.select(*RAW_COLUMNS))) as cleaned:
         loaded = load_cleaned(cleaned, f"{output}/listings", table, rules, watermark)
         makes = run_make_stats(cleaned, f"{output}/make_stats")

@@ -4,10 +4,12 @@ from datetime import date
 
 from forecourt.columns import CLEAN_COLUMNS
 from forecourt.operators.cleaning import clean, curate
+from forecourt.operators.feed_audits import schema_drift
 from forecourt.operators.matching import mileage_rollbacks, nearest_comparables
 from forecourt.operators.monitoring import seller_loss_spikes
 from forecourt.operators.repairs import curate_repaired, fill_missing_mileage
-from tests.builders import RULES, advert, at, frame, raw_frame
+from forecourt.sources.feeds import upload_headers
+from tests.builders import RULES, advert, at, frame, raw_frame, upload
 from tests.compare import as_tuples, assert_same_rows
 from tests.odd_tables import odd_tables
 
@@ -69,3 +71,9 @@ def test_comparables_at_equal_distance_go_to_the_lowest_ids():
     chosen = sorted(as_tuples(nearest_comparables(adverts)))
     picks = {own: [other for listing, _, other, *_ in chosen if listing == own] for own in (1, 2, 8, 9)}
     assert picks == {1: [3, 9, 2], 2: [4, 5, 6], 8: [2, 4, 5], 9: [1, 2, 3]}
+
+
+def test_drift_is_found_across_the_slices_of_a_bulk_upload():
+    uploads = frame("feed_files", [upload(number, "ab"[number // 7 % 2]) for number in range(-20, 200)])
+    drift = schema_drift(upload_headers(uploads), slice_files=10).select("file_id", "previous_file_id")
+    assert_same_rows(drift, [(number, number - 1) for number in range(-14, 200, 7)])
