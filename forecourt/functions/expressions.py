@@ -1,7 +1,7 @@
 """Ways to combine column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +59,14 @@ def all_matches(cases: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(condition, key) for key, condition in cases.items()))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value fetched once.
+
+    Mentioned inside a lambda, an expression is computed again for every element, and a binary column is copied.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named columns computed once however often later filters mention them.
 
