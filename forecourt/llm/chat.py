@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import ColumnOrName
+from forecourt.functions.expressions import ColumnOrName, let
 from forecourt.llm.documents import or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -177,7 +177,7 @@ def text_under(text: ColumnOrName, spans: ColumnOrName) -> Column:
 
         return F.array_join(F.transform(spans, one), "")
 
-    return unescape(F.element_at(F.transform(F.array(F.encode(text, "UTF-32")), cut), 1))
+    return unescape(let(F.encode(text, "UTF-32"), cut))
 
 
 def _written(text: Column) -> Column:

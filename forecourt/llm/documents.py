@@ -13,7 +13,7 @@ An operator's docstring says where it departs from this.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import ColumnOrName
+from forecourt.functions.expressions import ColumnOrName, let
 
 # The columns that identify a document and put documents in order. Neither is ever null.
 KEY = ["doc", "variant"]
@@ -63,3 +63,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def once_each(texts: DataFrame) -> DataFrame:
     """Keyed texts without repeated rows. Each task thins out its own, and a join on the key reuses the shuffle."""
     return texts.dropDuplicates(KEY)
+
+
+def with_bodies(places: ColumnOrName) -> Column:
+    """One row for each struct of a ``start`` and a ``size`` in a keyed text, with those bytes as ``body``."""
+
+    def cut(text: Column) -> Column:
+        return F.transform(places, lambda p: p.withField("body", F.substring(text, p["start"] + 1, p["size"])))
+
+    return F.inline(let("text", cut))

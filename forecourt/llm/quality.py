@@ -5,12 +5,13 @@ expectation-maximisation needs to estimate the rules' accuracies. A document is
 need not pass every rule, and a rule that objects to many otherwise good documents loses its say.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import let
 from forecourt.llm.documents import BLANKS, KEY, WORD, key_columns, keyed_rows, or_empty, words_of
 from forecourt.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, Prior, fit_label_model
 from forecourt.llm.workspace import Workspace, store
@@ -156,9 +157,4 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at))
-    return F.when(F.size(words) > 3, _let(_let(windows, repeated_places), covered)).otherwise(0)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Pasted into a lambda, it would be computed for every element."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+    return F.when(F.size(words) > 3, let(let(windows, repeated_places), covered)).otherwise(0)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each
+from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each, with_bodies
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.words import Words, gram_hashes
 from forecourt.llm.workspace import Workspace, store
@@ -152,7 +152,7 @@ class _ExtendedSeeds:
 
     def __init__(self, excerpt_lists: pa.Array, hashes: np.ndarray, offsets: np.ndarray, seeding: _Seeding) -> None:
         excerpts = excerpt_lists.flatten()
-        source = Words(excerpts.field("text"))
+        source = Words(excerpts.field("body"))
         source_hashes = source.hashes()
         word, source_word = (field.to_numpy().astype(np.int64) for field in excerpts.field("seeds").flatten().flatten())
         self.excerpt = pc.list_parent_indices(excerpts.field("seeds")).to_numpy()
@@ -202,15 +202,16 @@ def _excerpts(work: Workspace, texts: DataFrame, seeds: DataFrame, reach: int) -
     sourced = seeds.selectExpr(*KEY, "word", "first", "first.doc AS source_doc", "first.variant AS source_variant")
     grouped = sourced.groupBy(*KEY, *_SOURCE_KEY, F.floor(F.col("first.word") / _EXCERPT_WORDS).alias("page")).agg(
         F.greatest(F.min("first.word") - reach, F.lit(0)).alias("first_word"),
-        F.min("first.from_byte").alias("from_byte"),
-        F.max("first.to_byte").alias("to_byte"),
+        F.min("first.from_byte").alias("start"),
+        (F.max("first.to_byte") - F.min("first.from_byte")).alias("size"),
         F.collect_set(F.struct("word", F.col("first.word").alias("source_word"))).alias("seeds"),
     )
-    wanted, place = work.store(grouped), [*_SOURCE_KEY, "from_byte", "to_byte"]
-    sources = once_each(texts).toDF(*_SOURCE_KEY, "text").join(wanted.select(*place).distinct(), _SOURCE_KEY)
-    cut = sources.selectExpr(*place, "substring(text, from_byte + 1, to_byte - from_byte) AS text")
-    excerpt = F.struct(*_SOURCE_KEY, "first_word", "text", "seeds")
-    return lookup(wanted, cut, place, "inner").groupBy(*KEY).agg(F.collect_list(excerpt).alias("excerpts"))
+    wanted = work.store(grouped)
+    places = wanted.groupBy(*_SOURCE_KEY).agg(F.collect_set(F.struct("start", "size")).alias("places"))
+    sources = once_each(texts).toDF(*_SOURCE_KEY, "text").join(places, _SOURCE_KEY)
+    served = lookup(wanted, sources.select(*_SOURCE_KEY, with_bodies("places")), [*_SOURCE_KEY, "start", "size"])
+    excerpt = F.struct(*_SOURCE_KEY, "first_word", "body", "seeds")
+    return served.groupBy(*KEY).agg(F.collect_list(excerpt).alias("excerpts"))
 
 
 def _fuse_along_diagonals(matches: DataFrame) -> DataFrame:

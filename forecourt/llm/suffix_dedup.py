@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.hashing import digest
 from forecourt.llm import arrays
-from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each
+from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each, with_bodies
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.suffix_array import common_prefixes, suffix_array
-from forecourt.llm.workspace import Workspace, store
+from forecourt.llm.workspace import Workspace, costly_groups, store
 
 _SPLIT_WAYS = 8
 _SHARDS_PER_LIMIT = 4
@@ -77,15 +77,15 @@ def _shared_stretches(texts: DataFrame, sizes: _Sizes) -> DataFrame:
     as ``key`` and ``lead``.
     """
     # Hashing takes some fifty bytes of memory per byte, so a long text goes in parts that have each window just once.
-    firsts = f"sequence(0, length(text), {arrays.CHUNK_BYTES})"
-    part = f"struct(at, substr(text, at + 1, {arrays.CHUNK_BYTES + sizes.window - 1}) AS text)"
-    parts = texts.selectExpr(*KEY, f"inline(transform({firsts}, at -> {part}))")
+    size = F.lit(arrays.CHUNK_BYTES + sizes.window - 1).alias("size")
+    starts = F.sequence(F.lit(0), F.length("text"), F.lit(arrays.CHUNK_BYTES))
+    cut = texts.select(*KEY, with_bodies(F.transform(starts, lambda start: F.struct(start.alias("start"), size))))
+    parts = cut.selectExpr(*KEY, "start", "body AS text")
     places = shared_keys(parts, partial(_stretch_places, sizes=sizes), f"{KEY_SCHEMA}, start int, size int, lead int")
     # In order, the overlapping stretches of a text compress well.
     in_order = F.sort_array(F.collect_set(F.struct("start", "size", "key", "lead")))
-    stretches = F.expr("inline(transform(places, p -> (p.start, p.key, p.lead, substr(text, p.start + 1, p.size))))")
     fetched = once_each(texts).join(places.groupBy(*KEY).agg(in_order.alias("places")), KEY)
-    return fetched.select(F.struct(*KEY), stretches).toDF("owner", "start", "key", "lead", "body")
+    return fetched.select(F.struct(*KEY).alias("owner"), with_bodies("places")).drop("size")
 
 
 def _repeated_spans(work: Workspace, stretches: DataFrame, sizes: _Sizes, band: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _search_shards(distinct: DataFrame, shards: int, window: int) -> DataFrame:
         return _repeats_in_shard(shard, window)
 
     dealt = distinct.select(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"), "digest", "body")
-    return dealt.groupBy("shard").applyInArrow(search, "digest binary, from_byte bigint, to_byte bigint")
+    return costly_groups(dealt, "shard").applyInArrow(search, "digest binary, from_byte bigint, to_byte bigint")
 
 
 def _stretch_places(chunk: pa.RecordBatch, sizes: _Sizes) -> KeysAndColumns:
@@ -142,16 +142,34 @@ def _stretch_places(chunk: pa.RecordBatch, sizes: _Sizes) -> KeysAndColumns:
     starts, anchors = arrays.winnow(grams, offsets, sizes.anchor, sizes.window)
     firsts = arrays.run_starts(anchors)
     window_counts = np.diff(firsts, append=len(starts))
-    starts, anchors = starts[firsts], anchors[firsts]
+    needed = ~_is_spare(data, starts[firsts], window_counts, grams[anchors[firsts]], sizes.window)
+    starts, anchors = starts[firsts[needed]], anchors[firsts[needed]]
     row = arrays.owner_of(starts, offsets)
     return grams[anchors], {
         **{name: chunk[name].take(row) for name in KEY},
-        "start": (starts - offsets[row] + chunk["at"].to_numpy()[row]).astype(np.int32),
-        "size": (window_counts + sizes.window - 1).astype(np.int32),
+        "start": (starts - offsets[row] + chunk["start"].to_numpy()[row]).astype(np.int32),
+        "size": (window_counts[needed] + sizes.window - 1).astype(np.int32),
         "lead": (anchors - starts).astype(np.int32),
     }
 
 
+def _is_spare(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, keys: np.ndarray, window: int) -> np.ndarray:
+    """Which stretches, of so many windows each, can be left out because they only repeat both of their neighbours.
+
+    A text with a short period, such as a row of dashes, has the same stretch once per period. About one per window's
+    length stays. Those are found to be copies, and between them cover the rest.
+    """
+    alike = np.flatnonzero((keys[1:] == keys[:-1]) & (counts[1:] == counts[:-1]) & (np.diff(starts) == counts[1:]))
+    equals_next = np.zeros(len(starts), bool)
+    for period in np.unique(counts[alike]):
+        these = alike[counts[alike] == period]
+        mismatches = np.flatnonzero(data[period:] != data[:-period])
+        before, until_end = np.searchsorted(mismatches, [starts[these], starts[these] + period + window - 1])
+        equals_next[these] = before == until_end
+    _, place = arrays.spread(np.diff(arrays.run_starts(equals_next), append=len(starts)))
+    return equals_next & (place % (window // counts) > 0)
+
+
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each place on. Two anchors that collide only share a shard."""
     hashes = data.astype(np.uint64)

@@ -9,10 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.scratch import materialize, materialize_and_measure, release
+from forecourt.session import shuffle_tasks
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,6 +24,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for work that is heavy for their size.
+
+    Near copies compress so well that adaptive execution, which goes by compressed bytes, would give all their groups to
+    a few tasks. It leaves a stated number of partitions alone.
+    """
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+
+
 class Workspace:
     """Tables that last until the end of a ``with`` block."""
 

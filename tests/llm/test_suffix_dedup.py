@@ -69,6 +69,19 @@ def test_anchors_that_stay_crowded_are_split_down_to_single_windows(spark):
     assert_same_rows(summary(remove_repeated_bytes(frame(spark, rows), 16, 40)), by_brute_force(rows, 16))
 
 
+def test_periodic_texts_lose_just_their_repeats_although_their_stretches_are_thinned(spark):
+    draw = random.Random(2)
+
+    def periodic():
+        unit = "".join(draw.choices("abc-", k=draw.choice([1, 1, 2, 3, 7, 19, 29, 31, 45])))
+        return (unit * 300)[: draw.choice([39, 40, 41, 60, 300])] + str(draw.random())[: draw.randrange(12)]
+
+    rows = [(number, "".join(periodic() for _ in range(draw.randrange(4)))) for number in range(150)]
+    rows.append((-1, "x" * 600_000))
+    result = summary(remove_repeated_bytes(frame(spark, rows * 2), 40))
+    assert_same_rows(result, [*by_brute_force(rows, 40)] * 2)
+
+
 def test_a_string_never_spans_two_documents(spark):
     text = " ".join(prose(1, 100)).replace("é", "e")[:400]
     rows = [(1, text[:200]), (2, text[200:]), (3, text), (4, text[:399]), (5, "z" * 401), (6, "y" * 400)]
