@@ -2,7 +2,8 @@
 
 A source first gives as many complete epochs as fit into its target. For the rest, every document draws an exponential
 key that is divided by its quality weight. In order of their keys, documents are taken until their sizes add up to what
-is left of the target. That fixes one cut-off key per source, so the texts themselves are never sorted.
+is left of the target. A long document may end that run far too early, so it is continued twice among the documents that
+still fit. That fixes a few cut-off keys per source, and the texts themselves are never sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,9 @@ from forecourt.operators.ordered import SlicedOrder, magnitude_slice
 
 # Documents with a null, negative or smaller weight get this one, and so are drawn after all others.
 _LEAST_QUALITY = 1e-12
+# How much of a document must fit into what is left, in each run. The last run so ends as near the target as it can.
+_MUST_FIT = (1.0, 1.0, 0.5)
+_IS_DRAWN = "exists(cuts, cut -> key <= cut.last_key AND size <= cut.largest) IS TRUE"
 
 
 def word_count() -> Column:
@@ -85,15 +89,16 @@ class Mixture:
         return [F.col("source"), size.alias("size"), (exponential / quality).alias("key")]
 
     def _plan(self, drawn: DataFrame) -> DataFrame:
-        """One row per source, with its ``target``, its complete ``epochs``, and the ``cutoff`` key of the rest."""
+        """One row per source, with its ``target``, its complete ``epochs``, and the ``cuts`` that select the rest."""
+        targets = self._targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))
+        no_cuts = "cast(array() AS array<struct<last_key: double, largest: bigint>>) AS cuts"
+        plan = targets.selectExpr("*", "target - epochs * source_size AS rest", no_cuts)
         with Workspace() as work:
-            targets = work.store(self._targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))))
-            draws = drawn.where("size > 0").groupBy("source", "key").agg(F.sum("size").alias("size"))
-            # Sliced by key, so that a source with most of the documents is still summed by many tasks.
-            by_key = SlicedOrder(["source"], ["key"], magnitude_slice(draws, "key"))
-            summed = _join_sources(by_key.with_running_sums(draws, size="size"), targets)
-            fitting = summed.where("coalesce(size_before, 0) + size / 2 <= target - epochs * source_size")
-            return store(_join_sources(targets, fitting.groupBy("source").agg(F.max("key").alias("cutoff"))))
+            equal_keys = drawn.where("size > 0").groupBy("source", "key")
+            draws = work.store(equal_keys.agg(F.max("size").alias("size"), F.sum("size").alias("amount")))
+            for must_fit in _MUST_FIT:
+                plan = _take_run(work.store(plan), draws, must_fit)
+            return store(plan)
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Fill the sources like vessels: each gets ``level * weight``, or its cap if that is less.
@@ -115,8 +120,21 @@ class Mixture:
         )
 
 
+def _take_run(plan: DataFrame, draws: DataFrame, must_fit: float) -> DataFrame:
+    """The plan after taking, in order of their keys, the documents that each fit into the ``rest``, while all do."""
+    eligible = _join_sources(draws, plan).where(f"NOT ({_IS_DRAWN}) AND size * {must_fit} <= rest")
+    # Sliced by key, so that a source with most of the documents is still summed by many tasks.
+    by_key = SlicedOrder(["source"], ["key"], magnitude_slice(draws, "key"))
+    summed = by_key.with_running_sums(eligible.select(*draws.columns, "rest"), amount="amount")
+    run = summed.where(f"zeroifnull(amount_before) + amount * {must_fit} <= rest").groupBy("source")
+    cut = F.struct(F.max("key").alias("last_key"), F.max("size").alias("largest"))
+    extended = _join_sources(plan, run.agg(cut.alias("cut"), F.sum("amount").alias("amount")))
+    changes = {"cuts": F.array_append("cuts", F.col("cut")), "rest": F.col("rest") - F.zeroifnull("amount")}
+    return extended.withColumns(changes).select(*plan.columns)
+
+
 def _with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    copies = F.expr("if(size > 0, epochs + if(key <= cutoff, 1, 0), 0)")
+    copies = F.expr(f"if(size > 0, epochs + int({_IS_DRAWN}), 0)")
     return _join_sources(drawn, plan).withColumn("copies", copies.cast("int"))
 
 
