@@ -6,9 +6,10 @@ Links are found by count-vector R-trees (:mod:`forecourt.llm.count_tree`). This
 2. Similar sets share signatures (:class:`forecourt.llm.shingles.Signatures`). Sets that share too few have no link.
    The others are gathered into *cells*, such that each similar pair meets in at least one.
 3. A cell is cut into *blocks* of bounded size, and a task joins two blocks at a time.
-4. Each block first meets its cell's first block. Members that thereby reach that block's largest component are known
-   to be connected. Only the remaining *loose* ones meet the other blocks, so a huge group of near copies takes linear
-   work. Work grows with the square only among sets that resemble each other much, yet not enough to link.
+4. Each block first meets its cell's first block, which holds the cell's most typical member. Members that thereby
+   reach that block's largest component are known to be connected. Only the remaining *loose* ones meet the other
+   blocks, so a huge group of near copies takes linear work, even if each links with nothing but their original. Work
+   grows with the square only among sets that resemble each other much, yet not enough to be connected.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from forecourt.llm.count_tree import SimilarityGraph
 from forecourt.llm.documents import KEY, KEY_SCHEMA, NO_ID, doc_id_of, keyed_rows, keyed_texts, once_each
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.shingles import ShingleSets, Signatures
-from forecourt.llm.workspace import Workspace, store
+from forecourt.llm.workspace import Workspace, costly_groups, store
 from forecourt.operators.graph import connected_components
 
 
@@ -165,7 +166,7 @@ def _roots(texts: DataFrame, sets: DataFrame, matcher: _Matcher, block_shingles:
         first_meetings = work.store(_meet_first_blocks(members, matcher))
         links = classes.select("doc", "first_doc").union(first_meetings.select("doc", "root"))
         if most_blocks > 2:
-            loose = work.store(_in_blocks(work, first_meetings.where("loose"), block_shingles))
+            loose = work.store(_in_blocks(work, first_meetings.where("loose"), block_shingles, "doc"))
             links = links.union(_meet_other_blocks(members, loose, matcher))
         return connected_components(links.toDF("a", "b")).toDF("doc", "root")
 
@@ -182,14 +183,14 @@ def _cell_members(
     """The members of all cells of two or more, with block and text, and the most blocks that any cell has."""
     distinct = classes.where("doc = first_doc").select(*KEY, "n_shingles", "set_hash")
     placed = work.store(_cells(work, texts, matcher).join(distinct, "set_hash").distinct())
-    blocked = _in_blocks(work, placed, block_shingles).where("members > 1")
+    blocked = _in_blocks(work, placed, block_shingles, "echoes").where("members > 1")
     seats = blocked.groupBy(*KEY).agg(F.collect_list(F.struct("n_shingles", "cell", "block", "blocks")).alias("seats"))
     seated = once_each(texts).join(seats, KEY).select(*KEY, "text", F.inline("seats"))
     return work.store_and_measure(seated, F.max("blocks"))
 
 
 def _cells(work: Workspace, texts: DataFrame, matcher: _Matcher) -> DataFrame:
-    """The cells of each ``set_hash`` that may have a link.
+    """The cells of each ``set_hash`` that may have a link, with the number of ``echoes`` of its signatures.
 
     Each signature sends its sets to one *hub*, the lowest of them. A set can spare its ``quorum - 1`` commonest
     signatures, which are mostly boilerplate. A hub then moves to its own lowest hub, so that a group of near copies
@@ -201,16 +202,21 @@ def _cells(work: Workspace, texts: DataFrame, matcher: _Matcher) -> DataFrame:
     commonest_first = F.sort_array(F.collect_list(F.struct("sharers", "key", "hub")), asc=False)["hub"]
     quorum = F.lit(matcher.signatures.quorums().tolist())[F.col("size_class")]
     needed = F.array_distinct(F.slice("hubs", quorum, F.size("hubs")))
-    hubs = work.store(signed.agg(commonest_first.alias("hubs")).select("set_hash", F.explode(needed).alias("hub")))
-    moves = work.store(hubs.groupBy("set_hash").agg(F.min("hub")).toDF("hub", "moved"))
-    return hubs.join(moves, "hub", "left").select("set_hash", F.coalesce("moved", "hub").alias("cell"))
+    summed = signed.agg(commonest_first.alias("hubs"), F.sum("sharers").alias("echoes"))
+    hubs = work.store(summed.select("set_hash", "echoes", F.explode(needed).alias("hub")))
+    moved = hubs.join(work.store(hubs.groupBy("set_hash").agg(F.min("hub")).toDF("hub", "moved")), "hub", "left")
+    return moved.groupBy("set_hash", F.coalesce("moved", "hub").alias("cell")).agg(F.max("echoes").alias("echoes"))
 
 
-def _in_blocks(work: Workspace, members: DataFrame, block_shingles: int) -> DataFrame:
-    """Add the number of ``members`` and ``blocks`` of each member's cell, and its own ``block``."""
+def _in_blocks(work: Workspace, members: DataFrame, block_shingles: int, rank: str) -> DataFrame:
+    """Add the number of ``members`` and ``blocks`` of each member's cell, and its own ``block``.
+
+    The member that is highest in the column ``rank`` is in the first block.
+    """
     blocks = F.least(F.ceil(F.sum("n_shingles") / block_shingles), F.count("*"))
-    sized = work.with_group_figures(members, ["cell"], members=F.count("*"), blocks=blocks)
-    return sized.withColumn("block", F.pmod(F.xxhash64(*KEY), "blocks"))
+    top = F.max_by("doc", F.struct(rank, "variant"))
+    sized = work.with_group_figures(members, ["cell"], members=F.count("*"), blocks=blocks, top=top)
+    return sized.withColumn("block", F.expr("if(doc = top, 0, pmod(xxhash64(doc, variant), blocks))"))
 
 
 def _meet_all_blocks(members: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -218,14 +224,15 @@ def _meet_all_blocks(members: DataFrame, matcher: _Matcher) -> DataFrame:
         return matcher.list_pairs(pa.Table.from_batches(batches))
 
     tiles = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiled = members.withColumn("other", F.explode(_from(0, "blocks"))).withColumns(tiles).groupBy("cell", *tiles)
-    found = tiled.applyInArrow(list_pairs, "class_a bigint, class_b bigint, similarity double")
+    tiled = members.withColumn("other", F.explode(_from(0, "blocks"))).withColumns(tiles)
+    schema = "class_a bigint, class_b bigint, similarity double"
+    found = costly_groups(tiled, "cell", *tiles).applyInArrow(list_pairs, schema)
     return found.where("class_a < class_b").groupBy("class_a", "class_b").agg(F.max("similarity").alias("similarity"))
 
 
 def _meet_first_blocks(members: DataFrame, matcher: _Matcher) -> DataFrame:
     tiles = F.when(F.col("block") == 0, _from(0, "blocks")).otherwise(F.array("block"))
-    tiled = members.withColumn("tile", F.explode(tiles)).groupBy("cell", "tile")
+    tiled = costly_groups(members.withColumn("tile", F.explode(tiles)), "cell", "tile")
     schema = f"cell bigint, {KEY_SCHEMA}, n_shingles bigint, root bigint, loose boolean"
     return tiled.applyInArrow(lambda tile: matcher.join_with_first_block(tile), schema)
 
@@ -237,7 +244,7 @@ def _meet_other_blocks(members: DataFrame, loose: DataFrame, matcher: _Matcher)
     probes = later.join(lots, ["cell", *KEY]).withColumn("block", F.explode(_from(1, "blocks")))
     indexed = later.join(lots.select("cell", "lots").distinct(), "cell").withColumn("lot", F.explode(_from(0, "lots")))
     sides = probes.withColumn("is_probe", F.lit(True)).unionByName(indexed.withColumn("is_probe", F.lit(False)))
-    tiled = sides.select("cell", "lot", "block", "is_probe", "doc", "text").groupBy("cell", "lot", "block")
+    tiled = costly_groups(sides.select("cell", "lot", "block", "is_probe", "doc", "text"), "cell", "lot", "block")
     return tiled.applyInArrow(lambda tile: matcher.join_across(tile), "a bigint, b bigint")
 
 

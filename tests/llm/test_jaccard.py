@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from forecourt.llm import jaccard
 from forecourt.llm.count_tree import CountTree
 from forecourt.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from forecourt.llm.shingles import ShingleSets, Signatures
@@ -107,3 +108,15 @@ def test_the_tree_returns_just_the_points_within_the_bound():
         overlap = np.minimum(points, point).sum(axis=1)
         within = np.flatnonzero(10 * overlap >= 9 * (points.sum(axis=1) + point.sum() - overlap))
         assert sorted(tree.search(point, Fraction(9, 10))) == within.tolist()
+
+
+def test_copies_that_link_only_with_their_original_need_not_meet_each_other(spark, monkeypatch):
+    words, draw = prose(1, 200), random.Random(1)
+    rows = [(777, " ".join(words))]
+    for number in range(300):
+        places = draw.sample(range(200), 3)
+        rows.append((number, " ".join(f"new{number}" if at in places else word for at, word in enumerate(words))))
+    loose, meet = [], jaccard._meet_other_blocks
+    monkeypatch.setattr(jaccard, "_meet_other_blocks", lambda *given: loose.append(given[1].count()) or meet(*given))
+    assert {row.component_id for row in jaccard_components(frame(spark, rows), 3, 0.9, 2000).collect()} == {0}
+    assert loose == [0]
