@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.sampling import keyed_uniform
 from forecourt.llm.documents import or_empty, words_of
 from forecourt.llm.workspace import Workspace, store
-from forecourt.operators.ordered import SlicedOrder, magnitude_slice
+from forecourt.operators.ordered import SlicedOrder
+from forecourt.session import shuffle_tasks
 
 # Documents with a null, negative or smaller weight get this one, and so are drawn after all others.
 _LEAST_QUALITY = 1e-12
@@ -123,8 +124,9 @@ class Mixture:
 def _take_run(plan: DataFrame, draws: DataFrame, must_fit: float) -> DataFrame:
     """The plan after taking, in order of their keys, the documents that each fit into the ``rest``, while all do."""
     eligible = _join_sources(draws, plan).where(f"NOT ({_IS_DRAWN}) AND size * {must_fit} <= rest")
-    # Sliced by key, so that a source with most of the documents is still summed by many tasks.
-    by_key = SlicedOrder(["source"], ["key"], magnitude_slice(draws, "key"))
+    # Sliced by the key's logarithm, so that a large source is summed by many tasks whatever the scale of the weights.
+    slices_per_doubling = max(shuffle_tasks(draws.sparkSession) // 16, 1)
+    by_key = SlicedOrder(["source"], ["key"], F.floor(F.log2("key") * slices_per_doubling))
     summed = by_key.with_running_sums(eligible.select(*draws.columns, "rest"), amount="amount")
     run = summed.where(f"zeroifnull(amount_before) + amount * {must_fit} <= rest").groupBy("source")
     cut = F.struct(F.max("key").alias("last_key"), F.max("size").alias("largest"))
