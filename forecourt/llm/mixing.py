@@ -9,11 +9,12 @@ still fit. That fixes a few cut-off keys per source, and the texts themselves ar
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sampling import keyed_uniform
 from forecourt.llm.documents import or_empty, words_of
+from forecourt.llm.numbering import with_row_numbers
 from forecourt.llm.workspace import Workspace, store
 from forecourt.operators.ordered import SlicedOrder
 from forecourt.session import shuffle_tasks
@@ -43,17 +44,18 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def rotating_weights(weights: Sequence[float]) -> Column:
     """These weights, dealt in turn, over and over, to the sources in order of their names, with null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    return F.lit([float(weight) for weight in weights])[(rank - 1) % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_no") % len(weights)]
 
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
     """A mix of documents by their ``source``, whose size is ``total_share`` times that of all documents.
 
-    ``weight`` is an expression over one row per source, with its ``source`` and ``source_size``: for instance
-    :func:`named_weights`, or ``F.pow("source_size", 0.7)``. No source is given more than ``max_epochs`` times its size.
-    What it cannot take goes to the others by weight. ``size`` and ``quality`` are expressions over a document's row.
+    ``weight`` is an expression over one row per source, with its ``source``, its ``source_size`` and, counted from 0 in
+    order of the names, its ``source_no``: for instance :func:`named_weights`, or ``F.pow("source_size", 0.7)``. A null,
+    NaN or negative weight is 0. No source is given more than ``max_epochs`` times its size. What it cannot take goes to
+    the others by weight. ``size`` and ``quality`` are expressions over a document's row. No task works through all
+    sources, so they may be as many as the hosts of a crawl.
 
     Null is a source of its own. A null size is 0, and a document of size 0 is never taken. Repeated rows each count,
     but draw the same key and so are taken together. Keys depend on the seed, id and text alone, so reruns agree.
@@ -85,40 +87,51 @@ class Mixture:
 
     def _draw(self) -> list[Column]:
         exponential = -F.log1p(-keyed_uniform(self.seed, F.col("doc_id").cast("bigint"), or_empty("text")))
-        quality = F.greatest(F.nanvl(self.quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+        quality = _at_least(self.quality, _LEAST_QUALITY)
         size = F.greatest(self.size.cast("bigint"), F.lit(0))
         return [F.col("source"), size.alias("size"), (exponential / quality).alias("key")]
 
     def _plan(self, drawn: DataFrame) -> DataFrame:
         """One row per source, with its ``target``, its complete ``epochs``, and the ``cuts`` that select the rest."""
-        targets = self._targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))
         no_cuts = "cast(array() AS array<struct<last_key: double, largest: bigint>>) AS cuts"
-        plan = targets.selectExpr("*", "target - epochs * source_size AS rest", no_cuts)
         with Workspace() as work:
+            targets = self._targets(work.store(self._sources(drawn)))
+            plan = targets.selectExpr("*", "target - epochs * source_size AS rest", no_cuts)
             equal_keys = drawn.where("size > 0").groupBy("source", "key")
             draws = work.store(equal_keys.agg(F.max("size").alias("size"), F.sum("size").alias("amount")))
             for must_fit in _MUST_FIT:
                 plan = _take_run(work.store(plan), draws, must_fit)
             return store(plan)
 
+    def _sources(self, drawn: DataFrame) -> DataFrame:
+        """One row per source, with its ``source_size``, its ``weight`` and the ``cap`` on its target."""
+        sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
+        numbered = with_row_numbers(sizes, [], [F.col("source").asc_nulls_last()], "source_no")
+        cap = F.col("source_size") * self.max_epochs
+        return numbered.withColumns({"weight": _at_least(self.weight, 0.0), "cap": cap})
+
     def _targets(self, sources: DataFrame) -> DataFrame:
         """Fill the sources like vessels: each gets ``level * weight``, or its cap if that is less.
 
-        Sources fill up in order of cap per weight. Supposing that just the first few are full can only underestimate
-        the level, so the highest of those estimates is the true one. These windows see one row per source.
+        Each pass shares what the full sources leave among the others, which raises the level and may fill some more.
+        That is Newton's method on a concave function made of straight pieces, so it is exact after a few passes.
         """
-        weight = F.greatest(self.weight.cast("double"), F.lit(0.0))
-        weighted = sources.withColumns({"weight": weight, "cap": F.col("source_size") * self.max_epochs})
-        filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-        everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        held = F.coalesce(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-        level = F.try_divide(F.sum("source_size").over(everything) * self.total_share - held, open_weight)
-        return (
-            weighted.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-            .withColumn("target", F.least(F.max("level").over(everything) * F.col("weight"), "cap"))
-            .selectExpr("source", "source_size", "target", "floor(target / greatest(source_size, 1)) AS epochs")
-        )
+        level, open_before = 0.0, None
+        while True:
+            is_open = F.col("weight") * level < F.col("cap")
+            left = F.sum("source_size") * self.total_share - F.sum(F.when(is_open, 0).otherwise(F.col("cap")))
+            next_level = F.try_divide(left, F.sum(F.when(is_open, F.col("weight"))))
+            still_open, level = sources.agg(F.count_if(is_open), F.greatest(next_level, F.lit(level))).first()
+            if still_open == open_before:
+                break
+            open_before = still_open
+        filled = sources.select("source", "source_size", F.least(F.col("weight") * level, "cap").alias("target"))
+        return filled.withColumn("epochs", F.expr("floor(target / greatest(source_size, 1))"))
+
+
+def _at_least(weight: Column, least: float) -> Column:
+    """The weight, or ``least`` if it is smaller, null or NaN."""
+    return F.greatest(F.nanvl(weight.cast("double"), F.lit(least)), F.lit(least))
 
 
 def _take_run(plan: DataFrame, draws: DataFrame, must_fit: float) -> DataFrame:
