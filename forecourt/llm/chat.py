@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName, let
 from forecourt.llm.documents import or_empty
+from forecourt.llm.numbering import with_row_numbers
+from forecourt.llm.workspace import store
+from forecourt.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _LINE_FEED_IN_ROLE = "<|newline|>"
+_CHUNK = ["conv_id", "chunk"]
+_SECTION = [*_CHUNK, "section"]
 
 # The fields that a part may have. Which of them count depends on its type, and any may be left out.
 PART_FIELDS = {
@@ -104,8 +109,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of structs of :data:`PART_FIELDS`.
 
-    The result has one row per ``conv_id`` and ``chunk``. A chunk is a range of ``chunk_turns`` turn numbers, so a usual
-    conversation is one row, and even an endless one is spread over many tasks. Its chunks in order are the whole of it.
+    The result has one row per ``conv_id``, ``chunk`` and ``section``. A chunk is a range of ``chunk_turns`` turn
+    numbers. It is one section, unless repeated or missing numbers give it more turns than that. So a usual conversation
+    is one row, no row has over ``chunk_turns`` turns, and even an endless conversation is spread over many tasks. Its
+    rows in order, with the null chunk last, are the whole of it.
 
     * ``n_turns`` and the formatted ``text``.
     * ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of each text part of ``loss_role``.
@@ -131,13 +138,14 @@ def format_conversations(
         or_empty("role").alias("role"),
         F.concat(F.array(_written(header)), content, F.array(_written(F.lit(TURN_END)))).alias("segments"),
     )
-    chunk = Window.partitionBy("conv_id", "chunk")
-    turn_no = F.row_number().over(chunk.orderBy(F.col("turn").asc_nulls_last(), "role", "segments"))
-    segments = flattened.withColumns({"turn_no": turn_no, "last": F.size("segments") - 1}).select(
-        "conv_id", "chunk", "turn_no", "role", "last", F.posexplode("segments").alias("place", "segment")
+    order, section = [F.col("turn").asc_nulls_last(), "role", "segments"], Window.partitionBy(*_SECTION)
+    turn_no = F.row_number().over(section.orderBy(*order))
+    numbered = _in_sections(flattened, order, chunk_turns).withColumn("turn_no", turn_no)
+    segments = numbered.withColumn("last", F.size("segments") - 1).select(
+        *_SECTION, "turn_no", "role", "last", F.posexplode("segments").alias("place", "segment")
     )
     length = F.length("segment.text")
-    placed = segments.withColumn("end", F.sum(length).over(chunk.orderBy("turn_no", "place")))
+    placed = segments.withColumn("end", F.sum(length).over(section.orderBy("turn_no", "place")))
     placed = placed.withColumn("start", F.col("end") - length)
 
     def in_order(value: Column, wanted: Column) -> Column:
@@ -145,7 +153,7 @@ def format_conversations(
 
     attachment = F.col("segment.attachment")
     is_learned = (F.col("role") == loss_role) & F.expr("place > 0 AND place < last") & attachment.isNull()
-    return placed.groupBy("conv_id", "chunk").agg(
+    return placed.groupBy(*_SECTION).agg(
         F.max("turn_no").cast("bigint").alias("n_turns"),
         F.array_join(in_order(F.col("segment.text"), length > 0), "").alias("text"),
         in_order(F.struct("start", "end"), is_learned & (length > 0)).alias("loss_spans"),
@@ -180,6 +188,14 @@ def text_under(text: ColumnOrName, spans: ColumnOrName) -> Column:
     return unescape(let(F.encode(text, "UTF-32"), cut))
 
 
+def _in_sections(turns: DataFrame, order: list[ColumnOrName], most_turns: int) -> DataFrame:
+    """Add each turn's ``section``. Only the turns of crowded chunks have to be sorted and counted for that."""
+    crowded = store(turns.groupBy(*_CHUNK).count().where(F.col("count") > most_turns).drop("count"))
+    counted = with_row_numbers(lookup(turns, crowded, _CHUNK, "left_semi"), _CHUNK, order, "place")
+    cut = counted.withColumn("section", F.floor(F.col("place") / most_turns)).drop("place")
+    return lookup(turns, crowded, _CHUNK, "left_anti").withColumn("section", F.lit(0)).unionByName(cut)
+
+
 def _written(text: Column) -> Column:
     no_attachment = F.lit(None).cast("struct<type: string, uri: string, tokens: bigint>")
     return F.struct(text.alias("text"), no_attachment.alias("attachment"))
