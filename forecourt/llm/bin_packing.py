@@ -34,12 +34,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of these items can get under.
+    """A number of bins that no packing of these items can get under."""
+    return fewest_bins_by_counts(*np.unique(lengths, return_counts=True), capacity)
+
+
+def fewest_bins_by_counts(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """:func:`fewest_bins` for so many items of each size, in ascending order of size.
 
     A dual-feasible function maps lengths such that whatever fits into a bin still does. So the mapped lengths, summed
     and divided by the mapped capacity, are a bound too, and often a higher one than the lengths themselves give.
     """
-    sizes, counts = np.unique(lengths, return_counts=True)
     return max(-(-int(mapped @ counts) // whole) for mapped, whole in dual_feasible_images(sizes, capacity))
 
 

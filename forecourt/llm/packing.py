@@ -7,19 +7,28 @@ again. A new packing replaces the old one only if it is no worse.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.bin_packing import best_fit_decreasing, fewest_bins
+from forecourt.llm.bin_packing import best_fit_decreasing, fewest_bins, fewest_bins_by_counts
 from forecourt.llm.tokenizing import token_pieces
 from forecourt.llm.workspace import Workspace, store
 
 _PLACE_SCHEMA = "item bigint, length bigint, sequence_id bigint, offset bigint, open boolean, gap bigint"
 
 
+class Certificate(NamedTuple):
+    """A packing's number of ``sequences``, a ``lower_bound`` on that of any packing, and its tokens of ``padding``."""
+
+    sequences: int
+    lower_bound: int
+    padding: int
+
+
 @dataclass(frozen=True)
 class Packer:
     """Packs into sequences of at most ``capacity`` tokens, with up to so many ``exchanges`` between partitions.
@@ -52,6 +61,18 @@ class Packer:
             row = row.withField(name, F.col(name))
         return items.join(self._places(items), "item").select(row.alias("row")).select("row.*")
 
+    def certify(self, packed: DataFrame) -> Certificate:
+        """Hold a whole result of :meth:`pack` against the lower bound of all its pieces. No pieces give zeros.
+
+        Partitions without a gap can still add up to more than the optimum. This bound holds for any way of dealing the
+        pieces, and needs only their number for each length: at most ``capacity`` rows.
+        """
+        histogram = packed.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0)).collect()
+        lengths, pieces, openers = np.array(sorted(histogram), np.int64).reshape(-1, 3).T
+        sequences = int(openers.sum())
+        padding = sequences * self.capacity - int(lengths @ pieces)
+        return Certificate(sequences, fewest_bins_by_counts(lengths, pieces, self.capacity), padding)
+
     def _places(self, items: DataFrame) -> DataFrame:
         with Workspace() as work:
             # At the start every piece is a sequence of its own.

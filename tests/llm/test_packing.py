@@ -101,6 +101,16 @@ def test_repeated_rows_are_each_packed_and_the_result_certified(spark, tokenizer
     assert [len(ids) for ids in sequences] == [4] * 4 and sum(ids.count(7) for ids in sequences) == 5
 
 
+def test_the_certificate_bounds_all_partitions_together(spark):
+    pieces = frame(spark, [(34,)] * 60, "length bigint")
+    together, apart = Packer(100), Packer(100, partition_pieces=3, exchanges=0)
+    assert together.certify(together.pack(pieces)) == (30, 30, 960)
+    scattered = apart.pack(pieces)
+    certificate = apart.certify(scattered)
+    assert certificate.sequences == count_sequences(scattered.collect(), 100) > certificate.lower_bound == 30
+    assert apart.certify(scattered.where("false")) == (0, 0, 0)
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(Exception, match="does not fit"):
