@@ -117,9 +117,19 @@ class SecretLedger:
             wanted = blobs.select("blob", "holder", unseen.alias("rules")).where("size(rules) > 0")
             due, pairs = work.store_and_measure(wanted, F.sum(F.size("rules")))
             if pairs:
-                self._commit(self._search(held.join(due, ["blob", "holder"])))
+                self._commit(self._search(held.join(due, ["blob", "holder"])), after=self._runs())
         return pairs
 
+    def compact(self) -> None:
+        """Merge all runs into one with a single entry per blob, so that reading does not slow down with every update.
+
+        Nothing is forgotten, not even the versions of rules that are no longer in use. The earlier runs' files stay for
+        readers that are under way.
+        """
+        if len(self._runs()) > 1:
+            merged = (F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("rules", "findings"))
+            self._commit(self._entries().groupBy("blob").agg(*merged), after=[])
+
     def _search(self, due: DataFrame) -> DataFrame:
         rules = {rule.version: rule for rule in self.rules}
 
@@ -144,7 +154,7 @@ class SecretLedger:
         paths = [literal(f"{self.folder}/runs/{run}") for run in self._runs()]
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, _LEDGER_SCHEMA)
 
-    def _commit(self, entries: DataFrame) -> None:
+    def _commit(self, entries: DataFrame, after: list[str]) -> None:
         run = uuid.uuid4().hex
         entries.write.parquet(f"{self.folder}/runs/{run}")
-        self._journal.append(runs=[*self._runs(), run])
+        self._journal.append(runs=[*after, run])
