@@ -21,8 +21,7 @@ from forecourt.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _LINE_FEED_IN_ROLE = "<|newline|>"
-_CHUNK = ["conv_id", "chunk"]
-_SECTION = [*_CHUNK, "section"]
+_CHUNK = ["conv_id", "chunk", "n_chunks"]
 
 # The fields that a part may have. Which of them count depends on its type, and any may be left out.
 PART_FIELDS = {
@@ -109,10 +108,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of structs of :data:`PART_FIELDS`.
 
-    The result has one row per ``conv_id``, ``chunk`` and ``section``. A chunk is a range of ``chunk_turns`` turn
-    numbers. It is one section, unless repeated or missing numbers give it more turns than that. So a usual conversation
-    is one row, no row has over ``chunk_turns`` turns, and even an endless conversation is spread over many tasks. Its
-    rows in order, with the null chunk last, are the whole of it.
+    The result has one row per ``conv_id`` and ``chunk``. A conversation of up to ``chunk_turns`` turns is one row. A
+    longer one is cut into ``n_chunks`` rows of so many turns, numbered from 0, which in order are the whole of it. So
+    even an endless one is spread over many tasks, whatever its turn numbers are.
 
     * ``n_turns`` and the formatted ``text``.
     * ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of each text part of ``loss_role``.
@@ -122,30 +120,28 @@ def format_conversations(
     Every row is a turn, repeated or not. Turns without a number come last, and ties go by role and content. A null
     role, text or list of parts is empty. Rows without a ``conv_id`` make one conversation. Other columns are ignored.
     """
+    if chunk_turns < 1:
+        raise ValueError(f"A chunk holds at least one turn, got {chunk_turns}")
     given = turns.schema["parts"].dataType.elementType.fieldNames()
 
     def visit(part: Column) -> Column:
         fields = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
         return visitor.visit({name: value.cast(PART_FIELDS[name]) for name, value in fields.items()})
 
-    turn = F.col("turn").cast("bigint")
     header = F.concat(F.lit(TURN_START), F.replace(escape("role"), F.lit("\n"), F.lit(_LINE_FEED_IN_ROLE)), F.lit("\n"))
     content = F.coalesce(F.transform("parts", visit), F.array())
     flattened = turns.select(
         "conv_id",
-        F.floor(turn / chunk_turns).alias("chunk"),
-        turn.alias("turn"),
+        F.col("turn").cast("bigint").alias("turn"),
         or_empty("role").alias("role"),
         F.concat(F.array(_written(header)), content, F.array(_written(F.lit(TURN_END)))).alias("segments"),
     )
-    order, section = [F.col("turn").asc_nulls_last(), "role", "segments"], Window.partitionBy(*_SECTION)
-    turn_no = F.row_number().over(section.orderBy(*order))
-    numbered = _in_sections(flattened, order, chunk_turns).withColumn("turn_no", turn_no)
-    segments = numbered.withColumn("last", F.size("segments") - 1).select(
-        *_SECTION, "turn_no", "role", "last", F.posexplode("segments").alias("place", "segment")
-    )
+    order, chunk = [F.col("turn").asc_nulls_last(), "role", "segments"], Window.partitionBy(*_CHUNK)
+    places = {"turn_no": F.row_number().over(chunk.orderBy(*order)), "last": F.size("segments") - 1}
+    numbered = _in_chunks(flattened, order, chunk_turns).withColumns(places)
+    segments = numbered.select(*_CHUNK, *places, "role", F.posexplode("segments").alias("place", "segment"))
     length = F.length("segment.text")
-    placed = segments.withColumn("end", F.sum(length).over(section.orderBy("turn_no", "place")))
+    placed = segments.withColumn("end", F.sum(length).over(chunk.orderBy("turn_no", "place")))
     placed = placed.withColumn("start", F.col("end") - length)
 
     def in_order(value: Column, wanted: Column) -> Column:
@@ -153,7 +149,7 @@ def format_conversations(
 
     attachment = F.col("segment.attachment")
     is_learned = (F.col("role") == loss_role) & F.expr("place > 0 AND place < last") & attachment.isNull()
-    return placed.groupBy(*_SECTION).agg(
+    return placed.groupBy(*_CHUNK).agg(
         F.max("turn_no").cast("bigint").alias("n_turns"),
         F.array_join(in_order(F.col("segment.text"), length > 0), "").alias("text"),
         in_order(F.struct("start", "end"), is_learned & (length > 0)).alias("loss_spans"),
@@ -188,12 +184,13 @@ def text_under(text: ColumnOrName, spans: ColumnOrName) -> Column:
     return unescape(let(F.encode(text, "UTF-32"), cut))
 
 
-def _in_sections(turns: DataFrame, order: list[ColumnOrName], most_turns: int) -> DataFrame:
-    """Add each turn's ``section``. Only the turns of crowded chunks have to be sorted and counted for that."""
-    crowded = store(turns.groupBy(*_CHUNK).count().where(F.col("count") > most_turns).drop("count"))
-    counted = with_row_numbers(lookup(turns, crowded, _CHUNK, "left_semi"), _CHUNK, order, "place")
-    cut = counted.withColumn("section", F.floor(F.col("place") / most_turns)).drop("place")
-    return lookup(turns, crowded, _CHUNK, "left_anti").withColumn("section", F.lit(0)).unionByName(cut)
+def _in_chunks(turns: DataFrame, order: list[ColumnOrName], chunk_turns: int) -> DataFrame:
+    """Add each turn's ``chunk`` and ``n_chunks``. Only long conversations have to be sorted and counted for that."""
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / chunk_turns).alias("n_chunks"))
+    long = store(sizes.where("n_chunks > 1"))
+    whole = lookup(turns, long, ["conv_id"], "left_anti").withColumns({"chunk": F.lit(0), "n_chunks": F.lit(1)})
+    counted = with_row_numbers(lookup(turns, long, ["conv_id"], "inner"), ["conv_id"], order, "place")
+    return whole.unionByName(counted.withColumn("chunk", F.floor(F.col("place") / chunk_turns)).drop("place"))
 
 
 def _written(text: Column) -> Column:

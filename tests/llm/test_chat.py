@@ -19,7 +19,7 @@ def plain(spark, rows, **options):
 
 def read_back(formatted):
     extra = {"turns": parse_turns("text"), "learned": text_under("text", "loss_spans")}
-    return formatted.withColumns(extra).orderBy("conv_id", F.col("chunk").asc_nulls_last(), "section").collect()
+    return formatted.withColumns(extra).orderBy("conv_id", "chunk").collect()
 
 
 def test_turns_are_marked_and_only_answers_are_learned(spark):
@@ -95,12 +95,17 @@ def test_an_endless_conversation_is_cut_into_chunks_that_add_up(spark):
     assert "".join(chunk.text for chunk in chunks) == whole.text
 
 
-def test_masses_of_tied_repeated_or_unnumbered_turns_are_cut_into_sections_that_add_up(spark, configure):
+def test_masses_of_tied_repeated_or_unnumbered_turns_are_cut_into_chunks_too(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, 3, "assistant", f"tied {number}") for number in range(30)] + [(None, 2, "user", "again")] * 20
     rows += [(None, None, "assistant", f"lost {number}") for number in range(17)] + [(None, 16, "user", "alone")]
-    chunks, sections = plain(spark, rows), plain(spark, rows, chunk_turns=16)
-    expected = [(0, 0, 16), (0, 1, 16), (0, 2, 16), (0, 3, 2), (1, 0, 1), (None, 0, 16), (None, 1, 1)]
-    assert [(row.chunk, row.section, row.n_turns) for row in sections] == expected
+    (whole,), chunks = plain(spark, rows), plain(spark, rows, chunk_turns=16)
+    expected = [(0, 5, 16), (1, 5, 16), (2, 5, 16), (3, 5, 16), (4, 5, 4)]
+    assert [(row.chunk, row.n_chunks, row.n_turns) for row in chunks] == expected
     for column in ("text", "learned"):
-        assert "".join(row[column] for row in sections) == "".join(row[column] for row in chunks)
+        assert "".join(row[column] for row in chunks) == whole[column]
+
+
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    (chat,) = plain(spark, [(1, None, "user", "c"), (1, 10**15, "assistant", "b"), (1, -5, "user", "a")], chunk_turns=3)
+    assert (chat.chunk, chat.n_chunks, [turn.text for turn in chat.turns]) == (0, 1, ["a", "b", "c"])
