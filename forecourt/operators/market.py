@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import FUEL
 from forecourt.functions.dates import DAY_MICROS, run_date
-from forecourt.functions.expressions import first_match
+from forecourt.functions.expressions import as_double, first_match
 from forecourt.operators.cleaning import age
 from forecourt.operators.joins import lookup
 from forecourt.operators.names import standardize, standardize_make_and_model
-from forecourt.operators.quantiles import exact_quantiles
+from forecourt.operators.quantiles import exact_quantiles, quantile, ranked_values
 from forecourt.operators.versions import of_newest, sales
 from forecourt.rules import Rules
 
@@ -100,13 +100,14 @@ def days_on_market(curated: DataFrame, removals: DataFrame) -> DataFrame:
         .groupBy("listing_id", "car_make")
         .agg(F.min(F.unix_micros("removed_at") - F.unix_micros("started_at")).alias("wait"))
     )
-    sold = exact_quantiles(waits, ["car_make"], "wait", median=0.5)
-    return lookup(adverts.groupBy("car_make").agg(F.count("*").alias("listings")), sold, ["car_make"]).select(
-        "car_make",
-        "listings",
-        F.zeroifnull("value_count").alias("sold_listings"),
-        (F.col("value_mean") / DAY_MICROS).alias("avg_days"),
-        (F.col("median") / DAY_MICROS).alias("median_days"),
+    # Every advert also comes once without a wait, so the pass that ranks the waits counts the adverts too.
+    ranked = ranked_values(waits.unionByName(adverts, allowMissingColumns=True), ["car_make"], "wait")
+    sold = F.max("rank_count")
+    return ranked.groupBy("car_make").agg(
+        F.sum(F.when(F.isnull("wait"), F.col("count"))).alias("listings"),
+        F.zeroifnull(sold).alias("sold_listings"),
+        (F.sum(as_double("wait") * F.col("count")) / sold / DAY_MICROS).alias("avg_days"),
+        (quantile("wait", 0.5) / DAY_MICROS).alias("median_days"),
     )
 
 
