@@ -89,7 +89,8 @@ def drop_near_duplicates(
     texts, matcher = keyed_texts(docs), _Matcher(shingle_words, threshold)
     with Workspace() as work:
         sets = work.store(_describe(texts, matcher))
-        dropped = store(sets.join(_roots(texts, sets, matcher, block_shingles), "doc", "left_semi").select(*KEY))
+        roots = _roots(texts, sets, matcher, block_shingles)
+        dropped = store(sets.join(roots, "doc", "left_semi").select(*KEY).distinct())
     among_repeats = Window.partitionBy(*KEY).orderBy(F.to_json(F.col("row").withField("text", F.lit(""))))
     unrepeated = keyed_rows(docs).withColumn("n", F.row_number().over(among_repeats)).where("n = 1")
     return unrepeated.join(dropped, KEY, "left_anti").select("row.*")

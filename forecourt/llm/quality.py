@@ -120,7 +120,7 @@ class QualityFilter:
         """The rows of ``docs`` that :meth:`assess` marks as kept."""
         with Workspace() as work:
             judged = self._judge(work.store(text_statistics(docs)), model)
-            rejected = store(judged.where("NOT kept").select(*KEY))
+            rejected = store(judged.where("NOT kept").select(*KEY).distinct())
         return keyed_rows(docs).join(rejected, KEY, "left_anti").select("row.*")
 
     def _votes(self) -> list[Column]:
