@@ -9,8 +9,9 @@ at lengths that grow by a quarter. Equal texts have equal fingerprints, and two
 their texts share at the start and the end. That finds texts that were cut, continued or edited in one region. For
 scattered edits see :mod:`forecourt.llm.jaccard`. The hashes are not meant to withstand an adversary.
 
-All functions here are column expressions, so ids, repeated rows and other columns play no part. Places and lengths
-count code points from 0. A null text counts as an empty one.
+All functions here work within a row, so ids, repeated rows and other columns play no part. To compare places in
+different rows see :mod:`forecourt.llm.span_probes`. Places and lengths count code points from 0. A null text counts as
+an empty one.
 """
 
 from bisect import bisect_left
@@ -19,7 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import ColumnOrName
@@ -32,6 +33,8 @@ _MODULI = np.array(_PRIMES)[:, None]
 # The lengths of the prefixes and suffixes that a fingerprint keeps.
 _RUNGS = np.array([*accumulate(range(96), lambda length, _: length + max(length // 4, 1), initial=1)])
 _RUNG_DIGITS = 8
+_COMPARISON_TYPE = pa.struct({"fingerprint": pa.string(), "likeness": pa.float64(), "common_prefix": pa.int64()})
+_COMPARISONS_SCHEMA = "array<struct<fingerprint: string, likeness: double, common_prefix: bigint>>"
 
 
 class Powers:
@@ -89,6 +92,28 @@ class PrefixHashes:
         return high << 31 | low
 
 
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Add the ``fingerprint`` of each row's ``text``, and hold that text against those in the columns ``versions``.
+
+    A column ``draft`` gives ``draft_fingerprint``, the :func:`likeness` of the two fingerprints as ``near_draft``, and
+    the exact length of the texts' common start as ``draft_common_prefix``. These replace any columns of their names.
+    Each text is hashed once for all of that.
+    """
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        powers = Powers()
+        rows = ([PrefixHashes(text.as_py(), powers) for text in texts] for texts in zip(*columns))
+        return pa.array(map(_against_first, rows), pa.list_(_COMPARISON_TYPE))
+
+    compared = F.arrow_udf(compare, _COMPARISONS_SCHEMA)(*map(or_empty, ("text", *versions)))
+    added = {"fingerprint": compared[0]["fingerprint"]}
+    for place, name in enumerate(versions, start=1):
+        added[f"{name}_fingerprint"] = compared[place]["fingerprint"]
+        added[f"near_{name}"] = compared[place]["likeness"]
+        added[f"{name}_common_prefix"] = compared[place]["common_prefix"]
+    return docs.withColumns(added)
+
+
 def fingerprint(text: ColumnOrName) -> Column:
     """The text's fingerprint, a string that grows with the logarithm of its length."""
 
@@ -134,6 +159,13 @@ def _answer(method: Callable, answer_type: pa.DataType, schema: str) -> Callable
     return F.arrow_udf(compute, schema)
 
 
+def _against_first(texts: list[PrefixHashes]) -> list[tuple[str, float, int]]:
+    """Each text's fingerprint, and its likeness to and common start with the first."""
+    (first, own), *others = ((text, text.fingerprint()) for text in texts)
+    compared = [(printed, _likeness(own, printed), first.common_extension(0, other, 0)) for other, printed in others]
+    return [(own, 1.0, first.length), *compared]
+
+
 def _likeness(first: str | None, second: str | None) -> float | None:
     if first is None or second is None:
         return None

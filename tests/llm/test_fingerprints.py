@@ -5,8 +5,16 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.fingerprints import Powers, PrefixHashes, common_extensions, fingerprint, likeness, spans_equal
-from tests.compare import as_tuples
+from forecourt.llm.fingerprints import (
+    Powers,
+    PrefixHashes,
+    common_extensions,
+    compare_versions,
+    fingerprint,
+    likeness,
+    spans_equal,
+)
+from tests.compare import as_tuples, assert_same_rows
 from tests.llm.corpora import awkward, frame, prose
 
 TEXTS = st.text("ab\x00😀", max_size=40)
@@ -44,6 +52,17 @@ def test_likeness_is_the_share_of_the_common_start_and_end(spark):
     assert [value == 1 for value in measured] == [True, False, False, False, False, False, True]
 
 
+def test_versions_are_compared_as_by_their_own_fingerprints(spark):
+    rows = [(1, "the quick fox", "the quick fix"), (2, None, ""), (3, "😀", None), (None, "same", "same")] * 2
+    pairs = frame(spark, rows, PAIRS).withColumnRenamed("hub", "near_other")
+    compared = compare_versions(pairs, "other")
+    assert compared.columns == [*pairs.columns, "fingerprint", "other_fingerprint", "other_common_prefix"]
+    prints = fingerprint("text"), fingerprint("other")
+    expected = as_tuples(pairs.select("pair", *prints, likeness(*prints)))
+    assert_same_rows(compared.select("pair", "fingerprint", "other_fingerprint", "near_other"), expected)
+    assert_same_rows(compared.select("pair", "other_common_prefix"), [(1, 11), (2, 0), (3, 0), (None, 4)] * 2)
+
+
 def test_probes_are_answered_per_row(spark):
     probes = [[4, 2], [0, 0], [99, 0], [-1, 0], [None, 0], None]
     rows = [(1, "the quick fox", "a quick fix", probes), (2, None, "x", None)]
@@ -56,3 +75,4 @@ def test_probes_are_answered_per_row(spark):
 
 def test_no_rows_give_no_fingerprints(spark):
     assert frame(spark, []).select(fingerprint("text")).collect() == []
+    assert compare_versions(frame(spark, [])).collect() == []
