@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.chat import format_conversations, parse_turns, text_parts, text_under
 from forecourt.llm.documents import read_documents, words_of
 from forecourt.llm.jaccard import jaccard_components
 from forecourt.llm.lines import keep_bitmaps, line_losses
@@ -155,3 +156,41 @@ FROM judged GROUP BY doc_id
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mixture takes from each document."""
     return standard_mixture().allot(read_documents(spark, data_dir))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what is read back from the output.
+
+    Per conversation: ``n_turns`` and ``turns_sha256`` of the roles and texts, each ended by a line feed; ``loss_chars``
+    and ``loss_sha256`` of the text under the loss mask; and ``formatted_chars``. Held against the same digests of the
+    input, they prove that the template lost and forged nothing.
+    """
+    formatted = format_conversations(turns.withColumn("parts", text_parts("text")))
+    read = F.struct(
+        "chunk",
+        parse_turns("text").alias("turns"),
+        text_under("text", "loss_spans").alias("loss"),
+        F.length("text").cast("bigint").alias("chars"),
+    )
+    # A conversation of one chunk is digested where it lies. Only the chunks of longer ones travel with their text.
+    is_whole, chunk = F.col("n_chunks") == 1, F.col("read")
+    early = formatted.select("conv_id", "n_chunks", F.explode(F.array(read)).alias("read")).select(
+        "conv_id", F.when(is_whole, _digests(F.array(chunk))).alias("digests"), F.when(~is_whole, chunk).alias("read")
+    )
+    gathered = early.groupBy("conv_id").agg(
+        F.any_value("digests").alias("digests"), F.sort_array(F.collect_list("read")).alias("chunks")
+    )
+    return gathered.select("conv_id", F.inline(F.array(F.coalesce("digests", _digests(F.col("chunks"))))))
+
+
+def _digests(chunks: Column) -> Column:
+    """The counts and digests of a conversation, from what was read back from each of its chunks in order."""
+    turns, loss = F.flatten(chunks["turns"]), F.array_join(chunks["loss"], "")
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return F.struct(
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.aggregate(chunks["chars"], F.lit(0).cast("bigint"), lambda total, n: total + n).alias("formatted_chars"),
+    )
