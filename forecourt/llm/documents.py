@@ -60,6 +60,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The own columns of :func:`keyed_rows` with this ``text``, and with ``n_chars`` recounted if it is there."""
+    own = rows.schema["row"].dataType
+    edited = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    if "n_chars" in own.names:
+        return edited.withColumn("n_chars", F.length("text").cast(own["n_chars"].dataType))
+    return edited
+
+
 def once_each(texts: DataFrame) -> DataFrame:
     """Keyed texts without repeated rows. Each task thins out its own, and a join on the key reuses the shuffle."""
     return texts.dropDuplicates(KEY)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import in_chunks, run_starts
-from forecourt.llm.documents import KEY, KEY_SCHEMA, WORD, keyed_rows, keyed_texts, or_empty
+from forecourt.llm.documents import KEY, KEY_SCHEMA, WORD, keyed_rows, keyed_texts, or_empty, with_new_text
 from forecourt.llm.workspace import Workspace, store
 
 _HASH = ["high", "low"]
@@ -50,10 +50,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text that loses no line is unchanged, so null stays null. One that loses all becomes empty.
     """
-    row = F.col("row").withField("text", F.col("kept.text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("kept.text").cast(docs.schema["n_chars"].dataType))
-    return _with_kept_lines(docs, bitmaps).select(row.alias("row")).select("row.*")
+    return with_new_text(_with_kept_lines(docs, bitmaps), F.col("kept.text"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, keep_wordless: bool = True) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
 from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each, with_bodies
+from forecourt.llm.editing import without_spans
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.words import Words, gram_hashes
 from forecourt.llm.workspace import Workspace, store
@@ -54,14 +55,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     input, not on what is left. A null text gives an empty one.
     """
     texts = keyed_texts(docs)
-    with Workspace() as work:
-        repeats = _maximal_repeats(work, texts, _Seeding(min_words, min(anchor_words, min_words)))
-        spans = store(repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = _spans_per_document(texts, min_words, anchor_words)
     schema = f"doc bigint, n_words bigint, n_removed bigint, spans {arrays.SPANS_TYPE}, text binary"
     cut = texts.join(spans, KEY, "left").mapInArrow(_cut_words, schema)
     return cut.select(doc_id_of(), "n_words", "n_removed", "spans", F.col("text").cast("string"))
 
 
+def drop_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
+    """All rows and columns of ``docs``, with the ``text`` that :func:`remove_repeats` leaves, but null staying null."""
+    return without_spans(docs, _spans_per_document(keyed_texts(docs), min_words, anchor_words), _bytes_of_spans)
+
+
 @dataclass(frozen=True)
 class _Seeding:
     """What tasks do with a batch of texts, for windows of ``window`` and anchors of ``anchor`` words."""
@@ -175,6 +179,12 @@ class _ExtendedSeeds:
         self.end = self.place + count_equal(range(seeding.window), room_after)
 
 
+def _spans_per_document(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    with Workspace() as work:
+        repeats = _maximal_repeats(work, texts, _Seeding(min_words, min(anchor_words, min_words)))
+        return store(repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+
+
 def _maximal_repeats(work: Workspace, texts: DataFrame, seeding: _Seeding) -> DataFrame:
     anchors = work.store(shared_keys(texts, seeding.anchors, _ANCHOR_SCHEMA))
     seeds = _with_first_occurrence(work, anchors, ["key"], ["word", "from_byte", "to_byte"])
@@ -223,13 +233,22 @@ def _fuse_along_diagonals(matches: DataFrame) -> DataFrame:
     return numbered.groupBy(*diagonal, "repeat").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
+def _bytes_of_words(words: Words, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where spans of words lie in the buffer, with the white space after them."""
+    word_starts = np.append(words.starts, len(words.data))
+    to_byte = np.minimum(word_starts[words.offsets[row] + end], words.byte_offsets[row + 1])
+    return word_starts[words.offsets[row] + start], to_byte
+
+
+def _bytes_of_spans(texts: pa.Array, *spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _bytes_of_words(Words(texts), *spans)
+
+
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.in_chunks(batches):
         words = Words(chunk["text"])
         row, start, end = arrays.merge_spans(*arrays.read_spans(chunk["spans"]))
-        word_starts = np.append(words.starts, len(words.data))
-        from_byte = word_starts[words.offsets[row] + start]
-        to_byte = np.minimum(word_starts[words.offsets[row] + end], words.byte_offsets[row + 1])
+        from_byte, to_byte = _bytes_of_words(words, row, start, end)
         yield pa.record_batch(
             {
                 "doc": chunk["doc"],

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.hashing import digest
 from forecourt.llm import arrays
 from forecourt.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed_texts, once_each, with_bodies
+from forecourt.llm.editing import without_spans
 from forecourt.llm.shared_keys import KeysAndColumns, shared_keys
 from forecourt.llm.suffix_array import common_prefixes, suffix_array
 from forecourt.llm.workspace import Workspace, costly_groups, store
@@ -42,16 +43,21 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
 
     ``shard_bytes`` is the most text that one anchor may bring to a suffix array. It does not affect the result.
     """
-    if min_bytes < 1:
-        raise ValueError(f"A repeat has at least one byte, got {min_bytes}")
-    texts, sizes = keyed_texts(docs), _Sizes(min_bytes, shard_bytes)
-    with Workspace() as work:
-        found = _repeated_spans(work, _shared_stretches(texts, sizes), sizes, sizes.widest_band)
-        spans = store(found.groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    cut = texts.join(spans.select("owner.*", "spans"), KEY, "left").mapInArrow(_cut_bytes, _RESULT_SCHEMA)
+    texts = keyed_texts(docs)
+    spans = _spans_per_document(texts, _Sizes(min_bytes, shard_bytes))
+    cut = texts.join(spans, KEY, "left").mapInArrow(_cut_bytes, _RESULT_SCHEMA)
     return cut.select(doc_id_of(), "n_bytes", "n_removed", "spans", "kept")
 
 
+def drop_repeated_strings(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+    """All rows and columns of ``docs``, without the characters of which :func:`remove_repeated_bytes` takes any byte.
+
+    What is left is therefore valid text. Null stays null.
+    """
+    spans = _spans_per_document(keyed_texts(docs), _Sizes(min_bytes, shard_bytes))
+    return without_spans(docs, spans, _whole_characters)
+
+
 @dataclass(frozen=True)
 class _Sizes:
     """The measures of one search, in bytes."""
@@ -59,6 +65,10 @@ class _Sizes:
     window: int
     shard: int
 
+    def __post_init__(self) -> None:
+        if self.window < 1:
+            raise ValueError(f"A repeat has at least one byte, got {self.window}")
+
     @property
     def anchor(self) -> int:
         """The length of an anchor: long enough to be rare, short enough for many windows to share it."""
@@ -70,6 +80,13 @@ class _Sizes:
         return _SPLIT_WAYS ** int(math.log(self.window - self.anchor + 1, _SPLIT_WAYS))
 
 
+def _spans_per_document(texts: DataFrame, sizes: _Sizes) -> DataFrame:
+    with Workspace() as work:
+        found = _repeated_spans(work, _shared_stretches(texts, sizes), sizes, sizes.widest_band)
+        spans = store(found.groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return spans.select("owner.*", "spans")
+
+
 def _shared_stretches(texts: DataFrame, sizes: _Sizes) -> DataFrame:
     """The stretches whose anchor occurs more than once. Their bytes are fetched only when that is known.
 
@@ -196,6 +213,16 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     )
 
 
+def _whole_characters(texts: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where spans of bytes lie in the buffer, widened to the nearest bytes that do not continue a character."""
+    data, offsets = arrays.byte_buffer(texts)
+    is_edge = np.append(data >> 6 != 0b10, True)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    first = np.searchsorted(edges, offsets[row] + start, side="right") - 1
+    return edges[first], edges[np.searchsorted(edges, offsets[row] + end)]
+
+
 def _cut_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.in_chunks(batches):
         data, offsets = arrays.byte_buffer(chunk["text"])
