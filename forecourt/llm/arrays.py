@@ -15,11 +15,15 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` exceeds ``size`` bytes by one text at most."""
+    """The same rows in batches whose ``text`` exceeds ``size`` bytes by one text at most.
+
+    A Python worker outlives its task, so the memory that Arrow keeps for reuse is handed back after the last batch.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy()
         for start, end in pairwise([*run_starts(offsets_of(lengths)[:-1] // size), len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
