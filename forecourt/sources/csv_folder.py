@@ -11,6 +11,8 @@ from forecourt.scratch import materialize
 from forecourt.sources.byte_order_marks import BYTE_ORDER_MARK, begins_with_mark
 from forecourt.sources.feeds import Feed, describe_header
 
+_BROADCAST_BYTES = 64 << 20
+
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The raw records of CSV files that all have the same header, through Spark's own reader.
@@ -49,20 +51,22 @@ def folder_feed(spark: SparkSession, location: str) -> Feed:
     # Every file gets a row for its header, which need not be the first line that the reader saw.
     openings = splits.where("split_start < 0").select("file_id", "split_start")
     parts = lines.where("line_no IS NOT NULL").drop("place").unionByName(openings, allowMissingColumns=True)
-    return Feed(parts, partial(_number_lines, splits))
+    return Feed(parts, partial(_number_lines, _hashed(splits)))
 
 
 def _describe_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """Each split's ``shift`` from line to record numbers, and its file's header. A split at -1 opens each file."""
+    # Numbers only: to carry a text through an aggregate, each task would sort all of its lines.
     splits = lines.groupBy("file_id", "split_start").agg(
         F.count("line_no").alias("lines"),
         F.min("line_no").alias("first_no"),
         (F.min("place") == F.min(F.when(F.isnotnull("line_no"), F.col("place")))).alias("opens_with_text"),
-        F.min_by("line_text", "line_no").alias("first_line"),
     )
-    splits = splits.unionByName(listed.withColumn("split_start", F.lit(-1)), allowMissingColumns=True)
-    files = splits.groupBy("file_id").agg(
-        F.min_by("first_line", F.when(F.col("lines") > 0, F.col("split_start"))).alias("first_line"),
+    splits = materialize(splits.unionByName(listed.withColumn("split_start", F.lit(-1)), allowMissingColumns=True))
+    firsts = lines.join(_hashed(splits.select(F.col("first_no").alias("line_no"))), "line_no", "semi")
+    with_firsts = splits.unionByName(firsts.select("file_id", "split_start", "line_text"), allowMissingColumns=True)
+    files = with_firsts.groupBy("file_id").agg(
+        F.min_by("line_text", F.when(F.isnotnull("line_text"), F.col("split_start"))).alias("first_line"),
         F.expr("count_if(split_start = 0 AND opens_with_text) > 0").alias("opens_with_text"),
     )
     # A mark belongs to the first line. If nothing else stands there, it is the header all by itself.
@@ -83,6 +87,15 @@ def _number_lines(splits: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(splits: DataFrame) -> DataFrame:
+    """A stored table of splits as the hashed side of a join, which the lines pass without being held or sorted.
+
+    It is broadcast if it measures small. Otherwise each task hashes its own share of it.
+    """
+    (size,) = splits.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return splits.hint("broadcast" if size <= _BROADCAST_BYTES else "shuffle_hash")
+
+
 def _landed_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file that has any bytes. It is an error if there are no files at all."""
     if last_match(spark, location) is not None:

@@ -9,6 +9,23 @@ def executed_plan(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def sort_memory(rows: DataFrame) -> int:
+    """Run the frame, and add up the bytes that its sorts held in all of their tasks."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    nodes, held = [plan], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Sort":
+            held += node.metrics().apply("peakMemory").value()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return held
+
+
 def largest_partition(rows: DataFrame) -> int:
     """The most rows that any one task of the last stage puts out."""
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())

@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import is_unclosed, split_fields, unquote
+from forecourt.scratch import materialize
+from forecourt.sources import csv_folder
 from forecourt.sources.csv_folder import folder_feed, read_export
 from forecourt.sources.feeds import read_records, upload_feed
 from forecourt.sources.literals import local_rows
 from forecourt.sources.tables import read_table
 from tests.builders import HEADER, RECORD, csv_text, frame, land, upload
 from tests.compare import as_tuples, assert_same_rows
-from tests.plans import executed_plan, largest_partition
+from tests.plans import executed_plan, largest_partition, sort_memory
 
 FIELDS = ("Arvo", "Lumen", "2018", "$12,000", "60000 km", "Red", "Petrol", "2")
 NUMBERED = [f"{RECORD}{number}" for number in range(40)]
@@ -121,6 +123,41 @@ def test_a_large_file_is_read_once_by_several_tasks_and_never_sorted(spark, conf
     assert not [node for node in ("FileScan text", "Sort", "hashpartitioning") if node in executed_plan(records)]
 
 
+@pytest.mark.parametrize("too_many_to_broadcast", [False, True])
+def test_no_step_of_reading_a_folder_sorts_more_for_longer_files(
+    spark, configure, monkeypatch, tmp_path, too_many_to_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Even an empty sort takes memory, so either length gets the same tasks: one name, one split, no merged partitions.
+    configure({"spark.sql.files.openCostInBytes": "64m", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if too_many_to_broadcast:
+        monkeypatch.setattr(csv_folder, "_BROADCAST_BYTES", 0)
+
+    def memory_for(count):
+        path, steps = tmp_path / "cars.csv", []
+        path.write_text(csv_text(*[RECORD] * count))
+        monkeypatch.setattr(csv_folder, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+        lines = folder_feed(spark, str(path)).lines()
+        assert lines.count() == count + 1
+        return sum(map(sort_memory, [*steps, lines]))
+
+    assert memory_for(100_000) <= memory_for(100)
+
+
+def test_a_folder_gives_the_same_lines_when_its_splits_are_too_many_to_broadcast(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_folder, "_BROADCAST_BYTES", 0)
+    for name, text in TEXTS.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    lines = folder_feed(spark, str(tmp_path)).lines()
+    named = lines.select(F.substring_index("file_id", "/", -1), "record_no", "line_text", "header_line")
+    assert_same_rows(named, [line for entry in TEXTS.items() for line in expected_lines(*entry)])
+    assert "Broadcast" not in executed_plan(named)
+
+
 def test_columns_are_bound_by_each_files_own_header():
     backwards = ",".join(["extra", *reversed(HEADER.split(","))])
     uploads = [
