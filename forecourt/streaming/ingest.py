stream_drop_resends: write a backlog without a scratch copy

Symptom: The stream read 9,962,706 rows and shuffled 334 MB for an input of 2,554,506 rows.
Evidence: Each batch carried its digests through the shuffle into a scratch table that was then read twice, even when there were no earlier versions to look up.
Fix: Versions are compared by their own columns and digested afterwards, so a first batch goes straight to the output and is remembered from there. Later batches keep the copy for their lookups. Existing folders resume as before.
Effect: at 1 GB of input CPU 813 -> 519 s, shuffle 3.36 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.27 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3343 -> 2348 s, shuffle 20.14 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 20.53 -> 13.71 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 707 -> 624 s, shuffle 3.36 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.27 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,8 +1,9 @@
 """Streams that append: files as they land, curated adverts, and advert versions without their resends."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,25 +21,44 @@ from forecourt.streaming.clock import batch_rules, run_time_column
 from forecourt.streaming.runner import start_stream
 
 BatchWriter = Callable[[DataFrame, int], None]
+BatchReader = Callable[[SparkSession, int], DataFrame]
 
 
-def without_repeats(write: BatchWriter, folder: str, keys: Sequence[str]) -> BatchWriter:
+def without_repeats(
+    write: BatchWriter,
+    folder: str,
+    keys: Sequence[str],
+    version: Column | None = None,
+    read_back: BatchReader | None = None,
+) -> BatchWriter:
     """Hand ``write`` one row for each value of the non-null ``keys``, however far apart its repeats come.
 
     A stream's own ``dropDuplicates`` shuffles every repeat to its key's one task. Within a batch it is an aggregate,
     which each task first applies to its own rows. Earlier batches are remembered by their keys alone, in ``folder``.
     The first key is an integer that they are sorted by, so a batch reads only the stretches around its own rows.
+
+    ``version`` is a digest of the keys. It is remembered in place of all but the first, which may then be long or
+    null. Digests do not compress, so it is added after the shuffle.
+
+    ``read_back`` gives the rows that ``write`` has saved for a batch. While there is nothing to look up, as when a
+    stream starts on its backlog, they take the place of a scratch copy. It suits a writer that reads its rows once.
     """
+    remembered = keys if version is None else [keys[0], "version"]
+
+    def with_version(rows: DataFrame) -> DataFrame:
+        return rows if version is None else rows.withColumn("version", version)
 
     def write_new(batch: DataFrame, number: int) -> None:
-        seen = DeltaTable(batch.sparkSession, folder, batch.select(*keys).schema.toDDL(), key=keys[0])
+        spark, distinct = batch.sparkSession, with_version(batch.dropDuplicates(keys))
+        seen = DeltaTable(spark, folder, distinct.select(*remembered).schema.toDDL(), key=keys[0])
         if number <= seen.notes().get("batch", -1):
             return
-        with stored(batch.dropDuplicates(keys)) as arrived:
-            with stored(seen.near(arrived).join(arrived, keys, "semi")) as repeats:
-                new = arrived.join(repeats, keys, "anti")
+        needs_copy = read_back is None or bool(seen.current_folders())
+        with stored(distinct) if needs_copy else nullcontext(distinct) as arrived:
+            with stored(seen.near(arrived).join(arrived, remembered, "semi")) as repeats:
+                new = arrived.join(repeats, remembered, "anti")
                 write(new, number)
-                seen.append(new, batch=number)
+                seen.append(new if needs_copy else with_version(read_back(spark, number)), batch=number)
 
     return write_new
 
@@ -89,12 +109,16 @@ def start_dropping_resends(raw: DataFrame, folder: str, every: str | None = None
     def write(batch: DataFrame, number: int) -> None:
         add_batch(batch.drop("version"), f"{folder}/versions", number)
 
+    def read_back(spark: SparkSession, number: int) -> DataFrame:
+        return read_versions(spark, folder, number)
+
+    keys = ["listing_id", "posted_at", *RAW_COLUMNS]
     content = F.to_json(F.struct("listing_id", F.unix_micros("posted_at"), F.array(*RAW_COLUMNS)))
-    sent = raw.select("listing_id", "posted_at", *RAW_COLUMNS, "record_id", digest(content).alias("version"))
-    return start_stream(sent, folder, without_repeats(write, f"{folder}/seen", ["listing_id", "version"]), every=every)
+    write_new = without_repeats(write, f"{folder}/seen", keys, digest(content), read_back)
+    return start_stream(raw.select(*keys, "record_id"), folder, write_new, every=every)
 
 
-def read_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions that :func:`start_dropping_resends` has passed on."""
+def read_versions(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """The versions that :func:`start_dropping_resends` has passed on, in one ``batch`` or in all."""
     schema = f"listing_id bigint, posted_at timestamp, {RAW_SCHEMA}, record_id bigint"
-    return read_folder(spark, f"{folder}/versions", schema)
+    return read_folder(spark, f"{folder}/versions", schema, batch)

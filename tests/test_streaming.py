@@ -120,6 +120,37 @@ def test_versions_that_differ_only_slightly_are_no_resends(spark, tmp_path):
     assert streams.stream_drop_resends(spark, data_dir).count() == len(changes)
 
 
+def test_a_backlog_is_not_copied_to_scratch_and_digests_follow_the_shuffle(spark, monkeypatch, tmp_path, output):
+    plans_by_size, stored = {}, ingest.stored
+
+    def recording(rows):
+        plans_by_size[rows.count()] = executed_plan(rows)
+        return stored(rows)
+
+    def send(numbers):
+        return streams.stream_drop_resends(spark, land(tmp_path / "input", "raw_listings", map(advert, numbers)))
+
+    monkeypatch.setattr(ingest, "stored", recording)
+    assert send(range(5)).count() == 5
+    assert not any(plans_by_size)
+    assert send(range(3, 9)).count() == 9
+    before_shuffle = plans_by_size[6].partition("Exchange")[2]
+    assert "partial_first" in before_shuffle and "sha2" not in before_shuffle
+
+
+def test_blank_versions_are_remembered_after_an_empty_batch_and_a_stop(spark, monkeypatch, tmp_path, output):
+    def send(*numbers):
+        blanks = [{"posted_at": None} | dict.fromkeys(RAW_COLUMNS, text) for text in (None, "")]
+        rows = [advert(10 * n + i, listing_id=1, **change) for n in numbers for i, change in enumerate([*blanks, {}])]
+        return streams.stream_drop_resends(spark, land(tmp_path / "input", "raw_listings", rows))
+
+    assert send().count() == 0
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Journal, "append", stop)
+        send(1, 1)
+    assert_same_rows(send(2, 3).select("record_id", "make_raw"), [(10, None), (11, ""), (12, "Arvo")])
+
+
 def test_price_cuts_are_published_as_they_arise(spark, tmp_path, output):
     for number, (day, price) in enumerate([(10, 10000), (11, 9000), (12, 8000), (13, 9001), (1, 20000)]):
         version = advert(number, listing_id=1, posted_at=at(f"2024-10-{day:02}"), price_raw=str(price))
