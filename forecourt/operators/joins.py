nearest_comparables: shuffle ordinary kinds of car only once

Symptom: The query wrote 346 MB and read 417 MB of shuffle for 0.08 GB of input.
Evidence: Every make, model and year went through the five shuffles that spread a crowded one over many tasks, and the shuffle of newest versions was read twice.
Fix: Adverts are stored once and counted by kind. Kinds that fit into a task get their comparables from one shuffle and one sort; crowded kinds are still sliced. Results are the same.
Effect: at 1 GB of input CPU 890 -> 682 s, shuffle 3.45 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.07 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3354 -> 2296 s, shuffle 20.73 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 6.53 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 808 -> 754 s, shuffle 3.45 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.07 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.expressions import as_double
-from forecourt.scratch import materialize, materialize_and_measure
+from forecourt.functions.hashing import key_hash
+from forecourt.scratch import materialize, materialize_and_count, materialize_and_measure
 from forecourt.session import shuffle_tasks
 
 ROWS_PER_TILE = 2000
@@ -14,6 +15,9 @@ ROWS_PER_TILE = 2000
 # Pieces are dealt to tasks by hash, so they must be well below a task's share to come out even.
 _PIECES_PER_TASK = 4
 
+# Enough that the small keys of a hash bucket do not add up to a piece.
+_BUCKETS_PER_PIECE = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``. Null keys match each other.
@@ -46,6 +50,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight
     return lookup(salted.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
 
 
+def split_by_crowding(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store the rows, and return those of the keys that fit well into one task, then those of the crowded keys.
+
+    Keys are counted in hash buckets, of which only a few per task can be crowded, however many keys and rows there
+    are. A small key that shares its bucket with a crowded one goes with it. Rows that fit one tile are no crowd.
+    """
+    rows, total = materialize_and_count(rows)
+    pieces = _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    bucket = F.pmod(key_hash(*keys), F.lit(_BUCKETS_PER_PIECE * pieces))
+    crowded = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > max(total / pieces, ROWS_PER_TILE))
+    is_crowded = bucket.isin([row.bucket for row in crowded.collect()])
+    return rows.where(~is_crowded), rows.where(is_crowded)
+
+
 def self_join_size(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The exact size of the inner self-join on ``key``, and each key's part in it, without running the join.
 

@@ -10,18 +10,22 @@ from forecourt.functions.expressions import as_double, evaluate_once
 from forecourt.functions.text import fold
 from forecourt.operators.cleaning import curate
 from forecourt.operators.graph import connected_components, resolve_roots
-from forecourt.operators.joins import ROWS_PER_TILE, band_self_join, lookup, rows_with_partners
+from forecourt.operators.joins import ROWS_PER_TILE, band_self_join, lookup, rows_with_partners, split_by_crowding
 from forecourt.operators.ordered import SlicedOrder, magnitude_slice
 from forecourt.operators.repairs import repair_numbers
 from forecourt.operators.versions import latest
 from forecourt.rules import Rules
 from forecourt.scratch import materialize
+from forecourt.session import shuffle_tasks
 
 # Two adverts may offer the same car if they agree in these, and their prices differ by at most a twentieth.
 _SAME_CAR = ("year", "mileage_km", "car_make", "model_name", "color")
 _PRICE_PARTS = 20
 _LOG_PRICE_TOLERANCE = -math.log1p(-1 / _PRICE_PARTS)
 
+# What is needed of an advert to compare it with others of its kind.
+_OFFER = ("mileage_km", "listing_id", "price_usd")
+
 
 def duplicate_pairs(adverts: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """Pairs of adverts that probably offer the same car, despite other spellings and a slightly different price.
@@ -68,25 +72,13 @@ def nearest_comparables(adverts: DataFrame, count: int = 3) -> DataFrame:
 
     Ties go to the lower id, so at any one mileage only the ``count + 1`` lowest ids can ever be chosen, and only
     from the ``count`` next mileages on either side. Each advert picks from that short list instead of its whole kind.
-    """
-    point = [*KIND_COLUMNS, "mileage_km"]
-    # Spark applies a limit on row_number inside each task too, so a crowded mileage is cut before the shuffle.
-    points = (
-        adverts.withColumn("place", F.row_number().over(Window.partitionBy(*point).orderBy("listing_id")))
-        .where(F.col("place") <= count + 1)
-        .groupBy(*point)
-        .agg(F.collect_list(F.struct("mileage_km", "listing_id", "price_usd")).alias("offers"))
-    )
-
-    def compared(offer: Column) -> Column:
-        gap = F.abs(as_double(offer.mileage_km) - F.col("mileage_km"))
-        return F.struct(gap.alias("gap"), offer.listing_id.alias("id"), offer.price_usd.alias("price"))
 
-    by_mileage = SlicedOrder(KIND_COLUMNS, ["mileage_km"], magnitude_slice(points, "mileage_km"))
-    closest = F.slice(F.sort_array(F.transform(F.flatten("nearby"), compared)), 1, count + 1)
-    shortlists = by_mileage.with_nearby(points, "offers", count, "nearby").select(*point, closest.alias("shortlist"))
+    A kind that fits into one task is shuffled once. Only crowded kinds pay for being spread over several.
+    """
+    ordinary, crowded = split_by_crowding(adverts.select(*KIND_COLUMNS, *_OFFER), KIND_COLUMNS)
+    shortlists = _shortlists_by_kind(ordinary, count).unionByName(_shortlists_by_slice(crowded, count))
     others = F.slice(F.filter("shortlist", lambda offer: offer.id != F.col("listing_id")), 1, count)
-    chosen = lookup(adverts, shortlists, point).select("listing_id", F.posexplode(others).alias("place", "other"))
+    chosen = shortlists.select("listing_id", F.posexplode(others).alias("place", "other"))
     return chosen.selectExpr(
         "listing_id",
         "place + 1 AS match_rank",
@@ -146,6 +138,53 @@ def vehicle_clusters(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _shortlists_by_kind(adverts: DataFrame, count: int) -> DataFrame:
+    """Each ``listing_id`` with the ``shortlist`` of its mileage, from one sort of each kind.
+
+    The first advert at a mileage holds that mileage's offers, draws up the list and hands it on to the others.
+    """
+    upwards = Window.partitionBy(*KIND_COLUMNS).orderBy("mileage_km", "listing_id")
+    is_first = (F.row_number().over(upwards) == 1) | ~F.equal_null(F.lag("mileage_km").over(upwards), "mileage_km")
+    following = F.collect_list(F.struct(*_OFFER)).over(upwards.rowsBetween(0, count))
+    offers = F.filter(following, lambda offer: F.equal_null(offer.mileage_km, "mileage_km"))
+    steps = (f"{side}(offers, {step}) IGNORE NULLS" for side in ("lag", "lead") for step in range(1, count + 1))
+    nearby = F.array_compact(F.array("offers", *(F.expr(step).over(upwards) for step in steps)))
+    handed_on = F.last("shortlist", ignorenulls=True).over(upwards.rowsBetween(Window.unboundedPreceding, 0))
+    # These rows compress well. With a stated number of partitions, they are not merged into fewer and larger sorts.
+    return (
+        adverts.repartition(shuffle_tasks(adverts.sparkSession), *KIND_COLUMNS)
+        .withColumn("offers", F.when(is_first, offers))
+        .withColumn("shortlist", F.when(F.isnotnull("offers"), _closest(nearby, count + 1)))
+        .select("listing_id", handed_on.alias("shortlist"))
+    )
+
+
+def _shortlists_by_slice(adverts: DataFrame, count: int) -> DataFrame:
+    """Like :func:`_shortlists_by_kind`, without ever gathering a whole kind or mileage in one task."""
+    point = [*KIND_COLUMNS, "mileage_km"]
+    # Spark applies a limit on row_number inside each task too, so a crowded mileage is cut before the shuffle.
+    points = (
+        adverts.withColumn("place", F.row_number().over(Window.partitionBy(*point).orderBy("listing_id")))
+        .where(F.col("place") <= count + 1)
+        .groupBy(*point)
+        .agg(F.collect_list(F.struct(*_OFFER)).alias("offers"))
+    )
+    by_mileage = SlicedOrder(KIND_COLUMNS, ["mileage_km"], magnitude_slice(points, "mileage_km"))
+    closest = _closest(F.col("nearby"), count + 1)
+    shortlists = by_mileage.with_nearby(points, "offers", count, "nearby").select(*point, closest.alias("shortlist"))
+    return lookup(adverts, shortlists, point).select("listing_id", "shortlist")
+
+
+def _closest(nearby: Column, count: int) -> Column:
+    """Out of several arrays of offers, the ``count`` that are closest to the row's own mileage."""
+
+    def compared(offer: Column) -> Column:
+        gap = F.abs(as_double(offer.mileage_km) - F.col("mileage_km"))
+        return F.struct(gap.alias("gap"), offer.listing_id.alias("id"), offer.price_usd.alias("price"))
+
+    return F.slice(F.sort_array(F.transform(F.flatten(nearby), compared)), 1, count)
+
+
 def _last_named(raw: DataFrame) -> DataFrame:
     """Each ``listing_id`` with the ``relist_of`` that it named last, or null if it never named one."""
     last_named = F.expr("max_by(relist_of, record_id) FILTER (WHERE relist_of IS NOT NULL)")
